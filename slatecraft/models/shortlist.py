@@ -1,0 +1,50 @@
+"""Nearly exact recommendations from a shortlist of items.
+
+Most of a catalogue is in nobody's top ten. A random pilot group of users is ranked exactly, and
+everyone is then ranked against just the items that came near the top for someone in it.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slatecraft.functions.numeric import total
+from slatecraft.models.model import Model
+from slatecraft.models.recommend import LIST_LENGTH, best_items
+from slatecraft.sources.scratch import materialize
+
+# A pilot user puts this many times `k` items on the shortlist.
+_DEPTH = 2
+_PILOT_GROWTH = 4
+
+
+def nearly_best_items(
+    model: Model,
+    k: int = LIST_LENGTH,
+    miss_rate: float = 0.02,
+    pilot_users: int = 250,
+    seed: int = 0,
+) -> DataFrame:
+    """Like `best_items`, but about `miss_rate` of the rows, at most, may lie outside the top `k`.
+
+    The logits are exact. The miss rate is measured on the pilot by leaving each user out in
+    turn: a user would miss those of their top items that only they put on the shortlist. The
+    pilot grows until the rate is met, in the worst case to all users, which is exact.
+    """
+    n_users = model.users.count()
+    lot = F.pmod(F.xxhash64(F.lit(seed), "user"), max(n_users, 1))
+    while pilot_users < n_users:
+        pilot = replace(model, users=model.users.where(lot < pilot_users))
+        shortlist = materialize(
+            best_items(pilot, _DEPTH * k)
+            .groupBy("item")
+            .agg(F.count("*").alias("n_votes"), F.count_if(F.col("rank") <= k).alias("n_top"))
+        )
+        missed = F.when(F.col("n_votes") == 1, F.col("n_top"))
+        n_missed, n_top = shortlist.agg(total(missed), total("n_top")).first()
+        if n_top and n_missed <= miss_rate * n_top:
+            items = model.items.join(shortlist, "item", "left_semi")
+            return best_items(replace(model, items=items), k)
+        pilot_users *= _PILOT_GROWTH
+    return best_items(model, k)
