@@ -152,13 +152,26 @@ def _active_days(interactions: DataFrame) -> Column:
 
 def activity_day_matrix(interactions: DataFrame) -> DataFrame:
     """Per entity and id its `total` and its `daily_counts` over all active days."""
-    by_day = F.map_from_entries(F.collect_list(F.struct("date", "total")))
-    filled = F.transform("days", lambda day: F.coalesce(F.col("by_day")[day], F.lit(0)))
+
+    def with_zeros(counts: Column, size: Column) -> Column:
+        return F.concat(counts, F.array_repeat(F.lit(0), (size - F.size(counts)).cast("int")))
+
+    filled = F.aggregate(
+        "cells",
+        F.array().cast("array<bigint>"),
+        lambda counts, cell: F.array_append(with_zeros(counts, cell["place"] - 1), cell["total"]),
+        lambda counts: with_zeros(counts, F.col("n_days")),
+    )
     return (
         daily_counts(interactions)
-        .groupBy("entity", "id")
-        .agg(F.sum("total").alias("total"), by_day.alias("by_day"))
         .withColumn("days", _active_days(interactions))
+        .withColumn("place", F.array_position("days", F.col("date")))
+        .groupBy("entity", "id")
+        .agg(
+            F.sum("total").alias("total"),
+            F.max(F.size("days")).alias("n_days"),
+            F.sort_array(F.collect_list(F.struct("place", "total"))).alias("cells"),
+        )
         .select("entity", "id", "total", filled.alias("daily_counts"))
     )
 

@@ -43,7 +43,8 @@ def one_view_per_instant(seen: DataFrame) -> DataFrame:
 
 def slates(impressions: DataFrame) -> DataFrame:
     """The logged slates as `recommendation_id` and `items`."""
-    return impressions.select("recommendation_id", F.col("recommended_series_list").alias("items"))
+    logged = impressions.where(came_from_slate())
+    return logged.select("recommendation_id", F.col("recommended_series_list").alias("items"))
 
 
 def unfold(pieces: DataFrame, keep_gaps: bool = False) -> DataFrame:

@@ -34,18 +34,12 @@ def complete_history(size: int, padding: int) -> Column:
     return F.coalesce("user_history", F.array_repeat(F.lit(padding).cast("bigint"), size))
 
 
-def require_sound_mappers(user_mapper: DataFrame, item_mapper: DataFrame) -> None:
-    """Fail if a mapper holds an id twice."""
-    checks = [
-        partial(require_unique, user_mapper, "user"),
-        partial(require_unique, item_mapper, "item"),
-    ]
-    run_together(user_mapper.sparkSession, checks)
-
-
 def write_datasets(spark: SparkSession, prepared: Preparation, folder: str) -> str:
-    """Publish the five datasets as the folder's new version, and return its path."""
-    require_sound_mappers(prepared.user_mapper, prepared.item_mapper)
+    """Publish the five datasets as the folder's new version, and return its path.
+
+    Nothing is published if a mapper holds an id twice.
+    """
+    users, items = prepared.user_mapper, prepared.item_mapper
 
     def in_time_order(pieces: DataFrame) -> DataFrame:
         # Spreading whole lists over time ranges first spares the unfolded rows their shuffle
@@ -53,18 +47,24 @@ def write_datasets(spark: SparkSession, prepared: Preparation, folder: str) -> s
         rows = prepared.rows(pieces.repartitionByRange("timestamp"))
         return rows.select(*SCHEMAS["train"]).orderBy("timestamp")
 
-    train, validation = run_together(
-        spark, [lambda: prepared.history_pieces, lambda: prepared.validation_pieces]
-    )
-    tables = {
-        "train": in_time_order(train),
-        "validation": in_time_order(validation),
-        "user_mapper": prepared.user_mapper,
-        "item_mapper": prepared.item_mapper,
-        "last_user_histories": prepared.last_histories.drop("user"),
-    }
-    with versions.publish(spark, folder) as version:
+    def write_train(version: str) -> None:
+        write_tables(spark, version, {"train": in_time_order(prepared.history_pieces)})
+
+    def write_validation(version: str) -> None:
+        tables = {
+            "validation": in_time_order(prepared.validation_pieces),
+            "last_user_histories": prepared.last_histories.drop("user"),
+        }
         write_tables(spark, version, tables)
+
+    def write_mappers(version: str) -> None:
+        require_unique(users, "user")
+        require_unique(items, "item")
+        write_tables(spark, version, {"user_mapper": users, "item_mapper": items})
+
+    with versions.publish(spark, folder) as version:
+        writes = (write_train, write_validation, write_mappers)
+        run_together(spark, [partial(write, version) for write in writes])
         settings = {**asdict(prepared.settings), "padding": prepared.padding}
         files.write_json(spark, f"{version}/settings.json", settings)
     return version

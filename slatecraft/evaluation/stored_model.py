@@ -29,17 +29,13 @@ def score_variants(prepared: Preparation, model: Model) -> DataFrame:
         .agg(F.count("*").alias("times"))
     )
     histories = prepared.last_histories.join(prepared.later_pieces, "user", "left_semi")
-    lookups = {
-        "user_vec": model.users,
-        "history_vec": history_vectors(histories, model.by_index(prepared)),
-        "item_vec": model.items,
-    }
-    scored = shown
-    for name, vectors in lookups.items():
-        scored = attach_vector(scored, vectors, name)
+    means = history_vectors(histories, model.by_index(prepared)).toDF("user", "history_vec")
+    users = materialize(attach_vector(means, model.users, "user_vec"))
+    scored = attach_vector(shown.join(users, "user"), model.items, "item_vec")
     logits = [
         logit(
             model.scorer if variant.uses_network else DotProduct(),
+            model.width,
             "history_vec" if variant.uses_history else "user_vec",
             "item_vec",
         ).alias(f"{variant}_logit")

@@ -15,16 +15,15 @@ def occurrences(items: str, value: str) -> Column:
     return F.coalesce(F.array_size(items) - F.array_size(others), F.lit(0))
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product of two vector columns, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-
-def mean_vector(vector: str, width: int, weight: str = "1") -> Column:
-    """Aggregate: the element-wise weighted mean of vectors of a known width.
+def sum_vectors(vector: str, width: int) -> Column:
+    """Aggregate: the element-wise sum, in double precision, of vectors of a known width.
 
     One plain sum per element keeps this a hash aggregate that combines before the shuffle.
     """
-    elements = (f"sum(double({vector}[{i}]) * {weight}) / sum({weight})" for i in range(width))
-    return F.expr(f"array({', '.join(elements)})").cast("array<double>")
+    elements = ", ".join(f"sum({vector}[{i}])" for i in range(width))
+    return F.expr(f"array({elements})").cast("array<double>")
+
+
+def divide(vector: str, divisor: str) -> Column:
+    """A vector divided by a number."""
+    return F.transform(vector, lambda element: element / F.col(divisor))

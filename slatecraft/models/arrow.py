@@ -6,8 +6,8 @@ import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64) -> np.ndarray:
-    """A column of non-null lists of one length as a writable matrix."""
-    return pc.list_flatten(vectors).to_numpy().astype(dtype).reshape(len(vectors), width)
+    """A column of non-null lists of one length as a new matrix; `dtype` None keeps their type."""
+    return np.array(pc.list_flatten(vectors).to_numpy(), dtype).reshape(len(vectors), width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

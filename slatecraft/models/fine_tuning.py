@@ -1,82 +1,64 @@
 """Adapting a stored dot-product model to new examples by full-batch gradient descent."""
 
 from dataclasses import replace
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.preparation import click_statistics
 from slatecraft.functions.numeric import log_loss, weighted_mean
 from slatecraft.models.descent import click_errors, sum_by_slot
 from slatecraft.models.model import Model
-from slatecraft.models.scoring import score_pairs
-from slatecraft.models.shards import ITEM, USER, Shards, local_part, select_part, weighted_vectors
+from slatecraft.models.scorers import DotProduct
+from slatecraft.models.shards import ITEM, USER, Shard, Shards, select_part, weighted_vectors
 from slatecraft.operators.reshape import stack
 from slatecraft.sources.scratch import materialize
 
 
-def known_pairs(examples: DataFrame, model: Model) -> DataFrame:
-    """The `click_statistics` of each (`user`, `item`) of labelled rows that the model knows.
+def fine_tune(model: Model, examples: DataFrame, steps: int, rate: float) -> tuple[Model, DataFrame]:
+    """Train on the labelled rows whose `user` and `item` the model knows, in double precision.
 
-    Loss and gradient depend on a pair's examples only through these counts.
+    In each step all vectors move at once, by `rate` times the mean gradient of their own
+    examples. Vectors without examples stay as they are. Returns the new model, and each user's
+    `n_examples` with their mean log loss, `loss_before` and `loss_after`.
     """
-    return materialize(
-        click_statistics(examples, ["user", "item"])
-        .join(model.users, "user", "left_semi")
-        .join(model.candidates, "item", "left_semi")
+    # Loss and gradient depend on a pair's examples only through these counts.
+    pairs = (
+        click_statistics(examples, [USER, ITEM])
+        .join(model.users, USER, "left_semi")
+        .join(model.items, ITEM, "left_semi")
     )
+    shards = Shards(materialize(pairs.drop("n_clicks")))
 
-
-def fine_tune(model: Model, pairs: DataFrame, steps: int, rate: float) -> Model:
-    """Take `steps` steps on `known_pairs`, in double precision.
-
-    In each, all vectors move at once against the mean gradient of their own examples. Every
-    shard takes that step for the examples it holds; the mean of the results, weighted by their
-    numbers of examples, is exactly the step for all. Vectors without examples stay as they are.
-    """
-    width = model.width
-
-    def improve(examples: pa.Table, vectors: pa.Table) -> pa.Table:
-        ids, matrix, slots = {}, {}, {}
-        for part in (USER, ITEM):
-            ids[part], matrix[part] = local_part(vectors, part, width, np.float64)
-            slots[part] = ids[part].searchsorted(examples[part])
-        users, items = matrix[USER][slots[USER]], matrix[ITEM][slots[ITEM]]
-        counts = examples["n_shown"].to_numpy()
-        logits = np.einsum("ri,ri->r", users, items)
-        errors = counts * click_errors(logits, examples["ctr"].to_numpy())
-
-        def moved(part: str, partners: np.ndarray) -> pa.Table:
-            uses = np.bincount(slots[part], counts)
-            slope = sum_by_slot(slots[part], errors[:, None] * partners, len(uses)) / uses[:, None]
-            return weighted_vectors(part, ids[part], matrix[part] - rate * slope, uses)
-
-        return pa.concat_tables([moved(USER, items), moved(ITEM, users)])
+    def losses(vectors: DataFrame, name: str) -> DataFrame:
+        scored = shards.score(vectors, model.width, DotProduct(), USER, "n_shown", "ctr")
+        loss = weighted_mean(log_loss(F.col("logit"), F.col("ctr")), F.col("n_shown"))
+        return scored.groupBy(F.col(USER).alias("user_id")).agg(
+            F.sum("n_shown").alias("n_examples"), loss.alias(name)
+        )
 
     parts = {USER: model.users.toDF("id", "vec"), ITEM: model.items.toDF("id", "vec")}
-    vectors = stored = stack(parts, "part").withColumn("vec", F.col("vec").cast("array<double>"))
-    with Shards(pairs.drop("n_clicks")) as shards:
+    tuned = stored = stack(parts, "part").withColumn("vec", F.col("vec").cast("array<double>"))
+    try:
         for _ in range(steps):
-            vectors = materialize(shards.mix(vectors, width, improve))
-    final = vectors.unionByName(stored.join(vectors, ["part", "id"], "left_anti"))
-    return replace(model, users=select_part(final, USER), items=select_part(final, ITEM))
-
-
-def user_losses(pairs: DataFrame, before: Model, after: Model) -> DataFrame:
-    """Each user's number of examples among `known_pairs`, and their mean loss under two models."""
-
-    def mean_loss(logit: str) -> Column:
-        return weighted_mean(log_loss(F.col(logit), F.col("ctr")), F.col("n_shown"))
-
-    scored = score_pairs(pairs, before).withColumnRenamed("logit", "earlier_logit")
-    return (
-        score_pairs(scored, after)
-        .groupBy(F.col("user").alias("user_id"))
-        .agg(
-            F.sum("n_shown").alias("n_examples"),
-            mean_loss("earlier_logit").alias("loss_before"),
-            mean_loss("logit").alias("loss_after"),
-        )
-    )
+            tuned = materialize(shards.mix(tuned, model.width, partial(_step, rate=rate)))
+        after = losses(tuned, "loss_after").drop("n_examples")
+        report = materialize(losses(stored, "loss_before").join(after, "user_id"))
+    finally:
+        shards.release()
+    final = tuned.unionByName(stored.join(tuned, ["part", "id"], "left_anti"))
+    return replace(model, users=select_part(final, USER), items=select_part(final, ITEM)), report
+
+
+def _step(shard: Shard, rate: float) -> pa.Table:
+    """The step for one shard's examples. The weighted mean of these is exactly the step for all."""
+    user_slots, item_slots = shard.slots.T
+    users, items = shard.vectors[user_slots], shard.vectors[item_slots]
+    counts = shard.column("n_shown")
+    errors = counts * click_errors(DotProduct().pair_logits(users, items), shard.column("ctr"))
+    uses = shard.uses(counts)
+    gradient = sum_by_slot(user_slots, errors[:, None] * items, len(uses))
+    gradient += sum_by_slot(item_slots, errors[:, None] * users, len(uses))
+    return weighted_vectors(shard.keys, shard.vectors - rate * gradient / uses[:, None], uses)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slatecraft.functions.numeric import sigmoid
 from slatecraft.models.arrow import to_matrix
 from slatecraft.models.model import Model
-from slatecraft.models.scorers import Scorer
+from slatecraft.models.scorers import Scorer, logits_at
 from slatecraft.operators.ranking import top_rows
 from slatecraft.session import run_together
 
@@ -25,8 +25,9 @@ LIST_LENGTH = 10
 
 NUMBERS_PER_ITEM_BLOCK = 4_000_000
 USERS_PER_TASK = 50_000
-_LOGITS_IN_MEMORY = 500_000
-_PAIRS_RESCORED_AT_ONCE = 8192
+_LOGITS_IN_MEMORY = 1_000_000
+# Rounding moves a logit by far less than this share of its magnitude.
+_ROUNDING = 1e-11
 
 _RANKED = "user bigint, rank int, item bigint, logit double"
 _RANKED_ARROW = pa.schema(
@@ -122,8 +123,8 @@ def _rank_block(
 ) -> Iterator[pa.RecordBatch]:
     """The top `k` of one block of items for batches of users.
 
-    All pairs are screened in single precision. Those that come within twice its worst rounding
-    error of a user's k-th best are scored again exactly, and only these scores decide.
+    All pairs are screened quickly. Those that come within rounding error of a user's k-th best
+    are scored again one by one, so that ties are exact and no score depends on its block.
     """
     if not block.num_rows:
         return
@@ -135,19 +136,15 @@ def _rank_block(
     for batch in _slices(batches, max(1, _LOGITS_IN_MEMORY // len(items))):
         users = to_matrix(batch["vec"], width)
         seen = _seen_cells(batch, item_ids)
-        with np.errstate(over="ignore", invalid="ignore"):
-            rough = rough_logits(users)
-            rough[seen] = -np.inf
-            magnitudes = scorer.magnitudes(users, np.broadcast_to(envelope, users.shape))
-            floors = np.partition(rough, kth)[:, kth] - 2 * _rounding_bound(magnitudes, width)
-        is_close = ~(rough < floors[:, None])
+        rough = rough_logits(users)
+        rough[seen] = -np.inf
+        magnitudes = scorer.magnitudes(users, np.broadcast_to(envelope, users.shape))
+        floors = np.partition(rough, kth)[:, kth] - _ROUNDING * magnitudes
+        is_close = rough >= floors[:, None]
         is_close[seen] = False
         rows, columns = np.divmod(np.flatnonzero(is_close), len(items))
 
-        logits = np.empty(len(rows))
-        for start in range(0, len(rows), _PAIRS_RESCORED_AT_ONCE):
-            some = slice(start, start + _PAIRS_RESCORED_AT_ONCE)
-            logits[some] = scorer.pair_logits(users[rows[some]], items[columns[some]])
+        logits = logits_at(scorer, users, rows[:, None], items, columns)
         ranks = np.arange(len(rows)) - rows.searchsorted(rows) + 1
         best = np.lexsort([columns, -logits, rows])[ranks <= k]
         user_ids = batch["user"].to_numpy()[rows[best]]
@@ -166,9 +163,3 @@ def _seen_cells(users: pa.RecordBatch, item_ids: np.ndarray) -> tuple[np.ndarray
         return np.empty(0, int), np.empty(0, int)
     lengths = pc.list_value_length(users["seen"]).fill_null(0)
     return np.arange(len(lengths)).repeat(lengths), item_ids.searchsorted(users["seen"].flatten())
-
-
-def _rounding_bound(magnitudes: np.ndarray, width: int) -> np.ndarray:
-    """How far a single-precision logit can be off; infinite if it may have overflowed."""
-    limits = np.finfo(np.float32)
-    return np.float32(4 * magnitudes) * (width * limits.eps) + np.sqrt(limits.tiny)

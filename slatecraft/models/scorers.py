@@ -1,10 +1,10 @@
 """The two ways to turn a user vector and an item vector into a logit, for use inside tasks.
 
 Both offer the same three methods:
-  pair_logits: exact, row by row. Unlike a matrix product, `einsum` adds up in the same order
-    wherever a row lies in its batch, so equal pairs get exactly equal logits.
-  rough_logits: many users against many items, fast, in single precision.
-  magnitudes: the logit if no terms cancelled, which bounds that rounding error.
+  pair_logits: row by row, adding up in the same order wherever a row lies in its batch, so that
+    equal pairs get exactly equal logits.
+  rough_logits: many users against many items, much faster, but rounded in another order.
+  magnitudes: the logit if no terms cancelled, which bounds the difference between the two.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,10 @@ from itertools import pairwise
 import numpy as np
 
 # Items scored at a time for one user; chosen so that the activations stay in the CPU cache.
-_ITEMS_PER_PASS = 480
+_ITEMS_PER_PASS = 240
+# Pairs pass the network in blocks of one fixed shape, since a product's shape picks its routine.
+_PAIRS_PER_BLOCK = 192
+_PAIRS_IN_MEMORY = 16 * _PAIRS_PER_BLOCK
 
 
 class DotProduct:
@@ -24,8 +27,7 @@ class DotProduct:
         return np.einsum("ri,ri->r", users, items)
 
     def rough_logits(self, items: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        columns = items.T.astype(np.float32)
-        return lambda users: users.astype(np.float32) @ columns
+        return lambda users: users @ items.T
 
     def magnitudes(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
         return self.pair_logits(np.abs(users), np.abs(items))
@@ -52,14 +54,16 @@ class Network:
         return cls(widths, np.concatenate([part.ravel() for layer in layers for part in layer]))
 
     @classmethod
-    def random(cls, widths: Sequence[int], seed: int) -> "Network":
-        """An untrained network with Glorot-uniform weights and zero biases."""
+    def random(cls, widths: Sequence[int], seed: int, prior: float = 0.0) -> "Network":
+        """An untrained network with Glorot-uniform weights, whose logit for zeros is `prior`."""
         rng = np.random.default_rng(seed)
         layers = []
         for n_in, n_out in pairwise(widths):
             bound = np.sqrt(6 / (n_in + n_out))
             layers.append((rng.uniform(-bound, bound, (n_out, n_in)), np.zeros(n_out)))
-        return cls.from_layers(layers)
+        network = cls.from_layers(layers)
+        network.values[-1] = prior
+        return network
 
     def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's weights and biases, as views of `values`."""
@@ -71,28 +75,28 @@ class Network:
         return layers
 
     def pair_logits(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
-        active = np.hstack([users, items])
+        pairs = np.pad(np.hstack([users, items]), [(0, -len(users) % _PAIRS_PER_BLOCK), (0, 0)])
+        active = pairs.reshape(-1, _PAIRS_PER_BLOCK, self.widths[0])
         for weights, bias in self.layers():
-            sums = np.einsum("ri,ui->ru", active, weights) + bias
+            sums = active @ weights.T + bias
             active = np.maximum(sums, 0)
-        return sums[:, 0]
+        return sums.ravel()[: len(users)]
 
     def rough_logits(self, items: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         # The first layer is a user's part plus an item's part, so each is computed only once.
         # As relu(x + c) = max(x, -c) + c, all that no item affects is then carried along as one
         # vector c, and a pair costs one maximum and one product per layer.
-        (first, first_bias), *later = Network(self.widths, self.values.astype(np.float32)).layers()
+        (first, first_bias), *later = self.layers()
         for_users, for_items = np.hsplit(first, 2)
         starts = range(0, len(items), _ITEMS_PER_PASS)
-        columns = items.T.astype(np.float32)
-        item_parts = [for_items @ columns[:, start : start + _ITEMS_PER_PASS] for start in starts]
+        item_parts = [for_items @ items[start : start + _ITEMS_PER_PASS].T for start in starts]
 
         def logits(users: np.ndarray) -> np.ndarray:
-            carried = [users.astype(np.float32) @ for_users.T + first_bias]
+            carried = [users @ for_users.T + first_bias]
             for weights, bias in later:
                 carried.append(carried[-1] @ weights.T + bias)
             steps = [(weights, -part[:, :, None]) for (weights, _), part in zip(later, carried)]
-            result = np.empty((len(users), len(items)), np.float32)
+            result = np.empty((len(users), len(items)))
             for start, item_part in zip(starts, item_parts):
                 for user in range(len(users)):
                     sums = item_part
@@ -108,3 +112,19 @@ class Network:
 
 
 Scorer = DotProduct | Network
+
+
+def logits_at(
+    scorer: Scorer,
+    users: np.ndarray,
+    user_rows: np.ndarray,
+    items: np.ndarray,
+    item_rows: np.ndarray,
+) -> np.ndarray:
+    """`pair_logits` of the mean of some rows of `users` with one row of `items`, for many pairs."""
+    logits = np.empty(len(item_rows))
+    for start in range(0, len(logits), _PAIRS_IN_MEMORY):
+        some = slice(start, start + _PAIRS_IN_MEMORY)
+        means = users[user_rows[some].T].mean(axis=0)
+        logits[some] = scorer.pair_logits(means, items[item_rows[some]])
+    return logits

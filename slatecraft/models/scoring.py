@@ -7,44 +7,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.store import Datasets
-from slatecraft.functions.arrays import dot, mean_vector
+from slatecraft.functions.arrays import divide, sum_vectors
 from slatecraft.models.arrow import to_matrix
 from slatecraft.models.model import Model
-from slatecraft.models.scorers import DotProduct, Scorer
+from slatecraft.models.scorers import Scorer
+from slatecraft.sources.scratch import materialize
 
 
-def logit(scorer: Scorer, user_vec: str, item_vec: str) -> Column:
+def logit(scorer: Scorer, width: int, user_vec: str, item_vec: str) -> Column:
     """The logit of two vector columns in double precision; null if either is null."""
-    if isinstance(scorer, DotProduct):
-        return dot(user_vec, item_vec)
-    width = scorer.widths[0] // 2
 
     @F.arrow_udf("double")
-    def network_logit(users: pa.Array, items: pa.Array) -> pa.Array:
-        known = pc.and_(users.is_valid(), items.is_valid())
-        is_known = known.to_numpy(zero_copy_only=False)
-        logits = np.zeros(len(users))
-        logits[is_known] = scorer.pair_logits(
+    def pair_logit(users: pa.Array, items: pa.Array) -> pa.Array:
+        known = pc.and_(users.is_valid(), items.is_valid()).to_numpy(zero_copy_only=False)
+        logits = np.zeros(len(known))
+        logits[known] = scorer.pair_logits(
             to_matrix(users.filter(known), width), to_matrix(items.filter(known), width)
         )
-        return pa.array(logits, mask=~is_known)
+        return pa.array(logits, mask=~known)
 
-    return network_logit(user_vec, item_vec)
+    return pair_logit(user_vec, item_vec)
 
 
 def history_vectors(histories: DataFrame, model: Model) -> DataFrame:
     """Turn each `user`'s `user_history`, in the model's item ids, into its mean vector `vec`.
 
-    An entry without a vector counts as padding, and without a padding vector as zeros.
+    An entry without a vector counts as padding, and without a padding vector as zeros. The result
+    is stored, which lets Spark split a hot user in a join with it.
     """
     padding = model.items.where(F.col("item") == model.padding).select("vec").scalar()
     zeros = F.array_repeat(F.lit(0).cast("float"), model.width)
-    return (
+    return materialize(
         histories.select("user", F.explode("user_history").alias("item"))
         .join(model.candidates, "item", "left")
         .select("user", F.coalesce("vec", padding, zeros).alias("vec"))
         .groupBy("user")
-        .agg(mean_vector("vec", model.width).alias("vec"))
+        .agg(sum_vectors("vec", model.width).alias("vec"), F.count("*").alias("size"))
+        .select("user", divide("vec", "size").alias("vec"))
     )
 
 
@@ -64,7 +63,7 @@ def score_pairs(pairs: DataFrame, model: Model, histories: DataFrame | None = No
     users = history_vectors(histories, model) if model.users is None else model.users
     with_users = attach_vector(pairs, users, "user_vec")
     return attach_vector(with_users, model.candidates, "item_vec").select(
-        *pairs.columns, logit(model.scorer, "user_vec", "item_vec").alias("logit")
+        *pairs.columns, logit(model.scorer, model.width, "user_vec", "item_vec").alias("logit")
     )
 
 

@@ -25,17 +25,21 @@ class History:
     size: int
     padding: int
 
-    def attach(self, events: DataFrame, hot: Column | None = None) -> DataFrame:
+    def attach(self, events: DataFrame, hot: DataFrame | None = None) -> DataFrame:
         """Add `user_history` to every event. An event is never part of its own history.
 
-        Users for whom `hot` holds are cut into hours, which different tasks handle. Each hour
-        is handed the `size` events before it, so the result is that of one window per user.
+        The users in `hot`, a result of `hot_keys`, are cut into hours, which different tasks
+        handle. Each hour is handed the `size` events before it, so the result is still that of
+        one window per user.
         """
-        if hot is None:
+        if hot is None or hot.isEmpty():
             return events.withColumn("user_history", self._preceding(self.user))
         hour = F.floor(F.col(self.order[0]) / MS_PER_HOUR)
-        segmented = events.withColumn("_segment", F.when(hot, hour).otherwise(0))
-        lead_in = self._lead_in(segmented.where(hot)).withColumn("_lead_in", F.lit(True))
+        segmented = events.join(hot, self.user, "left").select(
+            *events.columns, F.nvl2("n_parts", hour, F.lit(0)).alias("_segment")
+        )
+        hot_events = events.join(hot, self.user, "left_semi").withColumn("_segment", hour)
+        lead_in = self._lead_in(hot_events).withColumn("_lead_in", F.lit(True))
         return (
             segmented.unionByName(lead_in, allowMissingColumns=True)
             .withColumn("user_history", self._preceding(self.user, "_segment"))

@@ -1,21 +1,26 @@
 """Finding the keys that are too large for one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_KEYS = 1000
+from slatecraft.sources.scratch import materialize
 
 
-def hot_keys(
-    rows: DataFrame, key: str, max_rows: int, max_listed: int = MAX_LISTED_KEYS
-) -> Column | None:
-    """A condition that holds for every key with more than `max_rows` rows; None if none has.
+def hot_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Each `key` with more than `max_rows` rows, and `n_parts`, into how many such parts it falls.
 
-    At most `max_listed` keys are named. Beyond that the condition holds for all keys, so the
-    caller splits them all: slower, but just as exact.
+    The result is stored, so Spark knows its size when it plans a join with it.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > max_rows)
-    keys = [row[key] for row in crowded.orderBy(key).limit(max_listed + 1).collect()]
-    if len(keys) > max_listed:
-        return F.lit(True)
-    return F.col(key).isin(keys) if keys else None
+    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
+    return materialize(parts.where(F.col("n_parts") > 1))
+
+
+def with_salt(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Add `salt`, from 0, so that a key has about `max_rows` rows at most per value of it.
+
+    It is a hash of the row, so a retried task gives every row the same salt again.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_parts", F.lit(1)))
+    return rows.join(hot_keys(rows, key, max_rows), key, "left").select(
+        *rows.columns, salt.alias("salt")
+    )

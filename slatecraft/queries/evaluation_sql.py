@@ -88,7 +88,10 @@ _VARIANTS = {
     "mlp_history": (with_network, "history_users"),
 }
 
-_SHOWN_PAIRS = "SELECT * FROM shown LEFT JOIN {} USING (user_id) LEFT JOIN items USING (series_id)"
+_SHOWN_PAIRS = """
+SELECT * FROM shown LEFT JOIN {} USING (user_id)
+LEFT JOIN (SELECT series_id, vec::DOUBLE[] AS item_vec FROM item_factors) USING (series_id)
+"""
 
 _VARIANT_LOGITS = f"""
 {stages()}, {MODEL}, {HISTORY_USERS},

@@ -35,7 +35,10 @@ def recommend_mlp_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's dot-product top 10 in one row, with a column per rank."""
-    return side_by_side(as_recommendations(best_items(load_model(spark, data_dir, Variant.MF))))
+    model = load_model(spark, data_dir, Variant.MF)
+    # A row without a rank for each user keeps those who have no candidate at all.
+    ranked = best_items(model).unionByName(model.users.select("user"), allowMissingColumns=True)
+    return side_by_side(as_recommendations(ranked))
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

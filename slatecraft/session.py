@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has hundreds of distinct stages, and training runs many of them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,7 +37,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def read_raw_logs(spark: SparkSession, folder: str) -> RawLogs:
-    """Read the two raw logs."""
+    """Read the two raw logs from a plain folder, or from the current version of a copy."""
+    folder = versions.find_current(spark, folder) or folder
     return RawLogs(*read_tables(spark, folder, *RawLogs._fields))
 
 
