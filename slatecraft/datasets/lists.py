@@ -13,7 +13,7 @@ from slatecraft.functions.codes import MISSING, came_from_slate, click_label, is
 from slatecraft.functions.time import utc_timestamp
 from slatecraft.operators.history import MAX_EVENTS_PER_WINDOW, History
 from slatecraft.operators.numbering import number_rows
-from slatecraft.operators.skew import hot_keys
+from slatecraft.operators.skew import is_hot
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
 
@@ -115,5 +115,5 @@ def describe_views(seen: DataFrame) -> DataFrame:
 def view_histories(interactions: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
     """Every movie view, with or without a slate, and the movies its user viewed before it."""
     seen = movie_views(interactions)
-    hot = hot_keys(seen, "user", MAX_EVENTS_PER_WINDOW)
+    hot = is_hot(seen, "user", MAX_EVENTS_PER_WINDOW)
     return describe_views(view_history(size).attach(one_view_per_instant(seen), hot))

@@ -12,11 +12,11 @@ from slatecraft.datasets.lists import HISTORY_SIZE, list_pieces, unfold
 from slatecraft.operators.history import MAX_EVENTS_PER_WINDOW, History
 from slatecraft.operators.numbering import Numbered, dense_index, number_rows
 from slatecraft.operators.ranking import top_rows
-from slatecraft.operators.skew import hot_keys
+from slatecraft.operators.skew import is_hot
 from slatecraft.operators.splits import is_before
 from slatecraft.session import run_together
-from slatecraft.sources.scratch import materialize
 from slatecraft.sources.schemas import SCHEMAS
+from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
 
 
@@ -122,7 +122,7 @@ class Preparation:
 
         Pieces of a list without a click appear once, with a null history.
         """
-        hot = hot_keys(self.train_pieces, "user", MAX_EVENTS_PER_WINDOW)
+        hot = is_hot(self.train_pieces, "user", MAX_EVENTS_PER_WINDOW)
         histories = self._history.attach(_one_row_per_click(self._clicked_lists), hot)
         return self.train_pieces.join(self.user_mapper, "user").join(
             histories.select("list_id", "user_history"), "list_id", "left"

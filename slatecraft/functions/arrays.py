@@ -22,8 +22,3 @@ def sum_vectors(vector: str, width: int) -> Column:
     """
     elements = ", ".join(f"sum({vector}[{i}])" for i in range(width))
     return F.expr(f"array({elements})").cast("array<double>")
-
-
-def divide(vector: str, divisor: str) -> Column:
-    """A vector divided by a number."""
-    return F.transform(vector, lambda element: element / F.col(divisor))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.store import Datasets
-from slatecraft.functions.arrays import divide, sum_vectors
+from slatecraft.functions.arrays import sum_vectors
 from slatecraft.models.arrow import to_matrix
 from slatecraft.models.model import Model
 from slatecraft.models.scorers import Scorer
@@ -37,13 +37,21 @@ def history_vectors(histories: DataFrame, model: Model) -> DataFrame:
     """
     padding = model.items.where(F.col("item") == model.padding).select("vec").scalar()
     zeros = F.array_repeat(F.lit(0).cast("float"), model.width)
-    return materialize(
-        histories.select("user", F.explode("user_history").alias("item"))
-        .join(model.candidates, "item", "left")
-        .select("user", F.coalesce("vec", padding, zeros).alias("vec"))
+    # Most entries are padding. They stay out of the join and are added back by their number.
+    entries = histories.select("user", F.explode("user_history").alias("item"))
+    known = (
+        entries.where(F.col("item") != model.padding)
+        .join(model.candidates, "item")
         .groupBy("user")
-        .agg(sum_vectors("vec", model.width).alias("vec"), F.count("*").alias("size"))
-        .select("user", divide("vec", "size").alias("vec"))
+        .agg(sum_vectors("vec", model.width).alias("total"), F.count("*").alias("n_known"))
+    )
+    size = F.size("user_history")
+    n_padded = size - F.coalesce("n_known", F.lit(0))
+    mean = F.zip_with(F.coalesce("total", zeros), "filler", lambda x, f: (x + n_padded * f) / size)
+    return materialize(
+        histories.join(known, "user", "left")
+        .withColumn("filler", F.coalesce(padding, zeros).cast("array<double>"))
+        .select("user", mean.alias("vec"))
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatecraft.sources.scratch import materialize
+
 
 def histogram(rows: DataFrame, value: str, bins: int, per: Sequence[str] = ()) -> DataFrame:
     """Count the non-null values in `bins` bins between their least and greatest.
@@ -14,29 +16,27 @@ def histogram(rows: DataFrame, value: str, bins: int, per: Sequence[str] = ()) -
 
     The input is scanned once: ranges and bins are both read from the counts of distinct values.
     """
-    counts = (
+    counts = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*per, F.col(value).cast("double").alias("x"))
         .agg(F.count("*").alias("n"))
-        .withColumn("group", F.struct(*per))
-    )
-    # Mentioning `n` keeps both uses of `counts` the same plan, so that they share one shuffle.
-    occurring = F.when(F.col("n") > 0, F.col("x"))
-    least, greatest = F.min(occurring), F.max(occurring)
-    margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    ranges = counts.groupBy("group").agg(
-        (least - margin).alias("lo"), (greatest + margin).alias("hi")
-    )
+    ).select(F.struct(*per).alias("group"), "x", "n")
 
-    lo, width = F.col("lo"), F.col("hi") - F.col("lo")
+    margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
+    bounds = F.struct((F.min("x") - margin).alias("lo"), (F.max("x") + margin).alias("hi"))
+    ranges = counts.groupBy("group").agg(bounds.alias("range"))
+    if per:
+        ranged = counts.join(ranges, "group")
+    else:
+        ranged = counts.withColumn("range", ranges.select("range").scalar())
+
+    lo, width = F.col("range.lo"), F.col("range.hi") - F.col("range.lo")
     bin_of_x = F.least(F.lit(bins - 1), F.floor((F.col("x") - lo) * bins / width)).cast("int")
-    filled = counts.join(ranges, "group").select("group", "lo", "hi", bin_of_x.alias("bin"), "n")
-    empty = ranges.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), F.lit(0).alias("n")
-    )
+    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
     return (
-        filled.unionByName(empty)
-        .groupBy("group", "lo", "hi", "bin")
+        ranged.select("group", "range", bin_of_x.alias("bin"), "n")
+        .unionByName(ranges.select("*", every_bin.alias("bin"), F.lit(0).alias("n")))
+        .groupBy("group", "range", "bin")
         .agg(F.sum("n").alias("n"))
         .select(
             "group.*",

@@ -1,18 +1,34 @@
-"""Finding the keys that are too large for one task."""
+"""Finding and splitting the keys that are too large for one task.
 
-from pyspark.sql import DataFrame
+Joins need none of this: adaptive execution splits their hot keys, provided that both sides come
+straight from a shuffle. That is why an aggregate is stored before it is joined on its own key.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.sources.scratch import materialize
 
+MAX_NAMED_KEYS = 1000
 
-def hot_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """Each `key` with more than `max_rows` rows, and `n_parts`, into how many such parts it falls.
 
-    The result is stored, so Spark knows its size when it plans a join with it.
-    """
+def _hot_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     parts = rows.groupBy(key).agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
-    return materialize(parts.where(F.col("n_parts") > 1))
+    return parts.where(F.col("n_parts") > 1)
+
+
+def is_hot(
+    rows: DataFrame, key: str, max_rows: int, max_named: int = MAX_NAMED_KEYS
+) -> Column | None:
+    """A condition that holds for every key with more than `max_rows` rows; None if none has.
+
+    At most `max_named` keys are collected. Beyond that the condition holds for all keys, so the
+    caller splits them all: slower, but just as exact.
+    """
+    named = _hot_keys(rows, key, max_rows).orderBy(key).take(max_named + 1)
+    if len(named) > max_named:
+        return F.lit(True)
+    return F.col(key).isin([row[key] for row in named]) if named else None
 
 
 def with_salt(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
@@ -20,7 +36,6 @@ def with_salt(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
     It is a hash of the row, so a retried task gives every row the same salt again.
     """
+    hot = materialize(_hot_keys(rows, key, max_rows))
     salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_parts", F.lit(1)))
-    return rows.join(hot_keys(rows, key, max_rows), key, "left").select(
-        *rows.columns, salt.alias("salt")
-    )
+    return rows.join(hot, key, "left").select(*rows.columns, salt.alias("salt"))

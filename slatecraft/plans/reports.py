@@ -1,5 +1,7 @@
 """Jobs that publish titled report tables."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -51,27 +53,28 @@ def explore(spark: SparkSession, logs_dir: str, output_dir: str) -> str:
         lambda: materialize(popularity.item_measures(signal_rows)),
     ]
     counts, measures = run_together(spark, shared)
-    reports = {
-        "item_type_counts": events.item_type_counts(interactions),
-        "duplicate_profile": events.duplicate_profile(interactions),
-        "interaction_type_profile": activity.interaction_type_profile(interactions),
-        "activity_histograms": activity.activity_histograms(counts),
-        "most_active_side_by_side": activity.most_active_side_by_side(counts),
-        "feedback_consistency": events.feedback_consistency(interactions),
-        "feedback_value_counts": events.feedback_value_counts(interactions),
-        "vision_factor_histogram": events.vision_factor_histogram(interactions),
-        "daily_stats": activity.daily_stats(interactions),
-        "activity_extremes_by_day": activity.activity_extremes_by_day(interactions),
-        "slate_row_positions": slates.row_positions(impressions),
-        "slate_length_histogram": slates.length_histogram(impressions),
-        "signal_summary": signals.signal_summary(signal_rows),
-        "signal_weight_histograms": signals.signal_weight_histograms(signal_rows),
-        "top_by_vision_mean": popularity.top_by_vision_mean(measures),
-        "top_by_vision_sum": popularity.top_by_vision_sum(measures),
-        "top_by_rating": popularity.top_by_rating(measures),
-        "top_by_purchases": popularity.top_by_purchases(measures),
-        "top_by_signal": popularity.top_by_signal(measures),
-        "top_by_ctr": popularity.top_by_ctr(measures),
-        "top_by_ctr_impressed": popularity.top_by_ctr_impressed(measures),
+    builders = {
+        "item_type_counts": partial(events.item_type_counts, interactions),
+        "duplicate_profile": partial(events.duplicate_profile, interactions),
+        "interaction_type_profile": partial(activity.interaction_type_profile, interactions),
+        "activity_histograms": partial(activity.activity_histograms, counts),
+        "most_active_side_by_side": partial(activity.most_active_side_by_side, counts),
+        "feedback_consistency": partial(events.feedback_consistency, interactions),
+        "feedback_value_counts": partial(events.feedback_value_counts, interactions),
+        "vision_factor_histogram": partial(events.vision_factor_histogram, interactions),
+        "daily_stats": partial(activity.daily_stats, interactions),
+        "activity_extremes_by_day": partial(activity.activity_extremes_by_day, interactions),
+        "slate_row_positions": partial(slates.row_positions, impressions),
+        "slate_length_histogram": partial(slates.length_histogram, impressions),
+        "signal_summary": partial(signals.signal_summary, signal_rows),
+        "signal_weight_histograms": partial(signals.signal_weight_histograms, signal_rows),
+        "top_by_vision_mean": partial(popularity.top_by_vision_mean, measures),
+        "top_by_vision_sum": partial(popularity.top_by_vision_sum, measures),
+        "top_by_rating": partial(popularity.top_by_rating, measures),
+        "top_by_purchases": partial(popularity.top_by_purchases, measures),
+        "top_by_signal": partial(popularity.top_by_signal, measures),
+        "top_by_ctr": partial(popularity.top_by_ctr, measures),
+        "top_by_ctr_impressed": partial(popularity.top_by_ctr_impressed, measures),
     }
+    reports = dict(zip(builders, run_together(spark, builders.values())))
     return publish_tables(spark, output_dir, reports)

@@ -52,8 +52,8 @@ class ScratchTable:
     As a context manager it gives the rows and drops them at the end of the block.
     """
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, read_with: SparkSession | None = None):
+        spark = read_with or rows.sparkSession
         self._path = scratch_path(spark, "table")
         rows.write.parquet(self._path)
         self.rows = spark.read.schema(rows.schema).parquet(self._path)

@@ -1,12 +1,15 @@
 """What all streaming jobs share: a file source, a checkpoint and tables to upsert into."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slatecraft.sources import files, schemas
+from slatecraft.sources.scratch import ScratchTable
 from slatecraft.streaming.table import Merge, StreamTable
 
 FILES_PER_BATCH = 1000
@@ -21,6 +24,8 @@ class StreamJob(ABC):
     """
 
     source: ClassVar[str] = "interactions"
+    # If set, `store` sees only the first row ever to arrive with the same values in these columns.
+    once_per: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -28,13 +33,13 @@ class StreamJob(ABC):
     def __str__(self) -> str:
         return self.folder
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the work, where Spark keeps any state."""
+    def select(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns of the source that the job needs."""
         return stream
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of `transform`. After a stop, the last one may come again."""
+        """Write one micro-batch of `select`. After a stop, the last one may come again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -54,10 +59,13 @@ class StreamJob(ABC):
             .option("maxFileAge", "36500d")
             .parquet(path)
         )
+        rows, store = self.select(stream), self.store
+        if self.once_per:
+            thinned = rows.mapInArrow(_without_copies, rows.schema)
+            rows, store = thinned.dropDuplicates(list(self.once_per)), self._store_first_arrivals
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(stream)
-            .writeStream.foreachBatch(self.store)
+            rows.writeStream.foreachBatch(store)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -66,3 +74,16 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, merge: Merge | None = None) -> StreamTable:
         """One of this job's stored tables."""
         return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge)
+
+    def _store_first_arrivals(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream with state runs without adaptive execution, which is what splits hot join keys.
+        # Handing the rows to the job's own session restores it, and updates the state just once.
+        with ScratchTable(batch, read_with=self.spark) as rows:
+            self.store(rows, batch_id)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies in each task, since a stream's `dropDuplicates` would shuffle them all."""
+    for batch in batches:
+        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from rows.to_batches()

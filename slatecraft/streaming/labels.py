@@ -8,7 +8,6 @@ from slatecraft.datasets.pointwise import merge_labels, user_item_labels
 from slatecraft.datasets.preparation import click_statistics
 from slatecraft.functions.codes import came_from_slate
 from slatecraft.functions.time import utc_timestamp
-from slatecraft.sources.scratch import ScratchTable
 from slatecraft.sources.tables import RawLogs
 from slatecraft.streaming.job import StreamJob
 from slatecraft.streaming.table import BATCH, added_up
@@ -68,6 +67,8 @@ class UserItemLabelsStream(StreamJob):
 class ItemCtrStream(StreamJob):
     """Each item's showings, clicks and click-through rate. Copies of a view count once."""
 
+    once_per = ("user", "ms", "recommendation_id", "clicked")
+
     def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
         super().__init__(spark, folder)
         self._slates = slates(impressions)
@@ -75,14 +76,12 @@ class ItemCtrStream(StreamJob):
             "items", "item bigint, n_shown bigint, n_clicks bigint", added_up(["item"])
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return movie_views(stream.where(came_from_slate())).dropDuplicates()
+    def select(self, stream: DataFrame) -> DataFrame:
+        return movie_views(stream.where(came_from_slate()))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Adaptive execution, which splits hot slates, is off in a plan that holds state.
-        with ScratchTable(batch) as new_views:
-            shown = unfold(new_views.join(self._slates, "recommendation_id"))
-            self._items.upsert(click_statistics(shown, ["item"]).drop("ctr"), batch_id)
+        shown = unfold(batch.join(self._slates, "recommendation_id"))
+        self._items.upsert(click_statistics(shown, ["item"]).drop("ctr"), batch_id)
 
     def result(self) -> DataFrame:
         return self._items.read().withColumn("ctr", F.col("n_clicks") / F.col("n_shown"))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from slatecraft.models import requests
 from slatecraft.models.model import Model
 from slatecraft.session import run_together
-from slatecraft.sources.scratch import ScratchTable
 from slatecraft.streaming.job import StreamJob
 
 
@@ -13,6 +12,7 @@ class ScoreRequestsStream(StreamJob):
     """The predictions for all valid requests. One that arrives again is not answered again."""
 
     source = "score_requests"
+    once_per = ("request_id",)
 
     def __init__(self, spark: SparkSession, folder: str, model: Model):
         super().__init__(spark, folder)
@@ -20,16 +20,15 @@ class ScoreRequestsStream(StreamJob):
         self._predictions = self.table("predictions", requests.PREDICTION_SCHEMA)
         self._rejected = self.table("rejected", requests.REJECTED_SCHEMA)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "body").dropDuplicates(["request_id"])
+    def select(self, stream: DataFrame) -> DataFrame:
+        return stream.select("request_id", "body")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with ScratchTable(batch) as new:
-            writes = [
-                lambda: self._predictions.upsert(requests.predictions(new, self._model), batch_id),
-                lambda: self._rejected.upsert(requests.rejected_requests(new), batch_id),
-            ]
-            run_together(self.spark, writes)
+        writes = [
+            lambda: self._predictions.upsert(requests.predictions(batch, self._model), batch_id),
+            lambda: self._rejected.upsert(requests.rejected_requests(batch), batch_id),
+        ]
+        run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self._predictions.read()

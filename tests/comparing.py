@@ -1,10 +1,11 @@
 """Comparing Spark results with DuckDB and with each other, ignoring the order of rows."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -17,27 +18,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _sort_key(value):
-    if value is None:
-        return (0,)
-    if isinstance(value, (list, tuple)):
-        return (1, [_sort_key(element) for element in value])
-    if isinstance(value, float):
-        return (2,) if math.isnan(value) else (1, float(f"{value:.9e}"))
-    return (1, value)
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows in a fixed order, with lists as text."""
 
+    def flat(column: pa.ChunkedArray) -> pa.ChunkedArray:
+        if not pa.types.is_list(column.type):
+            return column
+        return pa.chunked_array([[str(value) for value in column.to_pylist()]], pa.string())
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+    columns = [flat(column) for column in table.columns]
     # Exact columns go first, so that rounding noise does not decide the order.
-    columns = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
-
-
-def _is_close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-    return left == right
+    keys = [column for column in columns if not pa.types.is_floating(column.type)]
+    keys += [pc.round(column, 9) for column in columns if pa.types.is_floating(column.type)]
+    names = [str(place) for place in range(len(keys))]
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
+    return pa.table(columns, table.column_names).take(order)
 
 
 def _plain(kind: pa.DataType) -> str:
@@ -50,5 +45,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     schemas = [[(f.name, _plain(f.type)) for f in table.schema] for table in (actual, expected)]
     assert schemas[0] == schemas[1], schemas
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_is_close, got, wanted)), (got, wanted)
+    for name, got, wanted in zip(actual.column_names, _sorted(actual), _sorted(expected)):
+        assert got.is_null() == wanted.is_null(), f"the nulls of {name} differ"
+        if pa.types.is_floating(got.type):
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        else:
+            differs = pc.not_equal(got, wanted)
+            assert got == wanted, (name, got.filter(differs)[0], wanted.filter(differs)[0])

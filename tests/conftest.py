@@ -5,12 +5,20 @@ import pytest
 from slatecraft.session import build_session
 from tests import made_up
 
+# Plan small data as large data would be: nothing broadcast, and several partitions.
+CLUSTER_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -38,13 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Plan small data as large data would be: nothing broadcast, and many partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(CLUSTER_PLANS)
 
 
 @pytest.fixture(scope="session")

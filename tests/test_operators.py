@@ -13,7 +13,7 @@ from slatecraft.operators.history import History
 from slatecraft.operators.numbering import DuplicateKeyError, number_rows, require_unique
 from slatecraft.operators.pairs import all_pairs, sample_pairs
 from slatecraft.operators.ranking import extreme_rows
-from slatecraft.operators.skew import hot_keys, with_salt
+from slatecraft.operators.skew import is_hot, with_salt
 from tests import brute_force
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -61,7 +61,8 @@ def test_histories_equal_a_loop_over_each_user(spark, size, max_rows):
 
     rows = spark.createDataFrame(rng.sample(events, len(events)), ["user", "ms", "item"])
     history = History("user", ("ms",), "item", size, padding=-1)
-    assert sorted(history.attach(rows, hot_keys(rows, "user", max_rows)).collect()) == expected
+    hot = is_hot(rows, "user", max_rows, max_named=5)
+    assert sorted(history.attach(rows, hot).collect()) == expected
 
 
 def test_histograms_equal_numpy(spark):

@@ -1,10 +1,12 @@
 """Every query that has a statement in SQL returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import CLUSTER_PLANS
 
 AREAS = "loading preparation labels evaluation exploration signals inference streams".split()
 
@@ -14,21 +16,33 @@ def stated_queries():
         statements = vars(import_module(f"slatecraft.queries.{area}_sql"))
         for name, query in vars(import_module(f"slatecraft.queries.{area}")).items():
             if name.islower() and name.upper() in statements and callable(query):
-                yield pytest.param(query, statements[name.upper()], id=name)
+                yield name, (query, statements[name.upper()])
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+STATED = dict(stated_queries())
 
 
-def test_on_the_sample_data(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir), run_sql(sql, sample_dir))
+@pytest.fixture(scope="module")
+def results(spark, request, sample_dir, odd_dir, empty_dir):
+    """Both results of each selected case. Small queries mostly wait, so several run at once."""
+    cluster = spark.newSession()
+    for key, value in CLUSTER_PLANS.items():
+        cluster.conf.set(key, value)
+    inputs = {"sample": (spark, sample_dir), "odd": (cluster, odd_dir), "empty": (spark, empty_dir)}
 
+    def run(name, data):
+        (query, sql), (session, data_dir) = STATED[name], inputs[data]
+        return query(session, data_dir).toArrow(), run_sql(sql, data_dir)
 
-def test_on_odd_rows_with_cluster_plans(spark, odd_dir, like_a_cluster, query, sql):
-    expected = run_sql(sql, odd_dir)
-    assert expected.num_rows
-    assert_same_rows(query(spark, odd_dir), expected)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_logs(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(results, name, data):
+    found, expected = results.pop((name, data)).result()
+    assert expected.num_rows or data == "empty"
+    assert_same_rows(found, expected)
