@@ -11,6 +11,8 @@ from slatecraft.operators.reshape import one_row_each
 
 # A frequent-items sketch with m counters is off by at most this factor times n / m.
 _SKETCH_ERROR_FACTOR = 3.5
+# Sketches are merged in two levels, so that no task receives one from every other.
+_MERGE_BRANCHES = 512
 
 
 def approximate_reach(interactions: DataFrame, precision: int = 14) -> DataFrame:
@@ -52,14 +54,22 @@ def approximate_most_active(
         raise ValueError("slack must lie between 0 and share")
     counters = math.ceil(_SKETCH_ERROR_FACTOR / (slack / 2))
     at_most = math.ceil(1 / (share - slack))
-    leaders = [
-        F.expr(f"approx_top_k({column}, {at_most}, {counters})").alias(entity)
+    sketches = [
+        F.expr(f"approx_top_k_accumulate({column}, {counters})").alias(entity)
         for entity, column in ENTITY_COLUMNS.items()
     ]
+    leaders = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({entity}, {counters}), {at_most})")
+        for entity in ENTITY_COLUMNS
+    ]
     per_entity = one_row_each({name: F.col(name) for name in ENTITY_COLUMNS}, "entity", "leaders")
     return (
         movie_events(interactions)
-        .agg(F.count("*").alias("n_events"), *leaders)
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(F.count("*").alias("n_events"), *sketches)
+        .agg(F.sum("n_events"), *leaders)
+        .toDF("n_events", *ENTITY_COLUMNS)
         .select("n_events", per_entity)
         .select("n_events", "entity", F.inline("leaders").alias("id", "n"))
         .where(F.col("n") >= (share - slack / 2) * F.col("n_events"))

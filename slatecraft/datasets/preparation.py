@@ -109,6 +109,8 @@ class Preparation:
         """`user`, `user_idx` and the `user_history` just before their latest clicked train list."""
         enough = self.settings.history_size + 1
         latest = top_rows(self._clicked_lists, enough, [F.desc("ms")], per=["user"])
+        # Further clicks of one list would only repeat its item beyond the reach of any history.
+        latest = latest.withColumn("n_clicks", F.least("n_clicks", F.lit(enough)))
         return materialize(
             self._history.attach(_one_row_per_click(latest))
             .where((F.col("rank") == 1) & (F.col("click_no") == 1))

@@ -22,7 +22,7 @@ class AlsSettings:
 
     width: int = 64
     iterations: int = 5
-    regularization: float = 1.0
+    regularization: float = 0.3
     confidence: float = 1.0
     seed: int = 0
 
@@ -31,7 +31,8 @@ def fit_als(datasets: Datasets, settings: AlsSettings) -> Model:
     """Fit a vector to every train user and item, keyed by index. Without a click it is zero.
 
     This is the method of Hu, Koren and Volinsky (2008). It ignores what was shown and passed
-    over, and so reads far fewer rows than the log-loss models do.
+    over, and so reads far fewer rows than the log-loss models do. Spark's implementation takes
+    up to 2**31 users and as many items.
     """
     spark = datasets.train.sparkSession
     clicks = materialize(

@@ -7,7 +7,7 @@ tells the optimizer its real size.
 import tempfile
 import threading
 import uuid
-from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +15,16 @@ from slatecraft.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[tuple[str, str | None], str] = {}
 _first_use = threading.Lock()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared: str | None) -> str:
-    """Make a folder of this session's own, which is removed when the application ends."""
+def _make_own_folder(spark: SparkSession, shared: str | None) -> str:
+    """Make a folder of this application's own, which is removed when it ends."""
     if shared:
         folder = f"{shared.rstrip('/')}/slatecraft-{uuid.uuid4().hex}"
     elif spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="slatecraft-")
+        folder = Path(tempfile.mkdtemp(prefix="slatecraft-")).as_uri()
     else:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     store, location = files.locate(spark, folder)
@@ -35,9 +35,12 @@ def _session_folder(spark: SparkSession, shared: str | None) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that lasts as long as the application."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None)
+    key = (spark.sparkContext.applicationId, shared)
     with _first_use:
-        folder = _session_folder(spark, spark.conf.get(CHECKPOINT_SETTING, None))
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+        if key not in _own_folders:
+            _own_folders[key] = _make_own_folder(spark, shared)
+    return f"{_own_folders[key]}/{label}-{uuid.uuid4().hex}"
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

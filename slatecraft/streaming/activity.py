@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slatecraft.analysis.activity import daily_counts, daily_figures
+from slatecraft.analysis.activity import by_entity, daily_counts, daily_figures, movie_events
 from slatecraft.datasets.lists import (
     HISTORY_SIZE,
     describe_views,
@@ -70,9 +70,10 @@ class DailyStatsStream(StreamJob):
         known_first = F.array_min("dates")
         is_known = F.coalesce(F.array_contains("dates", F.col("date")), F.lit(False))
         is_first = F.col("date") == F.least(first_in_batch, known_first)
+        ids = by_entity(movie_events(batch)).distinct()
         compared = (
             daily_counts(batch)
-            .join(self._presence.read(before=batch_id), ["entity", "id"], "left")
+            .join(self._presence.read(before=batch_id, keys=ids), ["entity", "id"], "left")
             .withColumn("active", (~is_known).cast("int"))
             .withColumn("new", (~is_known & is_first).cast("int"))
             .withColumn("known_first", known_first)

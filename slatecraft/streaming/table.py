@@ -49,8 +49,8 @@ class StreamTable:
         if self.merge and (batch_id + 1) % self.snapshot_every == 0:
             self._publish("snapshots", self.read(before=batch_id + 1), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or as it was `before` a batch; whole, or only for some `keys`."""
         paths, covered = [], -1
         for batch_id in reversed(self._batches("snapshots", before)):
             if snapshot := self._finished("snapshots", batch_id):
@@ -59,6 +59,8 @@ class StreamTable:
         later = (batch_id for batch_id in self._batches("changes", before) if batch_id > covered)
         paths += filter(None, (self._finished("changes", batch_id) for batch_id in later))
         rows = self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(*paths)
+        if keys is not None and paths:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return (self.merge(rows) if self.merge and len(paths) > 1 else rows).drop(BATCH)
 
     def _publish(self, kind: str, rows: DataFrame, batch_id: int) -> None:

@@ -111,6 +111,6 @@ def test_scratch_tables_live_in_the_shared_folder_until_dropped(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    session = Mock(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    session = Mock(conf={}, sparkContext=SimpleNamespace(master="yarn", applicationId="app"))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(session, "table")
