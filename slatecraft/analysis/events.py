@@ -19,6 +19,7 @@ from slatecraft.functions.numeric import total
 from slatecraft.functions.time import utc_date, utc_timestamp
 from slatecraft.operators.histogram import histogram
 from slatecraft.operators.reshape import one_row_each, stack
+from slatecraft.operators.skew import with_tie_break
 from slatecraft.sources.tables import RawLogs
 
 # Each feedback field and the kind of event that should carry it.
@@ -61,12 +62,12 @@ def decoded_movie_events(interactions: DataFrame) -> DataFrame:
     """The movie events in time order, with a timestamp, a date and names in place of codes."""
     ms = "utc_ts_milliseconds"
     return (
-        interactions.where(is_movie())
-        .orderBy(ms)
+        with_tie_break(interactions.where(is_movie()))
+        .orderBy(ms, "tie_break")
         .select(utc_timestamp(ms).alias("timestamp"), utc_date(ms).alias("date"), "*")
         .withColumn("item_type", decode("item_type", ITEM_TYPES))
         .withColumn("interaction_type", decode("interaction_type", INTERACTION_TYPES))
-        .drop(ms)
+        .drop(ms, "tie_break")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.analysis.activity import scope_reach
-from slatecraft.datasets.lists import slates
+from slatecraft.datasets.lists import slate_join
 from slatecraft.functions.codes import (
     INTERACTION_TYPES,
     MISSING,
@@ -34,12 +34,9 @@ def signal_table(logs: RawLogs) -> DataFrame:
     """
     events = _weighted_by_recency(logs.interactions.where(is_movie()))
     # Most events have no slate and share the key -1, so they go around the join.
-    linked = events.where(came_from_slate()).join(
-        slates(logs.impressions), "recommendation_id", "left"
-    )
-    entries = linked.unionByName(
-        events.where(~came_from_slate()), allowMissingColumns=True
-    ).withColumn("entry", F.explode_outer("items"))
+    linked = slate_join(logs).left_outer(events.where(came_from_slate()))
+    pieces = linked.unionByName(events.where(~came_from_slate()), allowMissingColumns=True)
+    entries = pieces.withColumn("entry", F.explode_outer("items"))
 
     chosen = ~came_from_slate() | F.col("entry").eqNullSafe(F.col("series_id"))
     rating = F.col("explicit_rating")

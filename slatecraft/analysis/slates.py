@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.analysis.events import value_counts
-from slatecraft.datasets.lists import slates
+from slatecraft.datasets.lists import slate_join, slates
 from slatecraft.functions.arrays import count_entries, occurrences
 from slatecraft.functions.codes import came_from_slate, is_movie, is_view
 from slatecraft.functions.time import utc_date, utc_timestamp
@@ -67,11 +67,14 @@ def exposure_matrix(logs: RawLogs, unlinked: DataFrame) -> DataFrame:
     viewers = (
         logs.interactions.where(came_from_slate()).select("recommendation_id", "user_id").distinct()
     )
-    linked = viewers.join(logs.impressions, "recommendation_id")
-    shown = stack({"linked": linked, "unlinked": unlinked}, "source")
+    sources = {
+        "linked": slate_join(logs).inner(viewers),
+        "unlinked": unlinked.withColumnRenamed("recommended_series_list", "items"),
+    }
     is_linked = F.col("source") == "linked"
     return (
-        shown.withColumn("series_id", F.explode("recommended_series_list"))
+        stack(sources, "source")
+        .withColumn("series_id", F.explode("items"))
         .where(F.col("series_id").isNotNull())
         .groupBy("user_id", "series_id")
         .agg(
@@ -92,4 +95,4 @@ def views_without_overlap(interactions: DataFrame, split_date: dt.date) -> DataF
         "user_id",
         "series_id",
     )
-    return drop_overlap(split, "recommendation_id").select(*split.columns)
+    return drop_overlap(split, "recommendation_id")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from slatecraft.functions.arrays import count_entries, occurrences
 from slatecraft.functions.codes import MISSING, came_from_slate, click_label, is_movie, is_view
 from slatecraft.functions.time import utc_timestamp
-from slatecraft.operators.history import MAX_EVENTS_PER_WINDOW, History
+from slatecraft.operators.history import History
 from slatecraft.operators.numbering import number_rows
-from slatecraft.operators.skew import is_hot
+from slatecraft.operators.skew import SaltedJoin, is_hot
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
 
@@ -47,6 +47,12 @@ def slates(impressions: DataFrame) -> DataFrame:
     return logged.select("recommendation_id", F.col("recommended_series_list").alias("items"))
 
 
+def slate_join(logs: RawLogs) -> SaltedJoin:
+    """The join that gives events of these logs the `items` of their `slates`."""
+    linked = logs.interactions.where(came_from_slate())
+    return SaltedJoin(linked, slates(logs.impressions), "recommendation_id")
+
+
 def unfold(pieces: DataFrame, keep_gaps: bool = False) -> DataFrame:
     """Replace `items` by one row per shown `item`, with `target` 1 if it is the `clicked` one.
 
@@ -64,10 +70,10 @@ def _list_views(interactions: DataFrame) -> DataFrame:
 
 def labelled_lists(logs: RawLogs) -> DataFrame:
     """One labelled row per entry of every list, with lists numbered from 0 without gaps."""
-    shown = slates(logs.impressions)
-    matched = _list_views(logs.interactions).join(shown, "recommendation_id", "left_semi")
+    shown = slate_join(logs)
+    matched = shown.inner(_list_views(logs.interactions)).drop("items").distinct()
     lists = number_rows(matched, "list_id").rows.withColumn("timestamp", utc_timestamp("ms"))
-    rows = unfold(lists.join(shown, "recommendation_id"), keep_gaps=True)
+    rows = unfold(shown.inner(lists), keep_gaps=True)
     return rows.select("timestamp", "list_id", "user", "item", "target")
 
 
@@ -78,10 +84,9 @@ def list_pieces(logs: RawLogs) -> DataFrame:
     `clicked` series, and the list's numbers of non-null entries and of clicked entries, `n_rows`
     and `n_clicks`.
     """
-    shown = slates(logs.impressions)
-    matched = _list_views(logs.interactions)
+    shown = slate_join(logs)
     lists = (
-        matched.join(shown, "recommendation_id")
+        shown.inner(_list_views(logs.interactions))
         .groupBy("user", "ms")
         .agg(
             F.min("recommendation_id").alias("recommendation_id"),
@@ -94,7 +99,7 @@ def list_pieces(logs: RawLogs) -> DataFrame:
         .withColumn("list_id", F.monotonically_increasing_id())
         .withColumn("timestamp", utc_timestamp("ms"))
     )
-    return materialize(lists.join(shown, "recommendation_id").drop("recommendation_id"))
+    return materialize(shown.inner(lists).drop("recommendation_id"))
 
 
 def view_history(size: int) -> History:
@@ -115,5 +120,5 @@ def describe_views(seen: DataFrame) -> DataFrame:
 def view_histories(interactions: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
     """Every movie view, with or without a slate, and the movies its user viewed before it."""
     seen = movie_views(interactions)
-    hot = is_hot(seen, "user", MAX_EVENTS_PER_WINDOW)
+    hot = is_hot(seen, "user")
     return describe_views(view_history(size).attach(one_view_per_instant(seen), hot))

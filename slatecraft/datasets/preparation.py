@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.lists import HISTORY_SIZE, list_pieces, unfold
-from slatecraft.operators.history import MAX_EVENTS_PER_WINDOW, History
+from slatecraft.operators.history import History
 from slatecraft.operators.numbering import Numbered, dense_index, number_rows
 from slatecraft.operators.ranking import top_rows
 from slatecraft.operators.skew import is_hot
@@ -124,7 +124,7 @@ class Preparation:
 
         Pieces of a list without a click appear once, with a null history.
         """
-        hot = is_hot(self.train_pieces, "user", MAX_EVENTS_PER_WINDOW)
+        hot = is_hot(self.train_pieces, "user")
         histories = self._history.attach(_one_row_per_click(self._clicked_lists), hot)
         return self.train_pieces.join(self.user_mapper, "user").join(
             histories.select("list_id", "user_history"), "list_id", "left"

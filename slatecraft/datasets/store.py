@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slatecraft.datasets.preparation import Preparation
 from slatecraft.operators.numbering import require_unique
+from slatecraft.operators.skew import with_tie_break
 from slatecraft.session import run_together
 from slatecraft.sources import files, versions
 from slatecraft.sources.schemas import SCHEMAS
@@ -44,8 +45,9 @@ def write_datasets(spark: SparkSession, prepared: Preparation, folder: str) -> s
     def in_time_order(pieces: DataFrame) -> DataFrame:
         # Spreading whole lists over time ranges first spares the unfolded rows their shuffle
         # whenever the item mapper is small enough for Spark to broadcast.
-        rows = prepared.rows(pieces.repartitionByRange("timestamp"))
-        return rows.select(*SCHEMAS["train"]).orderBy("timestamp")
+        order = ("timestamp", "tie_break")
+        rows = prepared.rows(with_tie_break(pieces).repartitionByRange(*order))
+        return rows.orderBy(*order).select(*SCHEMAS["train"])
 
     def write_train(version: str) -> None:
         write_tables(spark, version, {"train": in_time_order(prepared.history_pieces)})

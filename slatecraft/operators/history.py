@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from slatecraft.functions.time import MS_PER_HOUR
 from slatecraft.operators.ranking import top_rows
 
-# Users with more events than this are worth cutting into segments.
-MAX_EVENTS_PER_WINDOW = 50_000
-
 
 @dataclass(frozen=True)
 class History:

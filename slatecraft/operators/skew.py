@@ -1,41 +1,102 @@
 """Finding and splitting the keys that are too large for one task.
 
-Joins need none of this: adaptive execution splits their hot keys, provided that both sides come
-straight from a shuffle. That is why an aggregate is stored before it is joined on its own key.
+Lookups of users and items leave this to adaptive execution, which splits a join's large
+partitions provided that both sides come straight from a shuffle. That is why an aggregate is
+stored before it is joined on its own key. But it goes by compressed bytes, and so overlooks
+masses of equal rows. Joins and sorts of raw log rows therefore use the helpers here.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slatecraft.session import run_together
 from slatecraft.sources.scratch import materialize
 
+MAX_ROWS_PER_KEY = 20_000
 MAX_NAMED_KEYS = 1000
 
+# Keys are counted in a sample that holds about this many rows of one that is just hot.
+_SAMPLED_ROWS_PER_KEY = 100
+_SALTS_PER_CORE = 4
 
-def _hot_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
-    return parts.where(F.col("n_parts") > 1)
 
+def hottest_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than about `MAX_ROWS_PER_KEY` rows, `MAX_NAMED_KEYS` of them at most."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / MAX_ROWS_PER_KEY)
+    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") > fraction * MAX_ROWS_PER_KEY)
+    return [row[key] for row in hot.orderBy(F.desc("count"), key).take(MAX_NAMED_KEYS)]
 
-def is_hot(
-    rows: DataFrame, key: str, max_rows: int, max_named: int = MAX_NAMED_KEYS
-) -> Column | None:
-    """A condition that holds for every key with more than `max_rows` rows; None if none has.
 
-    At most `max_named` keys are collected. Beyond that the condition holds for all keys, so the
-    caller splits them all: slower, but just as exact.
+def is_hot(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for the hot keys; None if there are none.
+
+    If there are too many to name, it holds for all keys, so that the caller splits them all.
     """
-    named = _hot_keys(rows, key, max_rows).orderBy(key).take(max_named + 1)
-    if len(named) > max_named:
+    keys = hottest_keys(rows, key)
+    if len(keys) == MAX_NAMED_KEYS:
         return F.lit(True)
-    return F.col(key).isin([row[key] for row in named]) if named else None
+    return F.col(key).isin(keys) if keys else None
+
+
+def with_tie_break(rows: DataFrame) -> DataFrame:
+    """Add `tie_break`, a last sort key that lets a range sort divide a mass of equal keys."""
+    return rows.withColumn("tie_break", F.spark_partition_id())
 
 
 def with_salt(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """Add `salt`, from 0, so that a key has about `max_rows` rows at most per value of it.
+    """Add `salt`, from 0, so that every key has about `max_rows` rows at most per value of it.
 
-    It is a hash of the row, so a retried task gives every row the same salt again.
+    The salt depends on nothing but the rows, however they are partitioned.
     """
-    hot = materialize(_hot_keys(rows, key, max_rows))
+    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
+    hot = materialize(parts.where(F.col("n_parts") > 1))
     salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_parts", F.lit(1)))
     return rows.join(hot, key, "left").select(*rows.columns, salt.alias("salt"))
+
+
+class SaltedJoin:
+    """Equi-joins with `right` in which a key may be hot on either side.
+
+    A hot key's rows are spread over many salts, and its rows on the other side are repeated for
+    each. Without hot keys this is a plain join. The result is the same either way, so the rows
+    that are joined need only resemble `typical_left`, in which the left side's keys are counted.
+    """
+
+    def __init__(self, typical_left: DataFrame, right: DataFrame, key: str):
+        spark = right.sparkSession
+        self._right, self._key = right, key
+        self._n_salts = _SALTS_PER_CORE * spark.sparkContext.defaultParallelism
+        searches = [partial(hottest_keys, side, key) for side in (typical_left, right)]
+        self._hot_left, hot_right = run_together(spark, searches)
+        self._hot_right = sorted(set(hot_right) - set(self._hot_left))
+
+    def inner(self, left: DataFrame) -> DataFrame:
+        """Each left row with each of its matches."""
+        return self._join(left, self._right, "inner")
+
+    def left_outer(self, left: DataFrame) -> DataFrame:
+        """Like `inner`, but rows without a match stay, and have null instead of true `matched`."""
+        joined = self._join(left, self._right.withColumn("matched", F.lit(True)), "left")
+        # A key that is hot on the right has matches, though perhaps not under every salt.
+        is_repeated = F.coalesce(F.col(self._key).isin(self._hot_right), F.lit(False))
+        return joined.where(~is_repeated | F.col("matched"))
+
+    def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        if not self._hot_left and not self._hot_right:
+            return left.join(right, self._key, how)
+        left = self._salted(left, spread=self._hot_left, repeated=self._hot_right)
+        right = self._salted(right, spread=self._hot_right, repeated=self._hot_left)
+        return left.join(right, [self._key, "_salt"], how).drop("_salt")
+
+    def _salted(self, rows: DataFrame, spread: list, repeated: list) -> DataFrame:
+        # The partition tells equal rows apart and, unlike a random number, is the same on a retry.
+        own = F.pmod(F.hash(*rows.columns) % self._n_salts + F.spark_partition_id(), self._n_salts)
+        salts = (
+            F.when(F.col(self._key).isin(spread), F.array("_salt"))
+            .when(F.col(self._key).isin(repeated), F.sequence(F.lit(0), F.lit(self._n_salts - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
+        return rows.withColumn("_salt", own).withColumn("_salt", F.explode(salts))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions.time import midnight
+from slatecraft.operators.skew import SaltedJoin
 from slatecraft.sources.scratch import materialize
 
 
@@ -33,5 +34,6 @@ def drop_overlap(rows: DataFrame, key: str) -> DataFrame:
     """Drop all rows of every `key` that occurs both in the `split` 'train' and outside it."""
     in_train = F.col("split") == "train"
     sides = rows.groupBy(key).agg((F.bool_or(in_train) & F.bool_or(~in_train)).alias("on_both"))
-    # Spark can split a hot key in a join with a stored table, but not with an aggregate.
-    return rows.join(materialize(sides.where("on_both").select(key)), key, "left_anti")
+    overlap = materialize(sides.where("on_both").select(key))
+    marked = SaltedJoin(rows, overlap, key).left_outer(rows)
+    return marked.where(F.col("matched").isNull()).select(*rows.columns)

@@ -45,7 +45,8 @@ def build_pointwise(
     The test set equals the validation set.
     """
     rows = split_labels_by_date(user_item_labels(read_raw_logs(spark, logs_dir)), split_date)
-    train, validation = (_side(rows, name).orderBy("timestamp") for name in ("train", "validation"))
+    order = ("timestamp", "user_idx")
+    train, validation = (_side(rows, name).orderBy(*order) for name in ("train", "validation"))
     tables = {"train": train, "validation": validation, "test": validation}
     return publish_tables(spark, output_dir, tables)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slatecraft.datasets.lists import movie_views, one_view_per_instant, slates, unfold
+from slatecraft.datasets.lists import movie_views, one_view_per_instant, slate_join, unfold
 from slatecraft.datasets.pointwise import merge_labels, user_item_labels
 from slatecraft.datasets.preparation import click_statistics
 from slatecraft.functions.codes import came_from_slate
@@ -23,22 +23,23 @@ class LabelledListsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
         super().__init__(spark, folder)
-        self._slates = slates(impressions).withColumn("is_piece", F.lit(True))
+        self._impressions = impressions
         self._lists = self.table(
             "lists",
             "user bigint, ms bigint, recommendation_id bigint, clicked bigint,"
-            " items array<bigint>, is_piece boolean",
+            " items array<bigint>, matched boolean",
             _lowest_view_wins,
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = one_view_per_instant(movie_views(batch))
-        linked = seen.where(came_from_slate()).join(self._slates, "recommendation_id", "left")
+        shown = slate_join(RawLogs(batch, self._impressions))
+        linked = shown.left_outer(seen.where(came_from_slate()))
         unlinked = seen.where(~came_from_slate())
         self._lists.upsert(linked.unionByName(unlinked, allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
-        pieces = self._lists.read().where("is_piece").withColumn("timestamp", utc_timestamp("ms"))
+        pieces = self._lists.read().where("matched").withColumn("timestamp", utc_timestamp("ms"))
         return unfold(pieces, keep_gaps=True).select("timestamp", "user", "item", "target")
 
 
@@ -71,7 +72,7 @@ class ItemCtrStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
         super().__init__(spark, folder)
-        self._slates = slates(impressions)
+        self._impressions = impressions
         self._items = self.table(
             "items", "item bigint, n_shown bigint, n_clicks bigint", added_up(["item"])
         )
@@ -80,7 +81,7 @@ class ItemCtrStream(StreamJob):
         return movie_views(stream.where(came_from_slate()))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        shown = unfold(batch.join(self._slates, "recommendation_id"))
+        shown = unfold(slate_join(RawLogs(batch, self._impressions)).inner(batch))
         self._items.upsert(click_statistics(shown, ["item"]).drop("ctr"), batch_id)
 
     def result(self) -> DataFrame:

@@ -49,6 +49,12 @@ def like_a_cluster(configure):
     configure(CLUSTER_PLANS)
 
 
+@pytest.fixture
+def hot_above(monkeypatch):
+    """Let keys count as hot from a small number of rows on."""
+    return lambda n_rows: monkeypatch.setattr("slatecraft.operators.skew.MAX_ROWS_PER_KEY", n_rows)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -84,9 +84,8 @@ def test_a_worked_example_with_other_settings(spark, tmp_path):
     assert datasets.last_user_histories.collect() == [(0, [3, 0])]
 
 
-def test_hot_users_get_the_same_histories(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("slatecraft.datasets.preparation.MAX_EVENTS_PER_WINDOW", 20)
-    monkeypatch.setattr("slatecraft.datasets.lists.MAX_EVENTS_PER_WINDOW", 20)
+def test_splitting_hot_keys_changes_no_result(spark, odd_dir, like_a_cluster, hot_above):
+    hot_above(2)
     rows = preparation.process_data(spark, odd_dir).drop("list_id")
     assert_same_rows(rows, run_sql(preparation_sql.PROCESSED_ROWS, odd_dir))
     views = preparation.view_histories(spark, odd_dir)

@@ -13,8 +13,9 @@ from slatecraft.operators.history import History
 from slatecraft.operators.numbering import DuplicateKeyError, number_rows, require_unique
 from slatecraft.operators.pairs import all_pairs, sample_pairs
 from slatecraft.operators.ranking import extreme_rows
-from slatecraft.operators.skew import is_hot, with_salt
+from slatecraft.operators.skew import SaltedJoin, is_hot, with_salt
 from tests import brute_force
+from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -44,9 +45,24 @@ def test_salt_splits_only_hot_keys(spark):
     assert {key for key, salt in sizes if salt} == {0}
 
 
+def test_a_salted_join_equals_a_plain_one(spark, hot_above):
+    def side(name, sizes):
+        rows = [(key, n % 3) for key, size in sizes.items() for n in range(size)]
+        return spark.createDataFrame(rows, f"key string, {name} int")
+
+    hot_above(10)
+    left = side("a", {"left": 50, "right": 2, "both": 20, "alone": 30, "cold": 2, None: 15, "x": 1})
+    right = side("b", {"left": 2, "right": 50, "both": 20, "unused": 30, "cold": 2, None: 15})
+    salted = SaltedJoin(left, right, "key")
+    assert_same_rows(salted.inner(left), left.join(right, "key"))
+    assert_same_rows(salted.left_outer(left).drop("matched"), left.join(right, "key", "left"))
+
+
 @pytest.mark.parametrize("max_rows", [1, 100, 10_000], ids=["all hot", "one hot", "none hot"])
 @pytest.mark.parametrize("size", [1, 10])
-def test_histories_equal_a_loop_over_each_user(spark, size, max_rows):
+def test_histories_equal_a_loop_over_each_user(spark, hot_above, monkeypatch, size, max_rows):
+    hot_above(max_rows)
+    monkeypatch.setattr("slatecraft.operators.skew.MAX_NAMED_KEYS", 5)
     rng = random.Random(1)
     hours = [-1, 0, 0, 0, 0, 7, 7, *range(10, 200)]
     times = {
@@ -61,7 +77,7 @@ def test_histories_equal_a_loop_over_each_user(spark, size, max_rows):
 
     rows = spark.createDataFrame(rng.sample(events, len(events)), ["user", "ms", "item"])
     history = History("user", ("ms",), "item", size, padding=-1)
-    hot = is_hot(rows, "user", max_rows, max_named=5)
+    hot = is_hot(rows, "user")
     assert sorted(history.attach(rows, hot).collect()) == expected
 
 

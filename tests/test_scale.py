@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from slatecraft.analysis.events import decoded_movie_events
 from slatecraft.analysis.signals import signal_table
 from slatecraft.analysis.slates import exposure_matrix, views_without_overlap
-from slatecraft.datasets.lists import labelled_lists, view_histories
+from slatecraft.datasets.lists import labelled_lists, slate_join, view_histories
 from slatecraft.datasets.pointwise import user_item_labels
 from slatecraft.datasets.preparation import Preparation, PreparationSettings
 from slatecraft.models.model import load_model
@@ -67,6 +68,11 @@ def largest_share(rows, group):
     return max(sizes.values()) / sizes.total()
 
 
+def with_copies(rows, originals):
+    first = [F.lit(value).cast(kind) for value, (_, kind) in zip(originals.first(), rows.dtypes)]
+    return rows.union(rows.sparkSession.range(30_000, numPartitions=32).select(*first))
+
+
 HOT_JOINS = {
     "labelled lists": labelled_lists,
     "labels": user_item_labels,
@@ -78,10 +84,27 @@ HOT_JOINS = {
 
 
 @pytest.mark.parametrize("build", HOT_JOINS.values(), ids=HOT_JOINS)
-def test_joins_split_their_hot_keys(lopsided, as_if_huge, capsys, build):
+def test_spark_can_split_hot_keys_that_were_not_salted(
+    lopsided, as_if_huge, hot_above, capsys, build
+):
+    hot_above(10 * N_EVENTS)
     assert "skew=true" in final_plan(build(lopsided), capsys)
 
 
+@pytest.mark.parametrize("copied", RawLogs._fields)
+def test_a_mass_of_copies_is_spread_over_the_slate_join(lopsided, like_a_cluster, hot_above, copied):
+    hot_above(1000)
+    rows = getattr(lopsided, copied)
+    logs = lopsided._replace(**{copied: with_copies(rows, rows.where("recommendation_id = 9"))})
+    joined = slate_join(logs).inner(logs.interactions).withColumn("task", F.spark_partition_id())
+    assert largest_share(joined.where("recommendation_id = 9"), "task") < 0.5
+
+
+def test_a_mass_of_copies_is_spread_over_a_sort(lopsided, as_if_huge):
+    events = decoded_movie_events(with_copies(lopsided.interactions, lopsided.interactions))
+    assert largest_share(events, F.spark_partition_id()) < 0.1
+
+
 def test_scoring_splits_both_the_hot_user_and_the_hot_item(
     spark, odd_dir, lopsided, as_if_huge, capsys
 ):
@@ -90,8 +113,8 @@ def test_scoring_splits_both_the_hot_user_and_the_hot_item(
     assert final_plan(scored, capsys).count("skew=true") == 2
 
 
-def test_no_task_builds_all_histories_of_a_hot_user(lopsided, as_if_huge, monkeypatch):
-    monkeypatch.setattr("slatecraft.datasets.lists.MAX_EVENTS_PER_WINDOW", 1000)
+def test_no_task_builds_all_histories_of_a_hot_user(lopsided, as_if_huge, hot_above):
+    hot_above(1000)
     histories = view_histories(lopsided.interactions)
     task = F.when(F.array_max("user_history").isNotNull(), F.spark_partition_id())
     assert largest_share(histories, task) < 0.05
