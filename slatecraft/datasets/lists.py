@@ -64,16 +64,28 @@ def unfold(pieces: DataFrame, keep_gaps: bool = False) -> DataFrame:
     return rows.withColumn("target", click_label("item", "clicked"))
 
 
-def _list_views(interactions: DataFrame) -> DataFrame:
-    return one_view_per_instant(movie_views(interactions)).where(came_from_slate())
+def _lists(interactions: DataFrame, shown: SaltedJoin) -> DataFrame:
+    """One row per list: its view, and its numbers of non-null entries and of clicked entries."""
+    seen = one_view_per_instant(movie_views(interactions)).where(came_from_slate())
+    # With the slate among its keys, the grouping would keep a hot slate's lists in one task.
+    return (
+        shown.inner(seen)
+        .groupBy("user", "ms")
+        .agg(
+            F.min("recommendation_id").alias("recommendation_id"),
+            F.min("clicked").alias("clicked"),
+            F.sum(count_entries("items")).alias("n_rows"),
+            F.sum(occurrences("items", "clicked")).alias("n_clicks"),
+        )
+        .withColumn("timestamp", utc_timestamp("ms"))
+    )
 
 
 def labelled_lists(logs: RawLogs) -> DataFrame:
     """One labelled row per entry of every list, with lists numbered from 0 without gaps."""
     shown = slate_join(logs)
-    matched = shown.inner(_list_views(logs.interactions)).drop("items").distinct()
-    lists = number_rows(matched, "list_id").rows.withColumn("timestamp", utc_timestamp("ms"))
-    rows = unfold(shown.inner(lists), keep_gaps=True)
+    lists = _lists(logs.interactions, shown).drop("ms", "n_rows", "n_clicks")
+    rows = unfold(shown.inner(number_rows(lists, "list_id").rows), keep_gaps=True)
     return rows.select("timestamp", "list_id", "user", "item", "target")
 
 
@@ -85,21 +97,10 @@ def list_pieces(logs: RawLogs) -> DataFrame:
     and `n_clicks`.
     """
     shown = slate_join(logs)
-    lists = (
-        shown.inner(_list_views(logs.interactions))
-        .groupBy("user", "ms")
-        .agg(
-            F.min("recommendation_id").alias("recommendation_id"),
-            F.min("clicked").alias("clicked"),
-            F.sum(count_entries("items")).alias("n_rows"),
-            F.sum(occurrences("items", "clicked")).alias("n_clicks"),
-        )
-        # The sort makes a retried task hand out the same ids again.
-        .sortWithinPartitions("ms", "user")
-        .withColumn("list_id", F.monotonically_increasing_id())
-        .withColumn("timestamp", utc_timestamp("ms"))
-    )
-    return materialize(shown.inner(lists).drop("recommendation_id"))
+    # The sort makes a retried task hand out the same ids again.
+    lists = _lists(logs.interactions, shown).sortWithinPartitions("ms", "user")
+    numbered = lists.withColumn("list_id", F.monotonically_increasing_id())
+    return materialize(shown.inner(numbered).drop("recommendation_id"))
 
 
 def view_history(size: int) -> History:

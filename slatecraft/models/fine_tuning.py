@@ -17,7 +17,9 @@ from slatecraft.operators.reshape import stack
 from slatecraft.sources.scratch import materialize
 
 
-def fine_tune(model: Model, examples: DataFrame, steps: int, rate: float) -> tuple[Model, DataFrame]:
+def fine_tune(
+    model: Model, examples: DataFrame, steps: int, rate: float
+) -> tuple[Model, DataFrame]:
     """Train on the labelled rows whose `user` and `item` the model knows, in double precision.
 
     In each step all vectors move at once, by `rate` times the mean gradient of their own

@@ -33,7 +33,7 @@ def _judged(scored: str) -> str:
 
 
 def _scored_by(score: str) -> str:
-    return f"SELECT *, {score} AS score FROM validation_final JOIN popularity USING (item_idx, item)"
+    return f"SELECT *, {score} AS score FROM validation_final JOIN popularity USING (item)"
 
 
 ITEM_POPULARITY = f"WITH {stages()} SELECT * FROM popularity"

@@ -38,8 +38,8 @@ sum(signal * final_signal_weight) / nullif(sum(final_signal_weight), 0) AS weigh
 """
 
 
-def _recent_mean(field: str, condition: str) -> str:
-    return f"sum({field} * time_weight) FILTER ({condition}) / sum(time_weight) FILTER ({condition})"
+def _recent_mean(field: str, where: str) -> str:
+    return f"sum({field} * time_weight) FILTER ({where}) / sum(time_weight) FILTER ({where})"
 
 
 def _top_ten(measures: str, by: str, where: str = "true", having: str = "true") -> str:

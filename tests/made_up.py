@@ -91,7 +91,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     impressions = _odd_slates(rng)
     interactions = _odd_events(rng, impressions)
     lines = [f"{a},{b},{c}" for text in ODD_NUMBERS for a, b, c in ((text, 2, 1), (1, 2, text))]
-    lines += [None, "", "1,2", "1,2,1,", "1;2;1", "user,item,target", "1, 2, 0.0\r", "1,2,1", "1,2,1"]
+    lines += [None, "", "1,2", "1,2,1,", "1;2;1", "user,item,target", "1, 2, 0.0\r", "1,2,1"] * 2
     requests = [
         {"request_id": n, "received_at": dt.datetime(2019, 4, 1), "body": body}
         for n, body in enumerate(ODD_BODIES + [f"[[{n},{n}],[{n},3]]" for n in range(35)])
@@ -160,7 +160,8 @@ def _as_export(rng: random.Random, table: str, rows: list[dict]) -> list[dict]:
 
     fields = list(SCHEMAS[table])
     stray_header, blank = dict(zip(fields, fields)), {}
-    return [stray_header, blank] + [{name: text(name, r.get(name)) for name in fields} for r in rows]
+    records = [{name: text(name, row.get(name)) for name in fields} for row in rows]
+    return [stray_header, blank, *records]
 
 
 def _odd_model(rng: random.Random) -> dict[str, list[dict]]:

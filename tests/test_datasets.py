@@ -50,8 +50,9 @@ def test_processed_rows(spark, data_dir):
 
 
 def test_a_worked_example_with_other_settings(spark, tmp_path):
+    logged = {1: [10, 20], 2: [20, 30, 20], 3: [10], 4: [10, 99]}
     tables = {
-        "impressions": [slate(1, [10, 20]), slate(2, [20, 30, 20]), slate(3, [10]), slate(4, [10, 99])],
+        "impressions": [slate(*row) for row in logged.items()],
         "interactions": [
             event("2020-01-01", user=5, series=10, slate=1),
             event("2020-01-02", user=5, series=20, slate=2),  # Shown twice, so clicked twice.
@@ -130,7 +131,8 @@ def test_training_batches_deal_out_exactly_the_train_rows(spark, sample_dir, lik
     expected = Counter((place // size, size) for place in range(train.count()))
     assert Counter(batches.select("batch_no", "batch_size").collect()) == expected
     columns = [F.unix_date(F.col("timestamp").cast("date")), "user_idx", "target"]
-    assert all(abs(r) < 0.03 for r in batches.agg(*(F.corr("batch_no", c) for c in columns)).first())
+    correlations = batches.agg(*(F.corr("batch_no", column) for column in columns)).first()
+    assert max(map(abs, correlations)) < 0.03
     assert_same_rows(training_batches(train.repartition(3), 10, prepared.padding), batches)
 
 

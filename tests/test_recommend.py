@@ -45,7 +45,8 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_lists(
 ):
     model = load_model(spark, odd_dir, variant)
     everything = [(9, item) for item in brute_force.read_vectors(odd_dir, "item_factors")]
-    seen = [(1, 2), (1, 2), (1, 555), (4, 0), *everything, *((8, item) for _, item in everything[4:])]
+    nearly_everything = [(8, item) for _, item in everything[4:]]
+    seen = [(1, 2), (1, 2), (1, 555), (4, 0), *everything, *nearly_everything]
     seen_rows = spark.createDataFrame(seen, ["user", "item"])
     in_one_block = sorted(best_items(model, seen=seen_rows).collect())
 

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from slatecraft.analysis.sketches import approximate_most_active, approximate_reach
 from slatecraft.plans import reports
-from slatecraft.queries import evaluation_sql, exploration, exploration_sql, signals, signals_sql
+from slatecraft.queries import exploration, exploration_sql, signals, signals_sql
+from slatecraft.queries.evaluation_sql import POPULARITY_EXTREMES
 from slatecraft.queries.preparation import processed
 from slatecraft.sources.tables import read_published, read_table, table_of_contents
 from tests.comparing import assert_same_rows, run_sql
@@ -29,7 +30,7 @@ def test_baseline_reports_and_strict_mode(spark, odd_dir, tmp_path):
         reports.evaluate_baselines(spark, datasets_dir, str(tmp_path), strict=True)
     version = reports.evaluate_baselines(spark, datasets_dir, str(tmp_path))
     for side, title in (("top", "most_clicked_items"), ("bottom", "least_clicked_items")):
-        sql = f"SELECT * EXCLUDE side FROM ({evaluation_sql.POPULARITY_EXTREMES}) WHERE side = '{side}'"
+        sql = f"SELECT * EXCLUDE side FROM ({POPULARITY_EXTREMES}) WHERE side = '{side}'"
         assert_same_rows(read_published(spark, version, title), run_sql(sql, odd_dir))
 
 

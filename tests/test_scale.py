@@ -92,7 +92,7 @@ def test_spark_can_split_hot_keys_that_were_not_salted(
 
 
 @pytest.mark.parametrize("copied", RawLogs._fields)
-def test_a_mass_of_copies_is_spread_over_the_slate_join(lopsided, like_a_cluster, hot_above, copied):
+def test_a_mass_of_copies_is_spread_over_a_join(lopsided, like_a_cluster, hot_above, copied):
     hot_above(1000)
     rows = getattr(lopsided, copied)
     logs = lopsided._replace(**{copied: with_copies(rows, rows.where("recommendation_id = 9"))})
@@ -108,7 +108,8 @@ def test_a_mass_of_copies_is_spread_over_a_sort(lopsided, as_if_huge):
 def test_scoring_splits_both_the_hot_user_and_the_hot_item(
     spark, odd_dir, lopsided, as_if_huge, capsys
 ):
-    pairs = lopsided.interactions.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds")
+    events = lopsided.interactions
+    pairs = events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds")
     scored = score_pairs(pairs, load_model(spark, odd_dir, "mf"))
     assert final_plan(scored, capsys).count("skew=true") == 2
 
@@ -139,8 +140,9 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, configure, capsys
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(exploration.activity_counts(spark, sample_dir), capsys)
     assert "EqualTo(item_type,0)" in plan
-    (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", columns) == ["user_id", "series_id", "item_type", "interaction_type"]
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    columns = re.findall(r"(\w+):", schema)
+    assert columns == ["user_id", "series_id", "item_type", "interaction_type"]
 
 
 @pytest.mark.parametrize(

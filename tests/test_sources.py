@@ -90,7 +90,8 @@ def test_a_csv_file_from_elsewhere(spark, tmp_path):
         spark, f"{tmp_path}/slates.csv.gz", csv_export.IMPRESSIONS, f"{tmp_path}/aside"
     )
     assert sorted(sound.collect()) == [(1, 0, 3, [4025, 27412, 717]), (2, None, 0, [])]
-    faults = sorted(row.fault for row in read_published(spark, f"{tmp_path}/aside", "rejected").collect())
+    rejected = read_published(spark, f"{tmp_path}/aside", "rejected")
+    faults = sorted(row.fault for row in rejected.collect())
     assert faults == ["number of fields", "number of fields", "recommended_series_list"]
 
 

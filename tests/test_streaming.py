@@ -79,7 +79,7 @@ def test_reads_start_from_the_latest_finished_snapshot(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path), "id bigint, n bigint", added_up(["id"]), 2)
     assert table.read().collect() == []
     for batch_id in range(5):
-        table.upsert(spark.range(2, numPartitions=1).selectExpr("id", f"{10**batch_id}L n"), batch_id)
+        table.upsert(spark.range(2).selectExpr("id", f"{10**batch_id}L n"), batch_id)
     (tmp_path / "snapshots" / "4" / "v000001").mkdir(parents=True)
     (tmp_path / "changes" / "5" / "v000001").mkdir(parents=True)
 
