@@ -15,6 +15,7 @@ from slatecraft.functions.codes import (
 )
 from slatecraft.functions.time import MS_PER_DAY, utc_timestamp
 from slatecraft.operators.histogram import histogram
+from slatecraft.session import run_together
 from slatecraft.sources.tables import RawLogs
 
 IMPRESSION = "impressions"
@@ -32,9 +33,12 @@ def signal_table(logs: RawLogs) -> DataFrame:
     the slate becomes a negative signal of the type 'impressions'. `interaction_weight` measures
     engagement, `time_weight` recency, and `final_signal_weight` is their mean.
     """
-    events = _weighted_by_recency(logs.interactions.where(is_movie()))
+    movies = logs.interactions.where(is_movie())
+    events, shown = run_together(
+        movies.sparkSession, [lambda: _weighted_by_recency(movies), lambda: slate_join(logs)]
+    )
     # Most events have no slate and share the key -1, so they go around the join.
-    linked = slate_join(logs).left_outer(events.where(came_from_slate()))
+    linked = shown.left_outer(events.where(came_from_slate()))
     pieces = linked.unionByName(events.where(~came_from_slate()), allowMissingColumns=True)
     entries = pieces.withColumn("entry", F.explode_outer("items"))
 

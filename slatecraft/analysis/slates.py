@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.analysis.events import value_counts
-from slatecraft.datasets.lists import slate_join, slates
+from slatecraft.datasets.lists import movie_views, one_view_per_instant, slate_join, slates
+from slatecraft.datasets.preparation import click_statistics
 from slatecraft.functions.arrays import count_entries, occurrences
-from slatecraft.functions.codes import came_from_slate, is_movie, is_view
+from slatecraft.functions.codes import came_from_slate, click_label, is_movie, is_view
 from slatecraft.functions.time import utc_date, utc_timestamp
 from slatecraft.operators.histogram import histogram
 from slatecraft.operators.reshape import stack
@@ -62,6 +63,19 @@ def link_audit(logs: RawLogs) -> DataFrame:
     )
 
 
+def click_rates_by_place(logs: RawLogs) -> DataFrame:
+    """The `click_statistics` of each `place` in a slate, from 1, over the lists of movie views.
+
+    How fast the rate falls shows how much of an item's click rate it owes to where it was put.
+    """
+    seen = one_view_per_instant(movie_views(logs.interactions)).where(came_from_slate())
+    entries = slate_join(logs).inner(seen).select("*", F.posexplode("items").alias("i", "item"))
+    labelled = entries.where(F.col("item").isNotNull()).select(
+        (F.col("i") + 1).alias("place"), click_label("item", "clicked").alias("target")
+    )
+    return click_statistics(labelled, ["place"])
+
+
 def exposure_matrix(logs: RawLogs, unlinked: DataFrame) -> DataFrame:
     """How often each user was shown each series, in slates that did and did not lead to events."""
     viewers = (

@@ -103,23 +103,13 @@ def list_pieces(logs: RawLogs) -> DataFrame:
     return materialize(shown.inner(numbered).drop("recommendation_id"))
 
 
-def view_history(size: int) -> History:
-    """The history of a user's `views`, in series ids and padded with -1."""
-    return History("user", ("ms",), "clicked", size, padding=MISSING)
-
-
-def describe_views(seen: DataFrame) -> DataFrame:
-    """Views with their histories, under the column names of the raw log."""
-    return seen.select(
+def view_histories(interactions: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
+    """Every movie view, with or without a slate, and the movies its user viewed before it."""
+    seen = movie_views(interactions)
+    history = History("user", ("ms",), "clicked", size, padding=MISSING)
+    return history.attach(one_view_per_instant(seen), is_hot(seen, "user")).select(
         F.col("user").alias("user_id"),
         utc_timestamp("ms").alias("timestamp"),
         F.col("clicked").alias("series_id"),
         "user_history",
     )
-
-
-def view_histories(interactions: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
-    """Every movie view, with or without a slate, and the movies its user viewed before it."""
-    seen = movie_views(interactions)
-    hot = is_hot(seen, "user")
-    return describe_views(view_history(size).attach(one_view_per_instant(seen), hot))

@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.datasets.lists import unfold
 from slatecraft.datasets.preparation import Preparation
 from slatecraft.evaluation.metrics import mean_metrics
+from slatecraft.functions.numeric import sigmoid
 from slatecraft.models.model import Model
 from slatecraft.models.recommend import LIST_LENGTH, best_items
 from slatecraft.models.scorers import DotProduct
@@ -18,16 +18,11 @@ from slatecraft.operators.reshape import complete, one_row_each
 from slatecraft.sources.scratch import materialize
 
 
-def score_variants(prepared: Preparation, model: Model) -> DataFrame:
-    """Each distinct item of each validation list with a `<variant>_logit` for all four variants.
+def score_variants(shown: DataFrame, prepared: Preparation, model: Model) -> DataFrame:
+    """Add a `<variant>_logit` for all four variants to validation rows with `user` and `item`.
 
-    The model needs both user vectors and a network. `times` counts the item's rows in its list.
+    The model needs both user vectors and a network.
     """
-    shown = (
-        unfold(prepared.validation_pieces)
-        .groupBy("list_id", "timestamp", "user", "item", "target")
-        .agg(F.count("*").alias("times"))
-    )
     histories = prepared.last_histories.join(prepared.later_pieces, "user", "left_semi")
     means = history_vectors(histories, model.by_index(prepared)).toDF("user", "history_vec")
     users = materialize(attach_vector(means, model.users, "user_vec"))
@@ -46,12 +41,33 @@ def score_variants(prepared: Preparation, model: Model) -> DataFrame:
 
 def variant_metrics(scored: DataFrame) -> DataFrame:
     """Log loss, AUROC and NDCG of `score_variants`, on the clicked lists each can score whole."""
-    logits = {variant.value: F.col(f"{variant}_logit") for variant in Variant}
-    rows = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(
-        "list_id", "target", one_row_each(logits, "model", "score")
+    report = mean_metrics(_row_per_variant(scored), ["model"]).drop("overall_loss")
+    names = [variant.value for variant in Variant]
+    return complete(report, {"model": names}, ["n_lists", "n_rows", "n_skipped"])
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per variant and band of predicted probability, the mean prediction and the real click rate.
+
+    AUROC and NDCG judge only the order of scores. This shows if they can be read as chances.
+    """
+    probability = sigmoid("score")
+    band = F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int")
+    return (
+        _row_per_variant(scored)
+        .where(F.col("score").isNotNull())
+        .groupBy("model", band.alias("bin"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(probability).alias("mean_prediction"),
+            F.avg("target").alias("ctr"),
+        )
     )
-    report = mean_metrics(rows, ["model"]).drop("overall_loss")
-    return complete(report, {"model": list(logits)}, ["n_lists", "n_rows", "n_skipped"])
+
+
+def _row_per_variant(scored: DataFrame) -> DataFrame:
+    logits = {variant.value: F.col(f"{variant}_logit") for variant in Variant}
+    return scored.select("list_id", "target", one_row_each(logits, "model", "score"))
 
 
 def hit_rates(prepared: Preparation, model: Model, k: int = LIST_LENGTH) -> DataFrame:

@@ -99,6 +99,17 @@ def side_by_side(recommendations: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return recommendations.groupBy("user_id").agg(*cells)
 
 
+def coverage(model: Model, ranked: DataFrame) -> DataFrame:
+    """Per candidate, how many users' `best_items` hold it and at what mean rank, if any do."""
+    listed = ranked.groupBy("item").agg(F.count("*").alias("n_users"), F.avg("rank"))
+    return (
+        model.candidates.select("item")
+        .join(listed, "item", "left")
+        .fillna(0, ["n_users"])
+        .toDF("series_id", "n_users", "mean_rank")
+    )
+
+
 def _block_of(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), blocks).cast("int")
 

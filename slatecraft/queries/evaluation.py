@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.lists import unfold
+from slatecraft.datasets.preparation import Preparation
 from slatecraft.evaluation import baselines, metrics, stored_model
-from slatecraft.models.model import load_model
+from slatecraft.models.model import Model, load_model
 from slatecraft.models.settings import Variant
 from slatecraft.plans import reports
 from slatecraft.queries.preparation import prepare, processed
+from slatecraft.session import run_together
 from slatecraft.sources.scratch import scratch_path
 from slatecraft.sources.tables import read_published
 
@@ -54,7 +56,9 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logits of the stored model's four variants for the shown validation items."""
-    scored = _scored_variants(spark, data_dir).drop("list_id", "times")
+    prepared, model = _prepared_and_model(spark, data_dir, Variant.MLP)
+    shown = unfold(prepared.validation_pieces).select("timestamp", "user", "item", "target")
+    scored = stored_model.score_variants(shown.distinct(), prepared, model)
     return scored.withColumnsRenamed({"user": "user_id", "item": "series_id"})
 
 
@@ -63,12 +67,23 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_model.variant_metrics(_scored_variants(spark, data_dir))
 
 
+def stored_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against real click rates of the stored model's four variants, in ten bands."""
+    return stored_model.calibration(_scored_variants(spark, data_dir))
+
+
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation clicks caught by the stored model's top 10 and by the ten most clicked."""
-    model = load_model(spark, data_dir, Variant.MF)
-    return stored_model.hit_rates(prepare(spark, data_dir), model)
+    return stored_model.hit_rates(*_prepared_and_model(spark, data_dir, Variant.MF))
+
+
+def _prepared_and_model(
+    spark: SparkSession, data_dir: str, variant: Variant
+) -> tuple[Preparation, Model]:
+    steps = [lambda: prepare(spark, data_dir), lambda: load_model(spark, data_dir, variant)]
+    return tuple(run_together(spark, steps))
 
 
 def _scored_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = load_model(spark, data_dir, Variant.MLP)
-    return stored_model.score_variants(prepare(spark, data_dir), model)
+    prepared, model = _prepared_and_model(spark, data_dir, Variant.MLP)
+    return stored_model.score_variants(unfold(prepared.validation_pieces), prepared, model)

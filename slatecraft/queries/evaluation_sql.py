@@ -33,7 +33,7 @@ def _judged(scored: str) -> str:
 
 
 def _scored_by(score: str) -> str:
-    return f"SELECT *, {score} AS score FROM validation_final JOIN popularity USING (item)"
+    return f"SELECT *, {score} AS score FROM validation_final NATURAL JOIN popularity"
 
 
 ITEM_POPULARITY = f"WITH {stages()} SELECT * FROM popularity"
@@ -102,11 +102,13 @@ shown AS (
     f"{name} AS ({score(_SHOWN_PAIRS.format(users))})" for name, (score, users) in _VARIANTS.items()
 )
 
+_ALL_VARIANTS = " UNION ALL ".join(f"SELECT '{name}' AS model, * FROM {name}" for name in _VARIANTS)
+
 SCORE_VALIDATION_ROWS = f"""
 WITH {_VARIANT_LOGITS}
 SELECT timestamp, user_id, series_id, target,
        {", ".join(f"max(logit) FILTER (model = '{name}') AS {name}_logit" for name in _VARIANTS)}
-FROM ({" UNION ALL ".join(f"SELECT '{name}' AS model, * FROM {name}" for name in _VARIANTS)})
+FROM ({_ALL_VARIANTS})
 GROUP BY timestamp, user_id, series_id, target
 """
 
@@ -126,6 +128,14 @@ EVALUATE_STORED_MODEL = f"WITH {_VARIANT_LOGITS} " + " UNION ALL ".join(
     for name in _VARIANTS
 )
 
+STORED_MODEL_CALIBRATION = f"""
+WITH {_VARIANT_LOGITS}
+SELECT model, least(floor(10 * p), 9)::INT AS bin, count(*) AS n_rows, avg(p) AS mean_prediction,
+       avg(target) AS ctr
+FROM (SELECT *, 1 / (1 + exp(-logit)) AS p FROM ({_ALL_VARIANTS}) WHERE logit IS NOT NULL)
+GROUP BY model, bin
+"""
+
 _TESTED_PAIRS = "SELECT * FROM (SELECT * FROM users SEMI JOIN cases USING (user_id)), items"
 
 RECOMMENDATION_HIT_RATE = f"""

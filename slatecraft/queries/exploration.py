@@ -103,6 +103,11 @@ def slate_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return slates.link_audit(read_raw_logs(spark, data_dir))
 
 
+def ctr_by_slate_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click-through rate of the first, second and every further place in a slate."""
+    return slates.click_rates_by_place(read_raw_logs(spark, data_dir))
+
+
 def exposure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each series was recommended to each user, with and without resulting events."""
     unlinked = read_table(spark, data_dir, "impressions_unlinked")

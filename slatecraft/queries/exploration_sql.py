@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of `slatecraft.queries.exploration`."""
 
+from slatecraft.queries.preparation_sql import KEPT_VIEWS
+
 KIND = """
 CASE interaction_type WHEN 0 THEN 'views' WHEN 1 THEN 'details' WHEN 2 THEN 'ratings'
                       WHEN 3 THEN 'purchases' END
@@ -187,6 +189,17 @@ FROM interactions LEFT JOIN logged USING (recommendation_id)
 WHERE recommendation_id <> -1 GROUP BY 1, 2
 """
 
+CTR_BY_SLATE_PLACE = f"""
+SELECT place::INT AS place, count(*) AS n_shown, count(*) FILTER (item = series_id) AS n_clicks,
+       n_clicks / n_shown AS ctr
+FROM ({KEPT_VIEWS}) JOIN (
+    SELECT recommendation_id, unnest(recommended_series_list) AS item,
+           generate_subscripts(recommended_series_list, 1) AS place
+    FROM impressions
+) USING (recommendation_id)
+WHERE item IS NOT NULL GROUP BY 1
+"""
+
 EXPOSURE_MATRIX = """
 WITH showings AS (
     SELECT user_id, unnest(recommended_series_list) AS series_id, true AS linked

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slatecraft.datasets.lists import views
+from slatecraft.functions.numeric import sigmoid
 from slatecraft.models.model import load_model
-from slatecraft.models.recommend import as_recommendations, best_items, side_by_side
+from slatecraft.models.recommend import as_recommendations, best_items, coverage, side_by_side
+from slatecraft.models.scoring import score_pairs
 from slatecraft.models.settings import Variant
 from slatecraft.models.shortlist import nearly_best_items
 from slatecraft.plans import inference
 from slatecraft.queries.preparation import processed
+from slatecraft.sources.csv_export import parse_triples
 from slatecraft.sources.scratch import scratch_path
 from slatecraft.sources.tables import read_published, read_table
 
@@ -52,6 +55,19 @@ def approx_recommend_mf(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_recommendations(nearly_best_items(load_model(spark, data_dir, Variant.MF)))
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users' dot-product top 10 each series is in, and at what mean rank."""
+    model = load_model(spark, data_dir, Variant.MF)
+    return coverage(model, best_items(model))
+
+
+def score_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored network's click probability beside the label of every valid example line."""
+    examples = parse_triples(read_table(spark, data_dir, "triple_lines")).where("is_valid")
+    scored = score_pairs(examples.drop("is_valid"), load_model(spark, data_dir, Variant.MLP))
+    return scored.withColumn("prediction", sigmoid("logit")).drop("logit")
+
+
 def answer_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored network's click probability for every pair of every valid logged request."""
     output_dir = scratch_path(spark, "answers")

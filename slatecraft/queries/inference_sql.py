@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `slatecraft.queries.inference`."""
 
+from slatecraft.queries.loading_sql import READ_TRIPLE_LINES
 from slatecraft.queries.preparation_sql import stages
 
 MODEL = """
@@ -83,6 +84,23 @@ SELECT user_id,
 FROM user_factors LEFT JOIN ({RECOMMEND_MF}) USING (user_id) GROUP BY user_id
 """
 
+RECOMMENDATION_COVERAGE = f"""
+SELECT series_id, count(user_id) AS n_users, avg(rank) AS mean_rank
+FROM item_factors LEFT JOIN ({RECOMMEND_MF}) USING (series_id)
+WHERE series_id <> -1 GROUP BY series_id
+"""
+
+_EXAMPLE_PAIRS = f"""
+SELECT * FROM ({READ_TRIPLE_LINES})
+LEFT JOIN users ON user_id = "user" LEFT JOIN items ON series_id = item WHERE is_valid
+"""
+
+SCORE_TRIPLES = f"""
+WITH {MODEL}
+SELECT line_id, "user", item, target, 1 / (1 + exp(-logit)) AS prediction
+FROM ({with_network(_EXAMPLE_PAIRS)})
+"""
+
 _REQUESTED_PAIRS = """
 SELECT * FROM pairs LEFT JOIN users USING (user_id) LEFT JOIN items USING (series_id)
 """

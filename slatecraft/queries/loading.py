@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slatecraft.analysis.events import column_profile
+from slatecraft.analysis.events import column_profile, value_counts
 from slatecraft.operators.reshape import stack
 from slatecraft.plans import data
 from slatecraft.sources import csv_export
@@ -45,6 +45,15 @@ def read_impressions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_staged(spark, data_dir, csv_export.IMPRESSIONS)
 
 
+def csv_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each CSV export are rejected, by the first field that is at fault."""
+    scans = {
+        export.table: csv_export.scan_export(spark, stage_export(spark, data_dir, export), export)
+        for export in (csv_export.INTERACTIONS, csv_export.IMPRESSIONS)
+    }
+    return stack({name: value_counts(rows, "fault") for name, rows in scans.items()}, "table_name")
+
+
 def read_triple_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 'user,item,target' line as typed values, or flagged as invalid."""
     return csv_export.parse_triples(read_table(spark, data_dir, "triple_lines"))

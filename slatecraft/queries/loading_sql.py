@@ -46,34 +46,46 @@ _EVENT_FIELDS = {
     column: (_decimal if kind == "double" else _integer)(f"raw.{column}")
     for column, kind in SCHEMAS["interactions"].items()
 }
-_EVENT_RULES = [f"(raw.{name} IS NULL OR {v} IS NOT NULL)" for name, v in _EVENT_FIELDS.items()]
-
-READ_INTERACTIONS_CSV = f"""
-SELECT {", ".join(f"{value} AS {name}" for name, value in _EVENT_FIELDS.items())}
-FROM (SELECT {_stripped("COLUMNS(*)")} FROM interactions_csv) raw
-WHERE raw.utc_ts_milliseconds IS NOT NULL AND raw.user_id IS NOT NULL
-  AND raw.item_id IS NOT NULL AND raw.series_id IS NOT NULL
-  AND {" AND ".join(_EVENT_RULES)}
+_SLATE_FIELDS = {
+    **{column: _integer(f"raw.{column}") for column in list(SCHEMAS["impressions"])[:3]},
+    "recommended_series_list": f"""
+        CASE WHEN len(list_filter(words, lambda word: {_integer("word")} IS NULL)) = 0
+             THEN list_transform(words, lambda word: {_integer("word")}) END
+    """,
+}
+_SLATE_WORDS = r"""
+regexp_extract_all(
+    regexp_replace(coalesce(recommended_series_list, ''), '[\[\]]', '', 'g'), '[^ \t\r\n]+'
+) AS words
 """
 
-READ_IMPRESSIONS_CSV = rf"""
-WITH raw AS (
-    SELECT *, regexp_extract_all(
-        regexp_replace(coalesce(recommended_series_list, ''), '[\[\]]', '', 'g'), '[^ \t\r\n]+'
-    ) AS words
-    FROM (SELECT {_stripped("COLUMNS(*)")} FROM impressions_csv)
+
+def _parsed(raw: str, fields: dict[str, str], n_required: int) -> str:
+    """The typed fields of each record, and the first that is at `fault`."""
+    faults = " ".join(
+        f"WHEN {value} IS NULL AND ({place < n_required} OR raw.{name} IS NOT NULL) THEN '{name}'"
+        for place, (name, value) in enumerate(fields.items())
+    )
+    values = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    return f"SELECT {values}, CASE {faults} END AS fault FROM ({raw}) raw"
+
+
+_EVENTS = _parsed(f"SELECT {_stripped('COLUMNS(*)')} FROM interactions_csv", _EVENT_FIELDS, 4)
+_SLATES = _parsed(
+    f"SELECT {_stripped('COLUMNS(*)')}, {_SLATE_WORDS} FROM impressions_csv", _SLATE_FIELDS, 1
+)
+
+READ_INTERACTIONS_CSV = f"SELECT * EXCLUDE (fault) FROM ({_EVENTS}) WHERE fault IS NULL"
+
+READ_IMPRESSIONS_CSV = f"SELECT * EXCLUDE (fault) FROM ({_SLATES}) WHERE fault IS NULL"
+
+CSV_FAULT_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, fault, count(*) AS n
+    FROM ({records}) WHERE fault IS NOT NULL GROUP BY fault
+    """
+    for table, records in (("interactions_csv", _EVENTS), ("impressions_csv", _SLATES))
 )
-SELECT {_integer("raw.recommendation_id")} AS recommendation_id,
-       {_integer("raw.row_position")} AS row_position,
-       {_integer("raw.recommendation_list_length")} AS recommendation_list_length,
-       list_transform(words, lambda word: {_integer("word")}) AS recommended_series_list
-FROM raw
-WHERE {_integer("raw.recommendation_id")} IS NOT NULL
-  AND (raw.row_position IS NULL OR {_integer("raw.row_position")} IS NOT NULL)
-  AND (raw.recommendation_list_length IS NULL
-       OR {_integer("raw.recommendation_list_length")} IS NOT NULL)
-  AND len(list_filter(words, lambda word: {_integer("word")} IS NULL)) = 0
-"""
 
 READ_TRIPLE_LINES = f"""
 WITH fields AS (

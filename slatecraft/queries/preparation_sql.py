@@ -3,7 +3,7 @@
 Which list gets which `list_id` is open, so these statements leave that column out.
 """
 
-_KEPT_VIEWS = """
+KEPT_VIEWS = """
 SELECT epoch_ms(utc_ts_milliseconds) AS timestamp, user_id, series_id, recommendation_id
 FROM interactions
 WHERE item_type = 0 AND interaction_type = 0
@@ -14,7 +14,7 @@ QUALIFY row_number() OVER (
 
 LABELLED_ROWS = f"""
 SELECT timestamp, user_id AS "user", item, if(item = series_id, 1, 0) AS target
-FROM ({_KEPT_VIEWS}) JOIN (
+FROM ({KEPT_VIEWS}) JOIN (
     SELECT recommendation_id,
            unnest(if(len(recommended_series_list) > 0, recommended_series_list, [NULL])) AS item
     FROM impressions
@@ -130,7 +130,7 @@ FROM validation_final GROUP BY timestamp, user_idx, user_history
 VIEW_HISTORIES = f"""
 SELECT user_id, timestamp, series_id,
        {_padded("list(series_id) OVER earlier", "-1")} AS user_history
-FROM ({_KEPT_VIEWS})
+FROM ({KEPT_VIEWS})
 WINDOW earlier AS (
     PARTITION BY user_id ORDER BY timestamp ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING
 )

@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slatecraft.analysis.activity import by_entity, daily_counts, daily_figures, movie_events
-from slatecraft.datasets.lists import (
-    HISTORY_SIZE,
-    describe_views,
-    movie_views,
-    one_view_per_instant,
-    view_history,
-)
+from slatecraft.datasets.lists import HISTORY_SIZE, movie_views, one_view_per_instant
+from slatecraft.functions.codes import MISSING
+from slatecraft.functions.time import utc_timestamp
 from slatecraft.operators.ranking import top_rows
 from slatecraft.session import run_together
 from slatecraft.sources.scratch import ScratchTable
@@ -21,27 +17,40 @@ from slatecraft.streaming.table import added_up
 class UserHistoriesStream(StreamJob):
     """Every user's latest movie view and the `size` views before it.
 
-    Only a user's latest `size + 1` views can ever matter, so only those are stored.
+    Only a user's latest `size + 1` views can ever matter. The table has one row per user that
+    holds them, with their times, so that a late view can be put in its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str, size: int = HISTORY_SIZE):
         super().__init__(spark, folder)
         self._size = size
-        self._views = self.table(
-            "latest_views",
-            "user bigint, ms bigint, recommendation_id bigint, clicked bigint, rank int",
-            self._latest,
+        self._users = self.table(
+            "users",
+            "user_id bigint,"
+            " views array<struct<ms bigint, recommendation_id bigint, clicked bigint>>",
+            lambda rows: self._latest(rows.select(rows.user_id.alias("user"), F.inline("views"))),
         )
 
     def _latest(self, seen: DataFrame) -> DataFrame:
-        return top_rows(one_view_per_instant(seen), self._size + 1, [F.desc("ms")], per=["user"])
+        newest = top_rows(one_view_per_instant(seen), self._size + 1, [F.desc("ms")], per=["user"])
+        views = F.sort_array(F.collect_list(F.struct("ms", "recommendation_id", "clicked")))
+        return newest.groupBy(F.col("user").alias("user_id")).agg(views.alias("views"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._views.upsert(self._latest(movie_views(batch)), batch_id)
+        self._users.upsert(self._latest(movie_views(batch)), batch_id)
 
     def result(self) -> DataFrame:
-        histories = view_history(self._size).attach(self._views.read())
-        return describe_views(histories.where(F.col("rank") == 1))
+        padded = F.concat(F.array_repeat(F.lit(MISSING), self._size), "views.clicked")
+        return (
+            self._users.read()
+            .withColumn("latest", F.array_max("views"))
+            .select(
+                "user_id",
+                utc_timestamp("latest.ms").alias("timestamp"),
+                F.col("latest.clicked").alias("series_id"),
+                F.slice(padded, -self._size - 1, self._size).alias("user_history"),
+            )
+        )
 
 
 class DailyStatsStream(StreamJob):
@@ -63,6 +72,7 @@ class DailyStatsStream(StreamJob):
             " n_details bigint, n_ratings bigint, n_purchases bigint, n_new_users bigint,"
             " n_new_items bigint",
             added_up(["date"]),
+            snapshot_every=1,
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

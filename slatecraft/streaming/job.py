@@ -71,9 +71,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> StreamTable:
+    def table(self, name: str, schema: str, merge: Merge | None = None, **options) -> StreamTable:
         """One of this job's stored tables."""
-        return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge, **options)
 
     def _store_first_arrivals(self, batch: DataFrame, batch_id: int) -> None:
         # A stream with state runs without adaptive execution, which is what splits hot join keys.

@@ -74,7 +74,10 @@ class ItemCtrStream(StreamJob):
         super().__init__(spark, folder)
         self._impressions = impressions
         self._items = self.table(
-            "items", "item bigint, n_shown bigint, n_clicks bigint", added_up(["item"])
+            "items",
+            "item bigint, n_shown bigint, n_clicks bigint",
+            added_up(["item"]),
+            snapshot_every=1,
         )
 
     def select(self, stream: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Parquet files cannot be changed, and rewriting a large table for every micro-batch would cost far
 more than the batch. So each batch publishes only its changed rows, and a read merges them by key.
-Every so often the merged table is published as a snapshot, from which later reads start.
+Every so often, for a small table after every batch, the merged table is published as a snapshot.
+Later reads start from it, and no longer need anything older.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,7 +47,7 @@ class StreamTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of a batch. A batch that is run again replaces its earlier attempt."""
         self._publish("changes", changes, batch_id)
-        if self.merge and (batch_id + 1) % self.snapshot_every == 0:
+        if self.merge and batch_id > 0 and (batch_id + 1) % self.snapshot_every == 0:
             self._publish("snapshots", self.read(before=batch_id + 1), batch_id)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
