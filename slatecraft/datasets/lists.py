@@ -8,7 +8,6 @@ filters and joins work on pieces. Only the last step unfolds them into one row p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.functions.arrays import count_entries, occurrences
 from slatecraft.functions.codes import MISSING, came_from_slate, click_label, is_movie, is_view
 from slatecraft.functions.time import utc_timestamp
 from slatecraft.operators.history import History
@@ -69,13 +68,13 @@ def _lists(interactions: DataFrame, shown: SaltedJoin) -> DataFrame:
     seen = one_view_per_instant(movie_views(interactions)).where(came_from_slate())
     # With the slate among its keys, the grouping would keep a hot slate's lists in one task.
     return (
-        shown.inner(seen)
+        unfold(shown.inner(seen), keep_gaps=True)
         .groupBy("user", "ms")
         .agg(
             F.min("recommendation_id").alias("recommendation_id"),
             F.min("clicked").alias("clicked"),
-            F.sum(count_entries("items")).alias("n_rows"),
-            F.sum(occurrences("items", "clicked")).alias("n_clicks"),
+            F.count("item").alias("n_rows"),
+            F.sum("target").alias("n_clicks"),
         )
         .withColumn("timestamp", utc_timestamp("ms"))
     )

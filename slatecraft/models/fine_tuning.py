@@ -3,13 +3,14 @@
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.preparation import click_statistics
 from slatecraft.functions.numeric import log_loss, weighted_mean
-from slatecraft.models.descent import click_errors, sum_by_slot
+from slatecraft.models.descent import click_errors
 from slatecraft.models.model import Model
 from slatecraft.models.scorers import DotProduct
 from slatecraft.models.shards import ITEM, USER, Shard, Shards, select_part, weighted_vectors
@@ -56,11 +57,15 @@ def fine_tune(
 
 def _step(shard: Shard, rate: float) -> pa.Table:
     """The step for one shard's examples. The weighted mean of these is exactly the step for all."""
-    user_slots, item_slots = shard.slots.T
-    users, items = shard.vectors[user_slots], shard.vectors[item_slots]
+    users, items = np.ascontiguousarray(shard.slots.T)
     counts = shard.column("n_shown")
-    errors = counts * click_errors(DotProduct().pair_logits(users, items), shard.column("ctr"))
     uses = shard.uses(counts)
-    gradient = sum_by_slot(user_slots, errors[:, None] * items, len(uses))
-    gradient += sum_by_slot(item_slots, errors[:, None] * users, len(uses))
-    return weighted_vectors(shard.keys, shard.vectors - rate * gradient / uses[:, None], uses)
+    # Going through the vectors element by element needs no copy of them per example.
+    elements = np.ascontiguousarray(shard.vectors.T)
+    logits = sum(element[users] * element[items] for element in elements)
+    errors = counts * click_errors(logits, shard.column("ctr"))
+    for element in elements:
+        gradient = np.bincount(users, errors * element[items], len(uses))
+        gradient += np.bincount(items, errors * element[users], len(uses))
+        element -= rate * gradient / uses
+    return weighted_vectors(shard.keys, elements.T, uses)

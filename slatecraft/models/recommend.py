@@ -26,8 +26,6 @@ LIST_LENGTH = 10
 NUMBERS_PER_ITEM_BLOCK = 4_000_000
 USERS_PER_TASK = 50_000
 _LOGITS_IN_MEMORY = 1_000_000
-# Rounding moves a logit by far less than this share of its magnitude.
-_ROUNDING = 1e-11
 
 _RANKED = "user bigint, rank int, item bigint, logit double"
 _RANKED_ARROW = pa.schema(
@@ -135,23 +133,22 @@ def _rank_block(
     """The top `k` of one block of items for batches of users.
 
     All pairs are screened quickly. Those that come within rounding error of a user's k-th best
-    are scored again one by one, so that ties are exact and no score depends on its block.
+    are scored again in double precision, and only these scores decide.
     """
     if not block.num_rows:
         return
     block = block.sort_by("item")
     item_ids, items = block["item"].to_numpy(), to_matrix(block["vec"], width)
-    rough_logits, envelope = scorer.rough_logits(items), np.abs(items).max(axis=0)
-    kth = max(len(items) - k, 0)
+    screen, kth = scorer.screen(items), max(len(items) - k, 0)
 
     for batch in _slices(batches, max(1, _LOGITS_IN_MEMORY // len(items))):
         users = to_matrix(batch["vec"], width)
         seen = _seen_cells(batch, item_ids)
-        rough = rough_logits(users)
+        rough, error = screen(users)
         rough[seen] = -np.inf
-        magnitudes = scorer.magnitudes(users, np.broadcast_to(envelope, users.shape))
-        floors = np.partition(rough, kth)[:, kth] - _ROUNDING * magnitudes
-        is_close = rough >= floors[:, None]
+        floors = np.partition(rough, kth)[:, kth] - 2 * error.astype(np.float64)
+        # Negated, so that a pair whose screening overflowed into NaN stays in.
+        is_close = ~(rough < floors[:, None])
         is_close[seen] = False
         rows, columns = np.divmod(np.flatnonzero(is_close), len(items))
 

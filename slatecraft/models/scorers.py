@@ -1,10 +1,10 @@
 """The two ways to turn a user vector and an item vector into a logit, for use inside tasks.
 
-Both offer the same three methods:
-  pair_logits: row by row, adding up in the same order wherever a row lies in its batch, so that
-    equal pairs get exactly equal logits.
-  rough_logits: many users against many items, much faster, but rounded in another order.
-  magnitudes: the logit if no terms cancelled, which bounds the difference between the two.
+Both offer the same two methods:
+  pair_logits: row by row in double precision, adding up in the same order wherever a row lies in
+    its batch, so that equal pairs get exactly equal logits.
+  screen: for some items, a function from users to all their logits in single precision, which is
+    much faster, and to a bound on how far each user's logits can be off.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +14,22 @@ from itertools import pairwise
 import numpy as np
 
 # Items scored at a time for one user; chosen so that the activations stay in the CPU cache.
-_ITEMS_PER_PASS = 240
+_ITEMS_PER_PASS = 480
 # Pairs pass the network in blocks of one fixed shape, since a product's shape picks its routine.
 _PAIRS_PER_BLOCK = 192
 _PAIRS_IN_MEMORY = 16 * _PAIRS_PER_BLOCK
 
+Screen = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def _rounding_bound(magnitude: np.ndarray, n_terms: int) -> np.ndarray:
+    """The worst error of a single-precision sum of products whose sizes add up to `magnitude`.
+
+    It is infinite if the sum may overflow, and allows for products too small to represent.
+    """
+    single = np.finfo(np.float32)
+    return (n_terms + 4) * (np.float32(2 * magnitude) * (single.eps / 4) + single.tiny)
+
 
 class DotProduct:
     """Matrix factorisation: the logit is the dot product."""
@@ -26,11 +37,12 @@ class DotProduct:
     def pair_logits(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
         return np.einsum("ri,ri->r", users, items)
 
-    def rough_logits(self, items: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        return lambda users: users @ items.T
-
-    def magnitudes(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
-        return self.pair_logits(np.abs(users), np.abs(items))
+    def screen(self, items: np.ndarray) -> Screen:
+        columns, largest = items.T.astype(np.float32), np.abs(items).max(axis=0)
+        return lambda users: (
+            users.astype(np.float32) @ columns,
+            _rounding_bound(np.abs(users) @ largest, len(largest)),
+        )
 
 
 @dataclass(frozen=True)
@@ -82,33 +94,36 @@ class Network:
             active = np.maximum(sums, 0)
         return sums.ravel()[: len(users)]
 
-    def rough_logits(self, items: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    def screen(self, items: np.ndarray) -> Screen:
         # The first layer is a user's part plus an item's part, so each is computed only once.
         # As relu(x + c) = max(x, -c) + c, all that no item affects is then carried along as one
         # vector c, and a pair costs one maximum and one product per layer.
         (first, first_bias), *later = self.layers()
         for_users, for_items = np.hsplit(first, 2)
-        starts = range(0, len(items), _ITEMS_PER_PASS)
-        item_parts = [for_items @ items[start : start + _ITEMS_PER_PASS].T for start in starts]
-
-        def logits(users: np.ndarray) -> np.ndarray:
-            carried = [users @ for_users.T + first_bias]
+        item_parts = for_items @ items.T
+        largest = np.abs(item_parts).max(axis=1)
+        passes = [slice(i, i + _ITEMS_PER_PASS) for i in range(0, len(items), _ITEMS_PER_PASS)]
+        starts = [item_parts[:, some].astype(np.float32) for some in passes]
+
+        def screen_users(users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            carried, size, steps = users @ for_users.T + first_bias, largest, []
+            error = np.broadcast_to(_rounding_bound(size, 0), carried.shape)
             for weights, bias in later:
-                carried.append(carried[-1] @ weights.T + bias)
-            steps = [(weights, -part[:, :, None]) for (weights, _), part in zip(later, carried)]
-            result = np.empty((len(users), len(items)))
-            for start, item_part in zip(starts, item_parts):
+                steps.append((weights.astype(np.float32), -carried[:, :, None].astype(np.float32)))
+                size = np.maximum(size + error, np.abs(carried)) @ np.abs(weights.T)
+                error = error @ np.abs(weights.T) + _rounding_bound(size, weights.shape[1])
+                carried = carried @ weights.T + bias
+
+            logits = np.empty((len(users), len(items)))
+            for some, start in zip(passes, starts):
                 for user in range(len(users)):
-                    sums = item_part
+                    sums = start
                     for weights, floors in steps:
                         sums = weights @ np.maximum(sums, floors[user])
-                    result[user, start : start + _ITEMS_PER_PASS] = sums
-            return result + carried[-1]
-
-        return logits
+                    logits[user, some] = sums
+            return logits + carried, error[:, 0]
 
-    def magnitudes(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
-        return Network(self.widths, np.abs(self.values)).pair_logits(np.abs(users), np.abs(items))
+        return screen_users
 
 
 Scorer = DotProduct | Network

@@ -74,6 +74,32 @@ def test_equal_pairs_get_equal_logits_in_any_batch():
         assert len({logit for batch in batches for logit in scorer.pair_logits(*batch)}) == 1
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e15, 1e37])
+@pytest.mark.parametrize("widths", [None, (128, 1), (128, 64, 32, 16, 1)])
+def test_screening_stays_within_its_error_bound(widths, scale):
+    rng = np.random.default_rng(0)
+    scorer = Network.random(widths, seed=0, prior=-2.0) if widths else DotProduct()
+    users, items = rng.normal(0, scale, (20, 64)), rng.normal(0, scale, (700, 64))
+    rough, error = scorer.screen(items)(users)
+    exact = scorer.pair_logits(users.repeat(700, axis=0), np.tile(items, (20, 1))).reshape(20, 700)
+    assert not (np.abs(rough - exact) > error[:, None]).any()
+    assert np.isfinite(rough[np.isfinite(error)]).all()
+
+
+def test_differences_below_single_precision_decide_the_order(spark):
+    rng = np.random.default_rng(0)
+    users = dict(enumerate(rng.normal(size=(5, 64))))
+    items = dict(enumerate(rng.normal(size=64) + rng.normal(0, 1e-9, (200, 64))))
+    user_rows, item_rows = (
+        spark.createDataFrame(pa.table({key: list(vectors), "vec": list(vectors.values())}))
+        for key, vectors in (("user", users), ("item", items))
+    )
+    found = as_recommendations(best_items(Model(user_rows, item_rows, DotProduct(), 64)))
+    expected = brute_force.top_lists(users, items, brute_force.dot_logits)
+    assert_same_rows(found, pa.Table.from_pylist(expected))
+
+
 def test_the_report_shows_the_hundred_lowest_users(spark, odd_dir, tmp_path):
     report = read_published(spark, recommend(spark, odd_dir, str(tmp_path), "mf"), "first_users")
     sql = f"{inference_sql.RECOMMENDATIONS_WIDE} ORDER BY user_id LIMIT 100"
