@@ -37,8 +37,8 @@ class Indexing(Protocol):
 class Model:
     """Vectors of `width` numbers, (`user`, `vec`) and (`item`, `vec`), and a way to score them.
 
-    A model that describes users by their history has no `users`. The `item` whose id is
-    `padding` is the padding vector.
+    A model that describes users by their history has no `users` until it is given their
+    history vectors. The `item` whose id is `padding` is the padding vector.
     """
 
     users: DataFrame | None

@@ -6,7 +6,8 @@ blocks, which meet blocks of users in tiles, and the tiles' leaders are merged.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,10 @@ def best_items(
 
     Ties go to the lower item. The (`user`, `item`) pairs in `seen` are not candidates.
     """
-    users, items, scorer, width = model.users, model.candidates, model.scorer, model.width
+    users, items = model.users, model.candidates
     spark = users.sparkSession
     n_users, n_items = run_together(spark, [users.count, items.count])
-    item_blocks = max(1, math.ceil(n_items * width / numbers_per_block))
+    item_blocks = max(1, math.ceil(n_items * model.width / numbers_per_block))
     user_blocks = max(
         math.ceil(spark.sparkContext.defaultParallelism / item_blocks),
         math.ceil(n_users / users_per_task),
@@ -58,23 +59,11 @@ def best_items(
     if seen is not None:
         users = users.join(_seen_per_block(seen, items), ["user", "item_block"], "left")
 
+    rank = partial(_rank_block, scorer=model.scorer, width=model.width, k=k)
     if item_blocks == 1:
         catalogue = spark.sparkContext.broadcast(items.toArrow())
-        return users.mapInArrow(
-            lambda batches: _rank_block(batches, catalogue.value, scorer, width, k), _RANKED
-        )
-
-    def rank_tile(some_users: pa.Table, some_items: pa.Table) -> pa.Table:
-        ranked = _rank_block(some_users.to_batches(), some_items, scorer, width, k)
-        return pa.Table.from_batches(ranked, _RANKED_ARROW)
-
-    def by_tile(rows: DataFrame) -> GroupedData:
-        tiled = rows.withColumn("tile", F.col("user_block") * item_blocks + F.col("item_block"))
-        return tiled.repartitionById(user_blocks * item_blocks, "tile").groupBy("tile")
-
-    users = users.withColumn("user_block", _block_of("user", user_blocks))
-    items = items.repartition(user_blocks, "item").withColumn("user_block", _each(user_blocks))
-    leaders = by_tile(users).cogroup(by_tile(items)).applyInArrow(rank_tile, _RANKED)
+        return users.mapInArrow(lambda batches: rank(batches, catalogue.value), _RANKED)
+    leaders = _rank_in_tiles(users, items, rank, user_blocks, item_blocks)
     return top_rows(leaders, k, [F.desc("logit"), "item"], per=["user"])
 
 
@@ -108,6 +97,23 @@ def coverage(model: Model, ranked: DataFrame) -> DataFrame:
     )
 
 
+def _rank_in_tiles(
+    users: DataFrame, items: DataFrame, rank: Callable, user_blocks: int, item_blocks: int
+) -> DataFrame:
+    """Let each block of users meet each block of items in a task of its own."""
+
+    def rank_tile(some_users: pa.Table, some_items: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(rank(some_users.to_batches(), some_items), _RANKED_ARROW)
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        tiled = rows.withColumn("tile", F.col("user_block") * item_blocks + F.col("item_block"))
+        return tiled.repartitionById(user_blocks * item_blocks, "tile").groupBy("tile")
+
+    users = users.withColumn("user_block", _block_of("user", user_blocks))
+    items = items.repartition(user_blocks, "item").withColumn("user_block", _each(user_blocks))
+    return by_tile(users).cogroup(by_tile(items)).applyInArrow(rank_tile, _RANKED)
+
+
 def _block_of(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), blocks).cast("int")
 

@@ -1,5 +1,7 @@
 """Scoring given (user, item) pairs: join the vectors to the pairs, then apply the scorer."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,10 @@ from slatecraft.sources.scratch import materialize
 
 
 def logit(scorer: Scorer, width: int, user_vec: str, item_vec: str) -> Column:
-    """The logit of two vector columns in double precision; null if either is null."""
+    """The logit of two vector columns in double precision; null if either is null.
+
+    Even a plain dot product is faster through Arrow than in Spark's interpreted array functions.
+    """
 
     @F.arrow_udf("double")
     def pair_logit(users: pa.Array, items: pa.Array) -> pa.Array:
@@ -61,15 +66,9 @@ def attach_vector(pairs: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
     return pairs.join(vectors.toDF(key, name), key, "left")
 
 
-def score_pairs(pairs: DataFrame, model: Model, histories: DataFrame | None = None) -> DataFrame:
-    """Add the `logit` of each row's `user` and `item`; null if either has no vector.
-
-    A model without user vectors needs the users' `histories`.
-    """
-    if model.users is None and histories is None:
-        raise ValueError("this model describes users by their histories, but none were given")
-    users = history_vectors(histories, model) if model.users is None else model.users
-    with_users = attach_vector(pairs, users, "user_vec")
+def score_pairs(pairs: DataFrame, model: Model) -> DataFrame:
+    """Add the `logit` of each row's `user` and `item`; null if either has no vector."""
+    with_users = attach_vector(pairs, model.users, "user_vec")
     return attach_vector(with_users, model.candidates, "item_vec").select(
         *pairs.columns, logit(model.scorer, model.width, "user_vec", "item_vec").alias("logit")
     )
@@ -77,7 +76,9 @@ def score_pairs(pairs: DataFrame, model: Model, histories: DataFrame | None = No
 
 def score_validation(validation: DataFrame, model: Model, datasets: Datasets) -> DataFrame:
     """Add the `logit` of a model that is keyed by index to validation rows."""
+    if model.users is None:
+        needed = datasets.last_user_histories.join(datasets.validation, "user_idx", "left_semi")
+        histories = needed.withColumnRenamed("user_idx", "user")
+        model = replace(model, users=history_vectors(histories, model))
     pairs = validation.withColumns({"user": F.col("user_idx"), "item": F.col("item_idx")})
-    histories = datasets.last_user_histories.join(datasets.validation, "user_idx", "left_semi")
-    scored = score_pairs(pairs, model, histories.withColumnRenamed("user_idx", "user"))
-    return scored.drop("user", "item")
+    return score_pairs(pairs, model).drop("user", "item")

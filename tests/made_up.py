@@ -26,13 +26,15 @@ _ARROW_TYPES = {
 ODD_NUMBERS = [
     *(None, "", " ", "-0", "007", " 12\t", "\r\n3\n", "1.50", "-0.25", "0" * 30 + "4"),
     *("+1", "1e3", "1.", ".5", "1d", "NaN", "Infinity", "-", "--1", "1 2", "1,2", '"1"', "1\\"),
-    *("#1", "0x1F", "١", "1 ", "\x0b1", "1�", "n/a"),
+    *("#1", "0x1F", "\u0661", "1\u00a0", "\x0b1", "1\ufffd", "n/a", "5\r", "\x00", "1\x002"),
+    *("\ufeff1", "1\u2028", "1\x85", '"', '1"\n2', "\\N", "null"),
     *(str(LARGEST_ID), str(LARGEST_ID + 1), str(-LARGEST_ID - 1), str(-LARGEST_ID - 2)),
 ]
 
 ODD_LISTS = [
     *(None, "", "[]", "[ ]", "[1 2\n 3]", "[1\t2\r\n2]", "1 2]", "[[1] [2]]", "[1][2]", "[-3 04]"),
-    *("[1, 2]", "[1 nan]", "[1 ... 9]", "[1-2]", "[1.0]", '["1"]', f"[1 {LARGEST_ID + 1}]"),
+    *("[1, 2]", "[1 nan]", "[1 ... 9]", "[1-2]", "[1.0]", "[1\r2]", '["1"]', "[1\x002]"),
+    f"[1 {LARGEST_ID + 1}]",
     "[" + " ".join(map(str, range(5000))) + "]",
 ]
 
@@ -161,7 +163,9 @@ def _as_export(rng: random.Random, table: str, rows: list[dict]) -> list[dict]:
     fields = list(SCHEMAS[table])
     stray_header, blank = dict(zip(fields, fields)), {}
     records = [{name: text(name, row.get(name)) for name in fields} for row in rows]
-    return [stray_header, blank, *records]
+    damaged = [{**records[0], name: odd} for name in (fields[1], fields[-1]) for odd in ODD_NUMBERS]
+    bad_starts = [{**records[0], fields[0]: odd} for odd in ("#1", "\x00", "\ufeff1", '"', "\r")]
+    return [stray_header, blank, *damaged, *bad_starts, *records]
 
 
 def _odd_model(rng: random.Random) -> dict[str, list[dict]]:
