@@ -5,9 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.analysis.activity import ENTITY_COLUMNS, movie_events
+from slatecraft.analysis.activity import by_entity, movie_events
 from slatecraft.functions.codes import INTERACTION_TYPES, decode
-from slatecraft.operators.reshape import one_row_each
 
 # A frequent-items sketch with m counters is off by at most this factor times n / m.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -54,23 +53,15 @@ def approximate_most_active(
         raise ValueError("slack must lie between 0 and share")
     counters = math.ceil(_SKETCH_ERROR_FACTOR / (slack / 2))
     at_most = math.ceil(1 / (share - slack))
-    sketches = [
-        F.expr(f"approx_top_k_accumulate({column}, {counters})").alias(entity)
-        for entity, column in ENTITY_COLUMNS.items()
-    ]
-    leaders = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({entity}, {counters}), {at_most})")
-        for entity in ENTITY_COLUMNS
-    ]
-    per_entity = one_row_each({name: F.col(name) for name in ENTITY_COLUMNS}, "entity", "leaders")
+    sketch = F.expr(f"approx_top_k_accumulate(id, {counters})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {at_most})")
     return (
-        movie_events(interactions)
+        by_entity(movie_events(interactions))
         .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
-        .groupBy("branch")
-        .agg(F.count("*").alias("n_events"), *sketches)
-        .agg(F.sum("n_events"), *leaders)
-        .toDF("n_events", *ENTITY_COLUMNS)
-        .select("n_events", per_entity)
+        .groupBy("entity", "branch")
+        .agg(F.count("*").alias("n_events"), sketch.alias("sketch"))
+        .groupBy("entity")
+        .agg(F.sum("n_events").alias("n_events"), leaders.alias("leaders"))
         .select("n_events", "entity", F.inline("leaders").alias("id", "n"))
         .where(F.col("n") >= (share - slack / 2) * F.col("n_events"))
         .drop("n_events")

@@ -13,7 +13,24 @@ from slatecraft.streaming.job import StreamJob
 from slatecraft.streaming.table import BATCH, added_up
 
 
-class LabelledListsStream(StreamJob):
+class SlateStreamJob(StreamJob):
+    """A job that needs the slates of its events."""
+
+    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
+        super().__init__(spark, folder)
+        self._impressions = impressions
+
+    def logs(self, batch: DataFrame) -> RawLogs:
+        """A batch, with the slates in the range of the ids that it names.
+
+        Where ids grow with time, this lets the scan skip most of the slate log.
+        """
+        slate = F.col("recommendation_id")
+        first, last = batch.where(came_from_slate()).agg(F.min(slate), F.max(slate)).first()
+        return RawLogs(batch, self._impressions.where(slate.between(first, last)))
+
+
+class LabelledListsStream(SlateStreamJob):
     """The labelled rows of every list.
 
     Of a user's views in one millisecond only the lowest counts, even if it has no slate and even
@@ -22,8 +39,7 @@ class LabelledListsStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
-        super().__init__(spark, folder)
-        self._impressions = impressions
+        super().__init__(spark, folder, impressions)
         self._lists = self.table(
             "lists",
             "user bigint, ms bigint, recommendation_id bigint, clicked bigint,"
@@ -33,7 +49,7 @@ class LabelledListsStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = one_view_per_instant(movie_views(batch))
-        shown = slate_join(RawLogs(batch, self._impressions))
+        shown = slate_join(self.logs(batch))
         linked = shown.left_outer(seen.where(came_from_slate()))
         unlinked = seen.where(~came_from_slate())
         self._lists.upsert(linked.unionByName(unlinked, allowMissingColumns=True), batch_id)
@@ -48,31 +64,29 @@ def _lowest_view_wins(lists: DataFrame) -> DataFrame:
     return lists.withColumn("rank", F.rank().over(instant)).where(F.col("rank") == 1).drop("rank")
 
 
-class UserItemLabelsStream(StreamJob):
+class UserItemLabelsStream(SlateStreamJob):
     """One label per user and item. Labels only ever rise, so the table is all the state needed."""
 
     def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
-        super().__init__(spark, folder)
-        self._impressions = impressions
+        super().__init__(spark, folder, impressions)
         self._labels = self.table(
             "labels", "user bigint, item bigint, target int, timestamp timestamp_ntz", merge_labels
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._labels.upsert(user_item_labels(RawLogs(batch, self._impressions)), batch_id)
+        self._labels.upsert(user_item_labels(self.logs(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self._labels.read()
 
 
-class ItemCtrStream(StreamJob):
+class ItemCtrStream(SlateStreamJob):
     """Each item's showings, clicks and click-through rate. Copies of a view count once."""
 
     once_per = ("user", "ms", "recommendation_id", "clicked")
 
     def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
-        super().__init__(spark, folder)
-        self._impressions = impressions
+        super().__init__(spark, folder, impressions)
         self._items = self.table(
             "items",
             "item bigint, n_shown bigint, n_clicks bigint",
@@ -84,7 +98,7 @@ class ItemCtrStream(StreamJob):
         return movie_views(stream.where(came_from_slate()))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        shown = unfold(slate_join(RawLogs(batch, self._impressions)).inner(batch))
+        shown = unfold(slate_join(self.logs(batch)).inner(batch))
         self._items.upsert(click_statistics(shown, ["item"]).drop("ctr"), batch_id)
 
     def result(self) -> DataFrame:

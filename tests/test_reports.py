@@ -49,7 +49,7 @@ def test_a_log_of_one_day_has_no_time_weights(spark, tmp_path):
 
 
 @pytest.fixture(params=["odd_dir", "empty_dir", "more ids than a sketch holds"])
-def events(spark, request):
+def events(spark, request, like_a_cluster):
     if request.param.endswith("_dir"):
         return read_table(spark, request.getfixturevalue(request.param), "interactions")
     return spark.range(600_000, numPartitions=8).selectExpr(
