@@ -39,7 +39,7 @@ class TrainingSettings:
     vector_rate: float = 0.005
     network_rate: float = 0.001
     hidden_layers: int = 3
-    dropout: float = 0.5
+    dropout: float = 0.1
     weight_decay: float = 0.0
     batch_size: int | None = None
     seed: int = 0

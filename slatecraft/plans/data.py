@@ -9,6 +9,7 @@ from slatecraft.analysis.events import headline_counts
 from slatecraft.datasets.pairwise import PairwiseData
 from slatecraft.datasets.pointwise import (
     LABEL_SPLIT_DATE,
+    labels_in_ms,
     split_labels_by_date,
     split_labels_by_position,
     user_item_labels,
@@ -91,7 +92,7 @@ def build_from_csv(
         lambda: read(interactions_path, csv_export.INTERACTIONS),
         lambda: read(impressions_path, csv_export.IMPRESSIONS),
     ]
-    labels = user_item_labels(RawLogs(*run_together(spark, reads)))
+    labels = labels_in_ms(RawLogs(*run_together(spark, reads)))
     rows = split_labels_by_position(labels, train_end, validation_end)
     tables = {name: _side(rows, name) for name in ("train", "validation", "test")}
     return publish_tables(spark, output_dir, tables)

@@ -6,7 +6,7 @@ from slatecraft.queries.loading_sql import READ_IMPRESSIONS_CSV, READ_INTERACTIO
 def _labels(events: str, slates: str) -> str:
     return f"""
     SELECT user_id AS "user", item, max(if(item = series_id, 1, 0)) AS target,
-           epoch_ms(max(utc_ts_milliseconds)) AS timestamp
+           max(utc_ts_milliseconds) AS ms
     FROM {events}
     JOIN (SELECT recommendation_id, unnest(recommended_series_list) AS item FROM {slates})
     USING (recommendation_id)
@@ -15,7 +15,9 @@ def _labels(events: str, slates: str) -> str:
     """
 
 
-USER_ITEM_LABELS = _labels("interactions", "impressions")
+USER_ITEM_LABELS = f"""
+SELECT * EXCLUDE (ms), epoch_ms(ms) AS timestamp FROM ({_labels("interactions", "impressions")})
+"""
 
 _SIDES = f"""
 labels AS (
@@ -56,7 +58,7 @@ SELECT user_idx, item_idx, target FROM ({_indexed("paired")}) WHERE split = 'val
 
 CSV_DATASET = f"""
 WITH placed AS (
-    SELECT *, row_number() OVER (ORDER BY timestamp, "user", item) AS place,
+    SELECT *, row_number() OVER (ORDER BY ms, "user", item) AS place,
            least(1000000, 5 * count(*) OVER () // 6) AS cut
     FROM ({_labels(f"({READ_INTERACTIONS_CSV})", f"({READ_IMPRESSIONS_CSV})")})
 ), labels AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.lists import movie_views, one_view_per_instant, slate_join, unfold
-from slatecraft.datasets.pointwise import merge_labels, user_item_labels
+from slatecraft.datasets.pointwise import labels_in_ms, merge_labels, with_timestamp
 from slatecraft.datasets.preparation import click_statistics
 from slatecraft.functions.codes import came_from_slate
 from slatecraft.functions.time import utc_timestamp
@@ -70,14 +70,14 @@ class UserItemLabelsStream(SlateStreamJob):
     def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
         super().__init__(spark, folder, impressions)
         self._labels = self.table(
-            "labels", "user bigint, item bigint, target int, timestamp timestamp_ntz", merge_labels
+            "labels", "user bigint, item bigint, target int, ms bigint", merge_labels
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._labels.upsert(user_item_labels(self.logs(batch)), batch_id)
+        self._labels.upsert(labels_in_ms(self.logs(batch)), batch_id)
 
     def result(self) -> DataFrame:
-        return self._labels.read()
+        return with_timestamp(self._labels.read())
 
 
 class ItemCtrStream(SlateStreamJob):

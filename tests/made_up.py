@@ -154,7 +154,7 @@ def _odd_events(rng: random.Random, slates: list[dict]) -> list[dict]:
 
 def _as_export(rng: random.Random, table: str, rows: list[dict]) -> list[dict]:
     def text(name: str, value) -> str | None:
-        if rng.random() < 0.02 and name != "utc_ts_milliseconds":
+        if rng.random() < 0.02:
             return rng.choice(ODD_NUMBERS)
         if isinstance(value, list):
             return "[" + "\n ".join(str(entry) for entry in value if entry is not None) + "]"
@@ -165,7 +165,8 @@ def _as_export(rng: random.Random, table: str, rows: list[dict]) -> list[dict]:
     records = [{name: text(name, row.get(name)) for name in fields} for row in rows]
     damaged = [{**records[0], name: odd} for name in (fields[1], fields[-1]) for odd in ODD_NUMBERS]
     bad_starts = [{**records[0], fields[0]: odd} for odd in ("#1", "\x00", "\ufeff1", '"', "\r")]
-    return [stray_header, blank, *damaged, *bad_starts, *records]
+    huge_starts = [{**record, fields[0]: str(LARGEST_ID)} for record in records[:9]]
+    return [stray_header, blank, *damaged, *bad_starts, *huge_starts, *records]
 
 
 def _odd_model(rng: random.Random) -> dict[str, list[dict]]:
