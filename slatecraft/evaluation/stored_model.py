@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatecraft.datasets.lists import unfold
 from slatecraft.datasets.preparation import Preparation
 from slatecraft.evaluation.metrics import mean_metrics
 from slatecraft.functions.numeric import sigmoid
@@ -15,6 +16,7 @@ from slatecraft.models.scoring import attach_vector, history_vectors, logit
 from slatecraft.models.settings import Variant
 from slatecraft.operators.ranking import top_rows
 from slatecraft.operators.reshape import complete, one_row_each
+from slatecraft.operators.skew import SaltedJoin
 from slatecraft.sources.scratch import materialize
 
 
@@ -26,7 +28,8 @@ def score_variants(shown: DataFrame, prepared: Preparation, model: Model) -> Dat
     histories = prepared.last_histories.join(prepared.later_pieces, "user", "left_semi")
     means = history_vectors(histories, model.by_index(prepared)).toDF("user", "history_vec")
     users = materialize(attach_vector(means, model.users, "user_vec"))
-    scored = attach_vector(shown.join(users, "user"), model.items, "item_vec")
+    with_users = SaltedJoin(unfold(prepared.later_pieces), users, "user").inner(shown)
+    scored = attach_vector(with_users, model.items, "item_vec")
     logits = [
         logit(
             model.scorer if variant.uses_network else DotProduct(),

@@ -14,16 +14,22 @@ PREDICTION_SCHEMA = (
 REJECTED_SCHEMA = "request_id bigint, body string"
 
 
-def rejected_requests(requests: DataFrame) -> DataFrame:
-    """The requests whose body is anything but a non-empty array of integer pairs."""
-    return requests.where(parse_id_pairs(F.col("body")).isNull()).select("request_id", "body")
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Each request's `pairs`, or its `body` if that is not a non-empty array of integer pairs."""
+    parsed = requests.withColumn("pairs", parse_id_pairs(F.col("body")))
+    unread = F.when(F.col("pairs").isNull(), F.col("body"))
+    return parsed.select("request_id", "pairs", unread.alias("body"))
 
 
-def predictions(requests: DataFrame, model: Model) -> DataFrame:
-    """The click probability of each pair of each valid request; null for an unknown id."""
-    each_pair = F.posexplode(parse_id_pairs(F.col("body"))).alias("position", "pair")
-    pairs = requests.select("request_id", each_pair).withColumns(
-        {"user": F.col("pair")[0], "item": F.col("pair")[1]}
+def rejected_requests(parsed: DataFrame) -> DataFrame:
+    """The invalid requests among `parse_requests`, with their bodies."""
+    return parsed.where(F.col("pairs").isNull()).select("request_id", "body")
+
+
+def predictions(parsed: DataFrame, model: Model) -> DataFrame:
+    """The click probability of each pair of `parse_requests`; null for an unknown id."""
+    pairs = parsed.select("request_id", F.posexplode("pairs").alias("position", "pair")).select(
+        "request_id", "position", F.col("pair")[0].alias("user"), F.col("pair")[1].alias("item")
     )
     return score_pairs(pairs, model).select(
         "request_id",

@@ -13,6 +13,7 @@ from slatecraft.functions.arrays import sum_vectors
 from slatecraft.models.arrow import to_matrix
 from slatecraft.models.model import Model
 from slatecraft.models.scorers import Scorer
+from slatecraft.operators.skew import SaltedJoin
 from slatecraft.sources.scratch import materialize
 
 
@@ -38,7 +39,7 @@ def history_vectors(histories: DataFrame, model: Model) -> DataFrame:
     """Turn each `user`'s `user_history`, in the model's item ids, into its mean vector `vec`.
 
     An entry without a vector counts as padding, and without a padding vector as zeros. The result
-    is stored, which lets Spark split a hot user in a join with it.
+    is stored, since both scoring and recommending read it more than once.
     """
     padding = model.items.where(F.col("item") == model.padding).select("vec").scalar()
     zeros = F.array_repeat(F.lit(0).cast("float"), model.width)
@@ -68,7 +69,8 @@ def attach_vector(pairs: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, model: Model) -> DataFrame:
     """Add the `logit` of each row's `user` and `item`; null if either has no vector."""
-    with_users = attach_vector(pairs, model.users, "user_vec")
+    # Pairs are tiny to shuffle but costly to score, so bytes would not reveal a hot user.
+    with_users = SaltedJoin(pairs, model.users.toDF("user", "user_vec"), "user").left_outer(pairs)
     return attach_vector(with_users, model.candidates, "item_vec").select(
         *pairs.columns, logit(model.scorer, model.width, "user_vec", "item_vec").alias("logit")
     )

@@ -1,9 +1,9 @@
 """Finding and splitting the keys that are too large for one task.
 
-Lookups of users and items leave this to adaptive execution, which splits a join's large
-partitions provided that both sides come straight from a shuffle. That is why an aggregate is
-stored before it is joined on its own key. But it goes by compressed bytes, and so overlooks
-masses of equal rows. Joins and sorts of raw log rows therefore use the helpers here.
+Plain lookups leave this to adaptive execution, which splits a join's large partitions provided
+that both sides come straight from a shuffle. That is why an aggregate is stored before it is
+joined on its own key. But it goes by compressed bytes, and so overlooks masses of equal rows, and
+small rows that cause much work. Those cases use the helpers here.
 """
 
 from functools import partial
@@ -20,6 +20,7 @@ MAX_NAMED_KEYS = 1000
 # Keys are counted in a sample that holds about this many rows of one that is just hot.
 _SAMPLED_ROWS_PER_KEY = 100
 _SALTS_PER_CORE = 4
+_MIN_SALTS = 256
 
 
 def hottest_keys(rows: DataFrame, key: str) -> list:
@@ -68,7 +69,7 @@ class SaltedJoin:
     def __init__(self, typical_left: DataFrame, right: DataFrame, key: str):
         spark = right.sparkSession
         self._right, self._key = right, key
-        self._n_salts = _SALTS_PER_CORE * spark.sparkContext.defaultParallelism
+        self._n_salts = max(_MIN_SALTS, _SALTS_PER_CORE * spark.sparkContext.defaultParallelism)
         searches = [partial(hottest_keys, side, key) for side in (typical_left, right)]
         self._hot_left, hot_right = run_together(spark, searches)
         self._hot_right = sorted(set(hot_right) - set(self._hot_left))

@@ -10,7 +10,7 @@ from slatecraft.models.model import Model, load_model
 from slatecraft.models.recommend import LIST_LENGTH, as_recommendations, best_items, side_by_side
 from slatecraft.models.scoring import history_vectors
 from slatecraft.sources import versions
-from slatecraft.sources.scratch import materialize
+from slatecraft.sources.scratch import ScratchTable, materialize
 from slatecraft.sources.tables import read_table, write_tables
 
 REPORTED_USERS = 100
@@ -70,11 +70,14 @@ def answer_requests(
     model = load_for_inference(spark, model_dir, variant, datasets_dir)
     logged = read_table(spark, requests_dir, "score_requests")
     asked = logged.select("request_id", "body").distinct()
-    tables = {
-        "predictions": requests.predictions(asked, model),
-        "rejected": requests.rejected_requests(asked),
-    }
-    with versions.publish(spark, output_dir) as version:
+    with (
+        ScratchTable(requests.parse_requests(asked)) as parsed,
+        versions.publish(spark, output_dir) as version,
+    ):
+        tables = {
+            "predictions": requests.predictions(parsed, model),
+            "rejected": requests.rejected_requests(parsed),
+        }
         predicted = write_tables(spark, version, tables)["predictions"]
         requests.responses(predicted).write.json(f"{version}/responses.json")
     return version

@@ -86,4 +86,5 @@ def _prepared_and_model(
 
 def _scored_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, model = _prepared_and_model(spark, data_dir, Variant.MLP)
-    return stored_model.score_variants(unfold(prepared.validation_pieces), prepared, model)
+    shown = unfold(prepared.validation_pieces).select("list_id", "user", "item", "target")
+    return stored_model.score_variants(shown, prepared, model)

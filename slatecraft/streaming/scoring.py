@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slatecraft.models import requests
 from slatecraft.models.model import Model
-from slatecraft.session import run_together
+from slatecraft.sources.scratch import ScratchTable
 from slatecraft.streaming.job import StreamJob
 
 
@@ -24,11 +24,9 @@ class ScoreRequestsStream(StreamJob):
         return stream.select("request_id", "body")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        writes = [
-            lambda: self._predictions.upsert(requests.predictions(batch, self._model), batch_id),
-            lambda: self._rejected.upsert(requests.rejected_requests(batch), batch_id),
-        ]
-        run_together(self.spark, writes)
+        with ScratchTable(requests.parse_requests(batch)) as parsed:
+            self._predictions.upsert(requests.predictions(parsed, self._model), batch_id)
+            self._rejected.upsert(requests.rejected_requests(parsed), batch_id)
 
     def result(self) -> DataFrame:
         return self._predictions.read()

@@ -20,6 +20,7 @@ from slatecraft.queries import exploration
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
 from slatecraft.streaming.labels import ItemCtrStream
+from tests.comparing import assert_same_rows
 from tests.made_up import event, ms, write_file
 
 N_EVENTS = 60_000
@@ -105,13 +106,19 @@ def test_a_mass_of_copies_is_spread_over_a_sort(lopsided, as_if_huge):
     assert largest_share(events, F.spark_partition_id()) < 0.1
 
 
-def test_scoring_splits_both_the_hot_user_and_the_hot_item(
-    spark, odd_dir, lopsided, as_if_huge, capsys
+def test_scoring_salts_the_hot_user_and_splits_the_hot_item(
+    spark, odd_dir, lopsided, as_if_huge, hot_above, capsys
 ):
     events = lopsided.interactions
     pairs = events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds")
-    scored = score_pairs(pairs, load_model(spark, odd_dir, "mf"))
-    assert final_plan(scored, capsys).count("skew=true") == 2
+    model = load_model(spark, odd_dir, "mf")
+    hot_above(10 * N_EVENTS)
+    unsalted = score_pairs(pairs, model)
+    assert final_plan(unsalted, capsys).count("skew=true") == 2
+    hot_above(1000)
+    salted = score_pairs(pairs, model)
+    assert final_plan(salted, capsys).count("skew=true") == 1
+    assert_same_rows(salted, unsalted)
 
 
 def test_no_task_builds_all_histories_of_a_hot_user(lopsided, as_if_huge, hot_above):
