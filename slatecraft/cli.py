@@ -59,6 +59,10 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [p for name, p in inspect.signature(job).parameters.items() if name != "spark"]
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job: its required parameters are arguments, and the others options."""
     parser = argparse.ArgumentParser(prog="slatecraft", description=__doc__)
@@ -68,16 +72,16 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
-        options = {}
         for parameter in _parameters(job):
+            kind = parameter.annotation
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
-            elif parameter.annotation in _SETTINGS:
-                options.update({field.name: field.type for field in fields(parameter.annotation)})
-            elif parameter.annotation in _OPTION_TYPES:
-                options[parameter.name] = parameter.annotation
-        for option, kind in options.items():
-            command.add_argument(f"--{option.replace('_', '-')}", **_OPTION_TYPES[kind])
+            elif kind in _SETTINGS:
+                group = command.add_argument_group(parameter.name, inspect.getdoc(kind))
+                for field in fields(kind):
+                    group.add_argument(_flag(field.name), **_OPTION_TYPES[field.type])
+            elif kind in _OPTION_TYPES:
+                command.add_argument(_flag(parameter.name), **_OPTION_TYPES[kind])
     return parser
 
 

@@ -72,11 +72,15 @@ WITH {stages()}, {MODEL}, {HISTORY_USERS}
 """
 
 _UNSEEN_PAIRS = """
-SELECT * FROM (SELECT * FROM users, items)
-ANTI JOIN (SELECT * FROM interactions WHERE interaction_type = 0) USING (user_id, series_id)
+SELECT user_id, series_id, list_dot_product(user_vec, item_vec) AS logit
+FROM users LEFT JOIN (
+    SELECT user_id, list(DISTINCT series_id) AS seen
+    FROM interactions WHERE interaction_type = 0 GROUP BY user_id
+) USING (user_id), items
+WHERE seen IS NULL OR NOT list_contains(seen, series_id)
 """
 
-RECOMMEND_UNSEEN = f"WITH {MODEL} {top_ten(with_dot_product(_UNSEEN_PAIRS))}"
+RECOMMEND_UNSEEN = f"WITH {MODEL} {top_ten(_UNSEEN_PAIRS)}"
 
 RECOMMENDATIONS_WIDE = f"""
 SELECT user_id,
