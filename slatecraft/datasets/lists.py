@@ -49,7 +49,7 @@ def slates(impressions: DataFrame) -> DataFrame:
 def slate_join(logs: RawLogs) -> SaltedJoin:
     """The join that gives events of these logs the `items` of their `slates`."""
     linked = logs.interactions.where(came_from_slate())
-    return SaltedJoin(linked, slates(logs.impressions), "recommendation_id")
+    return SaltedJoin(linked, slates(logs.impressions), "recommendation_id", either_side=True)
 
 
 def unfold(pieces: DataFrame, keep_gaps: bool = False) -> DataFrame:

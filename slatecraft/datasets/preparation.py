@@ -12,7 +12,7 @@ from slatecraft.datasets.lists import HISTORY_SIZE, list_pieces, unfold
 from slatecraft.operators.history import History
 from slatecraft.operators.numbering import Numbered, dense_index, number_rows
 from slatecraft.operators.ranking import top_rows
-from slatecraft.operators.skew import is_hot
+from slatecraft.operators.skew import SaltedJoin, is_hot
 from slatecraft.operators.splits import is_before
 from slatecraft.session import run_together
 from slatecraft.sources.schemas import SCHEMAS
@@ -126,9 +126,12 @@ class Preparation:
         """
         hot = is_hot(self.train_pieces, "user")
         histories = self._history.attach(_one_row_per_click(self._clicked_lists), hot)
-        return self.train_pieces.join(self.user_mapper, "user").join(
-            histories.select("list_id", "user_history"), "list_id", "left"
-        )
+        pieces = self.train_pieces.join(self.user_mapper, "user")
+        by_list = histories.select("list_id", "user_history")
+        if hot is None:
+            return pieces.join(by_list, "list_id", "left")
+        # Only a hot user can have a hot list, one whose slate was logged a great many times.
+        return SaltedJoin(self.train_pieces, by_list, "list_id").left_outer(pieces).drop("matched")
 
     def rows(self, pieces: DataFrame) -> DataFrame:
         """Unfold pieces into labelled rows that have an `item_idx` beside all they carry."""

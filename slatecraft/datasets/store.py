@@ -1,5 +1,6 @@
 """The five published datasets, from which baselines, training and inference start."""
 
+import math
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -16,6 +17,8 @@ from slatecraft.sources.tables import read_tables, write_tables
 
 DATASET_NAMES = ("train", "validation", "user_mapper", "item_mapper", "last_user_histories")
 
+PIECES_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Datasets:
@@ -42,22 +45,14 @@ def write_datasets(spark: SparkSession, prepared: Preparation, folder: str) -> s
     """
     users, items = prepared.user_mapper, prepared.item_mapper
 
-    def in_time_order(pieces: DataFrame) -> DataFrame:
-        # Spreading whole lists over time ranges first spares the unfolded rows their shuffle
-        # whenever the item mapper is small enough for Spark to broadcast.
-        order = ("timestamp", "tie_break")
-        rows = prepared.rows(with_tie_break(pieces).repartitionByRange(*order))
-        return rows.orderBy(*order).select(*SCHEMAS["train"])
-
     def write_train(version: str) -> None:
-        write_tables(spark, version, {"train": in_time_order(prepared.history_pieces)})
+        rows = _in_time_order(prepared, prepared.history_pieces, prepared.train_pieces.count())
+        write_tables(spark, version, {"train": rows})
 
     def write_validation(version: str) -> None:
-        tables = {
-            "validation": in_time_order(prepared.validation_pieces),
-            "last_user_histories": prepared.last_histories.drop("user"),
-        }
-        write_tables(spark, version, tables)
+        rows = _in_time_order(prepared, prepared.validation_pieces, prepared.later_pieces.count())
+        histories = prepared.last_histories.drop("user")
+        write_tables(spark, version, {"validation": rows, "last_user_histories": histories})
 
     def write_mappers(version: str) -> None:
         require_unique(users, "user")
@@ -72,6 +67,20 @@ def write_datasets(spark: SparkSession, prepared: Preparation, folder: str) -> s
     return version
 
 
+def _in_time_order(prepared: Preparation, pieces: DataFrame, n_pieces: int) -> DataFrame:
+    """Unfold about `n_pieces` pieces into dataset rows that are sorted by time.
+
+    Spreading the pieces over time ranges first spares the unfolded rows their shuffle whenever
+    the item mapper is small enough for Spark to broadcast. The ranges are sized by count, since
+    a piece's compressed size says little about the rows it will give.
+    """
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(cores, math.ceil(n_pieces / PIECES_PER_FILE))
+    order = ("timestamp", "tie_break")
+    rows = prepared.rows(with_tie_break(pieces).repartitionByRange(n_ranges, *order))
+    return rows.orderBy(*order).select(*SCHEMAS["train"])
+
+
 def read_datasets(spark: SparkSession, folder: str) -> Datasets:
     """Read the current version of the five datasets."""
     version = versions.current(spark, folder)

@@ -6,8 +6,6 @@ joined on its own key. But it goes by compressed bytes, and so overlooks masses
 small rows that cause much work. Those cases use the helpers here.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,18 +57,23 @@ def with_salt(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 
 class SaltedJoin:
-    """Equi-joins with `right` in which a key may be hot on either side.
+    """Equi-joins with `right` in which a key may be hot on the left, or on `either_side`.
 
     A hot key's rows are spread over many salts, and its rows on the other side are repeated for
     each. Without hot keys this is a plain join. The result is the same either way, so the rows
     that are joined need only resemble `typical_left`, in which the left side's keys are counted.
     """
 
-    def __init__(self, typical_left: DataFrame, right: DataFrame, key: str):
+    def __init__(
+        self, typical_left: DataFrame, right: DataFrame, key: str, either_side: bool = False
+    ):
         spark = right.sparkSession
         self._right, self._key = right, key
         self._n_salts = max(_MIN_SALTS, _SALTS_PER_CORE * spark.sparkContext.defaultParallelism)
-        searches = [partial(hottest_keys, side, key) for side in (typical_left, right)]
+        searches = [
+            lambda: hottest_keys(typical_left, key),
+            lambda: hottest_keys(right, key) if either_side else [],
+        ]
         self._hot_left, hot_right = run_together(spark, searches)
         self._hot_right = sorted(set(hot_right) - set(self._hot_left))
 

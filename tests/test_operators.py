@@ -45,7 +45,8 @@ def test_salt_splits_only_hot_keys(spark):
     assert {key for key, salt in sizes if salt} == {0}
 
 
-def test_a_salted_join_equals_a_plain_one(spark, hot_above):
+@pytest.mark.parametrize("either_side", [False, True])
+def test_a_salted_join_equals_a_plain_one(spark, hot_above, either_side):
     def side(name, sizes):
         rows = [(key, n % 3) for key, size in sizes.items() for n in range(size)]
         return spark.createDataFrame(rows, f"key string, {name} int")
@@ -53,7 +54,7 @@ def test_a_salted_join_equals_a_plain_one(spark, hot_above):
     hot_above(10)
     left = side("a", {"left": 50, "right": 2, "both": 20, "alone": 30, "cold": 2, None: 15, "x": 1})
     right = side("b", {"left": 2, "right": 50, "both": 20, "unused": 30, "cold": 2, None: 15})
-    salted = SaltedJoin(left, right, "key")
+    salted = SaltedJoin(left, right, "key", either_side)
     assert_same_rows(salted.inner(left), left.join(right, "key"))
     assert_same_rows(salted.left_outer(left).drop("matched"), left.join(right, "key", "left"))
 
