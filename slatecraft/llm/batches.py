@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 T = TypeVar("T")
 
@@ -17,18 +18,17 @@ SLICE_SIZE = 2**21
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut strings or lists into runs of `size` bytes or elements, plus one value at most."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    lengths = measure(values).fill_null(0).to_numpy()
-    starts = run_starts(offsets_of(lengths)[:-1] // size).tolist() or [0]
-    return map(slice, starts, [*starts[1:], len(values)])
+    return runs(offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size)
 
 
 def column_function(
-    compute: Callable[[pa.Array], pa.Array], returns: str
-) -> Callable[[Column | str], Column]:
-    """Turn a function of an Arrow array of strings or lists into a function of a column."""
+    compute: Callable[..., pa.Array], returns: str | DataType
+) -> Callable[..., Column]:
+    """Turn a function of Arrow arrays into one of columns. The first holds strings or lists."""
 
-    def in_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[part]) for part in slices(values)])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        parts = ([column[part] for column in columns] for part in slices(columns[0]))
+        return pa.concat_arrays([compute(*part) for part in parts])
 
     # Without the mark, a filter on the result would make Spark compute it a second time.
     return F.arrow_udf(in_slices, returns).asNondeterministic()
@@ -68,6 +68,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_run_start(*keys))
 
 
+def runs(*keys: np.ndarray) -> Iterator[slice]:
+    """Every run of equal keys; a single empty run if there are no keys."""
+    starts = run_starts(*keys).tolist() or [0]
+    return map(slice, starts, [*starts[1:], len(keys[0])])
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, without a copy, and their offsets."""
     values = values.cast(pa.large_binary())

@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from slatecraft.llm.bpe import BytePairCodec, read_ranks
 from slatecraft.llm.language import identify_language, learn_profiles
 from slatecraft.llm.licenses import scan_licenses
+from slatecraft.llm.near_duplicates import find_near_duplicates
+from slatecraft.llm.packing import cut_into_pieces, pack
 from slatecraft.llm.quality import apply_quality_rules
+from slatecraft.llm.shingles import Similarity
+from slatecraft.llm.substrings import remove_repeated_passages
+from slatecraft.llm.text import words_of
+from slatecraft.llm.token_store import TokenStore, write_token_store
 from slatecraft.llm.tokenizing import id_bytes, vocabulary_path
 from slatecraft.llm.url_filter import ALLOW, BLOCK, judge_urls, keyword_rules, site_rules
+from slatecraft.llm.vector_search import quantize, top_inner_products
+from slatecraft.sources.scratch import scratch_path
 from slatecraft.sources.tables import table_path
 
 SITES = (
@@ -28,6 +36,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked by 85% of their 5-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir), Similarity(5, percent=85))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles that a fifth of the documents are held out from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -36,6 +49,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest product, in steps of 1/256."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict: by the longest of the `SITES` that fits, else by `SPAM_KEYWORDS`."""
     rules = [*site_rules(SITES), *keyword_rules(BLOCK, SPAM_KEYWORDS)]
@@ -64,7 +84,29 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words repeat 13 of an earlier one, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), window=13)
+    digest = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum, as read back from a newly written token store."""
+    folder, tokenizer = scratch_path(spark, "tokens"), vocabulary_path("byte_bpe_50k.json")
+    write_token_store(read_corpus_table(spark, data_dir), folder, tokenizer, end_id=0)
+    stored = TokenStore(spark, folder).read_all()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's best-supported license, if any, and all statements found in it."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir))
     return scanned.select("doc_id", "license", "category", "coverage", "license_matches")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with its checksum and its place in a 4096-token sequence."""
+    tokenizer = vocabulary_path("word_bpe_49k.json")
+    pieces = cut_into_pieces(read_corpus_table(spark, data_dir), tokenizer, end_id=1)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

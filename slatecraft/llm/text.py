@@ -1,5 +1,7 @@
 """Texts and their words, as Spark columns and as arrays inside a task."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,12 @@ def words_of(column: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
+def text_key() -> Column:
+    """A key that two rows share if they have the same `doc_id` and the same `text`."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.concat_ws(":", doc_id, F.xxhash64(as_text("text")))
+
+
 def is_blank(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -44,7 +52,7 @@ class Words:
     """The words of some non-null texts, numbered straight through.
 
     Text `i` has the words from `offsets[i]` up to `offsets[i + 1]`. Word `j` is the bytes
-    `data[starts[j]:ends[j]]`. Two words here are equal exactly if their `codes` are.
+    `data[starts[j]:ends[j]]`.
     """
 
     def __init__(self, texts: pa.Array, lower_case: bool = False):
@@ -59,8 +67,15 @@ class Words:
         self.starts = np.flatnonzero(solid & ~joined[:-1])
         self.ends = np.flatnonzero(solid & ~joined[1:]) + 1
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
-        coded = pc.dictionary_encode(binary_array(data[solid], offsets_of(self.ends - self.starts)))
-        self.codes, self._vocabulary = coded.indices.to_numpy(), coded.dictionary
+
+    @cached_property
+    def _coded(self) -> pa.DictionaryArray:
+        letters = self.data[~is_blank(self.data)]
+        return pc.dictionary_encode(binary_array(letters, offsets_of(self.ends - self.starts)))
+
+    def codes(self) -> np.ndarray:
+        """For each word, a number that it shares with exactly the equal words of these texts."""
+        return self._coded.indices.to_numpy()
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
@@ -68,15 +83,15 @@ class Words:
 
     def room(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""
-        return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.codes))
+        return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.starts))
 
     def window_hashes(self, width: int) -> np.ndarray:
         """For each word, a 64-bit hash of the `width` words from there on, or all that are left.
 
         Unlike `codes`, these hashes can be compared between tasks.
         """
-        vocabulary = self._vocabulary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[self.codes]
+        vocabulary = self._coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[self.codes()]
         room, windows = self.room(), np.zeros_like(hashes)
         for place, multiplier in enumerate(odd_multipliers(width)):
             terms = hashes[place:] * multiplier

@@ -1,16 +1,19 @@
-"""Token ids as Spark columns: encoding with the `tokenizers` library, and digests of ids."""
+"""Encoding with the `tokenizers` library inside tasks, and token ids as bytes."""
 
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from slatecraft.llm.batches import PerWorker, binary_array, column_function, flat_lists
 from slatecraft.llm.chunks import ChunkedEncoder
-from slatecraft.llm.text import as_text
+
+# In a binary column, ids are little-endian unsigned 32-bit integers.
+ID_TYPE = "<u4"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -39,19 +42,24 @@ def _build_encoder(definition: str) -> ChunkedEncoder:
     )
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
-    """Add, or replace, `ids`: the token ids of the whole text, then `end_id` if one is given."""
-    encoder = load_tokenizer(docs.sparkSession, tokenizer_path)
-    encode = column_function(lambda texts: encoder.get().encode(texts), "array<int>")
-    ids = encode(as_text("text"))
-    return docs.withColumn("ids", ids if end_id is None else F.concat(ids, F.lit([end_id])))
+def highest_id(path: str) -> int:
+    """The highest id of the tokenizer in a JSON file."""
+    return max(Tokenizer.from_file(path).get_vocab().values())
+
+
+def encode_documents(
+    encoder: ChunkedEncoder, texts: pa.Array, end_id: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of whole texts end to end, each text closed by `end_id`, and the texts' offsets."""
+    ids, offsets = flat_lists(encoder.encode(texts))
+    return np.insert(ids, offsets[1:], end_id).astype(ID_TYPE), offsets + np.arange(len(offsets))
 
 
 def id_bytes(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, ready for `sha2` or `crc32`."""
+    """An array of ids as a binary column, ready for `sha2` or `crc32`."""
 
     def pack(lists: pa.Array) -> pa.Array:
         values, offsets = flat_lists(lists)
-        return binary_array(values.astype("<u4"), offsets).cast(pa.binary())
+        return binary_array(values.astype(ID_TYPE), offsets).cast(pa.binary())
 
     return column_function(pack, "binary")(ids)

@@ -4,10 +4,18 @@ from slatecraft.llm import queries, queries_sql
 from tests.comparing import assert_same_rows, run_sql
 
 STATED_IN_SQL = {
+    queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
+    queries.nearest_vectors: queries_sql.NEAREST_VECTORS,
+    queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
     queries.url_verdicts: queries_sql.URL_VERDICTS,
     queries.quality_verdicts: queries_sql.QUALITY_VERDICTS,
 }
-ONE_ROW_PER_DOCUMENT = [queries.language_id, queries.bpe_round_trip, queries.license_scan]
+ONE_ROW_PER_DOCUMENT = [
+    queries.language_id,
+    queries.bpe_round_trip,
+    queries.token_store_round_trip,
+    queries.license_scan,
+]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_corpus", "empty_corpus"])

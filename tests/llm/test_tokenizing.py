@@ -1,28 +1,19 @@
-from functools import cache
-
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from slatecraft.llm.batches import slices
 from slatecraft.llm.chunks import ChunkedEncoder
-from slatecraft.llm.text import Words
-from slatecraft.llm.tokenizing import load_tokenizer, tokenize, vocabulary_path
-from tests.llm.made_up import ODD_TEXTS, documents, prose
+from slatecraft.llm.text import Words, as_text
+from slatecraft.llm.tokenizing import load_tokenizer, vocabulary_path
+from tests.llm.brute_force import whole_text_encoder
+from tests.llm.made_up import prose
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
-@cache
-def whole_text_encoder(name):
-    tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_chunks_give_the_ids_of_whole_texts(spark, name):
     encoder = load_tokenizer(spark, vocabulary_path(name)).get()
@@ -50,16 +41,9 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoder.encode(pa.array(["three whole words"])).to_pylist() == [[17]]
 
 
-def test_documents_end_with_the_end_id(spark):
-    docs = documents(spark, ODD_TEXTS).withColumn("ids", F.lit("clash"))
-    rows = tokenize(docs, vocabulary_path(VOCABULARIES[0]), end_id=7).collect()
-    assert all(row.ids == [*whole_text_encoder(VOCABULARIES[0])(row.text), 7] for row in rows)
-
-
-def test_bytes_that_are_not_text_are_replaced(spark):
-    docs = spark.range(1).select(F.lit(b"a\xff").cast("string").alias("text"))
-    ids = tokenize(docs, vocabulary_path(VOCABULARIES[0])).select("ids").first().ids
-    assert ids == whole_text_encoder(VOCABULARIES[0])("a�")
+def test_null_is_empty_text_and_bytes_that_are_not_text_are_replaced(spark):
+    values = [F.lit(value).cast("string") for value in (None, b"a\xff")]
+    assert spark.range(1).select(*map(as_text, values)).first() == ("", "a\ufffd")
 
 
 @given(st.lists(st.text("aB é\n\x0b\x1c\xa0")), st.integers(1, 9))
