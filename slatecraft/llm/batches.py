@@ -26,9 +26,11 @@ def column_function(
 ) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into one of columns. The first holds strings or lists."""
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = ([column[part] for column in columns] for part in slices(columns[0]))
-        return pa.concat_arrays([compute(*part) for part in parts])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0]):
+                yield compute(*(column[part] for column in columns))
 
     # Without the mark, a filter on the result would make Spark compute it a second time.
     return F.arrow_udf(in_slices, returns).asNondeterministic()

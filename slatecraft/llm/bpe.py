@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from slatecraft.llm.batches import PerWorker, column_function, raw_bytes
+from slatecraft.llm.batches import PerWorker, binary_array, column_function, flat_lists, raw_bytes
 from slatecraft.llm.chunks import ChunkedEncoder
 from slatecraft.llm.text import as_text
+from slatecraft.llm.tokenizing import ID_TYPE
 from slatecraft.llm.transducer import MergeTransducer, compile_merges
 from slatecraft.llm.utf8 import Utf8Stream
 
@@ -56,6 +57,22 @@ class BytePairCodec:
         decoder = self._decoder
         return column_function(lambda lists: decoder.get().decode(lists), "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids`, as little-endian 32-bit integers, and their `decoded` text.
+
+        Unlike `decode` after `encode`, this needs just one Python worker for each task.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.get().encode(texts)
+            values, offsets = flat_lists(ids)
+            packed = binary_array(values.astype(ID_TYPE), offsets).cast(pa.binary())
+            decoded = decoder.get().decode(ids)
+            return pa.StructArray.from_arrays([packed, decoded], ["ids", "decoded"])
+
+        return column_function(there_and_back, "ids binary, decoded string")(as_text(text))
+
 
 def build_encoder(
     ranks: Mapping[bytes, int], merges: Mapping[tuple[int, int], int], pattern: str

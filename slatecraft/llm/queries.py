@@ -13,7 +13,7 @@ from slatecraft.llm.shingles import Similarity
 from slatecraft.llm.substrings import remove_repeated_passages
 from slatecraft.llm.text import words_of
 from slatecraft.llm.token_store import TokenStore, write_token_store
-from slatecraft.llm.tokenizing import id_bytes, vocabulary_path
+from slatecraft.llm.tokenizing import vocabulary_path
 from slatecraft.llm.url_filter import ALLOW, BLOCK, judge_urls, keyword_rules, site_rules
 from slatecraft.llm.vector_search import quantize, top_inner_products
 from slatecraft.sources.scratch import scratch_path
@@ -75,12 +75,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's multilingual BPE ids, and of the text decoded from them."""
     codec = BytePairCodec(spark, read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken")))
-    encoded = read_corpus_table(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    trips = read_corpus_table(spark, data_dir).withColumn("trip", codec.round_trip("text"))
+    return trips.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("trip.ids") / 4).alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

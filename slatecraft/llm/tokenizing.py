@@ -1,15 +1,14 @@
-"""Encoding with the `tokenizers` library inside tasks, and token ids as bytes."""
+"""Encoding with the `tokenizers` library inside tasks."""
 
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from slatecraft.llm.batches import PerWorker, binary_array, column_function, flat_lists
+from slatecraft.llm.batches import PerWorker, flat_lists
 from slatecraft.llm.chunks import ChunkedEncoder
 
 # In a binary column, ids are little-endian unsigned 32-bit integers.
@@ -53,13 +52,3 @@ def encode_documents(
     """The ids of whole texts end to end, each text closed by `end_id`, and the texts' offsets."""
     ids, offsets = flat_lists(encoder.encode(texts))
     return np.insert(ids, offsets[1:], end_id).astype(ID_TYPE), offsets + np.arange(len(offsets))
-
-
-def id_bytes(ids: Column | str) -> Column:
-    """An array of ids as a binary column, ready for `sha2` or `crc32`."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = flat_lists(lists)
-        return binary_array(values.astype(ID_TYPE), offsets).cast(pa.binary())
-
-    return column_function(pack, "binary")(ids)

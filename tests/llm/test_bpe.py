@@ -90,6 +90,12 @@ def test_a_character_comes_out_with_its_last_token():
     assert list(Decoder(BYTES).stream(blocks)) == ["a", "", "", "€", "", "�"]
 
 
+def test_encoding_gives_an_array_even_for_null(spark):
+    rows = spark.createDataFrame([(None,), ("",), ("a é",)], "text string")
+    encoded = rows.select(BytePairCodec(spark, BYTES).encode("text")).collect()
+    assert encoded == [([],), ([],), (list("a é".encode()),)]
+
+
 def test_null_and_unknown_ids_are_decoded_as_replacements(spark):
     rows = spark.createDataFrame([(None,), ([],), ([97, None, -1, 999, 0xC3],)], "ids array<int>")
     decoded = rows.select(BytePairCodec(spark, BYTES).decode("ids")).collect()
