@@ -44,7 +44,7 @@ class PerWorker(Generic[T]):
         self._shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def get(self) -> T:
-        """This worker's object. It lives in the worker's copy of the broadcast, and goes with it."""
+        """The object. It lives in this worker's copy of the broadcast, and goes with it."""
         copy = self._shared.value
         if "built" not in copy:
             copy["built"] = self._build(*copy["arguments"])

@@ -104,7 +104,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 class _Identifier:
-    """All profiles as one matrix of ranks, with a row per known n-gram and a column per language."""
+    """All profiles as a matrix of ranks: a row per known n-gram and a column per language."""
 
     def __init__(self, profiles: Profiles, text_profile_size: int):
         self._counter = _GramCounter()

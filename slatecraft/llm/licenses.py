@@ -126,7 +126,8 @@ class _Scanner:
         if self._keys.isdisjoint(words):
             return []
         vocabulary = set(words)
-        found = [a for p in self._patterns if p.could_match(vocabulary) for a in p.alignments(words)]
+        likely = (pattern for pattern in self._patterns if pattern.could_match(vocabulary))
+        found = [alignment for pattern in likely for alignment in pattern.alignments(words)]
         found.sort(key=lambda a: (-a.n_aligned, -a.coverage, a.first, a.template.license, a.last))
         spans = [term.span() for term in _TERM.finditer(text)] if found else []
         matches, taken = [], set()

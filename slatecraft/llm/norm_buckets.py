@@ -58,7 +58,7 @@ class BucketSearch:
         self.n_verified = 0
 
     def search(self, candidates: Vectors) -> None:
-        """Take in some candidates. `rows` of queries, `ids` and `scores` are then the best pairs."""
+        """Take in candidates. The best pairs are then in `rows` (queries), `ids` and `scores`."""
         for bucket in _buckets(candidates):
             reach = self._queries.lengths * bucket.lengths[0]
             is_open = self._thresholds <= reach * (1 + _SLACK)
@@ -79,7 +79,7 @@ class BucketSearch:
         return products * (cosines + _SLACK) >= self._thresholds[rows, None]
 
     def _prune_by_coordinates(self, rows: np.ndarray, bucket: Vectors) -> np.ndarray:
-        """Bound each cosine by its part on the query's largest coordinates, plus all that is left."""
+        """Bound each cosine by its part on the query's largest coordinates, plus all the rest."""
         by_coordinate = np.ascontiguousarray(bucket.directions().T)
         partial = squares = 0.0
         for coordinates, weights in zip(self._focus[rows].T, self._on_focus[rows].T):

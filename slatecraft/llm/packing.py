@@ -23,7 +23,7 @@ MAX_BROADCAST_RUNS = 500_000
 
 
 class Run(NamedTuple):
-    """Slots for `n_pieces` of one length, from a rank on: so many in each of adjoining sequences."""
+    """Slots for `n_pieces` of one length, from a rank on: equally many in adjoining sequences."""
 
     length: int
     first_rank: int
@@ -110,7 +110,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     lanes = Window.partitionBy("length").orderBy("lane")
     starts = counts.withColumn("before", F.sum("count").over(lanes) - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("place"))
-    ranked = stored.join(starts, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
+    rank = F.col("before") + in_lane - 1
+    ranked = stored.join(starts, ["length", "lane"]).withColumn("rank", rank)
 
     runs = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Run._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(runs.T.copy()), Run._fields))

@@ -75,8 +75,8 @@ class PrefixIndex:
         partners = marked.where(reaches_itself).select(
             "shingle", "inside", F.struct("doc_id", "size", "reach", "component").alias("partner")
         )
-        sides_met = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
-        met = marked.withColumn("inside", F.explode(sides_met)).join(partners, ["shingle", "inside"])
+        sides = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
+        met = marked.withColumn("inside", F.explode(sides)).join(partners, ["shingle", "inside"])
         return self._within_reach(met.where(F.col("component") != F.col("partner.component")))
 
     def _within_reach(self, rows: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": count(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s")),
-            "n_ellipsis_lines": count(lines, lambda line: line.endswith("...") | line.endswith("…")),
+            "n_ellipsis_lines": count(lines, _trails_off),
         }
         return F.struct(*(value.alias(name) for name, value in counts.items()))
 
@@ -146,6 +146,10 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
     return _let(words_of(text), lambda words: _let(worded_lines, lambda lines: of(words, lines)))
 
 
+def _trails_off(line: Column) -> Column:
+    return line.endswith("...") | line.endswith("…")
+
+
 def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> Column:
         return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))

@@ -69,7 +69,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_words = F.col("n_words")
     base_failed = (n_words < 20) | (100 * F.col("n_repeat_words") > 30 * n_words)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
+    verdicts = [base_failed.alias("base_failed"), "kept", "failed_rules"]
+    return judged.select("doc_id", *counts, *verdicts)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,14 +75,16 @@ URL_VERDICTS = f"""
 WITH sites(verdict, site, prefix) AS (VALUES {", ".join(map(str, SITES))}),
 parsed AS (
     SELECT page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_TO_LOWER_CASE}) AS host,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_TO_LOWER_CASE})
+               AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages),
 fitted AS (
     SELECT *,
            (SELECT arg_max({{'verdict': verdict, 'name': site || prefix}}, length(site || prefix))
             FROM sites
-            WHERE (host = site OR ends_with(host, '.' || site)) AND starts_with(path, prefix)) AS fit,
+            WHERE (host = site OR ends_with(host, '.' || site))
+              AND starts_with(path, prefix)) AS fit,
            [word FOR word IN {list(SPAM_KEYWORDS)} IF contains(host, word)][1] AS keyword
     FROM parsed)
 SELECT page_id, host, path, fit.name AS rule,

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.llm.batches import binary_array, column_function, offsets_of, run_starts, slices
@@ -69,7 +69,7 @@ def _find_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         n_blocks = parts_for(docs.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
 
-        def block_of(doc_id: str):
+        def block_of(doc_id: str) -> Column:
             return F.pmod(F.xxhash64(doc_id), F.lit(n_blocks)).alias("block")
 
         leads = store(find_leads(docs, window, n_blocks).distinct())
@@ -92,7 +92,8 @@ def _excerpts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
     for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
         words = Words(docs["text"])
         owners = pc.list_parent_indices(docs["stretches"]).to_numpy()
-        blocks, stretches = (f.to_numpy().astype(int) for f in docs["stretches"].flatten().flatten())
+        wanted = docs["stretches"].flatten()
+        blocks, stretches = (np.array(wanted.field(name), int) for name in ("block", "stretch"))
         firsts = run_starts(owners, blocks, stretches - np.arange(len(stretches)))
         n_windows = np.diff(firsts, append=len(stretches)) * STRETCH_WORDS
         owners, starts = owners[firsts], stretches[firsts] * STRETCH_WORDS
@@ -121,7 +122,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     # A word that is cut takes all bytes along up to the next word or the end of its text.
     cut = np.flatnonzero(is_cut)
     next_starts = np.append(words.starts, len(words.data))[cut + 1]
-    begins, ends = words.starts[cut], np.minimum(next_starts, words.byte_offsets[words.owners()[cut] + 1])
+    text_ends = words.byte_offsets[words.owners()[cut] + 1]
+    begins, ends = words.starts[cut], np.minimum(next_starts, text_ends)
     lengths = np.diff(np.column_stack([begins, ends]).ravel(), prepend=0, append=len(words.data))
     stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
     cuts_before = cut.searchsorted(words.offsets)

@@ -20,7 +20,7 @@ from slatecraft.llm.tokenizing import ID_TYPE, encode_documents, highest_id, loa
 from slatecraft.llm.workspace import parts_for, spread, workspace
 from slatecraft.operators.skew import with_tie_break
 from slatecraft.sources import files, versions
-from slatecraft.sources.tables import table_path
+from slatecraft.sources.tables import table_path, write_tables
 
 SHARD_TOKENS = 2**27
 KEYS_PER_PART = 100_000
@@ -57,11 +57,12 @@ def write_token_store(
         sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
         before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
         shards = store(sizes.select("shard", before.alias("before")))
-        places = written.join(shards, "shard").withColumn("start", F.col("before") + F.col("offset"))
-        places.select("doc_id", *PLACE_COLUMNS).write.parquet(table_path(version, "catalog"))
+        start = F.col("before") + F.col("offset")
+        places = written.join(shards, "shard").withColumn("start", start)
+        tables = write_tables(spark, version, {"catalog": places.select("doc_id", *PLACE_COLUMNS)})
 
         settings = {"id_type": id_type, "n_parts": parts_for(written.count(), keys_per_part)}
-        _write_index(spark.read.parquet(table_path(version, "catalog")), TokenFiles(uri, **settings))
+        _write_index(tables["catalog"], TokenFiles(uri, **settings))
         files.write_json(spark, f"{version}/{SETTINGS_FILE}", settings)
     return uri
 
@@ -147,7 +148,8 @@ def _write_shards(
             with target.writing(target.shard_name(shard)) as file:
                 for _, doc_ids, ids, offsets in parts:
                     file.write(ids.astype(target.id_type).tobytes())
-                    columns = [doc_ids, np.full(len(doc_ids), shard), offsets[:-1], np.diff(offsets)]
+                    shards = np.full(len(doc_ids), shard)
+                    columns = [doc_ids, shards, offsets[:-1], np.diff(offsets)]
                     yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens"])
 
     texts = with_tie_break(docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text")))

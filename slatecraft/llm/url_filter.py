@@ -46,9 +46,8 @@ def site_rules(sites: Iterable[tuple[str, str, str]]) -> list[UrlRule]:
 
 def keyword_rules(verdict: str, keywords: Iterable[str]) -> list[UrlRule]:
     """Unnamed rules for the hosts that hold any of the keywords, with or without a path."""
-    return [
-        UrlRule(verdict, f"*{escape(keyword)}*{path}") for keyword in keywords for path in ("", "/**")
-    ]
+    hosts = (f"*{escape(keyword)}*" for keyword in keywords)
+    return [UrlRule(verdict, host + path) for host in hosts for path in ("", "/**")]
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:

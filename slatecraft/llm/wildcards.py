@@ -38,7 +38,10 @@ class GlobAutomaton:
             first_bits.append(bit)
             for element in _ELEMENT.findall(glob):
                 bit += element not in ("*", "**")
-                (wild_bits[element] if element in wild_bits else literal_bits[element[-1]]).append(bit)
+                if element in wild_bits:
+                    wild_bits[element].append(bit)
+                else:
+                    literal_bits[element[-1]].append(bit)
             last_bits.append(bit)
             bit += 1
 

@@ -53,13 +53,15 @@ def documents(spark, texts, ids=None, partitions: int = 3):
 def write_corpus(folder: Path, empty: bool = False) -> str:
     """Tables with nulls, long values, ties, repeated rows, and columns named like results."""
     long_text = prose(6000, seed=1)
-    texts = [*ODD_TEXTS, long_text, long_text + " more", *(prose(80, seed % 4) for seed in range(8))]
+    twice_each = [prose(80, seed % 4) for seed in range(8)]
+    texts = [*ODD_TEXTS, long_text, long_text + " more", *twice_each]
     docs = [(i, text, ["en", "de", None][i % 3]) for i, text in enumerate(texts)]
     docs += [docs[-1], (docs[-2][0], prose(60, seed=9), "en"), (None, prose(80, seed=0), "en")]
 
     generator = random.Random(0)
     vectors = [[generator.uniform(-2, 2) for _ in range(4)] for _ in range(160)]
-    vectors[3:9] = [None, [1.0, None, 0.0, 0.0], [float("nan")] * 4, [float("inf")] * 4] + [[2.0] * 4] * 2
+    vectors[3:7] = None, [1.0, None, 0.0, 0.0], [float("nan")] * 4, [float("inf")] * 4
+    vectors[7] = vectors[8] = [2.0] * 4
     vectors[50], vectors[100] = [0.0] * 4, None
     embeddings = [*enumerate(vectors), (0, vectors[0]), (7, vectors[7]), (None, vectors[1])]
 

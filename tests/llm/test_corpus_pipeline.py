@@ -21,9 +21,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark):
     }
     names = list(texts)
     extras = dict.fromkeys(["kept", "score", "row", "n_words", "spans", "length"], F.lit("mine"))
-    docs = documents(spark, list(texts.values())).withColumns(
-        {"lang": F.when(F.col("doc_id") < 2, "en"), "n_chars": F.length("text").cast("long"), **extras}
-    )
+    usual = {"lang": F.when(F.col("doc_id") < 2, "en"), "n_chars": F.length("text").cast("long")}
+    docs = documents(spark, list(texts.values())).withColumns(usual | extras)
     dropped_by_stage, schema = [{"junk", "null"}, {"foreign"}, {"near copy"}, set()], docs.dtypes
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, dropped_by_stage):
         docs = materialize(stage(spark, docs, ""))

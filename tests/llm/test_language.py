@@ -33,7 +33,7 @@ def plain_prediction(text, size, text_size):
     for lang in ("de", "en", "ru"):
         known = plain_profile(" ".join(t for label, t in EXAMPLES if label == lang), size)
         distances[lang] = sum(
-            abs(known.index(gram) - rank) if gram in known else size for rank, gram in enumerate(own)
+            abs(known.index(gram) - i) if gram in known else size for i, gram in enumerate(own)
         )
     best = min(distances, key=distances.get)
     return best, 1 - distances[best] / (len(own) * size)
@@ -42,7 +42,8 @@ def plain_prediction(text, size, text_size):
 def test_predictions_equal_the_plain_out_of_place_distance(spark):
     profiles = learn_profiles(spark.createDataFrame(EXAMPLES, "lang string, text string"), size=60)
     assert sorted(profiles) == ["de", "en", "ru"]
-    texts = [*ODD_TEXTS, "the other thing", "die schöne Reise", "они были", "1 " * 10**5 + "поездке"]
+    letters_come_last = "1 " * 10**5 + "поездке"
+    texts = [*ODD_TEXTS, "the other thing", "die schöne Reise", "они были", letters_come_last]
     rows = identify_language(documents(spark, texts), profiles, 25).orderBy("doc_id").collect()
     for text, row in zip(texts, rows):
         lang, score = plain_prediction(text, 60, 25)

@@ -42,7 +42,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 def test_a_length_that_most_rows_share_is_ranked_across_partitions(spark, like_a_cluster):
     length = F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 50 + 1).alias("length")
-    pieces = spark.range(0, 900, 1, 6).select(length, F.lit("mine").alias("rank"), F.lit("x").alias("offset"))
+    clashing = (F.lit("mine").alias(name) for name in ("rank", "offset"))
+    pieces = spark.range(0, 900, 1, 6).select(length, *clashing)
     rows = pack(pieces, 50).collect()
     assert len(rows) == 900 and {row.rank for row in rows} == {"mine"}
     slots = [(row.sequence_id, row.offset, row.length) for row in rows]

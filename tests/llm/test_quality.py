@@ -37,7 +37,7 @@ def test_repeated_words_equal_a_plain_count(spark):
     for text, row in zip(texts, judged(spark, [" ".join(text) for text in texts])):
         windows = [tuple(text[i : i + 8]) for i in range(len(text) - 7)]
         counts = Counter(windows)
-        covered = {i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(8)}
+        covered = {i + j for i, own in enumerate(windows) if counts[own] > 1 for j in range(8)}
         assert row.n_repeat_words == len(covered)
 
 

@@ -34,7 +34,8 @@ def test_a_window_across_a_factor_boundary_is_found():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab", max_size=30).map(" ".join), min_size=1), st.integers(1, 6))
 def test_factors_cover_exactly_the_repeated_windows(texts, window):
-    cut = {i for start, end, *_ in factors(texts[:-1], texts[-1], window) for i in range(start, end)}
+    found = factors(texts[:-1], texts[-1], window)
+    cut = {i for start, end, *_ in found for i in range(start, end)}
     left = [word for i, word in enumerate(texts[-1].encode().split()) if i not in cut]
     assert left == words_left(texts, window)[-1]
 

@@ -38,7 +38,8 @@ def test_pruning_saves_products_and_changes_nothing(kind, share_verified):
     search = BucketSearch(vectors.take(slice(40)), np.full(40, NO_THRESHOLD), k=5)
     search.search(vectors)
     expected = plain_top(dict(enumerate(vectors.matrix.tolist())), range(40), 5)
-    assert list(zip(search.rows, search.ids, search.scores)) == [(q, i, s) for q, _, i, s in expected]
+    found = list(zip(search.rows, search.ids, search.scores))
+    assert found == [(query, other, score) for query, _, other, score in expected]
     assert search.n_verified <= share_verified * 40 * 3000
 
 
