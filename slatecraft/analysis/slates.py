@@ -14,6 +14,7 @@ from slatecraft.functions.time import utc_date, utc_timestamp
 from slatecraft.operators.histogram import histogram
 from slatecraft.operators.reshape import stack
 from slatecraft.operators.splits import drop_overlap, split_by_date
+from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
 
 
@@ -39,7 +40,7 @@ def link_audit(logs: RawLogs) -> DataFrame:
         .agg(F.count("*").alias("n_events"))
     )
     # The entries matter only where a slate was logged once, so any copy of them will do.
-    logged = (
+    logged = materialize(
         slates(logs.impressions)
         .groupBy("recommendation_id")
         .agg(F.count("*").alias("n_logged"), F.any_value("items").alias("items"))

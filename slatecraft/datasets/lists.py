@@ -8,11 +8,12 @@ filters and joins work on pieces. Only the last step unfolds them into one row p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatecraft.functions.arrays import count_entries, occurrences
 from slatecraft.functions.codes import MISSING, came_from_slate, click_label, is_movie, is_view
 from slatecraft.functions.time import utc_timestamp
 from slatecraft.operators.history import History
 from slatecraft.operators.numbering import number_rows
-from slatecraft.operators.skew import SaltedJoin, is_hot
+from slatecraft.operators.skew import SaltedJoin, hot_keys
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
 
@@ -68,13 +69,13 @@ def _lists(interactions: DataFrame, shown: SaltedJoin) -> DataFrame:
     seen = one_view_per_instant(movie_views(interactions)).where(came_from_slate())
     # With the slate among its keys, the grouping would keep a hot slate's lists in one task.
     return (
-        unfold(shown.inner(seen), keep_gaps=True)
+        shown.inner(seen)
         .groupBy("user", "ms")
         .agg(
             F.min("recommendation_id").alias("recommendation_id"),
             F.min("clicked").alias("clicked"),
-            F.count("item").alias("n_rows"),
-            F.sum("target").alias("n_clicks"),
+            F.sum(count_entries("items")).alias("n_rows"),
+            F.sum(occurrences("items", "clicked")).alias("n_clicks"),
         )
         .withColumn("timestamp", utc_timestamp("ms"))
     )
@@ -106,7 +107,7 @@ def view_histories(interactions: DataFrame, size: int = HISTORY_SIZE) -> DataFra
     """Every movie view, with or without a slate, and the movies its user viewed before it."""
     seen = movie_views(interactions)
     history = History("user", ("ms",), "clicked", size, padding=MISSING)
-    return history.attach(one_view_per_instant(seen), is_hot(seen, "user")).select(
+    return history.attach(one_view_per_instant(seen), hot_keys(seen, "user")).select(
         F.col("user").alias("user_id"),
         utc_timestamp("ms").alias("timestamp"),
         F.col("clicked").alias("series_id"),

@@ -12,7 +12,7 @@ from slatecraft.datasets.lists import HISTORY_SIZE, list_pieces, unfold
 from slatecraft.operators.history import History
 from slatecraft.operators.numbering import Numbered, dense_index, number_rows
 from slatecraft.operators.ranking import top_rows
-from slatecraft.operators.skew import SaltedJoin, is_hot
+from slatecraft.operators.skew import SaltedJoin, hot_keys
 from slatecraft.operators.splits import is_before
 from slatecraft.session import run_together
 from slatecraft.sources.schemas import SCHEMAS
@@ -124,11 +124,11 @@ class Preparation:
 
         Pieces of a list without a click appear once, with a null history.
         """
-        hot = is_hot(self.train_pieces, "user")
+        hot = hot_keys(self.train_pieces, "user")
         histories = self._history.attach(_one_row_per_click(self._clicked_lists), hot)
         pieces = self.train_pieces.join(self.user_mapper, "user")
         by_list = histories.select("list_id", "user_history")
-        if hot is None:
+        if not hot:
             return pieces.join(by_list, "list_id", "left")
         # Only a hot user can have a hot list, one whose slate was logged a great many times.
         return SaltedJoin(self.train_pieces, by_list, "list_id").left_outer(pieces).drop("matched")
@@ -161,9 +161,14 @@ class Preparation:
             .join(self.item_mapper, "item")
         )
 
-    def _without_cold_items(self, pieces: DataFrame) -> DataFrame:
+    @cached_property
+    def _cold_lists(self) -> DataFrame:
+        """The ids of the later lists that show an item which train lacks, each once."""
         cold = unfold(self.later_pieces).join(self.item_mapper, "item", "left_anti")
-        return pieces.join(cold.select("list_id"), "list_id", "left_anti")
+        return materialize(cold.select("list_id").distinct())
+
+    def _without_cold_items(self, pieces: DataFrame) -> DataFrame:
+        return pieces.join(self._cold_lists, "list_id", "left_anti")
 
 
 def _one_row_per_click(lists: DataFrame) -> DataFrame:

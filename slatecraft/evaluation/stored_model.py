@@ -23,13 +23,15 @@ from slatecraft.sources.scratch import materialize
 def score_variants(shown: DataFrame, prepared: Preparation, model: Model) -> DataFrame:
     """Add a `<variant>_logit` for all four variants to validation rows with `user` and `item`.
 
-    The model needs both user vectors and a network.
+    The model needs both user vectors and a network. Its padding vector is no title, so a shown
+    item with that id gets null logits, like any other that the model lacks.
     """
-    histories = prepared.last_histories.join(prepared.later_pieces, "user", "left_semi")
+    later_users = prepared.later_pieces.select("user").distinct()
+    histories = prepared.last_histories.join(later_users, "user", "left_semi")
     means = history_vectors(histories, model.by_index(prepared)).toDF("user", "history_vec")
     users = materialize(attach_vector(means, model.users, "user_vec"))
     with_users = SaltedJoin(unfold(prepared.later_pieces), users, "user").inner(shown)
-    scored = attach_vector(with_users, model.items, "item_vec")
+    scored = attach_vector(with_users, model.candidates, "item_vec")
     logits = [
         logit(
             model.scorer if variant.uses_network else DotProduct(),
@@ -85,7 +87,8 @@ def hit_rates(prepared: Preparation, model: Model, k: int = LIST_LENGTH) -> Data
         .distinct()
         .join(model.users, "user", "left_semi")
     )
-    tested = replace(model, users=model.users.join(cases, "user", "left_semi"))
+    clickers = cases.select("user").distinct()
+    tested = replace(model, users=model.users.join(clickers, "user", "left_semi"))
     personal = best_items(tested, k).select("user", "item", F.col("rank").alias("mf"))
     popular = top_rows(prepared.item_statistics, k, [F.desc("n_clicks"), "item"])
     strategies = ("mf", "popular")

@@ -15,7 +15,7 @@ from slatecraft.models.model import Model
 from slatecraft.models.scorers import DotProduct
 from slatecraft.models.shards import ITEM, USER, Shard, Shards, select_part, weighted_vectors
 from slatecraft.operators.reshape import stack
-from slatecraft.sources.scratch import materialize
+from slatecraft.sources.scratch import ScratchTable, materialize
 
 
 def fine_tune(
@@ -33,9 +33,8 @@ def fine_tune(
         .join(model.users, USER, "left_semi")
         .join(model.items, ITEM, "left_semi")
     )
-    shards = Shards(materialize(pairs.drop("n_clicks")))
 
-    def losses(vectors: DataFrame, name: str) -> DataFrame:
+    def losses(shards: Shards, vectors: DataFrame, name: str) -> DataFrame:
         scored = shards.score(vectors, model.width, DotProduct(), USER, "n_shown", "ctr")
         loss = weighted_mean(log_loss(F.col("logit"), F.col("ctr")), F.col("n_shown"))
         return scored.groupBy(F.col(USER).alias("user_id")).agg(
@@ -44,13 +43,14 @@ def fine_tune(
 
     parts = {USER: model.users.toDF("id", "vec"), ITEM: model.items.toDF("id", "vec")}
     tuned = stored = stack(parts, "part").withColumn("vec", F.col("vec").cast("array<double>"))
-    try:
+    with ScratchTable(pairs.drop("n_clicks")) as counted, Shards(counted) as shards:
+        latest = None
         for _ in range(steps):
-            tuned = materialize(shards.mix(tuned, model.width, partial(_step, rate=rate)))
-        after = losses(tuned, "loss_after").drop("n_examples")
-        report = materialize(losses(stored, "loss_before").join(after, "user_id"))
-    finally:
-        shards.release()
+            moved = shards.mix(tuned, model.width, partial(_step, rate=rate))
+            latest = ScratchTable(moved, replacing=latest)
+            tuned = latest.rows
+        after = losses(shards, tuned, "loss_after").drop("n_examples")
+        report = materialize(losses(shards, stored, "loss_before").join(after, "user_id"))
     final = tuned.unionByName(stored.join(tuned, ["part", "id"], "left_anti"))
     return replace(model, users=select_part(final, USER), items=select_part(final, ITEM)), report
 

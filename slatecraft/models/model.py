@@ -21,9 +21,6 @@ from slatecraft.session import run_together
 from slatecraft.sources import files, schemas, versions
 from slatecraft.sources.tables import read_table, small_table, write_tables
 
-# A network travels whole inside every task that uses it, so its size is bounded.
-MAX_NETWORK_UNITS = 4096
-
 
 class Indexing(Protocol):
     """The dense indices of one run of data preparation."""
@@ -126,9 +123,8 @@ def save_model(
 
 
 def _collect_network(weights: DataFrame) -> Network:
-    units = weights.orderBy("layer", "unit").take(MAX_NETWORK_UNITS + 1)
-    if len(units) > MAX_NETWORK_UNITS:
-        raise ValueError(f"a network may have at most {MAX_NETWORK_UNITS} units")
+    """A network's size follows from its settings, not from the data, so it can be collected."""
+    units = sorted(weights.collect(), key=lambda unit: (unit.layer, unit.unit))
     layers = []
     for _, layer in groupby(units, key=lambda unit: unit.layer):
         rows, biases = zip(*((unit.weights, unit.bias) for unit in layer))

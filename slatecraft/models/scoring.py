@@ -79,7 +79,8 @@ def score_pairs(pairs: DataFrame, model: Model) -> DataFrame:
 def score_validation(validation: DataFrame, model: Model, datasets: Datasets) -> DataFrame:
     """Add the `logit` of a model that is keyed by index to validation rows."""
     if model.users is None:
-        needed = datasets.last_user_histories.join(datasets.validation, "user_idx", "left_semi")
+        validated = datasets.validation.select("user_idx").distinct()
+        needed = datasets.last_user_histories.join(validated, "user_idx", "left_semi")
         histories = needed.withColumnRenamed("user_idx", "user")
         model = replace(model, users=history_vectors(histories, model))
     pairs = validation.withColumns({"user": F.col("user_idx"), "item": F.col("item_idx")})

@@ -3,6 +3,10 @@
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
+ROWS_PER_SHARD = 250_000
+# Fixed rather than taken from the cluster, so that a model does not depend on where it is trained.
+MIN_SHARDS = 8
+
 
 class Variant(StrEnum):
     """Dot product or network; on a user's own vector or on the mean vector of their history."""
@@ -28,7 +32,9 @@ class TrainingSettings:
     `vector_rate` and `network_rate` are Adam's learning rates. Each hidden layer is half as wide
     as its input; `dropout` acts on those inputs and `weight_decay` on the network alone. Training
     stops after `max_epochs`, or when `patience` epochs in a row bring no better validation AUROC.
-    `batch_size` defaults to the square root of the number of rows in a shard.
+    The rows are dealt into shards of about `rows_per_shard` at most, and into `min_shards` at
+    least. `batch_size` defaults to the square root of the number of rows in a shard. With a
+    `start_user_mean`, all users start out alike, so that items first learn their general appeal.
     """
 
     variant: Variant
@@ -36,22 +42,31 @@ class TrainingSettings:
     patience: int = 10
     width: int = 64
     start_deviation: float = 0.01
+    start_user_mean: float = 0.0
     vector_rate: float = 0.005
     network_rate: float = 0.001
     hidden_layers: int = 3
     dropout: float = 0.1
     weight_decay: float = 0.0
     batch_size: int | None = None
+    rows_per_shard: int = ROWS_PER_SHARD
+    min_shards: int = MIN_SHARDS
     seed: int = 0
 
     def __post_init__(self) -> None:
         if min(self.max_epochs, self.patience, self.width) < 1:
             raise ValueError("max_epochs, patience and width must be at least 1")
+        if min(self.sharding) < 1:
+            raise ValueError("rows_per_shard and min_shards must be at least 1")
         if self.variant.uses_network and min(self.network_widths) < 1:
             raise ValueError(f"width {self.width} is too small for {self.hidden_layers} layers")
         if not 0 <= self.dropout < 1:
             raise ValueError("dropout must be at least 0 and below 1")
 
+    @property
+    def sharding(self) -> tuple[int, int]:
+        return self.rows_per_shard, self.min_shards
+
     @property
     def network_widths(self) -> tuple[int, ...]:
         return (*(2 * self.width // 2**depth for depth in range(self.hidden_layers + 1)), 1)
@@ -64,6 +79,11 @@ _DEFAULTS = {
     Variant.MLP_HISTORY: TrainingSettings(Variant.MLP_HISTORY),
 }
 
+# For training on triples, where `weight_decay` acts on the vectors.
+PAIRWISE_SETTINGS = TrainingSettings(
+    Variant.MF, max_epochs=3, vector_rate=0.01, start_deviation=0.05, start_user_mean=0.06
+)
+
 
 def default_settings(variant: str = Variant.MLP, **changes) -> TrainingSettings:
     """The usual settings of a variant, with any changes. Fails on an unknown variant."""

@@ -1,12 +1,13 @@
 """Per-user histories: for every event, the items of the events just before it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatecraft.functions.time import MS_PER_HOUR
 from slatecraft.operators.ranking import top_rows
+from slatecraft.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -22,19 +23,24 @@ class History:
     size: int
     padding: int
 
-    def attach(self, events: DataFrame, hot: Column | None = None) -> DataFrame:
+    def attach(self, events: DataFrame, hot: Mapping | None = None) -> DataFrame:
         """Add `user_history` to every event. An event is never part of its own history.
 
-        Users for whom `hot` holds are cut into hours, which different tasks handle. Each hour
+        The events of the users in `hot`, the result of `hot_keys`, are cut into segments of
+        equally many rows, however close in time they lie. Different tasks handle these, and each
         is handed the `size` events before it, so the result is that of one window per user.
         """
-        if hot is None:
+        if not hot:
             return events.withColumn("user_history", self._preceding(self.user))
-        hour = F.floor(F.col(self.order[0]) / MS_PER_HOUR)
-        segmented = events.withColumn("_segment", F.when(hot, hour).otherwise(0))
-        lead_in = self._lead_in(segmented.where(hot)).withColumn("_lead_in", F.lit(True))
+        is_hot = F.coalesce(F.col(self.user).isin(list(hot)), F.lit(False))
+        ranges = events.where(is_hot).repartitionByRange(sum(hot.values()), self.user, *self.order)
+        # Stored, because the ranges come from a sample and both uses must see the same ones.
+        segmented = materialize(ranges.withColumn("_segment", F.spark_partition_id()))
+        lead_in = self._lead_in(segmented).withColumn("_lead_in", F.lit(True))
         return (
-            segmented.unionByName(lead_in, allowMissingColumns=True)
+            events.where(~is_hot)
+            .unionByName(segmented, allowMissingColumns=True)
+            .unionByName(lead_in, allowMissingColumns=True)
             .withColumn("user_history", self._preceding(self.user, "_segment"))
             .where(F.col("_lead_in").isNull())
             .drop("_segment", "_lead_in")

@@ -6,38 +6,42 @@ joined on its own key. But it goes by compressed bytes, and so overlooks masses
 small rows that cause much work. Those cases use the helpers here.
 """
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.session import run_together
-from slatecraft.sources.scratch import materialize
 
-MAX_ROWS_PER_KEY = 20_000
-MAX_NAMED_KEYS = 1000
+# A task's share is never taken to be less than this, since smaller keys are not worth splitting.
+MIN_ROWS_PER_TASK = 20_000
 
-# Keys are counted in a sample that holds about this many rows of one that is just hot.
+# Keys are counted in a sample that holds about this many rows of the least that can be hot.
 _SAMPLED_ROWS_PER_KEY = 100
-_SALTS_PER_CORE = 4
-_MIN_SALTS = 256
+# Parts are much smaller than a share, so it matters little if some of them meet in one task.
+_PARTS_PER_SHARE = 8
 
 
-def hottest_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more than about `MAX_ROWS_PER_KEY` rows, `MAX_NAMED_KEYS` of them at most."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / MAX_ROWS_PER_KEY)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > fraction * MAX_ROWS_PER_KEY)
-    return [row[key] for row in hot.orderBy(F.desc("count"), key).take(MAX_NAMED_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """Each key with more than one task's share of the rows, and how many parts to cut it into.
 
+    By that definition there are fewer hot keys than shuffle partitions, so all can be named.
+    """
+    n_tasks = _n_tasks(rows)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / MIN_ROWS_PER_TASK)
+    counts = rows.select(key).dropna().sample(fraction, seed=0).rollup(key).count()
+    largest = dict(counts.orderBy(F.desc("count")).take(n_tasks + 1))
+    share = max(largest.pop(None, 0) / n_tasks, fraction * MIN_ROWS_PER_TASK)
+    return {k: math.ceil(_PARTS_PER_SHARE * n / share) for k, n in largest.items() if n > share}
 
-def is_hot(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the hot keys; None if there are none.
 
-    If there are too many to name, it holds for all keys, so that the caller splits them all.
-    """
-    keys = hottest_keys(rows, key)
-    if len(keys) == MAX_NAMED_KEYS:
-        return F.lit(True)
-    return F.col(key).isin(keys) if keys else None
+def n_parts(key: str, hot: Mapping) -> Column:
+    """The number of parts of each row's key: that in `hot`, or else 1."""
+    if not hot:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(F.col(key).isin(list(hot)), F.element_at(by_key, F.col(key))).otherwise(1)
 
 
 def with_tie_break(rows: DataFrame) -> DataFrame:
@@ -45,37 +49,24 @@ def with_tie_break(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tie_break", F.spark_partition_id())
 
 
-def with_salt(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """Add `salt`, from 0, so that every key has about `max_rows` rows at most per value of it.
-
-    The salt depends on nothing but the rows, however they are partitioned.
-    """
-    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
-    hot = materialize(parts.where(F.col("n_parts") > 1))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_parts", F.lit(1)))
-    return rows.join(hot, key, "left").select(*rows.columns, salt.alias("salt"))
-
-
 class SaltedJoin:
     """Equi-joins with `right` in which a key may be hot on the left, or on `either_side`.
 
-    A hot key's rows are spread over many salts, and its rows on the other side are repeated for
-    each. Without hot keys this is a plain join. The result is the same either way, so the rows
-    that are joined need only resemble `typical_left`, in which the left side's keys are counted.
+    A hot key's rows are cut into parts by their number, and each part meets each part of the
+    other side in a tile of its own. Without hot keys this is a plain join. The result is the same
+    either way, so the rows that are joined need only resemble `typical_left`, in which the left
+    side's keys are counted.
     """
 
     def __init__(
         self, typical_left: DataFrame, right: DataFrame, key: str, either_side: bool = False
     ):
-        spark = right.sparkSession
         self._right, self._key = right, key
-        self._n_salts = max(_MIN_SALTS, _SALTS_PER_CORE * spark.sparkContext.defaultParallelism)
         searches = [
-            lambda: hottest_keys(typical_left, key),
-            lambda: hottest_keys(right, key) if either_side else [],
+            lambda: hot_keys(typical_left, key),
+            lambda: hot_keys(right, key) if either_side else {},
         ]
-        self._hot_left, hot_right = run_together(spark, searches)
-        self._hot_right = sorted(set(hot_right) - set(self._hot_left))
+        self._hot_left, self._hot_right = run_together(right.sparkSession, searches)
 
     def inner(self, left: DataFrame) -> DataFrame:
         """Each left row with each of its matches."""
@@ -84,23 +75,46 @@ class SaltedJoin:
     def left_outer(self, left: DataFrame) -> DataFrame:
         """Like `inner`, but rows without a match stay, and have null instead of true `matched`."""
         joined = self._join(left, self._right.withColumn("matched", F.lit(True)), "left")
-        # A key that is hot on the right has matches, though perhaps not under every salt.
-        is_repeated = F.coalesce(F.col(self._key).isin(self._hot_right), F.lit(False))
+        # A key that is hot on the right has matches, though perhaps not in every tile.
+        is_repeated = F.coalesce(F.col(self._key).isin(list(self._hot_right)), F.lit(False))
         return joined.where(~is_repeated | F.col("matched"))
 
+    def tiled(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides as they are shuffled: each row once for each `_tile` that it belongs to."""
+        on_left, on_right = (n_parts(self._key, hot) for hot in self._grid(left))
+
+        def in_tiles(rows: DataFrame, own: Column, other: Column, is_left: bool) -> DataFrame:
+            # The partition tells equal rows apart and, unlike chance, is the same on a retry.
+            part = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), own)
+            met = rows.withColumn("_part", part).withColumn(
+                "_tile", F.explode(F.sequence(F.lit(0), other - 1))
+            )
+            row, column = ("_part", "_tile") if is_left else ("_tile", "_part")
+            return met.withColumn("_tile", F.col(row) * on_right + F.col(column)).drop("_part")
+
+        return in_tiles(left, on_left, on_right, True), in_tiles(right, on_right, on_left, False)
+
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         if not self._hot_left and not self._hot_right:
             return left.join(right, self._key, how)
-        left = self._salted(left, spread=self._hot_left, repeated=self._hot_right)
-        right = self._salted(right, spread=self._hot_right, repeated=self._hot_left)
-        return left.join(right, [self._key, "_salt"], how).drop("_salt")
-
-    def _salted(self, rows: DataFrame, spread: list, repeated: list) -> DataFrame:
-        # The partition tells equal rows apart and, unlike a random number, is the same on a retry.
-        own = F.pmod(F.hash(*rows.columns) % self._n_salts + F.spark_partition_id(), self._n_salts)
-        salts = (
-            F.when(F.col(self._key).isin(spread), F.array("_salt"))
-            .when(F.col(self._key).isin(repeated), F.sequence(F.lit(0), F.lit(self._n_salts - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
-        return rows.withColumn("_salt", own).withColumn("_salt", F.explode(salts))
+        left, right = self.tiled(left, right)
+        return left.join(right, [self._key, "_tile"], how).drop("_tile")
+
+    def _grid(self, left: DataFrame) -> tuple[dict, dict]:
+        """The parts of the hot keys on either side.
+
+        A key that is hot on both has many rows to repeat. So the real left rows are counted
+        then, and the key gets no more tiles than it takes to keep all tasks busy.
+        """
+        on_left, on_right = dict(self._hot_left), dict(self._hot_right)
+        if on_left.keys() & on_right.keys():
+            on_left = hot_keys(left, self._key)
+        for key in on_left.keys() & on_right.keys():
+            excess = max(1, on_left[key] * on_right[key] / (_PARTS_PER_SHARE * _n_tasks(left)))
+            for parts in (on_left, on_right):
+                parts[key] = math.ceil(parts[key] / math.sqrt(excess))
+        return on_left, on_right
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

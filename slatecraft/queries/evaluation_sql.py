@@ -90,7 +90,8 @@ _VARIANTS = {
 
 _SHOWN_PAIRS = """
 SELECT * FROM shown LEFT JOIN {} USING (user_id)
-LEFT JOIN (SELECT series_id, vec::DOUBLE[] AS item_vec FROM item_factors) USING (series_id)
+LEFT JOIN (SELECT series_id, vec::DOUBLE[] AS item_vec FROM item_factors WHERE series_id <> -1)
+    USING (series_id)
 """
 
 _VARIANT_LOGITS = f"""

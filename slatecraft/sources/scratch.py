@@ -35,7 +35,7 @@ def _make_own_folder(spark: SparkSession, shared: str | None) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that lasts as long as the application."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None)
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     key = (spark.sparkContext.applicationId, shared)
     with _first_use:
         if key not in _own_folders:
@@ -52,14 +52,22 @@ def enable_checkpoints(spark: SparkSession) -> None:
 class ScratchTable:
     """Rows written once to scratch space, which a loop can give back before the session ends.
 
-    As a context manager it gives the rows and drops them at the end of the block.
+    As a context manager it gives the rows and drops them at the end of the block. A table that it
+    is `replacing`, such as a loop's previous state, is dropped once the new rows are written.
     """
 
-    def __init__(self, rows: DataFrame, read_with: SparkSession | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        read_with: SparkSession | None = None,
+        replacing: "ScratchTable | None" = None,
+    ):
         spark = read_with or rows.sparkSession
         self._path = scratch_path(spark, "table")
         rows.write.parquet(self._path)
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
+        if replacing:
+            replacing.drop()
 
     def __enter__(self) -> DataFrame:
         return self.rows

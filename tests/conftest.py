@@ -51,18 +51,29 @@ def like_a_cluster(configure):
 
 @pytest.fixture
 def hot_above(monkeypatch):
-    """Let keys count as hot from a small number of rows on."""
-    return lambda n_rows: monkeypatch.setattr("slatecraft.operators.skew.MAX_ROWS_PER_KEY", n_rows)
+    """Let keys count as hot from a small number of rows on, as on a cluster of many tasks."""
+
+    def lower(n_rows):
+        monkeypatch.setattr("slatecraft.operators.skew.MIN_ROWS_PER_TASK", n_rows)
+        monkeypatch.setattr("slatecraft.operators.skew._n_tasks", lambda _: 24)
+
+    return lower
+
+
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from slatecraft.operators.history import History
 from slatecraft.operators.numbering import DuplicateKeyError, number_rows, require_unique
 from slatecraft.operators.pairs import all_pairs, sample_pairs
 from slatecraft.operators.ranking import extreme_rows
-from slatecraft.operators.skew import SaltedJoin, is_hot, with_salt
+from slatecraft.operators.skew import SaltedJoin, hot_keys
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -38,11 +38,27 @@ def test_extremes_break_ties_towards_the_lower_id(spark):
     assert [row.id for row in found] == [1, 2, 3, 3, 4, 1]
 
 
-def test_salt_splits_only_hot_keys(spark):
-    rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 999, F.lit(0)))
-    sizes = Counter((row.key, row.salt) for row in with_salt(rows, "key", 100).collect())
-    assert sum(sizes.values()) == 3000 and max(sizes.values()) < 150
-    assert {key for key, salt in sizes if salt} == {0}
+def test_only_keys_above_a_share_are_cut_and_each_by_its_size(spark, hot_above):
+    hot_above(100)
+    key = F.when(F.col("id") < 1000, -1).when(F.col("id") < 1200, -2).otherwise(F.col("id") % 20)
+    assert hot_keys(spark.range(2400).select(key.alias("key")), "key") == {-1: 80, -2: 16}
+    assert hot_keys(spark.range(0), "id") == {}
+
+
+def test_tasks_are_even_with_over_a_thousand_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr("slatecraft.operators.skew.MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr("slatecraft.operators.skew._n_tasks", lambda _: 6000)
+    left, right = spark.range(120_000).withColumn("key", F.col("id") % 1200), spark.range(1200)
+    tiled, _ = SaltedJoin(left, right.toDF("key"), "key").tiled(left, right.toDF("key"))
+    task = F.pmod(F.hash("key", "_tile"), F.lit(6000))
+    assert tiled.groupBy(task).count().agg(F.max("count")).first()[0] < 70
+
+
+def test_a_key_that_is_hot_on_both_sides_is_repeated_only_a_few_times(spark):
+    copies = spark.range(40_000).select(F.lit(1).alias("key"))
+    salted = SaltedJoin(copies, copies, "key", either_side=True)
+    assert [side.count() for side in salted.tiled(copies, copies)] == [6 * 40_000] * 2
+    assert salted.tiled(copies.distinct(), copies)[1].count() == 40_000
 
 
 @pytest.mark.parametrize("either_side", [False, True])
@@ -61,9 +77,8 @@ def test_a_salted_join_equals_a_plain_one(spark, hot_above, either_side):
 
 @pytest.mark.parametrize("max_rows", [1, 100, 10_000], ids=["all hot", "one hot", "none hot"])
 @pytest.mark.parametrize("size", [1, 10])
-def test_histories_equal_a_loop_over_each_user(spark, hot_above, monkeypatch, size, max_rows):
+def test_histories_equal_a_loop_over_each_user(spark, hot_above, size, max_rows):
     hot_above(max_rows)
-    monkeypatch.setattr("slatecraft.operators.skew.MAX_NAMED_KEYS", 5)
     rng = random.Random(1)
     hours = [-1, 0, 0, 0, 0, 7, 7, *range(10, 200)]
     times = {
@@ -78,7 +93,7 @@ def test_histories_equal_a_loop_over_each_user(spark, hot_above, monkeypatch, si
 
     rows = spark.createDataFrame(rng.sample(events, len(events)), ["user", "ms", "item"])
     history = History("user", ("ms",), "item", size, padding=-1)
-    hot = is_hot(rows, "user")
+    hot = dict.fromkeys(range(30), 3) if max_rows == 1 else hot_keys(rows, "user")
     assert sorted(history.attach(rows, hot).collect()) == expected
 
 
@@ -112,6 +127,12 @@ def test_list_metrics_equal_brute_force(spark):
             assert (row.auroc, row.ndcg) == (None, None)
 
 
+def test_a_very_large_tie_shares_all_its_discounts(spark):
+    rows = spark.range(200_000).selectExpr("0 n", "1D score", "int(id = 0) target")
+    expected = np.mean(1 / np.log2(np.arange(200_000) + 2))
+    assert list_metrics(rows, ["n"]).first().ndcg == pytest.approx(expected, rel=1e-9)
+
+
 def test_lists_without_a_click_or_a_score_are_skipped(spark):
     rows = [(1, 2.0, 1), (1, 1.0, 0), (2, 1.0, 0), (3, 1.0, 1), (3, None, 0)]
     means = mean_metrics(spark.createDataFrame(rows, ["list_id", "score", "target"])).first()

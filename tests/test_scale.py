@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from slatecraft.analysis.slates import exposure_matrix, views_without_overlap
 from slatecraft.datasets.lists import labelled_lists, slate_join, view_histories
 from slatecraft.datasets.pointwise import user_item_labels
 from slatecraft.datasets.preparation import Preparation, PreparationSettings
+from slatecraft.evaluation.stored_model import score_variants
 from slatecraft.models.model import load_model
-from slatecraft.models.scoring import score_pairs
+from slatecraft.models.scoring import score_pairs, score_validation
 from slatecraft.models.shards import Shards
 from slatecraft.operators.histogram import histogram
 from slatecraft.queries import exploration
@@ -121,13 +124,38 @@ def test_scoring_salts_the_hot_user_and_splits_the_hot_item(
     assert_same_rows(salted, unsalted)
 
 
-def test_no_task_builds_all_histories_of_a_hot_user(lopsided, as_if_huge, hot_above):
+@pytest.mark.parametrize("squeeze", [1, 140_000], ids=["over months", "within a minute"])
+def test_no_task_builds_all_histories_of_a_hot_user(lopsided, as_if_huge, hot_above, squeeze):
     hot_above(1000)
-    histories = view_histories(lopsided.interactions)
+    time = F.expr(f"utc_ts_milliseconds div {squeeze}")
+    histories = view_histories(lopsided.interactions.withColumn("utc_ts_milliseconds", time))
     task = F.when(F.array_max("user_history").isNotNull(), F.spark_partition_id())
     assert largest_share(histories, task) < 0.05
 
 
+def test_no_semi_or_anti_join_gets_a_hot_key_on_its_right(spark, odd_dir, lopsided, monkeypatch):
+    frame, join, most_copies = type(lopsided.impressions), type(lopsided.impressions).join, []
+
+    def measured_join(left, right, on=None, how=None):
+        if how in ("left_semi", "left_anti"):
+            most_copies.append(right.groupBy(on).count().agg(F.max("count")).first()[0])
+        return join(left, right, on, how)
+
+    is_late = F.col("utc_ts_milliseconds") > ms("2019-04-14")
+    slate_id = F.when(is_late, -7).otherwise(F.col("recommendation_id"))
+    cold_slate = spark.range(1).selectExpr("-7L", "sequence(1000L, 1100L)")
+    events = lopsided.interactions.withColumn("recommendation_id", slate_id)
+    prepared = Preparation(RawLogs(events, lopsided.impressions.union(cold_slate)))
+    model = load_model(spark, odd_dir, "mlp")
+
+    monkeypatch.setattr(frame, "join", measured_join)
+    score_variants(prepared.rows(prepared.validation_pieces), prepared, model)
+    histories = prepared.last_histories.drop("user")
+    datasets = SimpleNamespace(validation=prepared.validation, last_user_histories=histories)
+    score_validation(prepared.validation, replace(model, users=None), datasets)
+    assert len(most_copies) >= 3 and set(most_copies) == {1}
+
+
 def test_shards_are_even_despite_a_hot_user(lopsided):
     events = lopsided.interactions
     shards = Shards(events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds"))

@@ -112,6 +112,9 @@ def test_scratch_tables_live_in_the_shared_folder_until_dropped(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    session = Mock(conf={}, sparkContext=SimpleNamespace(master="yarn", applicationId="app"))
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    session = Mock(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(session, "table")
+    context.getCheckpointDir = lambda: "hdfs:///set/by/hand"
+    assert scratch_path(session, "table").startswith("hdfs:///set/by/hand/")
