@@ -1,6 +1,8 @@
 """Jobs that bring in the logs and build datasets from them."""
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from slatecraft.datasets.preparation import Preparation, PreparationSettings
 from slatecraft.datasets.store import write_datasets
 from slatecraft.session import run_together
 from slatecraft.sources import csv_export, files, versions
-from slatecraft.sources.tables import RawLogs, publish_tables, read_raw_logs
+from slatecraft.sources.importing import Imported, LogFolder, import_folder
+from slatecraft.sources.schemas import SchemaError
+from slatecraft.sources.tables import RawLogs, publish_tables, read_raw_logs, write_tables
 
 
 def ingest(spark: SparkSession, source_dir: str, output_dir: str) -> str:
@@ -28,6 +32,43 @@ def ingest(spark: SparkSession, source_dir: str, output_dir: str) -> str:
     )
 
 
+def import_logs(
+    spark: SparkSession,
+    output_dir: str,
+    events: Sequence[LogFolder] = (),
+    slates: Sequence[LogFolder] = (),
+    strict: bool = False,
+) -> str:
+    """Bring folders of unlike Parquet and CSV files into one typed log, and publish it.
+
+    Columns are matched by name, and integers may have any width. Each row of interactions and
+    impressions has the name of its folder as source_table. The tables unusable_files and rejected
+    list what was left out; in strict mode, any of that fails the job and nothing is published.
+    """
+    if not events or not slates:
+        raise ValueError("name one folder of events and one of slates at least")
+
+    def load(folder: LogFolder, table: str) -> Imported:
+        source = F.lit(folder.name).alias("source_table")
+        return Imported(*(rows.select(source, "*") for rows in import_folder(spark, folder, table)))
+
+    loads = [partial(load, folder, "interactions") for folder in events]
+    loads += [partial(load, folder, "impressions") for folder in slates]
+    rows, rejected, unusable = zip(*run_together(spark, loads))
+    parts = {
+        "interactions": rows[: len(events)],
+        "impressions": rows[len(events) :],
+        "rejected": rejected,
+        "unusable_files": unusable,
+    }
+    tables = {name: reduce(DataFrame.union, some) for name, some in parts.items()}
+    if strict and (file := tables["unusable_files"].first()):
+        raise SchemaError(f"in {file.path}: {file.fault}")
+    if strict and (bad := tables["rejected"].first()):
+        raise csv_export.RejectedRecordError(f"{bad.source_table}: bad {bad.fault} in {bad.record}")
+    return publish_tables(spark, output_dir, tables)
+
+
 def process(
     spark: SparkSession,
     logs_dir: str,
@@ -46,10 +87,8 @@ def build_pointwise(
     The test set equals the validation set.
     """
     rows = split_labels_by_date(user_item_labels(read_raw_logs(spark, logs_dir)), split_date)
-    order = ("timestamp", "user_idx")
-    train, validation = (_side(rows, name).orderBy(*order) for name in ("train", "validation"))
-    tables = {"train": train, "validation": validation, "test": validation}
-    return publish_tables(spark, output_dir, tables)
+    train, validation = (_side(rows, name) for name in ("train", "validation"))
+    return _publish_with_test_copy(spark, output_dir, train, validation, "timestamp", "user_idx")
 
 
 def build_pairwise(
@@ -66,8 +105,7 @@ def build_pairwise(
     """
     data = PairwiseData(user_item_labels(read_raw_logs(spark, logs_dir)), split_date)
     train = data.triples() if sample_per_user is None else data.sampled_triples(sample_per_user)
-    tables = {"train": train, "validation": data.validation(), "test": data.validation()}
-    return publish_tables(spark, output_dir, tables)
+    return _publish_with_test_copy(spark, output_dir, train, data.validation())
 
 
 def build_from_csv(
@@ -112,5 +150,23 @@ def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return flat.unpivot([], flat.columns, "key", "value")
 
 
+def _publish_with_test_copy(
+    spark: SparkSession, output_dir: str, train: DataFrame, validation: DataFrame, *order: str
+) -> str:
+    """Publish train and validation, and as test a copy of the validation rows just written."""
+    with versions.publish(spark, output_dir) as version:
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            ordered = rows.orderBy(*order) if order else rows
+            return write_tables(spark, version, {name: ordered})[name]
+
+        writes = [
+            lambda: write("train", train),
+            lambda: write("test", write("validation", validation)),
+        ]
+        run_together(spark, writes)
+    return version
+
+
 def _side(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split).drop("split")

@@ -1,13 +1,14 @@
 """The gzipped CSV export of the logs, and header-less files of labelled examples."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.functions.text import is_blank, parse_decimal, parse_id_list, parse_integer
-from slatecraft.sources import schemas
+from slatecraft.sources import files, layouts, schemas
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import publish_tables
 
@@ -40,10 +41,11 @@ IMPRESSIONS = Export(
 )
 
 
-def write_export(records: DataFrame, path: str) -> None:
+def write_export(records: DataFrame, path: str, mode: str = "error") -> None:
     """Write text fields, just as they are, as gzipped CSV files with a header."""
     records.write.csv(
         path,
+        mode,
         compression="gzip",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -55,14 +57,29 @@ def scan_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
     """Read CSV files into typed columns, plus `fault` and `record` for damaged records.
 
     `fault` names the first field that breaks its rule, and `record` holds the text as read.
-    A quoted field may span lines.
+    A quoted field may span lines. Columns are matched by name, in each file anew, and extra ones
+    are ignored. Fails if a file lacks a column.
     """
+    inspected = materialize(layouts.inspect_folder(spark, path, export.table, layouts.csv_layout))
+    layouts.require_sound(inspected, export.table)
+    groups = layouts.paths_by_layout(inspected) or [(schemas.SCHEMAS[export.table].items(), [])]
+    scans = (
+        scan_files(spark, paths, [name for name, _ in layout], export) for layout, paths in groups
+    )
+    return reduce(DataFrame.union, scans)
+
+
+def scan_files(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], export: Export
+) -> DataFrame:
+    """`scan_export` for files that are known to have this header."""
     fields = list(schemas.SCHEMAS[export.table])
-    text = spark.read.csv(
-        path,
-        schema=f"{schemas.ddl(export.table)}, {_MALFORMED} string",
+    places = {header.index(name): name for name in fields}
+    names = [*(places.get(place, f"_extra_{place}") for place in range(len(header))), _MALFORMED]
+    text = spark.read.format("csv").load(
+        list(map(files.literal, paths)),
+        schema=", ".join(f"{name} string" for name in names),
         columnNameOfCorruptRecord=_MALFORMED,
-        enforceSchema=False,
         multiLine=True,
         **_DIALECT,
     )

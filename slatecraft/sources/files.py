@@ -1,6 +1,7 @@
 """Small file operations on any store that Spark can reach: local, HDFS, S3 and the like."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,11 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A path written so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     store, location = locate(spark, path)

@@ -1,5 +1,6 @@
 """The declared columns and types of every stored table, by table name."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -60,6 +61,8 @@ SCHEMAS: dict[str, Mapping[str, str]] = {
 
 # Vectors may also be stored in double precision, as fine-tuning does.
 _ALSO_ACCEPTED = {"array<float>": "array<double>"}
+# Spark reads an unsigned 64-bit integer as that decimal.
+_INTEGER = re.compile(r"\b(tiny|small|big)?int\b|decimal\(20,0\)")
 
 
 class SchemaError(ValueError):
@@ -71,15 +74,26 @@ def ddl(table: str) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in SCHEMAS[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Select a table's declared columns. Fails, naming every fault, if they do not all fit."""
-    found = dict(rows.dtypes)
-    faults = []
+def faults(found: Mapping[str, str], table: str, any_integers: bool = False) -> list[str]:
+    """How some columns and their types fall short of a table's declared ones.
+
+    With `any_integers`, the width of an integer does not matter.
+    """
+
+    def compared(kind: str) -> str:
+        return _INTEGER.sub("integer", kind) if any_integers else kind
+
+    wrong = []
     for column, kind in SCHEMAS[table].items():
         if column not in found:
-            faults.append(f"{column} is missing")
-        elif found[column] not in (kind, _ALSO_ACCEPTED.get(kind)):
-            faults.append(f"{column} is {found[column]}, not {kind}")
-    if faults:
-        raise SchemaError(f"{table}: {'; '.join(faults)}")
-    return rows if list(found) == list(SCHEMAS[table]) else rows.select(*SCHEMAS[table])
+            wrong.append(f"{column} is missing")
+        elif compared(found[column]) not in (compared(kind), _ALSO_ACCEPTED.get(kind)):
+            wrong.append(f"{column} is {found[column]}, not {kind}")
+    return wrong
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Select a table's declared columns. Fails, naming every fault, if they do not all fit."""
+    if wrong := faults(dict(rows.dtypes), table):
+        raise SchemaError(f"{table}: {'; '.join(wrong)}")
+    return rows if rows.columns == list(SCHEMAS[table]) else rows.select(*SCHEMAS[table])

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from slatecraft.operators.reshape import complete, stack
 from slatecraft.session import run_together
-from slatecraft.sources import files, schemas, versions
+from slatecraft.sources import files, layouts, schemas, versions
 
 
 class RawLogs(NamedTuple):
@@ -27,8 +27,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. Fails on a missing or mistyped column."""
-    return schemas.conform(spark.read.parquet(table_path(folder, name)), name)
+    """Read a table with its declared schema. Fails on a missing or mistyped column in any file."""
+    path = table_path(folder, name)
+    # One footer speaks for a single file, and for all files of a version published in one write.
+    if not files.is_file(spark, path) and not versions.is_finished(spark, folder):
+        layouts.require_sound_files(spark, path, name)
+    return schemas.conform(spark.read.parquet(path), name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -44,7 +48,8 @@ def read_raw_logs(spark: SparkSession, folder: str) -> RawLogs:
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of a few rows, such as one per epoch, whose fields are in the schema's order."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows)), schema).coalesce(1)
+    table = pa.Table.from_pylist(list(rows)) if rows else []
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def write_tables(

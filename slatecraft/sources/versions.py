@@ -34,11 +34,16 @@ def publish(spark: SparkSession, folder: str) -> Iterator[str]:
     files.write_text(spark, f"{version}/{FINISHED_MARK}", "")
 
 
+def is_finished(spark: SparkSession, version: str) -> bool:
+    """Whether a path is that of a finished version."""
+    return files.exists(spark, f"{version}/{FINISHED_MARK}")
+
+
 def find_current(spark: SparkSession, folder: str) -> str | None:
     """The newest finished version in a folder, if any. A version's own path names itself."""
     candidates = [_path(folder, number) for number in reversed(_numbers(spark, folder))]
     for version in [*candidates, folder]:
-        if files.exists(spark, f"{version}/{FINISHED_MARK}"):
+        if is_finished(spark, version):
             return version
     return None
 
