@@ -1,8 +1,9 @@
 """Jobs that follow a folder of arriving files. Run again on the same output, they resume."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from slatecraft.plans.inference import load_for_inference
+from slatecraft.sources import files
 from slatecraft.sources.tables import read_table, table_path
 from slatecraft.streaming.activity import DailyStatsStream, UserHistoriesStream
 from slatecraft.streaming.job import FILES_PER_BATCH, StreamJob
@@ -15,6 +16,7 @@ _FROM_EVENTS_AND_SLATES = {
     "user_item_labels": UserItemLabelsStream,
     "item_ctr": ItemCtrStream,
 }
+_JOBS = {**_FROM_EVENTS, **_FROM_EVENTS_AND_SLATES, "score_requests": ScoreRequestsStream}
 
 
 def stream_events(
@@ -37,6 +39,7 @@ def stream_events(
         job = _FROM_EVENTS_AND_SLATES[result](spark, output_dir, impressions)
     else:
         raise ValueError(f"{result!r} is none of {[*_FROM_EVENTS, *_FROM_EVENTS_AND_SLATES]}")
+    _claim(spark, output_dir, result)
     job.start(table_path(logs_dir, job.source), every, files_per_batch).awaitTermination()
     return job
 
@@ -57,5 +60,24 @@ def stream_requests(
     """
     model = load_for_inference(spark, model_dir, variant, datasets_dir)
     job = ScoreRequestsStream(spark, output_dir, model)
+    _claim(spark, output_dir, "score_requests")
     job.start(table_path(requests_dir, job.source), every, files_per_batch).awaitTermination()
     return job
+
+
+def read_stream_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The result so far of the streaming job that writes, or wrote, to a folder.
+
+    Use this rather than a plain Parquet reader, which would see a key once for each batch.
+    """
+    result = files.read_json(spark, f"{output_dir}/stream.json")["result"]
+    return _JOBS[result](spark, output_dir).result()
+
+
+def _claim(spark: SparkSession, output_dir: str, result: str) -> None:
+    """Note which result a folder holds. Fails if it already holds another."""
+    path = f"{output_dir}/stream.json"
+    if not files.exists(spark, path):
+        files.write_json(spark, path, {"result": result})
+    elif (held := files.read_json(spark, path)["result"]) != result:
+        raise ValueError(f"{output_dir} holds {held}, not {result}")

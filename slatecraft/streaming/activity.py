@@ -72,7 +72,6 @@ class DailyStatsStream(StreamJob):
             " n_details bigint, n_ratings bigint, n_purchases bigint, n_new_users bigint,"
             " n_new_items bigint",
             added_up(["date"]),
-            snapshot_every=1,
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,17 +3,21 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from typing import ClassVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slatecraft.sources import files, schemas
+from slatecraft.sources import files, layouts, schemas
 from slatecraft.sources.scratch import ScratchTable
 from slatecraft.streaming.table import Merge, StreamTable
 
 FILES_PER_BATCH = 1000
 
+_FILE = "_file"
+
 
 class StreamJob(ABC):
     """Keeps a result in `folder` current as Parquet files of the table `source` arrive.
@@ -48,8 +52,13 @@ class StreamJob(ABC):
     def start(
         self, path: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
-        """Watch a folder at an interval such as '5 minutes'; without one, end when caught up."""
-        if files.is_file(self.spark, path):
+        """Watch a folder at an interval such as '5 minutes'; without one, end when caught up.
+
+        A file with a missing or mistyped column fails the stream before its batch is stored.
+        """
+        is_one_file = files.is_file(self.spark, path)
+        if is_one_file:
+            schemas.conform(self.spark.read.parquet(path), self.source)
             # A file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         stream = (
@@ -59,10 +68,16 @@ class StreamJob(ABC):
             .option("maxFileAge", "36500d")
             .parquet(path)
         )
-        rows, store = self.select(stream), self.store
+        rows = self.select(stream)
         if self.once_per:
             thinned = rows.mapInArrow(_without_copies, rows.schema)
-            rows, store = thinned.dropDuplicates(list(self.once_per)), self._store_first_arrivals
+            rows = thinned.dropDuplicates(list(self.once_per))
+        if not is_one_file:
+            # Each file announces itself by one more row, since `select` may drop all of its own.
+            firsts = stream.where("_metadata.row_index = 0")
+            announced = firsts.select(F.col("_metadata.file_path").alias(_FILE))
+            rows = rows.unionByName(announced, allowMissingColumns=True)
+        store = self._store_first_arrivals if self.once_per else self._check_and_store
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(store)
@@ -71,15 +86,23 @@ class StreamJob(ABC):
             .start()
         )
 
-    def table(self, name: str, schema: str, merge: Merge | None = None, **options) -> StreamTable:
+    def table(self, name: str, schema: str, merge: Merge | None = None) -> StreamTable:
         """One of this job's stored tables."""
-        return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge, **options)
+        return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
     def _store_first_arrivals(self, batch: DataFrame, batch_id: int) -> None:
         # A stream with state runs without adaptive execution, which is what splits hot join keys.
         # Handing the rows to the job's own session restores it, and updates the state just once.
         with ScratchTable(batch, read_with=self.spark) as rows:
-            self.store(rows, batch_id)
+            self._check_and_store(rows, batch_id)
+
+    def _check_and_store(self, batch: DataFrame, batch_id: int) -> None:
+        if _FILE in batch.columns:
+            uris = batch.select(_FILE).dropna().collect()
+            if paths := [files.literal(unquote(uri)) for (uri,) in uris]:
+                layouts.require_sound_files(self.spark, paths, self.source)
+            batch = batch.where(F.col(_FILE).isNull()).drop(_FILE)
+        self.store(batch, batch_id)
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

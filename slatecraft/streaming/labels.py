@@ -8,26 +8,27 @@ from slatecraft.datasets.pointwise import labels_in_ms, merge_labels, with_times
 from slatecraft.datasets.preparation import click_statistics
 from slatecraft.functions.codes import came_from_slate
 from slatecraft.functions.time import utc_timestamp
+from slatecraft.operators.ranges import covering_ranges, in_ranges
 from slatecraft.sources.tables import RawLogs
 from slatecraft.streaming.job import StreamJob
 from slatecraft.streaming.table import BATCH, added_up
 
 
 class SlateStreamJob(StreamJob):
-    """A job that needs the slates of its events."""
+    """A job that needs the slates of its events, though not for reading its result."""
 
-    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame | None = None):
         super().__init__(spark, folder)
         self._impressions = impressions
 
     def logs(self, batch: DataFrame) -> RawLogs:
-        """A batch, with the slates in the range of the ids that it names.
+        """A batch, with the slates in a few narrow ranges around the ids that it names.
 
-        Where ids grow with time, this lets the scan skip most of the slate log.
+        Where ids grow with time, this lets the scan skip most of the slate log, late rows or not.
         """
-        slate = F.col("recommendation_id")
-        first, last = batch.where(came_from_slate()).agg(F.min(slate), F.max(slate)).first()
-        return RawLogs(batch, self._impressions.where(slate.between(first, last)))
+        slate = "recommendation_id"
+        ranges = covering_ranges(batch.where(came_from_slate()), slate)
+        return RawLogs(batch, self._impressions.where(in_ranges(slate, ranges)))
 
 
 class LabelledListsStream(SlateStreamJob):
@@ -38,7 +39,7 @@ class LabelledListsStream(SlateStreamJob):
     lowest view's rows replace all others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame | None = None):
         super().__init__(spark, folder, impressions)
         self._lists = self.table(
             "lists",
@@ -67,7 +68,7 @@ def _lowest_view_wins(lists: DataFrame) -> DataFrame:
 class UserItemLabelsStream(SlateStreamJob):
     """One label per user and item. Labels only ever rise, so the table is all the state needed."""
 
-    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame | None = None):
         super().__init__(spark, folder, impressions)
         self._labels = self.table(
             "labels", "user bigint, item bigint, target int, ms bigint", merge_labels
@@ -85,13 +86,10 @@ class ItemCtrStream(SlateStreamJob):
 
     once_per = ("user", "ms", "recommendation_id", "clicked")
 
-    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, impressions: DataFrame | None = None):
         super().__init__(spark, folder, impressions)
         self._items = self.table(
-            "items",
-            "item bigint, n_shown bigint, n_clicks bigint",
-            added_up(["item"]),
-            snapshot_every=1,
+            "items", "item bigint, n_shown bigint, n_clicks bigint", added_up(["item"])
         )
 
     def select(self, stream: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from slatecraft.streaming.job import StreamJob
 
 
 class ScoreRequestsStream(StreamJob):
-    """The predictions for all valid requests. One that arrives again is not answered again."""
+    """The predictions for all valid requests. One that arrives again is not answered again.
+
+    Reading the results needs no model.
+    """
 
     source = "score_requests"
     once_per = ("request_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model):
+    def __init__(self, spark: SparkSession, folder: str, model: Model | None = None):
         super().__init__(spark, folder)
         self._model = model
         self._predictions = self.table("predictions", requests.PREDICTION_SCHEMA)

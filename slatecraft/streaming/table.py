@@ -2,10 +2,11 @@
 
 Parquet files cannot be changed, and rewriting a large table for every micro-batch would cost far
 more than the batch. So each batch publishes only its changed rows, and a read merges them by key.
-Every so often, for a small table after every batch, the merged table is published as a snapshot.
-Later reads start from it, and no longer need anything older.
+To keep those runs few, every four of equally many batches are merged into one. So after n batches
+a row has been written about log4(n) times, and a read opens three runs per power of four at most.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from slatecraft.sources.tables import publish_tables, table_path
 
 BATCH = "batch_id"
 
+# Where the search for the longest run starts: over a century of one batch a second.
+_MAX_BATCHES = 2**32
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -36,43 +40,72 @@ class StreamTable:
 
     `merge` folds rows of several batches, which carry their `batch_id`, into the table's rows.
     One batch's rows must need no merging among themselves. Without it, batches are appended.
+    Batches are numbered from 0 without gaps, and `fan_in` runs are merged at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Merge | None = None
-    snapshot_every: int = 20
+    fan_in: int = 4
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of a batch. A batch that is run again replaces its earlier attempt."""
-        self._publish("changes", changes, batch_id)
-        if self.merge and batch_id > 0 and (batch_id + 1) % self.snapshot_every == 0:
-            self._publish("snapshots", self.read(before=batch_id + 1), batch_id)
+        end = batch_id + 1
+        self._publish(changes, end, 1)
+        longest = self._lengths(end)[0]
+        if longest > 1:
+            runs = [self._finished(end, 1), *self._runs(end - longest, batch_id)]
+            self._publish(self._merged(runs), end, longest)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now or as it was `before` a batch; whole, or only for some `keys`."""
-        paths, covered = [], -1
-        for batch_id in reversed(self._batches("snapshots", before)):
-            if snapshot := self._finished("snapshots", batch_id):
-                paths, covered = [snapshot], batch_id
-                break
-        later = (batch_id for batch_id in self._batches("changes", before) if batch_id > covered)
-        paths += filter(None, (self._finished("changes", batch_id) for batch_id in later))
-        rows = self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(*paths)
-        if keys is not None and paths:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return (self.merge(rows) if self.merge and len(paths) > 1 else rows).drop(BATCH)
-
-    def _publish(self, kind: str, rows: DataFrame, batch_id: int) -> None:
-        stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        publish_tables(self.spark, f"{self.folder}/{kind}/{batch_id}", {"rows": stamped})
+        return self._merged(self._runs(0, self._n_batches() if before is None else before), keys)
 
-    def _batches(self, kind: str, before: int | None) -> list[int]:
-        names = files.child_names(self.spark, f"{self.folder}/{kind}")
-        started = sorted(int(name) for name in names if name.isdecimal())
-        return [batch_id for batch_id in started if before is None or batch_id < before]
-
-    def _finished(self, kind: str, batch_id: int) -> str | None:
-        version = versions.find_current(self.spark, f"{self.folder}/{kind}/{batch_id}")
+    def _merged(self, runs: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(*runs)
+        if keys is not None and runs:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self.merge(rows) if self.merge and len(runs) > 1 else rows).drop(BATCH)
+
+    def _runs(self, begin: int, end: int) -> list[str]:
+        """The paths of the fewest finished runs that hold the batches from `begin` up to `end`."""
+        runs = []
+        while end > begin:
+            for length in self._lengths(end):
+                if run := self._finished(end, length):
+                    break
+            else:
+                raise FileNotFoundError(f"{self.folder} lacks batch {end - 1}")
+            runs.append(run)
+            end -= length
+        return runs
+
+    def _lengths(self, end: int) -> list[int]:
+        """The lengths, longest first, of the runs that can end before a batch."""
+        lengths = [1]
+        while end % (lengths[0] * self.fan_in) == 0:
+            lengths.insert(0, lengths[0] * self.fan_in)
+        return lengths
+
+    def _n_batches(self) -> int:
+        """How many batches are stored. It is found run by run, longest first, without a listing."""
+        end = 0
+        for power in reversed(range(math.ceil(math.log(_MAX_BATCHES, self.fan_in)))):
+            length = self.fan_in**power
+            while self._finished(end + length, length):
+                end += length
+        return end
+
+    def _publish(self, rows: DataFrame, end: int, length: int) -> None:
+        stamped = rows.withColumn(BATCH, F.lit(end - 1).cast("bigint"))
+        publish_tables(self.spark, self._path(end, length), {"rows": stamped})
+
+    def _finished(self, end: int, length: int) -> str | None:
+        if not files.exists(self.spark, self._path(end, length)):
+            return None
+        version = versions.find_current(self.spark, self._path(end, length))
         return version and table_path(version, "rows")
+
+    def _path(self, end: int, length: int) -> str:
+        return f"{self.folder}/{end - length}-{end - 1}"

@@ -1,11 +1,18 @@
 import os
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from slatecraft.plans.streams import stream_events, stream_requests
+from slatecraft.operators.ranges import covering_ranges, in_ranges
+from slatecraft.plans.streams import read_stream_result, stream_events, stream_requests
 from slatecraft.queries import streams_sql
+from slatecraft.sources import files
+from slatecraft.sources.scratch import materialize
+from slatecraft.sources.versions import FINISHED_MARK
+from slatecraft.streaming.labels import ItemCtrStream
 from slatecraft.streaming.table import StreamTable, added_up
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import event, odd_tables, slate, write_file, write_tables
@@ -53,7 +60,7 @@ def test_shuffled_files_a_stop_and_a_crash_change_nothing(spark, tmp_path, monke
     long_ago = (1e9, 1e9)
     os.utime(deliver(tmp_path, source, 3, rows[3::4]), long_ago)
     job = catch_up(spark, result, tmp_path)
-    assert_same_rows(job.result(), run_sql(sql, data_dir))
+    assert_same_rows(read_stream_result(spark, job.folder), run_sql(sql, data_dir))
     if result == "score_requests":
         handled = job.result().select("request_id").distinct().count() + job.rejected().count()
         assert handled == len({row["request_id"] for row in rows})
@@ -75,18 +82,61 @@ def test_a_late_event_moves_a_first_day_back(spark, tmp_path):
     assert [(d.date.day, d.n_new_users, d.n_new_items) for d in days] == [(2, 1, 1), (5, 0, 1)]
 
 
-def test_reads_start_from_the_latest_finished_snapshot(spark, tmp_path):
-    table = StreamTable(spark, str(tmp_path), "id bigint, n bigint", added_up(["id"]), 2)
+def test_reads_use_the_fewest_finished_runs(spark, tmp_path):
+    table = StreamTable(spark, str(tmp_path), "id bigint, n bigint", added_up(["id"]), fan_in=2)
     assert table.read().collect() == []
-    for batch_id in range(5):
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
         table.upsert(spark.range(2).selectExpr("id", f"{10**batch_id}L n"), batch_id)
-    (tmp_path / "snapshots" / "4" / "v000001").mkdir(parents=True)
-    (tmp_path / "changes" / "5" / "v000001").mkdir(parents=True)
+    (tmp_path / "4-5" / "v000001" / FINISHED_MARK).unlink()
+    (tmp_path / "6-6" / "v000001").mkdir(parents=True)
 
-    assert dict(table.read().collect()) == {0: 11111, 1: 11111}
+    assert dict(table.read().collect()) == {0: 111111, 1: 111111}
     assert dict(table.read(before=3).collect()) == {0: 111, 1: 111}
-    read_from = {tuple(path.split("/")[-5:-3]) for path in table.read().inputFiles()}
-    assert read_from == {("snapshots", "3"), ("changes", "4")}
+    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"0-3", "4-4", "5-5"}
+
+
+def test_writing_and_reading_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    table = StreamTable(spark, str(tmp_path), "id bigint, n bigint", added_up(["id"]))
+    for batch_id in range(66):
+        table.upsert(spark.range(batch_id, batch_id + 1, 1, 1).selectExpr("id", "1L n"), batch_id)
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*"))
+    assert written <= 3.5 * 66
+
+    listed, child_names = [], files.child_names
+    monkeypatch.setattr(files, "child_names", lambda *a: listed.append(a[1]) or child_names(*a))
+    assert table.read().count() == 66
+    assert {Path(folder).name for folder in listed} == {"0-63", "64-64", "65-65"}
+
+
+def test_a_late_row_does_not_widen_the_slate_scan(spark, tmp_path):
+    slates = materialize(spark.range(100_000).toDF("recommendation_id"))
+    job = ItemCtrStream(spark, str(tmp_path), slates)
+    batch = spark.range(90_000, 91_000).union(spark.range(-1, 1)).toDF("recommendation_id")
+    needed = job.logs(batch).impressions
+    assert needed.count() == 1001
+    assert "PushedFilters: [Or(" in needed._jdf.queryExecution().executedPlan().toString()
+    assert job.logs(batch.limit(0)).impressions.isEmpty()
+
+
+def test_ranges_cover_scattered_and_extreme_values(spark):
+    values = [-(2**63), 2**63 - 1, *(n * 2**56 for n in range(-100, 100))]
+    rows = spark.createDataFrame([(value,) for value in [*values, None]], "id long")
+    ranges = covering_ranges(rows, "id", max_ranges=5)
+    assert len(ranges) == 5 and rows.where(in_ranges("id", ranges)).count() == len(values)
+
+
+@pytest.mark.parametrize("result", RESULTS.split())
+def test_a_file_without_a_column_stops_a_stream_before_it_is_stored(spark, tmp_path, result):
+    source, column = "interactions", "item_type"
+    if result == "score_requests":
+        source, column = result, "body"
+    tables = odd_tables()
+    path = deliver(tmp_path, source, "a b", tables.pop(source))
+    pq.write_table(pq.read_table(path).drop(column), path)
+    write_tables(tmp_path / "in", tables)
+    with pytest.raises(StreamingQueryException, match=f"a b.parquet: {column} is missing"):
+        catch_up(spark, result, tmp_path)
+    assert read_stream_result(spark, f"{tmp_path}/out").isEmpty()
 
 
 def test_an_unknown_result_is_refused(spark, odd_dir, tmp_path):
