@@ -3,7 +3,7 @@
 Users and movies are handled in one plan: each event counts once for the `entity` 'user' and once
 for 'item', under that entity's `id`. A `scope` is 'total' or the name of one kind of event.
 Everything starts from a count that is combined before the shuffle, so a dominant id costs no more
-than any other.
+than any other. `overall` and `daily` stand for the results of `overall_counts` and `daily_counts`.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slatecraft.analysis.events import tallied
 from slatecraft.functions.codes import INTERACTION_TYPES, decode, is_movie, is_present
 from slatecraft.functions.numeric import total
 from slatecraft.functions.time import utc_date
@@ -46,12 +47,22 @@ def scope_counts(events: DataFrame, kinds: Mapping[object, str], *per: str) -> D
     )
 
 
-def scope_reach(events: DataFrame, kinds: Mapping[object, str]) -> DataFrame:
-    """Exact `n_rows`, `n_users` and `n_items` of every scope, from one scan and one shuffle.
+def overall_counts(interactions: DataFrame) -> DataFrame:
+    """The `scope_counts` of all movie events."""
+    return scope_counts(movie_events(interactions), INTERACTION_TYPES)
+
+
+def over_all_days(daily: DataFrame) -> DataFrame:
+    """The `overall_counts`, added up from `daily_counts`."""
+    return daily.groupBy("entity", "id").agg(*(F.sum(scope).alias(scope) for scope in SCOPES))
+
+
+def scope_reach(counts: DataFrame) -> DataFrame:
+    """Exact `n_rows`, `n_users` and `n_items` of every scope in some `scope_counts`.
 
     Each row also holds the figures of all scopes, as one struct column per scope.
     """
-    scopes = ["total", *kinds.values()]
+    scopes = counts.drop("entity", "id").columns
     is_user = F.col("entity") == "user"
     figures = [
         F.struct(
@@ -62,17 +73,15 @@ def scope_reach(events: DataFrame, kinds: Mapping[object, str]) -> DataFrame:
         for scope in scopes
     ]
     return (
-        scope_counts(events, kinds)
-        .agg(*figures)
+        counts.agg(*figures)
         .select("*", one_row_each({scope: F.col(scope) for scope in scopes}, "scope", "own"))
         .select("scope", "own.*", *scopes)
     )
 
 
-def interaction_type_profile(interactions: DataFrame) -> DataFrame:
+def interaction_type_profile(overall: DataFrame, tally: DataFrame) -> DataFrame:
     """Per kind of movie event: volume, reach, and how often it has a slate, share or rating."""
-    events = movie_events(interactions)
-    reach = scope_reach(events, INTERACTION_TYPES).select(
+    reach = scope_reach(overall).select(
         F.col("scope").alias("interaction_type"),
         "n_rows",
         F.try_divide("n_rows", "total.n_rows").alias("share"),
@@ -82,21 +91,21 @@ def interaction_type_profile(interactions: DataFrame) -> DataFrame:
         (100 * F.try_divide("n_items", "total.n_items")).alias("items_pct"),
     )
     filled = (
-        events.groupBy("interaction_type")
+        tally.where(is_movie())
+        .groupBy("interaction_type")
         .agg(
-            F.count_if(is_present("recommendation_id")).alias("n_from_slate"),
-            F.count_if(is_present("vision_factor")).alias("n_with_vision"),
-            F.count_if(is_present("explicit_rating")).alias("n_with_rating"),
+            tallied(is_present("recommendation_id")).alias("n_from_slate"),
+            tallied(is_present("vision_factor")).alias("n_with_vision"),
+            tallied(is_present("explicit_rating")).alias("n_with_rating"),
         )
         .withColumn("interaction_type", decode("interaction_type", INTERACTION_TYPES))
     )
     return reach.join(filled, "interaction_type")
 
 
-def activity_counts(interactions: DataFrame) -> DataFrame:
+def activity_counts(overall: DataFrame) -> DataFrame:
     """The number of movie events, `n`, of every entity, id and scope that has any."""
-    counts = scope_counts(movie_events(interactions), INTERACTION_TYPES)
-    return counts.unpivot(["entity", "id"], list(SCOPES), "scope", "n").where(F.col("n") > 0)
+    return overall.unpivot(["entity", "id"], list(SCOPES), "scope", "n").where(F.col("n") > 0)
 
 
 def activity_histograms(counts: DataFrame, bins: int = 20) -> DataFrame:
@@ -137,16 +146,16 @@ def daily_figures(counts: DataFrame, active: Column, new: Column) -> DataFrame:
     )
 
 
-def daily_stats(interactions: DataFrame) -> DataFrame:
+def daily_stats(daily: DataFrame) -> DataFrame:
     """Per day the active and first-seen users and movies, and the events of each kind."""
     first_day = F.min("date").over(Window.partitionBy("entity", "id"))
-    counts = daily_counts(interactions).withColumn("is_new", F.col("date") == first_day)
+    counts = daily.withColumn("is_new", F.col("date") == first_day)
     return daily_figures(counts, active=F.lit(1), new=F.col("is_new").cast("int"))
 
 
-def _active_days(interactions: DataFrame) -> Column:
-    """The sorted days that have a movie event, as one array, which the calendar keeps small."""
-    days = movie_events(interactions).select("date").distinct()
+def _active_days(rows: DataFrame) -> Column:
+    """The sorted dates of some rows, as one array, which the calendar keeps small."""
+    days = rows.select("date").distinct()
     return days.agg(F.sort_array(F.collect_list("date"))).scalar()
 
 
@@ -164,7 +173,7 @@ def activity_day_matrix(interactions: DataFrame) -> DataFrame:
     )
     return (
         daily_counts(interactions)
-        .withColumn("days", _active_days(interactions))
+        .withColumn("days", _active_days(movie_events(interactions)))
         .withColumn("place", F.array_position("days", F.col("date")))
         .groupBy("entity", "id")
         .agg(
@@ -176,19 +185,17 @@ def activity_day_matrix(interactions: DataFrame) -> DataFrame:
     )
 
 
-def activity_extremes_by_day(interactions: DataFrame, k: int = 10) -> DataFrame:
+def activity_extremes_by_day(overall: DataFrame, daily: DataFrame, k: int = 10) -> DataFrame:
     """The events on every active day of the `k` most and `k` least active ids of each entity."""
-    totals = scope_counts(movie_events(interactions), {})
+    totals = overall.select("entity", "id", "total")
     chosen = extreme_rows(totals, k, "total", "id", ("most", "least"), per=["entity"]).drop("total")
     # `chosen` has at most 4 * k rows.
-    events = by_entity(movie_events(interactions), "date").join(
-        F.broadcast(chosen), ["entity", "id"]
-    )
-    every_day = chosen.withColumn("days", _active_days(interactions)).select(
+    active = daily.join(F.broadcast(chosen), ["entity", "id"])
+    every_day = chosen.withColumn("days", _active_days(daily)).select(
         *chosen.columns, F.explode("days").alias("date")
     )
     return (
-        events.withColumn("n", F.lit(1))
+        active.select(*chosen.columns, "date", F.col("total").alias("n"))
         .unionByName(every_day.withColumn("n", F.lit(0)))
         .groupBy("entity", "side", "rank", "date", "id")
         .agg(F.sum("n").alias("n"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.functions.codes import (
@@ -76,9 +76,30 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
 
 
-def item_type_counts(interactions: DataFrame) -> DataFrame:
+def event_tally(interactions: DataFrame) -> DataFrame:
+    """The number of events, `n`, of each type of content and event, with each kind of feedback.
+
+    All slate ids count as one. The reports that take a tally accept this, which is small enough
+    to share, or `one_by_one`, which lets each read only its own columns of the log.
+    """
+    any_slate = F.when(is_present("recommendation_id"), 0).alias("recommendation_id")
+    groups = interactions.groupBy("item_type", "interaction_type", *FEEDBACK_FIELDS, any_slate)
+    return groups.agg(F.count("*").alias("n"))
+
+
+def one_by_one(interactions: DataFrame) -> DataFrame:
+    """The events themselves as a tally."""
+    return interactions.withColumn("n", F.lit(1))
+
+
+def tallied(condition: Column) -> Column:
+    """Aggregate: the number of events in a tally for which a condition holds."""
+    return total(F.when(condition, F.col("n")))
+
+
+def item_type_counts(tally: DataFrame) -> DataFrame:
     """The number of events per named kind of content."""
-    counts = value_counts(interactions, "item_type")
+    counts = tally.groupBy("item_type").agg(F.sum("n").alias("n"))
     return counts.withColumn("item_type", decode("item_type", ITEM_TYPES)).dropna()
 
 
@@ -109,7 +130,7 @@ def duplicate_profile(interactions: DataFrame) -> DataFrame:
     )
 
 
-def feedback_consistency(interactions: DataFrame) -> DataFrame:
+def feedback_consistency(tally: DataFrame) -> DataFrame:
     """Per feedback field, how many movie events should carry it, do carry it, and both."""
     checks = []
     for field, code in FEEDBACK_FIELDS.items():
@@ -117,28 +138,28 @@ def feedback_consistency(interactions: DataFrame) -> DataFrame:
         checks.append(
             F.struct(
                 F.lit(field).alias("field"),
-                F.count_if(expected).alias("n_events"),
-                F.count_if(is_present(field)).alias("n_values"),
-                F.count_if(expected & is_present(field)).alias("n_both"),
+                tallied(expected).alias("n_events"),
+                tallied(is_present(field)).alias("n_values"),
+                tallied(expected & is_present(field)).alias("n_both"),
             )
         )
     return (
-        interactions.where(is_movie())
+        tally.where(is_movie())
         .agg(F.array(*checks).alias("checks"))
         .select(F.inline("checks"))
         .withColumn("counts_agree", F.col("n_events") == F.col("n_values"))
     )
 
 
-def feedback_value_counts(interactions: DataFrame) -> DataFrame:
+def feedback_value_counts(tally: DataFrame) -> DataFrame:
     """How often each value of a feedback field occurs, and its share of those other than -1."""
     fields = one_row_each({field: F.col(field) for field in FEEDBACK_FIELDS}, "field", "value")
     counts = (
-        interactions.where(is_movie())
-        .select(fields)
+        tally.where(is_movie())
+        .select(fields, "n")
         .dropna()
         .groupBy("field", "value")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     n_given = F.when(F.col("value") != MISSING, F.col("n"))
     totals = counts.groupBy("field").agg(F.sum(n_given).alias("n_total"))
@@ -147,7 +168,7 @@ def feedback_value_counts(interactions: DataFrame) -> DataFrame:
     )
 
 
-def vision_factor_histogram(interactions: DataFrame, bins: int = 20) -> DataFrame:
+def vision_factor_histogram(tally: DataFrame, bins: int = 20) -> DataFrame:
     """The distribution of the watched share over the movie events that have one."""
-    watched = interactions.where(is_movie() & is_present("vision_factor"))
-    return histogram(watched, "vision_factor", bins)
+    watched = tally.where(is_movie() & is_present("vision_factor"))
+    return histogram(watched, "vision_factor", bins, times=F.col("n"))

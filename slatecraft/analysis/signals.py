@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatecraft.analysis.activity import scope_reach
+from slatecraft.analysis.activity import scope_counts, scope_reach
 from slatecraft.datasets.lists import slate_join
 from slatecraft.functions.codes import (
     INTERACTION_TYPES,
@@ -27,19 +27,28 @@ DEFAULT_WEIGHT = 0.5
 
 
 def signal_table(logs: RawLogs) -> DataFrame:
-    """One row per movie event and entry of its slate.
+    """The `signals_of` all movie events."""
+    return signals_of(signal_pieces(logs))
 
-    The event's own series is a positive `signal`, unless it was rated low. Everything else in
-    the slate becomes a negative signal of the type 'impressions'. `interaction_weight` measures
-    engagement, `time_weight` recency, and `final_signal_weight` is their mean.
-    """
+
+def signal_pieces(logs: RawLogs) -> DataFrame:
+    """The movie events with their recency, and with their slates' `items` still packed."""
     movies = logs.interactions.where(is_movie())
     events, shown = run_together(
         movies.sparkSession, [lambda: _weighted_by_recency(movies), lambda: slate_join(logs)]
     )
     # Most events have no slate and share the key -1, so they go around the join.
     linked = shown.left_outer(events.where(came_from_slate()))
-    pieces = linked.unionByName(events.where(~came_from_slate()), allowMissingColumns=True)
+    return linked.unionByName(events.where(~came_from_slate()), allowMissingColumns=True)
+
+
+def signals_of(pieces: DataFrame) -> DataFrame:
+    """One row per movie event in `signal_pieces` and entry of its slate.
+
+    The event's own series is a positive `signal`, unless it was rated low. Everything else in
+    the slate becomes a negative signal of the type 'impressions'. `interaction_weight` measures
+    engagement, `time_weight` recency, and `final_signal_weight` is their mean.
+    """
     entries = pieces.withColumn("entry", F.explode_outer("items"))
 
     chosen = ~came_from_slate() | F.col("entry").eqNullSafe(F.col("series_id"))
@@ -90,7 +99,7 @@ def signal_summary(signals: DataFrame) -> DataFrame:
     is_total = F.col("scope") == "total"
     n_typed: Column = sum(F.col(f"{kind}.n_rows") for kind in SIGNAL_TYPES)
     return (
-        scope_reach(signals, {kind: kind for kind in SIGNAL_TYPES})
+        scope_reach(scope_counts(signals, {kind: kind for kind in SIGNAL_TYPES}))
         .where(is_total | (F.col("n_rows") > 0))
         .select(
             F.col("scope").alias("interaction_type"),

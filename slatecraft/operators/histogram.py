@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.sources.scratch import materialize
 
 
-def histogram(rows: DataFrame, value: str, bins: int, per: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: str, bins: int, per: Sequence[str] = (), times: Column | int = 1
+) -> DataFrame:
     """Count the non-null values in `bins` bins between their least and greatest.
 
     Each group of `per` has its own range and gets all its bins, empty ones too. The last bin
-    includes its end, and a single distinct value gets a range of width 1 around it.
+    includes its end, and a single distinct value gets a range of width 1 around it. A row counts
+    `times`.
 
     The input is scanned once: ranges and bins are both read from the counts of distinct values.
     """
     counts = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*per, F.col(value).cast("double").alias("x"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum(F.lit(times)).alias("n"))
     ).select(F.struct(*per).alias("group"), "x", "n")
 
     margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)

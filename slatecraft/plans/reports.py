@@ -1,8 +1,10 @@
 """Jobs that publish titled report tables."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.analysis import activity, events, popularity, signals, slates
@@ -10,8 +12,8 @@ from slatecraft.datasets.preparation import click_statistics
 from slatecraft.datasets.store import read_datasets
 from slatecraft.evaluation.baselines import baseline_metrics, popularity_extremes
 from slatecraft.session import run_together
-from slatecraft.sources.scratch import materialize
-from slatecraft.sources.tables import publish_tables, read_raw_logs
+from slatecraft.sources.scratch import ScratchTable, materialize
+from slatecraft.sources.tables import RawLogs, publish_tables, read_raw_logs
 
 
 class UnclickedListError(ValueError):
@@ -43,27 +45,46 @@ def evaluate_baselines(
 def explore(spark: SparkSession, logs_dir: str, output_dir: str) -> str:
     """Publish the whole exploratory analysis of the raw logs as 21 reports.
 
-    The counts per user and movie, and the measures per series, are computed once and shared.
+    The events are summed up once by id and day, once by kind of feedback and once as signals.
+    All reports on them but that of their repeats are derived from these stored summaries.
     """
     logs = read_raw_logs(spark, logs_dir)
+    with ExitStack() as stored:
+
+        def store(rows: DataFrame) -> DataFrame:
+            return stored.enter_context(ScratchTable(rows))
+
+        return publish_tables(spark, output_dir, _exploration_reports(logs, store))
+
+
+def _exploration_reports(
+    logs: RawLogs, store: Callable[[DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
     interactions, impressions = logs
-    signal_rows = signals.signal_table(logs)
-    shared = [
-        lambda: materialize(activity.activity_counts(interactions)),
-        lambda: materialize(popularity.item_measures(signal_rows)),
-    ]
-    counts, measures = run_together(spark, shared)
+    spark = interactions.sparkSession
+
+    def by_id() -> tuple[DataFrame, DataFrame]:
+        by_day = store(activity.daily_counts(interactions))
+        return by_day, store(activity.over_all_days(by_day))
+
+    def by_signal() -> tuple[DataFrame, DataFrame]:
+        rows = signals.signals_of(store(signals.signal_pieces(logs)))
+        return rows, store(popularity.item_measures(rows))
+
+    summaries = [by_id, by_signal, lambda: store(events.event_tally(interactions))]
+    (daily, overall), (signal_rows, measures), tally = run_together(spark, summaries)
+    counts = activity.activity_counts(overall)
     builders = {
-        "item_type_counts": partial(events.item_type_counts, interactions),
+        "item_type_counts": partial(events.item_type_counts, tally),
         "duplicate_profile": partial(events.duplicate_profile, interactions),
-        "interaction_type_profile": partial(activity.interaction_type_profile, interactions),
+        "interaction_type_profile": partial(activity.interaction_type_profile, overall, tally),
         "activity_histograms": partial(activity.activity_histograms, counts),
         "most_active_side_by_side": partial(activity.most_active_side_by_side, counts),
-        "feedback_consistency": partial(events.feedback_consistency, interactions),
-        "feedback_value_counts": partial(events.feedback_value_counts, interactions),
-        "vision_factor_histogram": partial(events.vision_factor_histogram, interactions),
-        "daily_stats": partial(activity.daily_stats, interactions),
-        "activity_extremes_by_day": partial(activity.activity_extremes_by_day, interactions),
+        "feedback_consistency": partial(events.feedback_consistency, tally),
+        "feedback_value_counts": partial(events.feedback_value_counts, tally),
+        "vision_factor_histogram": partial(events.vision_factor_histogram, tally),
+        "daily_stats": partial(activity.daily_stats, daily),
+        "activity_extremes_by_day": partial(activity.activity_extremes_by_day, overall, daily),
         "slate_row_positions": partial(slates.row_positions, impressions),
         "slate_length_histogram": partial(slates.length_histogram, impressions),
         "signal_summary": partial(signals.signal_summary, signal_rows),
@@ -76,5 +97,4 @@ def explore(spark: SparkSession, logs_dir: str, output_dir: str) -> str:
         "top_by_ctr": partial(popularity.top_by_ctr, measures),
         "top_by_ctr_impressed": partial(popularity.top_by_ctr_impressed, measures),
     }
-    reports = dict(zip(builders, run_together(spark, builders.values())))
-    return publish_tables(spark, output_dir, reports)
+    return dict(zip(builders, run_together(spark, builders.values())))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slatecraft.analysis import activity, events, sketches, slates
 from slatecraft.plans.reports import explore
-from slatecraft.sources.scratch import scratch_path
+from slatecraft.sources.scratch import materialize, scratch_path
 from slatecraft.sources.tables import read_raw_logs, read_table, table_of_contents
 
 
@@ -20,7 +20,7 @@ def decoded_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events per kind of content."""
-    return events.item_type_counts(read_table(spark, data_dir, "interactions"))
+    return events.item_type_counts(_tally(spark, data_dir))
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,32 +30,35 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether views go with a watched share, and ratings with a rating value."""
-    return events.feedback_consistency(read_table(spark, data_dir, "interactions"))
+    return events.feedback_consistency(_tally(spark, data_dir))
 
 
 def feedback_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watched share and each rating value occurs among movie events."""
-    return events.feedback_value_counts(read_table(spark, data_dir, "interactions"))
+    return events.feedback_value_counts(_tally(spark, data_dir))
 
 
 def vision_factor_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a movie people watch, in 20 bins."""
-    return events.vision_factor_histogram(read_table(spark, data_dir, "interactions"))
+    return events.vision_factor_histogram(_tally(spark, data_dir))
 
 
 def interaction_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, reach and filled fields of each kind of movie event."""
-    return activity.interaction_type_profile(read_table(spark, data_dir, "interactions"))
+    interactions = read_table(spark, data_dir, "interactions")
+    overall = activity.overall_counts(interactions)
+    return activity.interaction_type_profile(overall, events.one_by_one(interactions))
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day the active and first-seen users and movies, and the events of each kind."""
-    return activity.daily_stats(read_table(spark, data_dir, "interactions"))
+    return activity.daily_stats(activity.daily_counts(read_table(spark, data_dir, "interactions")))
 
 
 def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's and every movie's events, in total and per kind."""
-    return activity.activity_counts(read_table(spark, data_dir, "interactions"))
+    overall = activity.overall_counts(read_table(spark, data_dir, "interactions"))
+    return activity.activity_counts(overall)
 
 
 def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,8 @@ def activity_day_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_extremes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most and ten least active users and movies, day by day."""
-    return activity.activity_extremes_by_day(read_table(spark, data_dir, "interactions"))
+    daily = materialize(activity.daily_counts(read_table(spark, data_dir, "interactions")))
+    return activity.activity_extremes_by_day(activity.over_all_days(daily), daily)
 
 
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +116,7 @@ def exposure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each series was recommended to each user, with and without resulting events."""
     unlinked = read_table(spark, data_dir, "impressions_unlinked")
     return slates.exposure_matrix(read_raw_logs(spark, data_dir), unlinked)
+
+
+def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.one_by_one(read_table(spark, data_dir, "interactions"))

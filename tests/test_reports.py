@@ -6,7 +6,7 @@ from slatecraft.plans import reports
 from slatecraft.queries import exploration, exploration_sql, signals, signals_sql
 from slatecraft.queries.evaluation_sql import POPULARITY_EXTREMES
 from slatecraft.queries.preparation import processed
-from slatecraft.sources.tables import read_published, read_table, table_of_contents
+from slatecraft.sources.tables import read_published, read_raw_logs, read_table, table_of_contents
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import event, slate, write_tables
 
@@ -24,6 +24,20 @@ def test_each_exploration_report_holds_the_rows_of_its_query(spark, tmp_path, re
         assert_same_rows(read_published(spark, str(tmp_path), title), expected)
 
 
+def test_the_exploration_reads_the_events_only_a_few_times(spark, odd_dir, monkeypatch):
+    logs, n_scans = read_raw_logs(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        n_scans.add(1)
+        yield from batches
+
+    watched = logs.interactions.coalesce(1).mapInArrow(counted, logs.interactions.schema)
+    monkeypatch.setattr(reports, "read_raw_logs", lambda *_: logs._replace(interactions=watched))
+    contents = exploration.exploration_report(spark, odd_dir)
+    assert contents.columns == ["title", "n_rows"] and contents.count() == 21
+    assert n_scans.value <= 7
+
+
 def test_baseline_reports_and_strict_mode(spark, odd_dir, tmp_path):
     datasets_dir = processed(spark, odd_dir)
     with pytest.raises(reports.UnclickedListError):
