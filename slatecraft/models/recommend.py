@@ -29,7 +29,7 @@ USERS_PER_TASK = 50_000
 _LOGITS_IN_MEMORY = 1_000_000
 
 _RANKED = "user bigint, rank int, item bigint, logit double"
-_RANKED_ARROW = pa.schema(
+RANKED_ARROW = pa.schema(
     {"user": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "logit": pa.float64()}
 )
 
@@ -40,10 +40,12 @@ def best_items(
     seen: DataFrame | None = None,
     numbers_per_block: int = NUMBERS_PER_ITEM_BLOCK,
     users_per_task: int = USERS_PER_TASK,
+    rank: Callable | None = None,
 ) -> DataFrame:
     """The exact top `k` of each of a model's users: `user`, `rank`, `item` and `logit`.
 
-    Ties go to the lower item. The (`user`, `item`) pairs in `seen` are not candidates.
+    Ties go to the lower item. The (`user`, `item`) pairs in `seen` are not candidates. `rank`
+    replaces the exact way in which a task ranks one block of items for batches of users.
     """
     users, items = model.users, model.candidates
     spark = users.sparkSession
@@ -59,7 +61,7 @@ def best_items(
     if seen is not None:
         users = users.join(_seen_per_block(seen, items), ["user", "item_block"], "left")
 
-    rank = partial(_rank_block, scorer=model.scorer, width=model.width, k=k)
+    rank = rank or partial(_rank_block, scorer=model.scorer, width=model.width, k=k)
     if item_blocks == 1:
         catalogue = spark.sparkContext.broadcast(items.toArrow())
         return users.mapInArrow(lambda batches: rank(batches, catalogue.value), _RANKED)
@@ -103,7 +105,7 @@ def _rank_in_tiles(
     """Let each block of users meet each block of items in a task of its own."""
 
     def rank_tile(some_users: pa.Table, some_items: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(rank(some_users.to_batches(), some_items), _RANKED_ARROW)
+        return pa.Table.from_batches(rank(some_users.to_batches(), some_items), RANKED_ARROW)
 
     def by_tile(rows: DataFrame) -> GroupedData:
         tiled = rows.withColumn("tile", F.col("user_block") * item_blocks + F.col("item_block"))
@@ -163,7 +165,7 @@ def _rank_block(
         best = np.lexsort([columns, -logits, rows])[ranks <= k]
         user_ids = batch["user"].to_numpy()[rows[best]]
         ranked = [user_ids, ranks[ranks <= k], item_ids[columns[best]], logits[best]]
-        yield pa.record_batch(ranked, schema=_RANKED_ARROW)
+        yield pa.record_batch(ranked, schema=RANKED_ARROW)
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

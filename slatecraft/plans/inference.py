@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from slatecraft.datasets.store import read_datasets
-from slatecraft.models import requests
+from slatecraft.models import co_views, requests
 from slatecraft.models.model import Model, load_model
 from slatecraft.models.recommend import LIST_LENGTH, as_recommendations, best_items, side_by_side
 from slatecraft.models.scoring import history_vectors
@@ -55,6 +55,26 @@ def recommend(
     return version
 
 
+def recommend_by_co_views(
+    spark: SparkSession,
+    logs_dir: str,
+    output_dir: str,
+    n_neighbours: int = co_views.N_NEIGHBOURS,
+    k: int = LIST_LENGTH,
+) -> str:
+    """Publish each movie's neighbours by shared viewers, and recommendations made from them."""
+    logs_dir = versions.find_current(spark, logs_dir) or logs_dir
+    with (
+        ScratchTable(co_views.viewed_movies(read_table(spark, logs_dir, "interactions"))) as viewed,
+        versions.publish(spark, output_dir) as version,
+    ):
+        nearest = {"neighbours": co_views.nearest_movies(viewed, n_neighbours)}
+        neighbours = write_tables(spark, version, nearest)["neighbours"]
+        lists = co_views.recommend_neighbours(viewed, neighbours, k)
+        write_tables(spark, version, {"recommendations": lists})
+    return version
+
+
 def answer_requests(
     spark: SparkSession,
     requests_dir: str,

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from slatecraft.datasets.lists import views
 from slatecraft.functions.numeric import sigmoid
 from slatecraft.models.model import load_model
+from slatecraft.models.probing import nearly_best_items
 from slatecraft.models.recommend import as_recommendations, best_items, coverage, side_by_side
 from slatecraft.models.scoring import score_pairs
 from slatecraft.models.settings import Variant
-from slatecraft.models.shortlist import nearly_best_items
 from slatecraft.plans import inference
 from slatecraft.queries.preparation import processed
 from slatecraft.sources.csv_export import parse_triples
@@ -51,10 +51,16 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_mf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every user's dot-product top 10, from a shortlist of the catalogue."""
+    """Nearly every user's dot-product top 10, from the clusters of items that suit them."""
     return as_recommendations(nearly_best_items(load_model(spark, data_dir, Variant.MF)))
 
 
+def co_view_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ten unseen movies that share the most viewers with those they viewed."""
+    version = inference.recommend_by_co_views(spark, data_dir, scratch_path(spark, "co-views"))
+    return read_published(spark, version, "recommendations")
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users' dot-product top 10 each series is in, and at what mean rank."""
     model = load_model(spark, data_dir, Variant.MF)

@@ -130,3 +130,26 @@ pairs AS (
 SELECT request_id, position, user_id, series_id, 1 / (1 + exp(-logit)) AS prediction
 FROM ({with_network(_REQUESTED_PAIRS)})
 """
+
+CO_VIEW_RECOMMENDER = """
+WITH viewed AS (
+    SELECT *, count(*) OVER (PARTITION BY series_id) AS n_viewers
+    FROM (SELECT DISTINCT user_id, series_id FROM interactions
+          WHERE item_type = 0 AND interaction_type = 0)),
+neighbours AS (
+    SELECT a.series_id AS source, b.series_id,
+           floor(1000000::DOUBLE * count(*) / sqrt(min(a.n_viewers)::DOUBLE * min(b.n_viewers)))
+               AS similarity
+    FROM viewed a JOIN viewed b ON a.user_id = b.user_id AND a.series_id <> b.series_id
+    GROUP BY a.series_id, b.series_id
+    QUALIFY row_number() OVER (PARTITION BY source ORDER BY similarity DESC, b.series_id) <= 50),
+candidates AS (
+    SELECT user_id, n.series_id, sum(similarity)::BIGINT AS score, count(*) AS n_sources
+    FROM viewed v JOIN neighbours n ON v.series_id = source
+    GROUP BY user_id, n.series_id)
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY score DESC, series_id)::INT AS rank,
+       series_id, score, n_sources
+FROM candidates ANTI JOIN viewed USING (user_id, series_id)
+QUALIFY rank <= 10
+"""

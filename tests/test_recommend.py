@@ -1,19 +1,21 @@
 import json
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from slatecraft.models import shortlist
-from slatecraft.models.model import Model, load_model
+from slatecraft.models import co_views
+from slatecraft.models.model import Model, load_model, save_model
+from slatecraft.models.probing import MISS_RATE, ClusterIndex
 from slatecraft.models.recommend import as_recommendations, best_items
 from slatecraft.models.scorers import DotProduct, Network
 from slatecraft.plans.inference import answer_requests, recommend
 from slatecraft.queries import inference, inference_sql
 from slatecraft.queries.preparation_sql import stages
-from slatecraft.sources.tables import read_published
+from slatecraft.sources.tables import read_published, read_table
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, run_sql
 
@@ -118,34 +120,53 @@ def test_layers_that_do_not_fit_together_are_refused():
         Network.from_layers([(np.ones((3, 4)), np.ones(3)), (np.ones((1, 2)), np.ones(1))])
 
 
-def share_of_hits(found, exact):
-    tenth_best = {row.user: row.logit for row in exact if row.rank == 10}
-    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
-    return np.mean([row.logit >= tenth_best[row.user] for row in found])
+def test_a_wide_network_can_be_loaded_again(spark, odd_dir, tmp_path):
+    model = replace(load_model(spark, odd_dir, "mf"), scorer=Network.random((128, 5000, 1), seed=0))
+    saved = save_model(model, str(tmp_path), {"variant": "mlp"})
+    assert load_model(spark, saved).scorer.widths == (128, 5000, 1)
 
 
-def test_a_shortlist_finds_nearly_all_with_far_fewer_pairs(spark, sample_dir, monkeypatch):
-    n_pairs = []
-
-    def counted(model, k):
-        n_pairs.append(model.users.count() * model.candidates.count())
-        return best_items(model, k)
-
-    monkeypatch.setattr(shortlist, "best_items", counted)
-    model = load_model(spark, sample_dir, "mf")
-    found = shortlist.nearly_best_items(model).collect()
-    assert share_of_hits(found, best_items(model).collect()) > 0.97
-    assert sum(n_pairs) < 0.5 * model.users.count() * model.candidates.count()
-
-
-def test_a_shortlist_grows_when_tastes_have_nothing_in_common(spark):
-    def vectors(key, n_rows, seed):
-        matrix = np.random.default_rng(seed).normal(size=(n_rows, 32))
-        return spark.createDataFrame(pa.table({key: range(n_rows), "vec": matrix.tolist()}))
-
-    model = Model(vectors("user", 2000, 1), vectors("item", 3000, 2), DotProduct(), 32)
-    found = shortlist.nearly_best_items(model, pilot_users=25).collect()
-    assert share_of_hits(found, best_items(model).collect()) > 0.97
+@pytest.mark.parametrize("folder", ["small_dir", "sample_dir", "odd_dir"])
+def test_approximate_lists_are_whole_ordered_and_nearly_all_hits(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = sorted(inference.approx_recommend_mf(spark, data_dir).collect())
+    exact = run_sql(inference_sql.RECOMMEND_MF, data_dir).to_pylist()
+    assert [row[:2] for row in found] == sorted((row["user_id"], row["rank"]) for row in exact)
+    assert found == sorted(found, key=lambda row: (row.user_id, -row.score))
+    assert len({(row.user_id, row.series_id) for row in found}) == len(found)
+
+    users, items = (brute_force.read_vectors(data_dir, f"{n}_factors") for n in ("user", "item"))
+    true_scores = [brute_force.sigmoid(users[r.user_id] @ items[r.series_id]) for r in found]
+    assert [row.score for row in found] == pytest.approx(true_scores)
+    tenth_best = {row["user_id"]: row["score"] for row in exact if row["rank"] == 10}
+    assert np.mean([row.score >= tenth_best[row.user_id] - 1e-12 for row in found]) > 0.95
+
+
+@pytest.mark.parametrize(
+    ("tastes", "share_of_pairs"), [("stored", 0.15), ("200 groups", 0.15), ("unrelated", 1)]
+)
+def test_clusters_save_pairs_wherever_tastes_have_structure(sample_dir, tastes, share_of_pairs):
+    rng = np.random.default_rng(0)
+    groups = rng.normal(size=(200, 64)) * (2 if tastes == "200 groups" else 0)
+    users, items = (rng.choice(groups, n) + rng.normal(size=(n, 64)) for n in (500, 3000))
+    if tastes == "stored":
+        stored = (brute_force.read_vectors(sample_dir, f"{n}_factors") for n in ("user", "item"))
+        users, items = (np.array(list(vectors.values())) for vectors in stored)
+    index = ClusterIndex(items)
+    _, logits = index.top(users, 10, MISS_RATE)
+    assert np.mean(logits >= np.sort(users @ items.T)[:, [-10]] - 1e-9) > 0.95
+    assert index.n_scored / len(users) + len(index.centres) < share_of_pairs * len(items)
+
+
+def test_clusters_of_fewer_items_than_wanted_give_them_all():
+    index = ClusterIndex(np.array([[1.0], [3.0], [3.0]]))
+    rows, logits = index.top(np.array([[1.0], [0.0]]), 10, 1)
+    assert rows.tolist() == [[1, 2, 0], [0, 1, 2]] and logits.tolist() == [[3, 3, 1], [0, 0, 0]]
+
+
+def test_neighbours_do_not_depend_on_how_heavy_viewers_are_tiled(spark, odd_dir, like_a_cluster):
+    viewed = co_views.viewed_movies(read_table(spark, odd_dir, "interactions"))
+    assert_same_rows(co_views.nearest_movies(viewed, 3, 2), co_views.nearest_movies(viewed, 3))
 
 
 def test_each_request_gets_one_response_or_is_set_aside(spark, odd_dir, tmp_path):
