@@ -3,9 +3,10 @@
 import argparse
 import datetime as dt
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +16,11 @@ from slatecraft.models.als import AlsSettings
 from slatecraft.models.settings import TrainingSettings, Variant, default_settings
 from slatecraft.plans import data, inference, reports, streams, training, workflow
 from slatecraft.session import build_session
+from slatecraft.sources.importing import LogFolder
 
 JOBS: dict[str, Callable] = {
     "ingest": data.ingest,
+    "import": data.import_logs,
     "describe": data.describe,
     "explore": reports.explore,
     "process": data.process,
@@ -27,9 +30,13 @@ JOBS: dict[str, Callable] = {
     "baselines": reports.evaluate_baselines,
     "train": training.train,
     "train-als": training.train_als,
+    "train-pairwise": training.train_pairwise,
     "tune": training.tune,
     "compare": training.compare,
     "fine-tune": training.fine_tune,
+    "search-further": training.search_further_training,
+    "add-newcomers": training.add_newcomers,
+    "co-views": inference.recommend_by_co_views,
     "recommend": inference.recommend,
     "answer": inference.answer_requests,
     "run-all": workflow.run_all,
@@ -38,11 +45,7 @@ JOBS: dict[str, Callable] = {
 }
 
 # Parameters of these types are spread into one option per field.
-_SETTINGS: dict[type, Callable] = {
-    PreparationSettings: PreparationSettings,
-    AlsSettings: AlsSettings,
-    TrainingSettings: default_settings,
-}
+_SETTINGS = (PreparationSettings, AlsSettings, TrainingSettings)
 
 _OPTION_TYPES: dict[object, dict] = {
     bool: {"action": "store_true"},
@@ -52,6 +55,13 @@ _OPTION_TYPES: dict[object, dict] = {
     str | None: {},
     Variant: {"choices": [variant.value for variant in Variant]},
     dt.date: {"type": parse_day, "metavar": "YYYY/MM/DD"},
+    Sequence[float]: {"type": float, "nargs": "+"},
+    Sequence[LogFolder]: {"type": LogFolder.parse, "nargs": "+", "metavar": "FORMAT:FOLDER"},
+    Mapping[str, Sequence[float]]: {
+        "type": json.loads,
+        "metavar": "JSON",
+        "help": 'the values to try for each setting, such as {"dropout": [0, 0.2]}',
+    },
 }
 
 
@@ -63,6 +73,14 @@ def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
+def _changed(settings, given: Mapping[str, object]):
+    """A job's default settings with the given options. Another variant brings its own defaults."""
+    changes = {field.name: given[field.name] for field in fields(settings) if field.name in given}
+    if (variant := changes.pop("variant", None)) and variant != settings.variant:
+        settings = default_settings(variant)
+    return replace(settings, **changes)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job: its required parameters are arguments, and the others options."""
     parser = argparse.ArgumentParser(prog="slatecraft", description=__doc__)
@@ -90,9 +108,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> object:
     given, job = vars(options), JOBS[options.job]
     arguments = {}
     for parameter in _parameters(job):
-        if build := _SETTINGS.get(parameter.annotation):
-            names = (field.name for field in fields(parameter.annotation))
-            arguments[parameter.name] = build(**{n: given[n] for n in names if n in given})
+        if parameter.annotation in _SETTINGS:
+            arguments[parameter.name] = _changed(parameter.default, given)
         elif parameter.name in given:
             arguments[parameter.name] = given[parameter.name]
     return job(spark, **arguments)

@@ -1,4 +1,5 @@
 import datetime as dt
+from dataclasses import replace
 from functools import wraps
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from slatecraft import cli
 from slatecraft.datasets.preparation import PreparationSettings
 from slatecraft.datasets.store import read_datasets
-from slatecraft.models.settings import default_settings
+from slatecraft.models.settings import PAIRWISE_SETTINGS, default_settings
 
 
 def run(spark, line):
@@ -37,3 +38,18 @@ def test_one_job_reads_the_output_folder_of_another(spark, small_dir, tmp_path):
     run(spark, f"ingest {small_dir} {tmp_path}/raw")
     run(spark, f"process {tmp_path}/raw {tmp_path}/datasets --history-size 3")
     assert len(read_datasets(spark, f"{tmp_path}/datasets").validation.first().user_history) == 3
+
+
+@pytest.mark.parametrize(
+    ("line", "name", "expected"),
+    [
+        ('tune in out --grid {"dropout":[0,0.2]}', "grid", {"dropout": [0, 0.2]}),
+        ("search-further in model out --weight-decays 0 0.5", "weight_decays", [0, 0.5]),
+        ("import out --events csv:s3a://bucket/a", "events", [("csv", "s3a://bucket/a")]),
+        ("train-pairwise in out --seed 4", "settings", replace(PAIRWISE_SETTINGS, seed=4)),
+    ],
+)
+def test_search_spaces_folders_and_own_defaults(monkeypatch, line, name, expected):
+    job = line.split()[0]
+    monkeypatch.setitem(cli.JOBS, job, wraps(cli.JOBS[job])(lambda _spark, **given: given))
+    assert run(None, line)[name] == expected
