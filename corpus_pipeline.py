@@ -28,7 +28,7 @@ MIN_LANGUAGE_SCORE = 0.1
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, as null and empty texts do."""
-    return apply_quality_rules(_wrapped(docs)).where("kept").select("row.*")
+    return _unwrapped(apply_quality_rules(_wrapped(docs)).where("kept"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not profiles:
         return docs
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identify_language(_wrapped(docs), profiles).where(is_known).select("row.*")
+    return _unwrapped(identify_language(_wrapped(docs), profiles).where(is_known))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +53,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut what repeats 13 words of an earlier document, and drop documents cut down to nothing."""
     cleaned = remove_repeated_passages(_wrapped(docs), window=13)
     was_cut = F.col("n_removed") > 0
-    changed = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", n_chars)
-    row = F.when(was_cut, changed).otherwise(F.col("row"))
     remaining = cleaned.where(~was_cut | (F.col("n_removed") < F.col("n_words")))
-    return remaining.select(row.alias("row")).select("row.*")
+    if "n_chars" in docs.columns:
+        new_length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(was_cut, new_length).otherwise(F.col("row.n_chars"))
+        remaining = remaining.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return _unwrapped(remaining)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,18 +82,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared folder as Parquet and read back, and the one before it
     is then freed.
     """
-    docs, previous = spark.read.parquet(table_path(sf_dir, "documents")), None
+    docs, written = spark.read.parquet(table_path(sf_dir, "documents")), None
     for _, stage in STAGES:
-        written = ScratchTable(stage(spark, docs, sf_dir))
-        if previous:
-            previous.drop()
-        docs, previous = written.rows, written
+        written = ScratchTable(stage(spark, docs, sf_dir), replacing=written)
+        docs = written.rows
     return docs
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole `row` out of reach of the columns that they add."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """What the operators read, and the rest of the `row` out of reach of the columns they add."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def main() -> None:
