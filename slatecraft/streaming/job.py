@@ -1,11 +1,10 @@
 """What all streaming jobs share: a file source, a checkpoint and tables to upsert into."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Sequence
 from typing import ClassVar
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,8 +69,7 @@ class StreamJob(ABC):
         )
         rows = self.select(stream)
         if self.once_per:
-            thinned = rows.mapInArrow(_without_copies, rows.schema)
-            rows = thinned.dropDuplicates(list(self.once_per))
+            rows = _first_arrivals(rows, self.once_per)
         if not is_one_file:
             # Each file announces itself by one more row, since `select` may drop all of its own.
             firsts = stream.where("_metadata.row_index = 0")
@@ -81,6 +79,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(store)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -105,8 +104,13 @@ class StreamJob(ABC):
         self.store(batch, batch_id)
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies in each task, since a stream's `dropDuplicates` would shuffle them all."""
-    for batch in batches:
-        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from rows.to_batches()
+def _first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key, in the batch in which it first arrives.
+
+    A stream's `dropDuplicates` would shuffle every copy, while an aggregation combines them in
+    each task. It gives out the keys of the current batch, and those seen in no other are new.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    others = (F.first(name).alias(name) for name in stream.columns if name not in key)
+    return stamped.groupBy(*key).agg(is_new, *others).where("_is_new").select(stream.columns)

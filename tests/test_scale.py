@@ -163,12 +163,15 @@ def test_shards_are_even_despite_a_hot_user(lopsided):
     shards.release()
 
 
-def test_a_stream_thins_out_copies_before_its_shuffle(spark, lopsided, tmp_path):
+def test_a_stream_thins_out_copies_before_its_shuffle(spark, lopsided, tmp_path, capsys):
     write_file(tmp_path / "in" / "copies.parquet", "interactions", [event(0, 1, 7, 7)] * 30_000)
     query = ItemCtrStream(spark, f"{tmp_path}/out", lopsided.impressions).start(f"{tmp_path}/in")
     query.awaitTermination()
     (state,) = query.lastProgress["stateOperators"]
-    assert state["numRowsTotal"] == 1 and state["customMetrics"]["numDroppedDuplicateRows"] < 10
+    query.explain()
+    plan = capsys.readouterr().out
+    assert state["numRowsTotal"] == 1 and "Arrow" not in plan
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_min", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, configure, capsys):
