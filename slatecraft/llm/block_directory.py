@@ -2,7 +2,8 @@
 
 Parsing each document against each reference block would take quadratic time, and a block that
 shares no window with a text cannot give it a long factor. So window hashes are brought together
-once, and every *stretch* of a document is pointed to earlier documents that share a hash with it.
+once, and every *stretch* of a document is pointed to stretches of earlier documents that share a
+hash with it.
 
 It is pointed to the nearest such document, not to the first. That is as good for finding a
 repeat, and no reference is then asked for one window by more than two documents, however common
@@ -18,18 +19,19 @@ from pyspark.sql import DataFrame
 
 from slatecraft.llm.batches import binary_array, is_run_start, raw_bytes, run_starts, slices
 from slatecraft.llm.text import Words, scramble
-from slatecraft.llm.workspace import spread
+from slatecraft.llm.workspace import in_turn
 
 STRETCH_WORDS = 64
 
-# An entry's `key` is the hash of a window. A lead's is the id of the document that it points to.
-_RECORD = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("stretch", "<i4")])
+_PLACE = [("doc_id", "<i8"), ("stretch", "<i4")]
+_ENTRY = np.dtype([("hash", "<i8"), *_PLACE])
+_LEAD = np.dtype([*_PLACE, ("source", "<i8"), ("source_stretch", "<i4")])
 
 
 def find_leads(docs: DataFrame, window: int, n_buckets: int) -> DataFrame:
-    """Rows (`doc_id`, `stretch`, `source`), with repeats, for documents without nulls.
+    """Rows (`doc_id`, `stretch`, `source`, `source_stretch`), with repeats, for non-null rows.
 
-    If a window starts in that stretch and occurs under a smaller id, one of the sources holds it.
+    If a window starts in a stretch and occurs under a smaller id, it starts in one of the sources.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,27 +39,26 @@ def find_leads(docs: DataFrame, window: int, n_buckets: int) -> DataFrame:
             for part in slices(batch["text"]):
                 leads, entries = _settle(_entries(batch[part], window))
                 # Entries are in order of hash, so equal shares of its range are runs of them.
-                yield _pack(entries, ((entries["key"] >> 32) + 2**31) * n_buckets >> 32, False)
+                yield _pack(entries, ((entries["hash"] >> 32) + 2**31) * n_buckets >> 32, False)
                 anywhere = (scramble(leads["doc_id"][:1]) % n_buckets).astype(np.int64)
                 yield _pack(leads, anywhere.repeat(len(leads)), True)
 
     def gather(bucket: pa.Table) -> pa.Table:
-        found, _ = _settle(_unpack(bucket.filter(pc.invert(bucket["settled"]))))
-        leads = np.concatenate([found, _unpack(bucket.filter(bucket["settled"]))])
-        columns = [leads[name].copy() for name in ("doc_id", "stretch", "key")]
-        return pa.table(columns, ["doc_id", "stretch", "source"])
+        found, _ = _settle(_unpack(bucket.filter(pc.invert(bucket["settled"])), _ENTRY))
+        leads = np.concatenate([found, _unpack(bucket.filter(bucket["settled"]), _LEAD)])
+        return pa.table({name: leads[name].copy() for name in _LEAD.names})
 
-    packed = docs.mapInArrow(emit, "bucket long, settled boolean, records binary")
-    buckets = spread(packed, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(gather, "doc_id long, stretch int, source long")
+    packed = docs.mapInArrow(emit, "bucket int, settled boolean, records binary")
+    schema = "doc_id long, stretch int, source long, source_stretch int"
+    return in_turn(packed, "bucket").applyInArrow(gather, schema)
 
 
 def _entries(docs: pa.RecordBatch, window: int) -> np.ndarray:
     words = Words(docs["text"])
     places = np.flatnonzero(words.room() >= window)
     owners = words.owners()[places]
-    entries = np.empty(len(places), _RECORD)
-    entries["key"] = words.window_hashes(window)[places].view(np.int64)
+    entries = np.empty(len(places), _ENTRY)
+    entries["hash"] = words.window_hashes(window)[places].view(np.int64)
     entries["doc_id"] = docs["doc_id"].to_numpy()[owners]
     entries["stretch"] = (places - words.offsets[owners]) // STRETCH_WORDS
     return entries
@@ -65,40 +66,42 @@ def _entries(docs: pa.RecordBatch, window: int) -> np.ndarray:
 
 def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Leads for the entries whose hash occurs here under a smaller id, and the rest by hash."""
-    entries = entries.take(np.argsort(entries["key"]))
-    is_new = is_run_start(entries["key"])
+    entries = entries.take(np.argsort(entries["hash"]))
+    is_new = is_run_start(entries["hash"])
     is_open = is_new & np.roll(is_new, -1)
     shared_at = np.flatnonzero(~is_open)
     entries[shared_at] = shared = _in_order(entries.take(shared_at))
 
-    of_new_doc = is_run_start(shared["key"], shared["doc_id"])
+    of_new_doc = is_run_start(shared["hash"], shared["doc_id"])
     first_of_doc = np.flatnonzero(of_new_doc)[np.cumsum(of_new_doc) - 1]
     is_earliest = is_new[shared_at[first_of_doc]]
     is_open[shared_at] = is_earliest & _is_first_copy(shared)
-    leads = shared[~is_earliest]
-    leads["key"] = shared["doc_id"][first_of_doc[~is_earliest] - 1]
+    later, earlier = shared.compress(~is_earliest), shared.take(first_of_doc[~is_earliest] - 1)
+    leads = np.empty(len(later), _LEAD)
+    leads["doc_id"], leads["stretch"] = later["doc_id"], later["stretch"]
+    leads["source"], leads["source_stretch"] = earlier["doc_id"], earlier["stretch"]
     leads = _in_order(leads)
     return leads.compress(_is_first_copy(leads)), entries.compress(is_open)
 
 
 def _in_order(records: np.ndarray) -> np.ndarray:
-    return records.take(np.lexsort([records[name] for name in reversed(_RECORD.names)]))
+    return records.take(np.lexsort([records[name] for name in reversed(records.dtype.names)]))
 
 
 def _is_first_copy(ordered: np.ndarray) -> np.ndarray:
-    return is_run_start(*(ordered[name] for name in _RECORD.names))
+    return is_run_start(*(ordered[name] for name in ordered.dtype.names))
 
 
-def _byte_planes(offsets: np.ndarray) -> Iterator[np.ndarray]:
+def _byte_planes(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """For each byte of a record in turn, where that byte of every record lies when packed.
 
     A packed run holds all first bytes, then all second bytes and so on. The high bytes of ids
     and stretches then lie together, and the shuffle's compression removes them.
     """
     lengths = np.diff(offsets)
-    places = np.repeat(offsets[:-1] * (_RECORD.itemsize - 1), lengths) + np.arange(offsets[-1])
+    places = np.repeat(offsets[:-1] * (width - 1), lengths) + np.arange(offsets[-1])
     strides = np.repeat(lengths, lengths)
-    for _ in range(_RECORD.itemsize):
+    for _ in range(width):
         yield places
         places += strides
 
@@ -108,16 +111,16 @@ def _pack(records: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordB
     firsts = run_starts(buckets)
     offsets = np.append(firsts, len(records))
     data = np.empty(records.nbytes, np.uint8)
-    for byte, places in enumerate(_byte_planes(offsets)):
-        data[places] = records.view(np.uint8)[byte :: _RECORD.itemsize]
-    packed = binary_array(data, offsets * _RECORD.itemsize).cast(pa.binary())
-    columns = [buckets[firsts], np.full(len(firsts), settled), packed]
+    for byte, places in enumerate(_byte_planes(offsets, records.itemsize)):
+        data[places] = records.view(np.uint8)[byte :: records.itemsize]
+    packed = binary_array(data, offsets * records.itemsize).cast(pa.binary())
+    columns = [buckets[firsts].astype(np.int32), np.full(len(firsts), settled), packed]
     return pa.record_batch(columns, ["bucket", "settled", "records"])
 
 
-def _unpack(rows: pa.Table) -> np.ndarray:
+def _unpack(rows: pa.Table, kind: np.dtype) -> np.ndarray:
     data, byte_offsets = raw_bytes(rows["records"].combine_chunks())
     records = np.empty(len(data), np.uint8)
-    for byte, places in enumerate(_byte_planes(byte_offsets // _RECORD.itemsize)):
-        records[byte :: _RECORD.itemsize] = data.take(places)
-    return records.view(_RECORD)
+    for byte, places in enumerate(_byte_planes(byte_offsets // kind.itemsize, kind.itemsize)):
+        records[byte :: kind.itemsize] = data.take(places)
+    return records.view(kind)

@@ -14,18 +14,18 @@ _FIRST_STRIDE = 128
 
 
 def factor_block(rows: pa.Table, window: int) -> pa.Table:
-    """The factors, of `window` words or more, that excerpts take from earlier references.
+    """The factors, of `window` words or more, that texts take from references with smaller ids.
 
-    All rows have a `doc_id` and a `text`. An excerpt also has the `text_key` of its document and
-    the word at which it `start`s there; a reference has nulls for these.
+    Each row is an excerpt: the `doc_id` and `text_key` of its document, the word at which it
+    `start`s there, its `text`, and whether it `is_reference` or is to be parsed.
     """
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "text_key", "start")])
     words = Words(rows["text"].combine_chunks())
     owners, doc_ids = words.owners(), rows["doc_id"].to_numpy()
-    is_reference = rows["start"].is_null().to_numpy()
+    is_reference = rows["is_reference"].to_numpy()
     parser = _Parser(words, doc_ids[owners], is_reference[owners], window)
     at, length, source = np.array(list(parser.factors()), np.int64).reshape(-1, 3).T
-    in_document = rows["start"].fill_null(0).to_numpy() - words.offsets[:-1]
+    in_document = rows["start"].to_numpy() - words.offsets[:-1]
     start = at + in_document[owners[at]]
     origin = doc_ids[owners[source]], source + in_document[owners[source]]
     columns = [rows["text_key"].take(owners[at]), start, start + length, *origin]

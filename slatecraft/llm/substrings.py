@@ -2,7 +2,8 @@
 
 The corpus is its own reference, dealt into blocks of bounded size by a hash of the id. A
 directory sends each part of a document to the blocks that can match it, where it is parsed
-greedily against the documents with smaller ids. The long factors are the duplicate spans.
+greedily against the documents with smaller ids. The long factors are the duplicate spans. Of a
+block's own documents, only the parts that some text could match are brought together.
 """
 
 from collections.abc import Iterator
@@ -18,13 +19,13 @@ from slatecraft.llm.batches import binary_array, column_function, offsets_of, ru
 from slatecraft.llm.block_directory import STRETCH_WORDS, find_leads
 from slatecraft.llm.relative_lz import FACTOR_COLUMNS, factor_block
 from slatecraft.llm.text import Words, as_text, text_key
-from slatecraft.llm.workspace import parts_for, spread, workspace
+from slatecraft.llm.workspace import in_turn, parts_for, workspace
 from slatecraft.sources.scratch import materialize
 
 WINDOW = 13
 BLOCK_BYTES = 4 * 2**20
 
-_EXCERPTS = "block long, doc_id long, text_key string, start long, text string"
+_EXCERPTS = "block int, is_reference boolean, doc_id long, text_key string, start long, text string"
 _FACTORS = "text_key string, start long, end long, source_doc_id long, source_start long"
 
 
@@ -46,7 +47,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be 1 at least")
-    found = _find_spans(docs, window, block_bytes)
+    found = _never_broadcast(_find_spans(docs, window, block_bytes))
     keyed = docs.withColumn("spans", text_key())
     joined = keyed.join(found, keyed["spans"] == found["text_key"], "left")
     with_spans = joined.drop(keyed["spans"], found["text_key"])
@@ -68,41 +69,51 @@ def _find_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text")).dropna()
     with workspace(docs.sparkSession) as store:
         n_blocks = parts_for(docs.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
-
-        def block_of(doc_id: str) -> Column:
-            return F.pmod(F.xxhash64(doc_id), F.lit(n_blocks)).alias("block")
-
-        leads = store(find_leads(docs, window, n_blocks).distinct())
-        stretches = F.sort_array(F.collect_set(F.struct(block_of("source"), "stretch")))
-        wanted = store(leads.groupBy("doc_id").agg(stretches.alias("stretches")))
-        sources = store(leads.select(F.col("source").alias("doc_id")).distinct())
-
-        to_parse = docs.join(wanted, "doc_id").withColumn("text_key", text_key())
-        excerpts = to_parse.mapInArrow(partial(_excerpts, window=window), _EXCERPTS)
-        references = docs.join(sources, "doc_id").select("*", block_of("doc_id"))
-        rows = excerpts.unionByName(references, allowMissingColumns=True).distinct()
-        blocks = spread(rows, "block").groupBy("block")
-        factors = blocks.applyInArrow(lambda block: factor_block(block, window), _FACTORS)
-        spans = F.sort_array(F.collect_list(F.struct(*FACTOR_COLUMNS[1:])))
+        leads = find_leads(docs, window, n_blocks).distinct()
+        block = F.pmod(F.xxhash64("source"), F.lit(n_blocks)).cast("int").alias("block")
+        both_ends = F.stack(
+            F.lit(2), "doc_id", F.lit(False), "stretch", "source", F.lit(True), "source_stretch"
+        )
+        needed = leads.select(block, both_ends.alias("doc_id", "is_reference", "stretch"))
+        stretches = F.sort_array(F.collect_set(F.struct("block", "is_reference", "stretch")))
+        wanted = store(needed.groupBy("doc_id").agg(stretches.alias("stretches")))
+
+        involved = docs.join(_never_broadcast(wanted), "doc_id").withColumn("text_key", text_key())
+        excerpts = involved.mapInArrow(partial(_excerpts, window=window), _EXCERPTS)
+        blocks = in_turn(excerpts, "block")
+        factors = blocks.applyInArrow(lambda rows: factor_block(rows, window), _FACTORS)
+        spans = F.sort_array(F.collect_set(F.struct(*FACTOR_COLUMNS[1:])))
         return materialize(factors.groupBy("text_key").agg(spans.alias("spans")))
 
 
+def _never_broadcast(per_document: DataFrame) -> DataFrame:
+    """Such lists are far larger in memory than on disk. A hash join also leaves texts unsorted."""
+    return per_document.hint("shuffle_hash")
+
+
+def _distinct_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices without the repeated rows of each batch, whose excerpts would all go to one block."""
+    for batch in batches:
+        distinct = batch.take(pc.index_in(pc.unique(batch["text_key"]), batch["text_key"]))
+        yield from (distinct[part] for part in slices(distinct["text"]))
+
+
 def _excerpts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The text of each run of stretches that go to one block, with the rest of its last window."""
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for docs in _distinct_slices(batches):
         words = Words(docs["text"])
         owners = pc.list_parent_indices(docs["stretches"]).to_numpy()
-        wanted = docs["stretches"].flatten()
-        blocks, stretches = (np.array(wanted.field(name), int) for name in ("block", "stretch"))
-        firsts = run_starts(owners, blocks, stretches - np.arange(len(stretches)))
+        blocks, is_reference, stretches = map(np.array, docs["stretches"].flatten().flatten())
+        firsts = run_starts(owners, blocks, is_reference, stretches - np.arange(len(stretches)))
         n_windows = np.diff(firsts, append=len(stretches)) * STRETCH_WORDS
-        owners, starts = owners[firsts], stretches[firsts] * STRETCH_WORDS
+        owners, starts = owners[firsts], stretches[firsts].astype(np.int64) * STRETCH_WORDS
         begins = words.offsets[owners] + starts
         ends = np.minimum(begins + n_windows + window - 1, words.offsets[owners + 1])
         bounds = zip(words.starts[begins], words.ends[ends - 1])
         yield pa.record_batch(
             {
                 "block": blocks[firsts],
+                "is_reference": is_reference[firsts],
                 "doc_id": docs["doc_id"].take(owners),
                 "text_key": docs["text_key"].take(owners),
                 "start": starts,

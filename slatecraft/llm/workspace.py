@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from slatecraft.sources.scratch import ScratchTable
 
@@ -36,4 +36,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would merge partitions of few bytes, however much work their rows cause.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_n_partitions(rows), *keys)
+
+
+def in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by an integer from 0, giving each shuffle partition equally many groups."""
+    return rows.repartitionById(_n_partitions(rows), number).groupBy(number)
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,9 +15,11 @@ from tests.llm.made_up import ODD_TEXTS, documents, words
 
 
 def factors(references, text, window):
-    rows = [{"doc_id": i, "text": reference} for i, reference in enumerate(references)]
-    excerpt = {"doc_id": len(rows), "text": text, "text_key": "key", "start": 0}
-    found = factor_block(pa.Table.from_pylist([excerpt, *rows]), window)
+    rows = [
+        {"doc_id": i, "text_key": "", "start": 0, "text": own, "is_reference": i < len(references)}
+        for i, own in enumerate([*references, text])
+    ]
+    found = factor_block(pa.Table.from_pylist(rows[::-1]), window)
     return [tuple(factor.values())[1:] for factor in found.to_pylist()]
 
 
