@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from slatecraft.llm.batches import offsets_of
 from slatecraft.llm.text import odd_multipliers
 from slatecraft.llm.workspace import Store
+from slatecraft.operators.ranking import top_rows
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class Forest:
     min_depth: int = 5
     max_depth: int = 17
     leaf_size: int = 8
+    n_nearest: int = 6
     rows_per_task: int = 100_000
 
     @classmethod
@@ -57,20 +59,33 @@ class Forest:
         shared = store(entries.groupBy("region").count().where(F.col("count") > 1))
         n_salts = F.ceil(F.col("count") / self.rows_per_task)
         salt = F.pmod(F.xxhash64("region", "doc_id"), n_salts)
-        order = Window.partitionBy("region", salt).orderBy("path", "doc_id")
+        # As one key, region and salt get a shuffle of their own instead of that of the join.
+        order = Window.partitionBy(F.xxhash64("region", salt)).orderBy("path", "doc_id")
         following = F.collect_list(F.struct("doc_id", "size", "path"))
-        placed = entries.join(shared, "region").withColumn(
+        placed = entries.join(shared.hint("shuffle_hash"), "region").withColumn(
             "next", following.over(order.rowsBetween(1, self.leaf_size))
         )
         measured = placed.withColumn("next", F.transform("next", self._with_common_prefix))
 
-        # Descend until the leaf is small enough, but never past the nearest neighbour.
-        nearest, too_far = (F.get("next", place)["depth"] for place in (0, self.leaf_size - 1))
+        # Descend until the leaf is small enough, but keep the next document in any case.
         crowded = F.col("count") > self.leaf_size
-        depth = F.when(crowded, F.least(nearest, too_far + 1)).otherwise(self.min_depth)
-        leaf = F.filter(F.slice("next", 1, self.leaf_size - 1), lambda n: n["depth"] >= depth)
+        too_far = F.coalesce(F.get("next", self.leaf_size - 1)["depth"], F.lit(self.min_depth))
+        depth = F.when(crowded, too_far + 1).otherwise(self.min_depth)
+        leaf = F.filter("next", lambda other, place: (other["depth"] >= depth) | (place == 0))
         return measured.select("doc_id", "size", crowded.alias("crowded"), leaf.alias("partners"))
 
+    def partners(self, neighbours: DataFrame) -> DataFrame:
+        """Each document's `doc_id` and `size` with each `partner` that it should be compared to.
+
+        These are all its `neighbours` in sparse regions. From crowded ones, they are the
+        `n_nearest` with the longest common prefixes, summed over the trees.
+        """
+        pairs = neighbours.select("*", F.explode("partners").alias("partner"))
+        columns = ["doc_id", "size", F.col("partner").dropFields("depth").alias("partner")]
+        closeness = pairs.where("crowded").groupBy(columns).agg(F.sum("partner.depth").alias("sum"))
+        nearest = top_rows(closeness, self.n_nearest, [F.desc("sum"), "partner"], per=["doc_id"])
+        return pairs.where("not crowded").select(columns).union(nearest.drop("sum", "rank"))
+
     def _entries(self, signed: DataFrame) -> DataFrame:
         """Each document in each tree: its `region`, and the `path` of labels below that."""
         trees = signed.withColumns(

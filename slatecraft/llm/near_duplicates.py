@@ -47,8 +47,7 @@ def find_near_duplicates(
         texts = store(texts.dropDuplicates(["text_key"]))
         crowds = PrefixIndex(texts.where("crowded"), similarity, store)
 
-        with_partner = neighbours.withColumn("partner", F.explode("partners"))
-        candidates = similarity.candidates(with_partner, F.col("partner"))
+        candidates = similarity.candidates(forest.partners(neighbours), F.col("partner"))
         confirmed = confirm(candidates.union(crowds.pairs_with_hubs()), texts, similarity, store)
         components = connected_components(copies.union(confirmed), store)
         missing = confirm(crowds.pairs_across(components), texts, similarity, store)

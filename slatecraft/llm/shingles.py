@@ -79,9 +79,10 @@ def confirm(
     row, column = (F.pmod(F.xxhash64(end), F.lit(side)) for end in "ab")
     pairs = pairs.select("a", "b", (row * side + column).alias("tile"))
     n_salts = F.ceil(F.count("*") / (2 * n_pairs / n_tiles)).alias("n_salts")
-    salts = store(pairs.groupBy("tile").agg(n_salts))
-    salted = F.col("tile") + side**2 * F.pmod(F.xxhash64("a", "b"), F.col("n_salts"))
-    pairs = pairs.join(salts, "tile").select("a", "b", salted.alias("tile"))
+    overfull = store(pairs.groupBy("tile").agg(n_salts).where(F.col("n_salts") > 1))
+    salt = F.pmod(F.xxhash64("a", "b"), F.coalesce("n_salts", F.lit(1)))
+    salted = (F.col("tile") + side**2 * salt).alias("tile")
+    pairs = store(pairs.join(overfull, "tile", "left").select("a", "b", salted))
     members = pairs.select("tile", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     members = members.join(texts.select("doc_id", "text"), "doc_id")
 
