@@ -92,10 +92,8 @@ def apply_quality_rules(
         raise ValueError(f"unknown measures: {', '.join(sorted(unknown))}")
     text = F.coalesce("text", F.lit(""))
     report = _let(_counts(text, stop_words), lambda counts: _judged(counts, thresholds))
-    added = {*COUNTS, "failed_rules", "kept"}
-    others = [docs[place] for place, name in enumerate(docs.columns) if name.lower() not in added]
     # Unpacked by `inline`, the report is computed once per row even under a filter on `kept`.
-    return docs.select(*others, F.inline(F.array(report)))
+    return docs.drop(*COUNTS, "failed_rules", "kept").select("*", F.inline(F.array(report)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

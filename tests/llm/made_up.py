@@ -86,7 +86,7 @@ def write_corpus(folder: Path, empty: bool = False) -> str:
     ]
     pages = [*enumerate(urls), (3, urls[3]), (None, urls[6])]
 
-    clashing = "kept score ids length start rank host verdict license n_words component_id".split()
+    clashing = "kept Score ids length start rank host verdict license n_words component_id a.b".split()
     tables = {
         "documents": (docs, {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()}),
         "embeddings": (embeddings, {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
