@@ -3,7 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
 Each stage takes the session, all that the stage before it kept, and the folder of tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names and nulls; the last reads
+only `doc_id` and `text`. Every stage reads whole texts, counts a null text as empty, and gives an
+empty table for an empty one. The two filters judge each row alone, repeated or without an id.
 """
 
 import argparse
@@ -45,12 +47,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their 5-word shingles, keep the one with the least id."""
+    """Of documents linked by 80% of their 5-word shingles, keep the one with the least id.
+
+    Of rows that share an id, one stays. Rows without an id or without words are linked to none.
+    """
     return drop_near_duplicates(docs, Similarity(5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what repeats 13 words of an earlier document, and drop documents cut down to nothing."""
+    """Cut what repeats 13 words of an earlier document, and drop documents cut down to nothing.
+
+    `n_chars` follows the cut. Any other row stays as it is, even one without an id or a word.
+    """
     cleaned = remove_repeated_passages(_wrapped(docs), window=13)
     was_cut = F.col("n_removed") > 0
     remaining = cleaned.where(~was_cut | (F.col("n_removed") < F.col("n_words")))
@@ -62,7 +70,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document: its ids, their checksum, and its place in a sequence."""
+    """Every piece of every row: its ids, their checksum, and its place in a sequence.
+
+    An empty text is one piece of just the end id. Pieces of equal length fill slots in any order.
+    """
     pieces = cut_into_pieces(docs, vocabulary_path("word_bpe_49k.json"), end_id=1)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
