@@ -83,7 +83,9 @@ def build_encoder(
     def encode(text: str) -> list[int]:
         return [token for piece in split(text) for token in transduce(piece.encode())]
 
-    return ChunkedEncoder(lambda texts: map(encode, texts))
+    return ChunkedEncoder(
+        lambda texts: pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
+    )
 
 
 class Decoder:

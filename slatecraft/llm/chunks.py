@@ -7,76 +7,79 @@ those of its chunks end to end. Most chunks recur, and are then only looked up.
 
 import string
 import unicodedata
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, islice
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from slatecraft.llm.batches import binary_array, list_array, offsets_of, raw_bytes
+from slatecraft.llm.batches import binary_array, flat_lists, list_array, raw_bytes
 
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_000_000
 
-Encode = Callable[[Sequence[str]], Iterable[Sequence[int]]]
+# Every call goes over the whole cache once, so it is best given this many bytes of text.
+BYTES_AT_ONCE = 2**23
+
+# From an array of strings to the list of 32-bit ids of each.
+Encode = Callable[[pa.Array], pa.Array]
 
 # Places where a tokenizer would give itself away if it looked across the cuts.
-_PROBE = "It's 12345 cafés, don't. A.b (x):\n\n\tfoo_bar  baz!\r\n  «y»   z...\n-1 'sl I'LL \n"
+_PROBE = "It's 12345 cafés, don't. A.b (x):\n\n\tfoo_bar  baz!\r\n  «y» \xa0 z...\n-1 'sl\nI'LL \n"
 _SOLID, _LETTER = 1, 2
-_NEW_CHUNKS_AT_ONCE = 8192
 
 
 class ChunkedEncoder:
     """Applies `encode` to texts through a cache of chunks.
 
-    A tokenizer that encodes a probe text differently in chunks is given whole texts instead.
+    `encode_chunks` may give a faster way to the same ids for chunks. A tokenizer that encodes a
+    probe text differently in chunks is given whole texts instead.
     """
 
-    def __init__(self, encode: Encode, capacity: int = CACHED_CHUNKS):
-        self._encode, self._capacity = encode, capacity
-        self._cache: dict[str, bytes] = {}
+    def __init__(
+        self, encode: Encode, encode_chunks: Encode | None = None, capacity: int = CACHED_CHUNKS
+    ):
+        self._encode, self._encode_chunks = encode, encode_chunks or encode
+        self._capacity = capacity
+        self._known = self._known_ids = pa.array([], pa.large_binary())
         self._cuts_after, self._kind_ending_in = _cutting_tables()
-        in_chunks = self._encode_chunked(pa.array([_PROBE]))
-        self.is_chunked = in_chunks.equals(list_array(*self._encode_flat([_PROBE])))
+        probe = pa.array([_PROBE])
+        self.is_chunked = self._encode_chunked(probe).equals(encode(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text."""
-        if self.is_chunked:
-            return self._encode_chunked(texts)
-        return list_array(*self._encode_flat(texts.to_pylist()))
-
-    def _encode_flat(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = list(self._encode(texts))
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
+        return self._encode_chunked(texts) if self.is_chunked else self._encode(texts)
 
     def _encode_chunked(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = raw_bytes(texts)
         cuts = self._cuts(data, text_offsets)
-        chunks = pc.dictionary_encode(binary_array(data, cuts))
-        distinct = chunks.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, id_offsets = raw_bytes(self._look_up(distinct.tolist()).take(chunks.indices))
+        ids, id_offsets = raw_bytes(self._look_up(binary_array(data, cuts)))
         return list_array(ids.view(np.int32), id_offsets[np.searchsorted(cuts, text_offsets)] // 4)
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        wanted = self._cuts_after.take(data)
-        places = np.flatnonzero(wanted[2:]) + 2
+        wanted = np.frombuffer(data.tobytes().translate(self._cuts_after), np.uint8)
+        places = np.flatnonzero(wanted[2:] > 0) + 2
         kinds = self._kind_ending_in[data[places - 2], data[places - 1]]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places[kinds >= wanted[places]]] = True
+        is_cut[places] = kinds >= wanted[places]
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, chunks: list[str]) -> pa.Array:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk, as the bytes of 32-bit integers."""
-        if len(self._cache) > self._capacity:
-            # Frequent chunks are met early, so the older entries are the ones worth keeping.
-            self._cache = dict(islice(self._cache.items(), self._capacity * 3 // 4))
-        new = [chunk for chunk in chunks if chunk not in self._cache]
-        for first in range(0, len(new), _NEW_CHUNKS_AT_ONCE):
-            some = new[first : first + _NEW_CHUNKS_AT_ONCE]
-            packed = binary_array(*self._encode_flat(some)).to_numpy(zero_copy_only=False)
-            self._cache.update(zip(some, packed))
-        return pa.array(list(map(self._cache.__getitem__, chunks)), pa.large_binary())
+        coded = pc.dictionary_encode(chunks)
+        # The cache is probed against the distinct chunks, whose hash table is the smaller one.
+        places = pc.index_in(self._known, coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        new_ids = binary_array(*flat_lists(self._encode_chunks(new.cast(pa.large_string()))))
+        known = pa.concat_arrays([self._known, new])
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        # Frequent chunks are met early, so a full cache keeps its older entries.
+        n_kept = len(ids) if len(ids) <= self._capacity else self._capacity * 3 // 4
+        self._known, self._known_ids = known[:n_kept], ids[:n_kept]
+        return ids.take(rows).take(coded.indices)
 
 
 def _cutting_tables() -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatecraft.llm.batches import binary_array, offsets_of, slices
+from slatecraft.llm.chunks import BYTES_AT_ONCE
 from slatecraft.llm.text import as_text
 from slatecraft.llm.tokenizing import encode_documents, load_tokenizer
 from slatecraft.sources.scratch import materialize
@@ -45,7 +46,8 @@ def cut_into_pieces(
     encoder = load_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        parts = (batch[part] for batch in batches for part in slices(batch["text"], BYTES_AT_ONCE))
+        for rows in parts:
             ids, offsets = encode_documents(encoder.get(), rows["text"], end_id)
             n_pieces = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(rows)), n_pieces)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slatecraft.llm.batches import SLICE_SIZE, binary_array, offsets_of, runs, slices
+from slatecraft.llm.chunks import BYTES_AT_ONCE
 from slatecraft.llm.text import as_text
 from slatecraft.llm.token_files import PLACE_COLUMNS, SETTINGS_FILE, TokenFiles
 from slatecraft.llm.tokenizing import ID_TYPE, encode_documents, highest_id, load_tokenizer
@@ -136,7 +137,7 @@ def _write_shards(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         shard, n_written = TaskContext.get().partitionId() * _SHARDS_PER_TASK, 0
         for batch in batches:
-            for part in slices(batch["text"], min(SLICE_SIZE, shard_tokens)):
+            for part in slices(batch["text"], min(BYTES_AT_ONCE, shard_tokens)):
                 if n_written >= shard_tokens:
                     shard, n_written = shard + 1, 0
                 ids, offsets = encode_documents(encoder.get(), batch["text"][part], end_id)

@@ -5,15 +5,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from slatecraft.llm.batches import PerWorker, flat_lists
+from slatecraft.llm.batches import PerWorker, flat_lists, list_array, offsets_of, raw_bytes, slices
 from slatecraft.llm.chunks import ChunkedEncoder
 
 # In a binary column, ids are little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
+# One blank, then letters that keep their number of bytes in lower case and in composed form.
+_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_CALL_BYTES = 8192
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Where a vocabulary file is: in `folder`, or else in the one that TOKENIZER_DIR names."""
@@ -30,15 +35,48 @@ def load_tokenizer(spark: SparkSession, path: str) -> PerWorker[ChunkedEncoder]:
 
 
 def _build_encoder(definition: str) -> ChunkedEncoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return ChunkedEncoder(
-        lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    )
+    library = _LibraryEncoder(definition)
+    return ChunkedEncoder(library.encode, library.encode_chunks)
+
+
+class _LibraryEncoder:
+    """A tokenizer of the library, for Arrow arrays."""
+
+    def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        widths = {i: len(token.removesuffix(suffix)) for token, i in tokenizer.get_vocab().items()}
+        self._widths = np.array([widths.get(i, 0) for i in range(max(widths) + 1)])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
+
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_word = np.asarray(pc.match_substring_regex(chunks, _PLAIN_WORD))
+        ways = (chunks.filter(~is_word), self.encode), (chunks.filter(is_word), self._encode_words)
+        ids = [encode(some[part]) for some, encode in ways for part in slices(some, _CALL_BYTES)]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as one text, which halves the library's time, and part the ids again.
+
+        A byte-level token has one character per byte, so the widths of the tokens tell where each
+        word ends, with or without the blank before it. If they do not, each is encoded alone.
+        """
+        data, offsets = raw_bytes(words)
+        ids, _ = flat_lists(self.encode(pa.array([data.tobytes()], pa.string())))
+        reached = offsets_of(self._widths[ids])
+        for ends in (offsets, offsets - np.arange(len(offsets))):
+            places = reached.searchsorted(ends)
+            if places[-1] == len(ids) and np.array_equal(reached[places], ends):
+                return list_array(ids, places)
+        return self.encode(words)
 
 
 def highest_id(path: str) -> int:

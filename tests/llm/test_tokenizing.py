@@ -3,6 +3,9 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import WordPiece
+from tokenizers.pre_tokenizers import Whitespace
 
 from slatecraft.llm.batches import slices
 from slatecraft.llm.chunks import ChunkedEncoder
@@ -22,6 +25,7 @@ def test_chunks_give_the_ids_of_whole_texts(spark, name):
     @settings(deadline=None, max_examples=500)
     @given(st.lists(st.text("asΣİ l'é.=<!…1\n\t\x1c\x85\xa0 日̸́ʹ") | st.text()))
     @example(["İ<"])
+    @example([" ".join(f"{chr(code)}a\nB{chr(code)}" for code in range(0x250))])
     def check(texts):
         ids = encoder.encode(pa.array(texts, pa.string())).to_pylist()
         assert ids == list(map(whole_text_encoder(name), texts))
@@ -29,15 +33,27 @@ def test_chunks_give_the_ids_of_whole_texts(spark, name):
     check()
 
 
+def on_arrays(encode):
+    return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
+
+
+def test_words_are_parted_rightly_for_a_tokenizer_that_is_not_byte_level(spark, tmp_path):
+    tokenizer = Tokenizer(WordPiece({"?": 0, "ab": 1, "##ab": 2, "é": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = Whitespace()
+    tokenizer.save(f"{tmp_path}/pieces.json")
+    encoder = load_tokenizer(spark, f"{tmp_path}/pieces.json").get()
+    assert encoder.encode(pa.array(["ab abab xyz é ab"])).to_pylist() == [[1, 1, 2, 0, 3, 1]]
+
+
 def test_a_full_cache_changes_nothing():
     encode = whole_text_encoder(VOCABULARIES[0])
-    encoder = ChunkedEncoder(lambda texts: map(encode, texts), capacity=20)
+    encoder = ChunkedEncoder(on_arrays(encode), capacity=20)
     for text in (prose(100, seed) for seed in range(5)):
         assert encoder.encode(pa.array([text])).to_pylist() == [encode(text)]
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
-    encoder = ChunkedEncoder(lambda texts: [[len(text)] for text in texts])
+    encoder = ChunkedEncoder(on_arrays(lambda text: [len(text)]))
     assert encoder.encode(pa.array(["three whole words"])).to_pylist() == [[17]]
 
 
