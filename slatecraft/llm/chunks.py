@@ -18,7 +18,7 @@ from slatecraft.llm.batches import binary_array, flat_lists, list_array, raw_byt
 CACHED_CHUNKS = 1_000_000
 
 # Every call goes over the whole cache once, so it is best given this many bytes of text.
-BYTES_AT_ONCE = 2**23
+BYTES_AT_ONCE = 2**22
 
 # From an array of strings to the list of 32-bit ids of each.
 Encode = Callable[[pa.Array], pa.Array]
@@ -66,6 +66,8 @@ class ChunkedEncoder:
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk, as the bytes of 32-bit integers."""
+        # The cache is copied as it grows, and the allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         coded = pc.dictionary_encode(chunks)
         # The cache is probed against the distinct chunks, whose hash table is the smaller one.
         places = pc.index_in(self._known, coded.dictionary)
