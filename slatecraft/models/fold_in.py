@@ -61,12 +61,14 @@ class _Search(NamedTuple):
         cost, gradient = terms[0] + vec @ vec / 2, terms[1 : 1 + width] + vec
         if not np.isfinite(terms).all():
             raise ValueError("the stored vectors must be finite")
-        if np.linalg.norm(gradient) <= TOLERANCE:
+        curvature = terms[1 + width :].reshape(width, width) + np.eye(width)
+        move = np.linalg.solve(curvature, gradient)
+        # Rounding keeps the gradient of very many examples from vanishing, but not the step.
+        if np.linalg.norm(gradient) <= TOLERANCE or np.linalg.norm(move) <= TOLERANCE**2:
             return _Search(vec, cost, vec, is_done=True)
         if cost > self.cost * (1 + 1e-12):
             return self._replace(vec=(vec + self.best) / 2)
-        curvature = terms[1 + width :].reshape(width, width) + np.eye(width)
-        return _Search(vec - np.linalg.solve(curvature, gradient), cost, vec)
+        return _Search(vec - move, cost, vec)
 
 
 def fold_in(
