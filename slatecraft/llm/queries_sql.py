@@ -85,7 +85,7 @@ fitted AS (
             FROM sites
             WHERE (host = site OR ends_with(host, '.' || site))
               AND starts_with(path, prefix)) AS fit,
-           [word FOR word IN {list(SPAM_KEYWORDS)} IF contains(host, word)][1] AS keyword
+           [word FOR word IN {list(SPAM_KEYWORDS)} IF contains('.' || host, word)][1] AS keyword
     FROM parsed)
 SELECT page_id, host, path, fit.name AS rule,
        coalesce(fit.verdict, if(keyword IS NULL, 'allow', 'block')) AS verdict,

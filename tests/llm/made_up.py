@@ -82,6 +82,7 @@ def write_corpus(folder: Path, empty: bool = False) -> str:
         "http://É.com/de/é\n",
         "x?y=://casino.com/fr/://z",
         "http://casino.net",
+        "http://ads-x.net/",
         "http://cheap-pills.net/" + "long/" * 2000,
     ]
     pages = [*enumerate(urls), (3, urls[3]), (None, urls[6])]
