@@ -22,7 +22,7 @@ class AlsSettings:
 
     width: int = 64
     iterations: int = 5
-    regularization: float = 0.3
+    regularization: float = 0.9
     confidence: float = 1.0
     seed: int = 0
 

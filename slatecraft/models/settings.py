@@ -43,7 +43,7 @@ class TrainingSettings:
     width: int = 64
     start_deviation: float = 0.01
     start_user_mean: float = 0.0
-    vector_rate: float = 0.005
+    vector_rate: float = 0.01
     network_rate: float = 0.001
     hidden_layers: int = 3
     dropout: float = 0.1
@@ -73,9 +73,9 @@ class TrainingSettings:
 
 
 _DEFAULTS = {
-    Variant.MF: TrainingSettings(Variant.MF, vector_rate=0.01),
+    Variant.MF: TrainingSettings(Variant.MF, vector_rate=0.005),
     Variant.MLP: TrainingSettings(Variant.MLP, max_epochs=2),
-    Variant.MF_HISTORY: TrainingSettings(Variant.MF_HISTORY, vector_rate=0.02),
+    Variant.MF_HISTORY: TrainingSettings(Variant.MF_HISTORY),
     Variant.MLP_HISTORY: TrainingSettings(Variant.MLP_HISTORY),
 }
 
