@@ -40,8 +40,9 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark):
     assert {piece.sequence_id for piece in pieces} == {0}
 
 
+# Of the sound texts, 15 and those from 20 on are copies, and 17 only repeats the start of 14.
 @pytest.mark.parametrize(
-    "folder, ids", [("odd_corpus", {None, 14, 16, 17, 18, 19}), ("empty_corpus", set())]
+    "folder, ids", [("odd_corpus", {None, 14, 16, 18, 19}), ("empty_corpus", set())]
 )
 def test_the_whole_pipeline_takes_odd_and_empty_tables(spark, request, folder, ids):
     pieces = corpus_pipeline.run(spark, request.getfixturevalue(folder))
