@@ -28,7 +28,7 @@ class Forest:
     max_depth: int = 17
     leaf_size: int = 8
     n_nearest: int = 6
-    rows_per_task: int = 100_000
+    rows_per_salt: int = 500
 
     @classmethod
     def for_similarity(cls, percent: int, miss_chance: float = 1e-6) -> "Forest":
@@ -53,11 +53,11 @@ class Forest:
 
         It tells whether the region is `crowded`, and the document's `partners` among the next
         ones in the tree's order. Those are fewer than `leaf_size`, so a large group never gives
-        all its pairs. A region too large for one task is salted, in each tree differently.
+        all its pairs. A large region is salted over many tasks, in each tree differently.
         """
         entries = self._entries(signed)
         shared = store(entries.groupBy("region").count().where(F.col("count") > 1))
-        n_salts = F.ceil(F.col("count") / self.rows_per_task)
+        n_salts = F.ceil(F.col("count") / self.rows_per_salt)
         salt = F.pmod(F.xxhash64("region", "doc_id"), n_salts)
         # As one key, region and salt get a shuffle of their own instead of that of the join.
         order = Window.partitionBy(F.xxhash64("region", salt)).orderBy("path", "doc_id")

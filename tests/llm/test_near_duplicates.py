@@ -42,7 +42,7 @@ def test_groups_equal_brute_force_with_salted_regions_and_many_tiles(
     at_and_below_threshold = [whole, whole[:84], other, other[:83]]
     sharing_a_passage = [passage + words(seed % 20, seed) for seed in range(100, 160)]
     texts = drifting_copies(200, 0) + [*map(" ".join, at_and_below_threshold + sharing_a_passage)]
-    found = groups(spark, texts, Similarity(percent=80), Forest(n_trees=35, rows_per_task=30))
+    found = groups(spark, texts, Similarity(percent=80), Forest(n_trees=35, rows_per_salt=30))
     assert found == brute_force.near_duplicate_groups(texts, 80)
     assert [found[i] for i in range(200, 204)] == [200, 200, 202, 203]
 
