@@ -18,7 +18,7 @@ from slatecraft.llm.chunks import BYTES_AT_ONCE
 from slatecraft.llm.text import as_text
 from slatecraft.llm.token_files import PLACE_COLUMNS, SETTINGS_FILE, TokenFiles
 from slatecraft.llm.tokenizing import ID_TYPE, encode_documents, highest_id, load_tokenizer
-from slatecraft.llm.workspace import parts_for, spread, workspace
+from slatecraft.llm.workspace import n_partitions, parts_for, spread, workspace
 from slatecraft.operators.skew import with_tie_break
 from slatecraft.sources import files, versions
 from slatecraft.sources.tables import table_path, write_tables
@@ -62,7 +62,8 @@ def write_token_store(
         places = written.join(shards, "shard").withColumn("start", start)
         tables = write_tables(spark, version, {"catalog": places.select("doc_id", *PLACE_COLUMNS)})
 
-        settings = {"id_type": id_type, "n_parts": parts_for(written.count(), keys_per_part)}
+        n_parts = max(parts_for(written.count(), keys_per_part), n_partitions(docs))
+        settings = {"id_type": id_type, "n_parts": n_parts}
         _write_index(tables["catalog"], TokenFiles(uri, **settings))
         files.write_json(spark, f"{version}/{SETTINGS_FILE}", settings)
     return uri

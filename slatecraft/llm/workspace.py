@@ -36,13 +36,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would merge partitions of few bytes, however much work their rows cause.
     """
-    return rows.repartition(_n_partitions(rows), *keys)
+    return rows.repartition(n_partitions(rows), *keys)
 
 
 def in_turn(rows: DataFrame, number: str) -> GroupedData:
     """Group rows by an integer from 0, giving each shuffle partition equally many groups."""
-    return rows.repartitionById(_n_partitions(rows), number).groupBy(number)
+    return rows.repartitionById(n_partitions(rows), number).groupBy(number)
 
 
-def _n_partitions(rows: DataFrame) -> int:
+def n_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions in the session of some rows."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
