@@ -1,7 +1,7 @@
 """Byte-level BPE on Spark: encoding by a transducer, and streaming decoding."""
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +19,18 @@ from slatecraft.llm.utf8 import Utf8Stream
 # The usual split of a text into contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and digits that `regex` knows beyond Unicode 16, as ranges of code points. Rank files
+# are read by tiktoken with that version, in which these are unassigned and split like symbols.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_UNASSIGNED = 0xFFFF
+
 _IDS_AT_ONCE = 4096
 
 
@@ -78,7 +90,7 @@ def build_encoder(
     ranks: Mapping[bytes, int], merges: Mapping[tuple[int, int], int], pattern: str
 ) -> ChunkedEncoder:
     """An encoder that runs the transducer over each match of the pattern."""
-    transduce, split = MergeTransducer(ranks, merges).encode, regex.compile(pattern).findall
+    transduce, split = MergeTransducer(ranks, merges).encode, _splitter(pattern)
 
     def encode(text: str) -> list[int]:
         return [token for piece in split(text) for token in transduce(piece.encode())]
@@ -88,6 +100,20 @@ def build_encoder(
     )
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function from a text to the matches of a pattern, by the classes of Unicode 16."""
+    compiled = regex.compile(pattern)
+    ranges = ([int(end, 16) for end in span.split("-")] for span in _AFTER_UNICODE_16)
+    stand_ins = {point: _UNASSIGNED for ends in ranges for point in range(ends[0], ends[-1] + 1)}
+
+    def split(text: str) -> list[str]:
+        if text.isascii():
+            return compiled.findall(text)
+        return [text[slice(*hit.span())] for hit in compiled.finditer(text.translate(stand_ins))]
+
+    return split
+
+
 class Decoder:
     """Turns ids back into text as they come, although a token may end inside a character."""
 

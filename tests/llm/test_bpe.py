@@ -4,6 +4,7 @@ import struct
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,11 +45,19 @@ def tiktoken_encoder(ranks):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text(AWKWARD) | st.text(st.characters(exclude_categories=["Cn", "Cs"]))))
+@given(st.lists(st.text(AWKWARD) | st.text(st.characters(exclude_categories=["Cs"]))))
 def test_ids_equal_those_of_tiktoken(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [*map(expected_ids, texts)]
 
 
+def test_every_letter_and_digit_is_split_as_tiktoken_does(encoder, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    # A contraction is one token after a letter or digit, and comes apart after anything else.
+    texts = [f"{character}'s" for character in characters]
+    encoded = encoder.encode(pa.array(texts)).to_pylist()
+    assert not sum(ids != expected_ids(text) for text, ids in zip(texts, encoded))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_small_vocabularies_with_many_ties_and_a_tiny_memory(seed):
     generator, ranks = random.Random(seed), dict(BYTES)
