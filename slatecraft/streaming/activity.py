@@ -1,16 +1,14 @@
 """Streams that summarise arriving events by user and by day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatecraft.analysis.activity import by_entity, daily_counts, daily_figures, movie_events
+from slatecraft.analysis.activity import by_entity, daily_figures, movie_events
 from slatecraft.datasets.lists import HISTORY_SIZE, movie_views, one_view_per_instant
-from slatecraft.functions.codes import MISSING
+from slatecraft.functions.codes import INTERACTION_TYPES, MISSING
 from slatecraft.functions.time import utc_timestamp
 from slatecraft.operators.ranking import top_rows
-from slatecraft.session import run_together
-from slatecraft.sources.scratch import ScratchTable
-from slatecraft.streaming.job import StreamJob
+from slatecraft.streaming.job import IS_NEW, StreamJob, remembered
 from slatecraft.streaming.table import added_up
 
 
@@ -56,16 +54,15 @@ class UserHistoriesStream(StreamJob):
 class DailyStatsStream(StreamJob):
     """The daily activity report, exact, with past days corrected for late rows.
 
-    A second table remembers on which days each user and movie was active. Set against it, a
-    batch yields what must be added to each day. If a late row moves an id's first day back, that
-    is 1 for the new first day and -1 for the old one.
+    The state store remembers on which days each user and movie was active, so a batch costs the
+    same however long the history is. It yields what must be added to each day. If a late row
+    moves an id's first day back, that is 1 for the new first day and -1 for the old one.
     """
 
+    has_state = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._presence = self.table(
-            "presence", "entity string, id bigint, dates array<date>", _all_dates
-        )
         self._days = self.table(
             "days",
             "date date, n_users bigint, n_items bigint, n_actions bigint, n_views bigint,"
@@ -74,37 +71,46 @@ class DailyStatsStream(StreamJob):
             added_up(["date"]),
         )
 
+    def select(self, stream: DataFrame) -> DataFrame:
+        """The movie events, without an `entity`, and the state of the ids that they name.
+
+        An id has one key for each `day` on which it is active, which tells whether that day is
+        new, and one without a day, which holds all its `dates`. The calendar bounds those.
+        """
+        events = movie_events(stream)
+        keys = by_entity(events, "date").withColumn("day", F.explode(F.array("date", F.lit(None))))
+        dates = F.collect_set(F.when(F.col("day").isNull(), F.col("date"))).alias("dates")
+        presence = remembered(keys, ("entity", "id", "day"), dates)
+        kinds = events.select("date", "interaction_type")
+        return presence.unionByName(kinds, allowMissingColumns=True)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        first_in_batch = F.min("date").over(Window.partitionBy("entity", "id"))
-        known_first = F.array_min("dates")
-        is_known = F.coalesce(F.array_contains("dates", F.col("date")), F.lit(False))
-        is_first = F.col("date") == F.least(first_in_batch, known_first)
-        ids = by_entity(movie_events(batch)).distinct()
-        compared = (
-            daily_counts(batch)
-            .join(self._presence.read(before=batch_id, keys=ids), ["entity", "id"], "left")
-            .withColumn("active", (~is_known).cast("int"))
-            .withColumn("new", (~is_known & is_first).cast("int"))
-            .withColumn("known_first", known_first)
-            .drop("dates")
+        is_event = F.col("entity").isNull()
+        changes = _event_counts(batch.where(is_event)).unionByName(
+            _presence_changes(batch.where(~is_event)), allowMissingColumns=True
         )
-        with ScratchTable(compared) as counts:
-            moved = counts.where((F.col("new") == 1) & F.col("known_first").isNotNull()).select(
-                "entity", F.col("known_first").alias("date"), F.lit(-1).alias("new")
-            )
-            changes = counts.unionByName(moved, allowMissingColumns=True)
-            days = daily_figures(changes, F.col("active"), F.col("new"))
-            dates = counts.where(F.col("active") == 1).withColumn("dates", F.array("date"))
-            upserts = [
-                lambda: self._days.upsert(days, batch_id),
-                lambda: self._presence.upsert(_all_dates(dates), batch_id),
-            ]
-            run_together(self.spark, upserts)
+        self._days.upsert(daily_figures(changes, F.col("active"), F.col("new")), batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
 
-def _all_dates(presence: DataFrame) -> DataFrame:
-    """Join each id's lists of dates. A date is recorded only once, so the calendar bounds them."""
-    return presence.groupBy("entity", "id").agg(F.flatten(F.collect_list("dates")).alias("dates"))
+def _event_counts(events: DataFrame) -> DataFrame:
+    """What each event adds to its `date`. The report takes these counts from the users' side."""
+    kind = F.col("interaction_type")
+    counts = [(kind == code).cast("int").alias(name) for code, name in INTERACTION_TYPES.items()]
+    return events.select(F.lit("user").alias("entity"), "date", F.lit(1).alias("total"), *counts)
+
+
+def _presence_changes(presence: DataFrame) -> DataFrame:
+    """What the ids of a batch add to the `active` and the `new` ones of an `entity` and `date`."""
+    ids = presence.groupBy("entity", "id").agg(
+        F.collect_list(F.when(F.col(IS_NEW), F.col("day"))).alias("added"),
+        F.flatten(F.collect_list("dates")).alias("dates"),
+    )
+    first, first_before = F.array_min("dates"), F.array_min(F.array_except("dates", "added"))
+    added = ids.select("entity", first.alias("first"), F.explode("added").alias("date"))
+    is_first = (F.col("date") == F.col("first")).cast("int")
+    gained = added.select("entity", "date", F.lit(1).alias("active"), is_first.alias("new"))
+    moved = ids.where(first < first_before).select("entity", first_before.alias("date"))
+    return gained.unionByName(moved.withColumns({"active": F.lit(0), "new": F.lit(-1)}))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from typing import ClassVar
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,7 @@ from slatecraft.sources.scratch import ScratchTable
 from slatecraft.streaming.table import Merge, StreamTable
 
 FILES_PER_BATCH = 1000
+IS_NEW = "_is_new"
 
 _FILE = "_file"
 
@@ -29,6 +30,8 @@ class StreamJob(ABC):
     source: ClassVar[str] = "interactions"
     # If set, `store` sees only the first row ever to arrive with the same values in these columns.
     once_per: ClassVar[tuple[str, ...]] = ()
+    # Whether `select` keeps state of its own, by `remembered`.
+    has_state: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -75,7 +78,7 @@ class StreamJob(ABC):
             firsts = stream.where("_metadata.row_index = 0")
             announced = firsts.select(F.col("_metadata.file_path").alias(_FILE))
             rows = rows.unionByName(announced, allowMissingColumns=True)
-        store = self._store_first_arrivals if self.once_per else self._check_and_store
+        store = self._store_from_state if self.once_per or self.has_state else self._check_and_store
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(store)
@@ -89,7 +92,7 @@ class StreamJob(ABC):
         """One of this job's stored tables."""
         return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
-    def _store_first_arrivals(self, batch: DataFrame, batch_id: int) -> None:
+    def _store_from_state(self, batch: DataFrame, batch_id: int) -> None:
         # A stream with state runs without adaptive execution, which is what splits hot join keys.
         # Handing the rows to the job's own session restores it, and updates the state just once.
         with ScratchTable(batch, read_with=self.spark) as rows:
@@ -104,13 +107,22 @@ class StreamJob(ABC):
         self.store(batch, batch_id)
 
 
+def remembered(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The keys of the current batch, with `aggregates` over all batches so far.
+
+    `IS_NEW` marks the keys that no earlier batch had. Only the batch's own keys are looked up in
+    the state store, however many it holds.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias(IS_NEW)
+    return stamped.groupBy(*key).agg(is_new, *aggregates)
+
+
 def _first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each key, in the batch in which it first arrives.
 
     A stream's `dropDuplicates` would shuffle every copy, while an aggregation combines them in
-    each task. It gives out the keys of the current batch, and those seen in no other are new.
+    each task.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     others = (F.first(name).alias(name) for name in stream.columns if name not in key)
-    return stamped.groupBy(*key).agg(is_new, *others).where("_is_new").select(stream.columns)
+    return remembered(stream, key, *others).where(IS_NEW).select(stream.columns)

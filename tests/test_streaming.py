@@ -82,6 +82,20 @@ def test_a_late_event_moves_a_first_day_back(spark, tmp_path):
     assert [(d.date.day, d.n_new_users, d.n_new_items) for d in days] == [(2, 1, 1), (5, 0, 1)]
 
 
+def test_daily_stats_take_in_a_batch_without_reading_a_stored_table(spark, tmp_path, monkeypatch):
+    batches = [(5, 5, 7), (7,), (2, 3, 5, 9), (3, 4)]
+    for number, days in enumerate(batches):
+        events = [event(f"2019-01-0{day}", user=1, series=10) for day in days]
+        arrival = 1e9 + number
+        os.utime(deliver(tmp_path, "interactions", number, events), (arrival, arrival))
+    with monkeypatch.context() as patch:
+        patch.delattr(StreamTable, "read")
+        job = catch_up(spark, "daily_stats", tmp_path)
+    found = {d.date.day: (d.n_actions, d.n_users, d.n_new_users) for d in job.result().collect()}
+    n_actions = {2: 1, 3: 2, 4: 1, 5: 3, 7: 2, 9: 1}
+    assert found == {day: (n, 1, int(day == 2)) for day, n in n_actions.items()}
+
+
 def test_reads_use_the_fewest_finished_runs(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path), "id bigint, n bigint", added_up(["id"]), fan_in=2)
     assert table.read().collect() == []
