@@ -1,6 +1,6 @@
 """Streams that join arriving views to a slate log that stands still."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.datasets.lists import movie_views, one_view_per_instant, slate_join, unfold
@@ -61,8 +61,14 @@ class LabelledListsStream(SlateStreamJob):
 
 
 def _lowest_view_wins(lists: DataFrame) -> DataFrame:
-    instant = Window.partitionBy("user", "ms").orderBy("recommendation_id", "clicked", BATCH)
-    return lists.withColumn("rank", F.rank().over(instant)).where(F.col("rank") == 1).drop("rank")
+    """The pieces of each instant's lowest view, from the first batch that brought it.
+
+    A window would sort a list's pieces in one task. This join has more keys than the grouping, so
+    both sides are shuffled for it, and Spark can split a list of very many pieces.
+    """
+    lowest = F.min(F.struct("recommendation_id", "clicked", BATCH))
+    winners = lists.groupBy("user", "ms").agg(lowest.alias("view")).select("user", "ms", "view.*")
+    return lists.join(winners, winners.columns, "left_semi")
 
 
 class UserItemLabelsStream(SlateStreamJob):

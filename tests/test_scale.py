@@ -22,7 +22,7 @@ from slatecraft.operators.histogram import histogram
 from slatecraft.queries import exploration
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
-from slatecraft.streaming.labels import ItemCtrStream
+from slatecraft.streaming.labels import ItemCtrStream, LabelledListsStream
 from tests.comparing import assert_same_rows
 from tests.made_up import event, ms, write_file
 
@@ -211,3 +211,24 @@ def test_a_histogram_computes_its_input_once(spark, capsys, per):
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     plan = final_plan(exploration.most_active_side_by_side(spark, sample_dir), capsys)
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_a_stream_merges_a_huge_list_in_several_tasks(spark, as_if_huge, hot_above, tmp_path):
+    hot_above(1000)
+    slates = spark.range(N_EVENTS, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 7, id) AS recommendation_id",
+        "array(xxhash64(id), xxhash64(id, 1)) AS recommended_series_list",
+    )
+    events = spark.range(N_EVENTS, numPartitions=8).selectExpr(
+        f"{ms('2019-01-07')} + id AS utc_ts_milliseconds",
+        "id AS user_id",
+        "id AS series_id",
+        "id AS recommendation_id",
+        "0 AS item_type",
+        "0 AS interaction_type",
+    )
+    job = LabelledListsStream(spark, str(tmp_path), materialize(slates))
+    for batch_id in (0, 1):
+        job.store(events, batch_id)
+    assert job.result().count() == 2 * N_EVENTS
+    assert largest_share(job.result(), F.spark_partition_id()) < 0.2
