@@ -108,12 +108,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     # A piece's rank is that within its lane plus the pieces in earlier lanes, so a common length
-    # is not ranked by one task.
+    # is not ranked by one task. The lanes grow with the corpus, so their starts are never
+    # broadcast; the join shares its shuffle with the ranking.
     lanes = Window.partitionBy("length").orderBy("lane")
     starts = counts.withColumn("before", F.sum("count").over(lanes) - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("place"))
     rank = F.col("before") + in_lane - 1
-    ranked = stored.join(starts, ["length", "lane"]).withColumn("rank", rank)
+    ranked = stored.join(starts.hint("shuffle_hash"), ["length", "lane"]).withColumn("rank", rank)
 
     runs = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Run._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(runs.T.copy()), Run._fields))

@@ -78,3 +78,10 @@ def test_sequences_are_their_pieces_end_to_end(spark):
         ([1], [0], as_bytes([a, b, c, d])),
         ([1, 2], [0, 3], as_bytes([e, f, 1, 1])),
     ]
+
+
+def test_pieces_are_shuffled_once_and_only_the_plan_is_broadcast(spark, capsys):
+    pack(spark.range(1000).selectExpr("id % 50 + 1 AS length"), capacity=64).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastExchange") == 1
+    assert "Exchange" not in plan[: plan.index("ShuffledHashJoin")]
