@@ -19,6 +19,7 @@ from slatecraft.models.model import load_model
 from slatecraft.models.scoring import score_pairs, score_validation
 from slatecraft.models.shards import Shards
 from slatecraft.operators.histogram import histogram
+from slatecraft.operators.pairs import sample_pairs
 from slatecraft.queries import exploration
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.tables import RawLogs
@@ -156,6 +157,15 @@ def test_no_semi_or_anti_join_gets_a_hot_key_on_its_right(spark, odd_dir, lopsid
     assert len(most_copies) >= 3 and set(most_copies) == {1}
 
 
+def test_drawn_pairs_are_not_broadcast_when_their_users_are_few(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    labels = spark.range(12_000).selectExpr(
+        "id div 4000 AS user_idx", "id AS item_idx", "id % 2 AS target", "2000 n_neg", "2000 n_pos"
+    )
+    joins = re.findall(r"(\w+Join) \[\w+_slot", final_plan(sample_pairs(labels, 900, 0, 4), capsys))
+    assert joins == ["ShuffledHashJoin"] * 2
+
+
 def test_shards_are_even_despite_a_hot_user(lopsided):
     events = lopsided.interactions
     shards = Shards(events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds"))
