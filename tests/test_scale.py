@@ -16,6 +16,7 @@ from slatecraft.datasets.pointwise import user_item_labels
 from slatecraft.datasets.preparation import Preparation, PreparationSettings
 from slatecraft.evaluation.stored_model import score_variants
 from slatecraft.models.model import load_model
+from slatecraft.models.scorers import DotProduct
 from slatecraft.models.scoring import score_pairs, score_validation
 from slatecraft.models.shards import Shards
 from slatecraft.operators.histogram import histogram
@@ -166,6 +167,14 @@ def test_drawn_pairs_are_not_broadcast_when_their_users_are_few(spark, configure
     assert joins == ["ShuffledHashJoin"] * 2
 
 
+def test_vectors_reach_their_shards_without_a_broadcast(spark, capsys):
+    keys = spark.range(100).selectExpr("explode(array('user', 'item')) AS part", "id")
+    vectors = keys.withColumn("vec", F.array_repeat(F.col("id").cast("float"), 64))
+    with Shards(spark.range(1000).selectExpr("id % 100 AS user", "id div 10 AS item")) as shards:
+        plan = final_plan(shards.score(vectors, 64, DotProduct(), "user"), capsys)
+    assert set(re.findall(r"(\w+Join) \[part#", plan)) == {"SortMergeJoin"}
+
+
 def test_shards_are_even_despite_a_hot_user(lopsided):
     events = lopsided.interactions
     shards = Shards(events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds"))
