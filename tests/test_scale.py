@@ -15,7 +15,7 @@ from slatecraft.datasets.lists import labelled_lists, slate_join, view_histories
 from slatecraft.datasets.pointwise import user_item_labels
 from slatecraft.datasets.preparation import Preparation, PreparationSettings
 from slatecraft.evaluation.stored_model import score_variants
-from slatecraft.models.model import load_model
+from slatecraft.models.model import Model, load_model
 from slatecraft.models.scorers import DotProduct
 from slatecraft.models.scoring import score_pairs, score_validation
 from slatecraft.models.shards import Shards
@@ -175,6 +175,16 @@ def test_vectors_reach_their_shards_without_a_broadcast(spark, capsys):
     assert set(re.findall(r"(\w+Join) \[part#", plan)) == {"SortMergeJoin"}
 
 
+def test_a_model_gets_its_raw_ids_without_a_broadcast(spark, capsys):
+    ids, sides = spark.range(100), ("user", "item")
+    mappers = {f"{s}_mapper": ids.selectExpr(f"id * 7 AS {s}", f"id AS {s}_idx") for s in sides}
+    users, items = (ids.selectExpr(f"id AS {side}", "array(1F) AS vec") for side in sides)
+    model = Model(users, items, DotProduct(), 1).by_raw_id(SimpleNamespace(**mappers))
+    for vectors in (model.users, model.items):
+        assert "Broadcast" not in final_plan(vectors, capsys)
+        assert sorted(row[0] for row in vectors.collect()) == list(range(0, 700, 7))
+
+
 def test_shards_are_even_despite_a_hot_user(lopsided):
     events = lopsided.interactions
     shards = Shards(events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds"))
