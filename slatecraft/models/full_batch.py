@@ -1,30 +1,50 @@
 """Training a stored network further by Adam steps on the gradient of all examples at once.
 
-Shards give their parts of the gradient, an aggregation adds these up, and the step is taken on the
-table of parameters. The network is cut into rows of that table, and only those are collected.
+Most vectors are those of users whose examples lie in a single shard, and moving them with their
+moments in every step of every trial would dwarf all other traffic. So a pass over the shards adds
+up only the gradients of what shards have in common: the items, the users that are spread over
+several, and the network, whose rows alone are collected. From those sums, each task retraces the
+earlier steps for its own users. A *leg* of a few steps ends with all vectors being handed back, so
+the work grows in proportion to the number of steps.
 """
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatecraft.functions.numeric import log_loss, weighted_mean
-from slatecraft.models.arrow import to_lists
-from slatecraft.models.descent import network_gradients, vector_gradients
+from slatecraft.functions.arrays import sum_vectors
+from slatecraft.models.arrow import to_lists, to_matrix
+from slatecraft.models.descent import click_errors, sums_by_slot
 from slatecraft.models.model import Model
-from slatecraft.models.scorers import Network
+from slatecraft.models.scorers import Network, logits_at
 from slatecraft.models.shards import ITEM, USER, Shard, Shards, select_part
 from slatecraft.operators.reshape import stack
 from slatecraft.sources.scratch import ScratchTable
 
+PAIRS_PER_SHARD = 1_000_000
+STEPS_PER_LEG = 3
+TRIALS_AT_ONCE = 4
+
 _NETWORK = "network"
-_EXAMPLES_AT_ONCE = 16_384
+# Chosen so that the activations stay in the CPU cache.
+_PAIRS_AT_ONCE = 1024
+
+_SLOPES_SCHEMA = "part string, id bigint, slope array<double>, trial bigint, step bigint"
+# A row is either a vector, or the logit of a pair, or a shard's part of the loss.
+_ENDS_SCHEMA = (
+    "part string, id bigint, vec array<double>, moments array<double>,"
+    " user bigint, item bigint, logit double, loss double, trial bigint"
+)
 
 
 class StepSettings(NamedTuple):
@@ -35,83 +55,275 @@ class StepSettings(NamedTuple):
     network_rate: float
 
 
+class Trained(NamedTuple):
+    """A model, its mean log loss, and the `logit` of each `user` and `item` that was asked for."""
+
+    model: Model
+    loss: float
+    logits: DataFrame
+
+
+class _Adam(NamedTuple):
+    """Some parameters and their two moments after a number of steps."""
+
+    values: np.ndarray
+    mean: np.ndarray | float = 0.0
+    square: np.ndarray | float = 0.0
+    steps: int = 0
+
+    def after(self, gradient: np.ndarray, rate: float) -> "_Adam":
+        steps = self.steps + 1
+        mean = 0.9 * self.mean + 0.1 * gradient
+        square = 0.999 * self.square + 0.001 * gradient * gradient
+        move = mean / (1 - 0.9**steps) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-8)
+        return _Adam(self.values - rate * move, mean, square, steps)
+
+
+class _State(NamedTuple):
+    """Where a leg starts or ends."""
+
+    rows: DataFrame
+    network: _Adam
+
+
+class _Course(NamedTuple):
+    """A leg so far: for each trial, its settings and its networks from `first_step` on."""
+
+    n_examples: int
+    first_step: int
+    points: Sequence[StepSettings]
+    networks: list[list[Network]]
+
+
+def deal_pairs(pairs: DataFrame) -> Shards:
+    """Shards for `train_further`, equally many per core. They are large, as each gets its items."""
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    per_core = max(1, math.ceil(pairs.count() / PAIRS_PER_SHARD / cores))
+    return Shards(pairs, PAIRS_PER_SHARD, per_core * cores)
+
+
 def train_further(
-    model: Model, shards: Shards, n_examples: int, steps: int, settings: StepSettings
-) -> tuple[Model, float]:
-    """The model after some steps, in double precision and without dropout, and its mean log loss.
+    model: Model, shards: Shards, n_examples: int, steps: int, points: Sequence[StepSettings]
+) -> Iterator[Trained]:
+    """For each point, the model after some steps, in double precision and without dropout.
 
     The shards hold the `click_statistics` of pairs that the model knows, `n_examples` showings in
-    all. Vectors without examples stay as they are.
+    all. A pair with an `n_shown` of 0 asks for its logit. Vectors without examples stay as they
+    are. The tables of a result last until the next one is taken.
     """
-    network, spark = model.scorer, model.items.sparkSession
-    parts = {
-        USER: model.users.toDF("id", "vec"),
-        ITEM: model.items.toDF("id", "vec"),
-        _NETWORK: spark.createDataFrame(_as_rows(network.values, model.width).drop("part")),
-    }
-    stored = stack(parts, "part").withColumn("vec", F.col("vec").cast("array<double>"))
-    zeros = F.array_repeat(F.lit(0.0), model.width)
-    state, latest = stored.withColumns({"mean": zeros, "square": zeros}), None
-    for step in range(1, steps + 1):
-        slopes = partial(_gradient, network=network, n_examples=n_examples)
-        gradient = shards.add_up(state.select(stored.columns), model.width, slopes)
-        latest = ScratchTable(_adam_step(state, gradient, step, settings), replacing=latest)
-        state = latest.rows
-        values = np.ravel([row.vec for row in sorted(select_part(state, _NETWORK).collect())])
-        network = Network(network.widths, values[: network.values.size])
-
-    tuned = state.select(stored.columns)
-    scored = shards.score(tuned, model.width, network, "n_shown", "ctr")
-    loss = weighted_mean(log_loss(F.col("logit"), F.col("ctr")), F.col("n_shown"))
-    final = tuned.unionByName(stored.join(tuned, ["part", "id"], "left_anti"))
-    users, items = select_part(final, USER), select_part(final, ITEM)
-    return replace(model, users=users, items=items, scorer=network), scored.agg(loss).first()[0]
-
-
-def _adam_step(
-    state: DataFrame, gradient: DataFrame, step: int, settings: StepSettings
-) -> DataFrame:
-    is_network = F.col("part") == _NETWORK
-    decay = F.when(is_network, settings.weight_decay).otherwise(0.0)
-    rate = F.when(is_network, settings.network_rate).otherwise(settings.vector_rate)
-    moments = {
-        "mean": F.zip_with("mean", "slope", lambda mean, g: 0.9 * mean + 0.1 * g),
-        "square": F.zip_with("square", "slope", lambda square, g: 0.999 * square + 0.001 * g * g),
-    }
-    moves = F.zip_with(
-        "mean",
-        "square",
-        lambda mean, square: mean / (1 - 0.9**step) / (F.sqrt(square / (1 - 0.999**step)) + 1e-8),
-    )
-    return (
-        state.join(gradient.select("part", "id", F.col("vec").alias("slope")), ["part", "id"])
-        .withColumn("slope", F.zip_with("slope", "vec", lambda g, value: g + decay * value))
-        .withColumns(moments)
-        .withColumn("vec", F.zip_with("vec", moves, lambda value, move: value - rate * move))
-        .drop("slope")
+    parts = {USER: model.users.toDF("id", "vec"), ITEM: model.items.toDF("id", "vec")}
+    start = _State(stack(parts, "part"), _Adam(model.scorer.values))
+    leg = partial(_leg, shards, model.scorer.widths, n_examples, steps)
+    with ScratchTable(shards.unused(start.rows)) as unused:
+        for some in batched(points, TRIALS_AT_ONCE):
+            with leg(start, some) as ends:
+                for point, end in zip(some, ends):
+                    latest = None
+                    while end.network.steps < steps:
+                        with leg(end, [point]) as (end,):
+                            latest = ScratchTable(end.rows, replacing=latest)
+                        end = end._replace(rows=latest.rows)
+                    yield _trained(model, end, unused)
+                    if latest:
+                        latest.drop()
+
+
+def _trained(model: Model, end: _State, unused: DataFrame) -> Trained:
+    vectors = end.rows.select(unused.columns).unionByName(unused)
+    users, items = select_part(vectors, USER), select_part(vectors, ITEM)
+    network = Network(model.scorer.widths, end.network.values)
+    return Trained(
+        replace(model, users=users, items=items, scorer=network),
+        end.rows.agg(F.sum("loss")).first()[0],
+        end.rows.where(F.col("logit").isNotNull()).select(USER, ITEM, "logit"),
     )
 
 
-def _gradient(shard: Shard, network: Network, n_examples: int) -> pa.Table:
-    """One shard's part of the gradient of the mean loss, in its vectors and in the network."""
-    of_vectors, of_network = np.zeros_like(shard.vectors), np.zeros_like(network.values)
-    rates, shares = shard.column("ctr"), shard.column("n_shown") / n_examples
-    for first in range(0, len(rates), _EXAMPLES_AT_ONCE):
-        some = slice(first, first + _EXAMPLES_AT_ONCE)
-        pairs = np.hstack(shard.vectors[shard.slots[some].T])
-        _, slope, change = network_gradients(network, pairs, rates[some], shares=shares[some])
-        of_vectors += vector_gradients(shard.vectors, shard.slots[some], *np.hsplit(slope, 2))
-        of_network += change
-    rows = [
-        shard.keys.append_column("vec", to_lists(of_vectors)),
-        _as_rows(of_network, shard.vectors.shape[1]),
-    ]
-    both = pa.concat_tables(rows, promote_options="permissive")
-    return both.append_column("weight", pa.repeat(1.0, len(both)))
+@contextmanager
+def _leg(
+    shards: Shards,
+    widths: tuple[int, ...],
+    n_examples: int,
+    steps: int,
+    start: _State,
+    points: Sequence[StepSettings],
+) -> Iterator[list[_State]]:
+    """Take the next few of `steps` steps from one start, and give the end for each point."""
+    width, first_step = widths[0] // 2, start.network.steps
+    last_step = min(steps, first_step + STEPS_PER_LEG)
+    adams, origin = [start.network] * len(points), Network(widths, start.network.values)
+    course = _Course(n_examples, first_step, points, [[origin] for _ in points])
+
+    vectors = start.rows.select("part", "id", "vec", *(["moments"] if first_step else []))
+    copies = Window.partitionBy("part", "id")
+    roles = {
+        "is_common": (F.col("part") == ITEM) | (F.count("*").over(copies) > 1),
+        "is_first_copy": F.col("to_shard") == F.min("to_shard").over(copies),
+    }
+    with ExitStack() as held:
+        given = shards.route(vectors).withColumns(roles).persist()
+        held.callback(given.unpersist)
+        for _ in range(first_step, last_step):
+            slopes = shards.visit(given, partial(_slopes, course), _SLOPES_SCHEMA)
+            by_row = slopes.groupBy("part", "id", "trial", "step")
+            summed = by_row.agg(sum_vectors("slope", width).alias("slope"))
+            sums = held.enter_context(ScratchTable(summed))
+            given = given.unionByName(shards.route(sums), allowMissingColumns=True)
+            of_networks = sorted(sums.where(F.col("part") == _NETWORK).collect())
+            for trial, (point, adam) in enumerate(zip(points, adams)):
+                slope = np.ravel([row.slope for row in of_networks if row.trial in (trial, None)])
+                gradient = slope[: adam.values.size] + point.weight_decay * adam.values
+                adams[trial] = adam.after(gradient, point.network_rate)
+                course.networks[trial].append(Network(widths, adams[trial].values))
+
+        ends = shards.visit(given, partial(_ends, course, last_step < steps), _ENDS_SCHEMA)
+        held.callback(ends.persist().unpersist)
+        yield [_State(ends.where(F.col("trial") == n), adam) for n, adam in enumerate(adams)]
+
+
+def _slopes(course: _Course, examples: pa.Table, given: pa.Table) -> pa.Table:
+    """One shard's part of the next gradient of each trial, in what shards have in common.
+
+    The first gradient of a leg holds for all trials, and has a null `trial`.
+    """
+    task, tables = _Task(course, examples, given), []
+    step = len(course.networks[0]) - 1
+    for trial in range(len(course.points)) if step else [None]:
+        vectors = task.retrace(trial).values if step else task.start.values
+        of_vectors, of_network = task.gradient(vectors, course.networks[trial or 0][-1])
+        keys = task.shard.keys.filter(task.is_common)
+        common = keys.append_column("slope", to_lists(of_vectors[task.is_common]))
+        tables.append(_labelled([common, _as_rows(of_network, task.width)], trial=trial, step=step))
+    return pa.concat_tables(tables)
+
+
+def _ends(course: _Course, with_moments: bool, examples: pa.Table, given: pa.Table) -> pa.Table:
+    """What one shard hands back for each trial at the end of a leg."""
+    task, tables = _Task(course, examples, given), []
+    is_asked, own = task.shard.column("n_shown") == 0, task.is_first_copy
+    asked, slots = task.shard.examples.filter(is_asked), task.shard.slots[is_asked]
+    for trial, (*_, network) in enumerate(course.networks):
+        vectors, mean, square, _ = task.retrace(trial)
+        moments = np.hstack([mean, square]) if with_moments else vectors[:, :0]
+        logits = logits_at(network, vectors, slots[:, :1], vectors, slots[:, 1])
+        kept = task.shard.keys.filter(own).append_column("vec", to_lists(vectors[own]))
+        rows = [
+            kept.append_column("moments", to_lists(moments[own])),
+            asked.select([USER, ITEM]).append_column("logit", [logits]),
+            pa.table({"loss": [task.loss(vectors, network)]}),
+        ]
+        tables.append(_labelled(rows, trial=trial))
+    return pa.concat_tables(tables)
+
+
+class _Task:
+    """A shard at the start of a leg, and the summed gradients of the steps that were taken since.
+
+    The first layer is a user's part plus an item's part, so it is computed per vector, not per
+    pair.
+    """
+
+    def __init__(self, course: _Course, examples: pa.Table, given: pa.Table):
+        given = given.sort_by([("part", "ascending"), ("id", "ascending")])
+        start = given.filter(given["vec"].is_valid())
+        self._course, self._sums = course, given.filter(given["vec"].is_null())
+        self.width = course.networks[0][0].widths[0] // 2
+        self.shard = shard = Shard(examples, start, self.width)
+        self.is_common = start["is_common"].to_numpy()
+        self.is_first_copy = start["is_first_copy"].to_numpy()
+        self.start = _Adam(shard.vectors.astype(np.float64))
+        if course.first_step:
+            moments = np.hsplit(to_matrix(start["moments"], 2 * self.width), 2)
+            self.start = _Adam(self.start.values, *moments, course.first_step)
+
+        self._n_items = pc.sum(pc.equal(start["part"], ITEM)).as_py()
+        by_user = np.lexsort(shard.slots.T[::-1])
+        shown = by_user[shard.column("n_shown")[by_user] > 0]
+        self._users, self._items = np.ascontiguousarray(shard.slots[shown].T)
+        self._rates = shard.column("ctr")[shown]
+        self._shares = shard.column("n_shown")[shown] / course.n_examples
+        self._first_gradient = None
+
+    def retrace(self, trial: int) -> _Adam:
+        """The shard's vectors after the steps that a trial has taken."""
+        adam = self.start
+        of_trial = self._sums.filter((pc.field("trial") == trial) | pc.field("trial").is_null())
+        for step, network in enumerate(self._course.networks[trial][:-1]):
+            gradient = None if step else self._first_gradient
+            if gradient is None:
+                gradient, _ = self.gradient(adam.values, network, users_only=True)
+                sums = of_trial["slope"].filter(pc.equal(of_trial["step"], step))
+                gradient[self.is_common] = to_matrix(sums, self.width)
+            if not step:
+                self._first_gradient = gradient
+            adam = adam.after(gradient, self._course.points[trial].vector_rate)
+        return adam
+
+    def loss(self, vectors: np.ndarray, network: Network) -> float:
+        """The shard's part of the mean log loss."""
+        return math.fsum(
+            self._shares[some] @ (np.logaddexp(0, logits) - logits * self._rates[some])
+            for some, logits, _ in self._forward(vectors, network)
+        )
+
+    def gradient(
+        self, vectors: np.ndarray, network: Network, users_only: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The slopes of `loss` in the vectors and in the network, or valid for `users_only`."""
+        of_network = Network(network.widths, np.zeros_like(network.values))
+        ((first, _), (of_first, of_first_bias)), *later = zip(network.layers(), of_network.layers())
+        of_parts = np.zeros((len(vectors), len(first)))
+        for some, logits, trail in self._forward(vectors, network):
+            slope = (click_errors(logits, self._rates[some]) * self._shares[some])[:, None]
+            for ((weights, _), (of_weights, of_bias)), active in zip(later[::-1], trail[::-1]):
+                if not users_only:
+                    of_weights += slope.T @ active
+                    of_bias += slope.sum(axis=0)
+                slope = slope.dot(weights)
+                slope *= active > 0
+            users, firsts = np.unique(self._users[some], return_index=True)
+            of_parts[users] += np.add.reduceat(slope, firsts)
+            if not users_only:
+                items, sums = sums_by_slot(self._items[some], slope, np.arange(len(slope)))
+                of_parts[items] += sums
+
+        items, users = np.split(vectors, [self._n_items])
+        of_items, of_users = np.split(of_parts, [self._n_items])
+        if not users_only:
+            of_first += np.hstack([of_users.T @ users, of_items.T @ items])
+            of_first_bias += of_items.sum(axis=0)
+        for_users, for_items = np.hsplit(first, 2)
+        return np.vstack([of_items @ for_items, of_users @ for_users]), of_network.values
+
+    def _forward(
+        self, vectors: np.ndarray, network: Network
+    ) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
+        """For some pairs at a time, their logits and the inputs of all layers but the first."""
+        (first, first_bias), *later = network.layers()
+        for_users, for_items = np.hsplit(first, 2)
+        items, users = np.split(vectors, [self._n_items])
+        parts = np.vstack([items @ for_items.T + first_bias, users @ for_users.T])
+        for start in range(0, len(self._users), _PAIRS_AT_ONCE):
+            some, trail = slice(start, start + _PAIRS_AT_ONCE), []
+            sums = parts.take(self._users[some], axis=0)
+            sums += parts.take(self._items[some], axis=0)
+            for weights, bias in later:
+                trail.append(np.maximum(sums, 0, out=sums))
+                sums = sums @ weights.T
+                sums += bias
+            yield some, sums[:, 0], trail
+
+
+def _labelled(tables: list[pa.Table], **labels: int | None) -> pa.Table:
+    """The rows of several tables, null where one lacks a column, with some constant columns."""
+    rows = pa.concat_tables(tables, promote_options="permissive")
+    for name, value in labels.items():
+        rows = rows.append_column(name, pa.repeat(pa.scalar(value, pa.int64()), len(rows)))
+    return rows
 
 
 def _as_rows(values: np.ndarray, width: int) -> pa.Table:
-    """A network's numbers as rows of (`part`, `id`, `vec`), the last one filled up with zeros."""
+    """A network's gradient as rows of (`part`, `id`, `slope`), the last filled up with zeros."""
     n_rows = math.ceil(len(values) / width)
-    matrix = np.pad(values, (0, n_rows * width - len(values))).reshape(n_rows, width)
-    return pa.table({"part": [_NETWORK] * n_rows, "id": np.arange(n_rows), "vec": to_lists(matrix)})
+    slopes = to_lists(np.pad(values, (0, n_rows * width - len(values))).reshape(n_rows, width))
+    return pa.table({"part": [_NETWORK] * n_rows, "id": np.arange(n_rows), "slope": slopes})

@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 
 from slatecraft.datasets.lists import labelled_lists
+from slatecraft.models import full_batch
 from slatecraft.models.descent import network_gradients
 from slatecraft.models.fold_in import fold_in
-from slatecraft.models.model import load_model
+from slatecraft.models.model import Model, load_model
+from slatecraft.models.scorers import Network
 from slatecraft.plans import training
 from slatecraft.queries import labels_sql, preparation_sql
 from slatecraft.queries.training import fold_in_newcomers, train_bpr
+from slatecraft.sources.scratch import ScratchTable
 from slatecraft.sources.tables import read_published, read_raw_logs
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, run_sql
@@ -93,6 +96,52 @@ def test_further_training_equals_plain_adam(spark, odd_dir, tmp_path):
         assert saved.scorer.values == pytest.approx(network.values, abs=1e-6)
 
 
+@pytest.mark.parametrize("steps", [3, 4])
+def test_further_training_stores_users_only_between_legs(spark, monkeypatch, steps):
+    rng, n_users, n_items = np.random.default_rng(0), 1000, 30
+    start, network = rng.normal(size=(n_users + n_items, 2)), Network.random((4, 6, 3, 1), seed=1)
+    # User 0 is spread over several shards, user 1 is only scored and user 2 is not used at all.
+    slots = [(user, n_users + user % n_items) for user in range(3, n_users)]
+    slots = np.array(slots + [(0, n_users + item) for item in range(n_items)])
+    targets = rng.random(len(slots))
+    rows = [(*pair, 1, ctr) for pair, ctr in zip(slots.tolist(), targets.tolist())]
+    pairs = spark.createDataFrame([*rows, (1, n_users, 0, 0.0)], ["user", "item", "n_shown", "ctr"])
+    vectors = list(enumerate(start.tolist()))
+    users = spark.createDataFrame(vectors[:n_users], ["user", "vec"])
+    model = Model(users, spark.createDataFrame(vectors[n_users:], ["item", "vec"]), network, 2)
+    points = [full_batch.StepSettings(0.0, 0.01, 0.02), full_batch.StepSettings(0.1, 0.03, 0.01)]
+    sizes = []
+
+    def counted(rows, **options):
+        table = ScratchTable(rows, **options)
+        sizes.append(table.rows.count())
+        return table
+
+    monkeypatch.setattr(full_batch, "ScratchTable", counted)
+    with full_batch.deal_pairs(pairs) as shards:
+        found = [
+            (sorted(m.users.union(m.items).collect()), m.scorer, logits.collect())
+            for m, _, logits in full_batch.train_further(model, shards, len(slots), steps, points)
+        ]
+    assert sum(size > n_users / 2 for size in sizes) == (steps - 3) * len(points)
+
+    for (saved, scorer, logits), (decay, *rates) in zip(found, points, strict=True):
+        matrix, plain = start.copy(), Network(network.widths, network.values.copy())
+        moments = [[0, 0], [0, 0]]
+        for step in range(1, steps + 1):
+            _, slope, of_network = network_gradients(plain, np.hstack(matrix[slots.T]), targets)
+            of_vectors = np.zeros_like(matrix)
+            np.add.at(of_vectors, slots, slope.reshape(-1, 2, 2))
+            slopes = of_vectors, of_network + decay * plain.values
+            for values, g, rate, m in zip((matrix, plain.values), slopes, rates, moments):
+                m[:] = 0.9 * m[0] + 0.1 * g, 0.999 * m[1] + 0.001 * g**2
+                values -= rate * m[0] / (1 - 0.9**step) / ((m[1] / (1 - 0.999**step)) ** 0.5 + 1e-8)
+        np.testing.assert_allclose([row.vec for row in saved], matrix, rtol=0, atol=1e-10)
+        np.testing.assert_allclose(scorer.values, plain.values, rtol=0, atol=1e-10)
+        (logit,) = plain.pair_logits(matrix[[1]], matrix[[n_users]])
+        assert logits == [(1, n_users, pytest.approx(logit, abs=1e-10))]
+
+
 @pytest.fixture(scope="module")
 def with_newcomers(tmp_path_factory):
     tables = made_up.odd_tables()
