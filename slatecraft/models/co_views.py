@@ -2,6 +2,9 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ N_NEIGHBOURS = 50
 SIMILARITY_SCALE = 1_000_000
 TILE_SIDE = 256
 PAIRS_PER_TASK = 20_000_000
+VIEWS_PER_TASK = 200_000
+# The votes of this many views are added up at a time. A user with more is spread over tasks.
+VIEWS_AT_ONCE = 2048
 
 
 def viewed_movies(interactions: DataFrame) -> DataFrame:
@@ -43,15 +49,80 @@ def nearest_movies(
     return best.select("series_id", "rank", "neighbour", "similarity")
 
 
-def recommend_neighbours(viewed: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+def recommend_neighbours(
+    viewed: DataFrame, neighbours: DataFrame, k: int, views_at_once: int = VIEWS_AT_ONCE
+) -> DataFrame:
     """Each user's `k` best unseen movies among the `nearest_movies` of those that they viewed.
 
     A movie's `score` sums its similarity to the `n_sources` viewed movies that list it.
+
+    Every view votes for all neighbours of its movie, so votes are far too many to shuffle. Users
+    are dealt into groups instead, and a group's task gets each list that it needs once.
     """
-    lists = neighbours.groupBy("series_id").agg(
-        F.collect_list(F.struct("neighbour", "similarity")).alias("neighbours")
+    entry = F.struct("neighbour", "similarity")
+    lists = materialize(
+        neighbours.groupBy("series_id").agg(F.collect_list(entry).alias("neighbours"))
+    )
+    sizes = viewed.groupBy("user_id").count()
+    heavy = materialize(sizes.where(F.col("count") > views_at_once).select("user_id"))
+    spread = _vote_across_tasks(viewed.join(heavy, "user_id", "left_semi"), lists, k)
+
+    cores = viewed.sparkSession.sparkContext.defaultParallelism
+    n_groups = max(cores, math.ceil(viewed.count() / VIEWS_PER_TASK))
+    group = F.pmod(F.xxhash64("user_id"), F.lit(n_groups)).cast("int")
+    light = viewed.where(F.col("series_id").isNotNull()).join(heavy, "user_id", "left_anti")
+    views = light.select(group.alias("group"), "user_id", F.col("series_id").alias("viewed"))
+    needed = light.select(group.alias("to_group"), "series_id").distinct()
+    routed = needed.join(lists.hint("shuffle_hash"), "series_id")
+    grouped = (
+        views.repartitionById(n_groups, "group")
+        .groupBy("group")
+        .cogroup(routed.repartitionById(n_groups, "to_group").groupBy("to_group"))
+        .applyInArrow(lambda own, used: _vote_in_task(own, used, k, views_at_once), spread.schema)
     )
-    reached = SaltedJoin(viewed, materialize(lists), "series_id").inner(viewed)
+    return grouped.unionByName(spread)
+
+
+def _vote_in_task(views: pa.Table, lists: pa.Table, k: int, views_at_once: int) -> pa.Table:
+    """The best movies of some users, from all their views and the lists of the viewed movies."""
+    views = views.sort_by("user_id")
+    users = views["user_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    viewers = users.indices.to_numpy().astype(np.int64)
+    neighbours, similarities = map(np.asarray, pc.list_flatten(lists["neighbours"]).flatten())
+    movies, places = np.unique(np.append(views["viewed"], neighbours), return_inverse=True)
+    viewed, listed = np.split(places, [len(views)])
+
+    starts, lengths = np.zeros((2, len(movies)), np.int64)
+    with_list = movies.searchsorted(lists["series_id"])
+    lengths[with_list] = pc.list_value_length(lists["neighbours"])
+    starts[with_list] = np.cumsum(lengths[with_list]) - lengths[with_list]
+
+    best = []
+    cuts = np.unique(viewers.searchsorted(viewers[::views_at_once]))[1:]
+    # A cell is a user and a movie in one number, which sorts by both.
+    for rows, seen in zip(np.split(viewers * len(movies), cuts), np.split(viewed, cuts)):
+        n = lengths[seen]
+        votes = np.repeat(starts[seen] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        cells, of_vote, n_sources = np.unique(
+            np.repeat(rows, n) + listed[votes], return_inverse=True, return_counts=True
+        )
+        scores = np.zeros_like(cells)
+        np.add.at(scores, of_vote, similarities[votes])
+        user, movie = np.divmod(cells, len(movies))
+        unseen = np.flatnonzero(~np.isin(cells, np.unique(rows + seen), assume_unique=True))
+        order = unseen[np.lexsort([-scores[unseen], user[unseen]])]
+        rank = np.arange(1, len(order) + 1) - user[order].searchsorted(user[order])
+        top = order[rank <= k]
+        best.append((user[top], rank[rank <= k], movie[top], scores[top], n_sources[top]))
+
+    user, rank, movie, scores, n_sources = map(np.concatenate, zip(*best))
+    columns = [users.dictionary.take(user), rank.astype(np.int32), movies[movie], scores, n_sources]
+    return pa.table(columns, ["user_id", "rank", "series_id", "score", "n_sources"])
+
+
+def _vote_across_tasks(viewed: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The best movies of users with any number of views, at the price of shuffling their votes."""
+    reached = SaltedJoin(viewed, lists, "series_id").inner(viewed)
     votes = reached.select("user_id", F.inline("neighbours").alias("series_id", "similarity"))
     # A viewed movie adds a row without a similarity, which rules it out without another join.
     candidates = (

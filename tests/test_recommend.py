@@ -169,6 +169,34 @@ def test_neighbours_do_not_depend_on_how_heavy_viewers_are_tiled(spark, odd_dir,
     assert_same_rows(co_views.nearest_movies(viewed, 3, 2), co_views.nearest_movies(viewed, 3))
 
 
+def test_only_the_votes_of_heavy_viewers_are_shuffled(spark, like_a_cluster, monkeypatch):
+    rng = np.random.default_rng(0)
+    views = {(user, int(movie)) for user in [None, *range(80)] for movie in rng.integers(0, 40, 4)}
+    views |= {(-1, movie) for movie in range(25)} | {(3, None), (99, 99)}
+    viewed = spark.createDataFrame(list(views), "user_id bigint, series_id bigint")
+    near = [(a, (a + step) % 40, int(rng.integers(0, 3))) for a in range(38) for step in (1, 2, 7)]
+    neighbours = spark.createDataFrame(near, ["series_id", "neighbour", "similarity"])
+    salted_join, shuffled = co_views.SaltedJoin, set()
+
+    def watched(left, *others):
+        shuffled.update(row.user_id for row in left.collect())
+        return salted_join(left, *others)
+
+    monkeypatch.setattr(co_views, "SaltedJoin", watched)
+    found = co_views.recommend_neighbours(viewed, neighbours, 5, views_at_once=9).collect()
+    assert shuffled == {-1}
+
+    expected = set()
+    for user in {user for user, _ in views}:
+        votes = defaultdict(list)
+        for movie, neighbour, similarity in near:
+            if (user, movie) in views and (user, neighbour) not in views:
+                votes[neighbour].append(similarity)
+        best = sorted(votes, key=lambda movie: (-sum(votes[movie]), movie))[:5]
+        expected |= {(user, n, m, sum(votes[m]), len(votes[m])) for n, m in enumerate(best, 1)}
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_each_request_gets_one_response_or_is_set_aside(spark, odd_dir, tmp_path):
     version = answer_requests(spark, odd_dir, odd_dir, str(tmp_path), "mlp")
     expected = defaultdict(list)
