@@ -181,12 +181,12 @@ def _leg(
         yield [_State(ends.where(F.col("trial") == n), adam) for n, adam in enumerate(adams)]
 
 
-def _slopes(course: _Course, examples: pa.Table, given: pa.Table) -> pa.Table:
+def _slopes(course: _Course, packed: pa.Table, given: pa.Table) -> pa.Table:
     """One shard's part of the next gradient of each trial, in what shards have in common.
 
     The first gradient of a leg holds for all trials, and has a null `trial`.
     """
-    task, tables = _Task(course, examples, given), []
+    task, tables = _Task(course, packed, given), []
     step = len(course.networks[0]) - 1
     for trial in range(len(course.points)) if step else [None]:
         vectors = task.retrace(trial).values if step else task.start.values
@@ -197,9 +197,9 @@ def _slopes(course: _Course, examples: pa.Table, given: pa.Table) -> pa.Table:
     return pa.concat_tables(tables)
 
 
-def _ends(course: _Course, with_moments: bool, examples: pa.Table, given: pa.Table) -> pa.Table:
+def _ends(course: _Course, with_moments: bool, packed: pa.Table, given: pa.Table) -> pa.Table:
     """What one shard hands back for each trial at the end of a leg."""
-    task, tables = _Task(course, examples, given), []
+    task, tables = _Task(course, packed, given), []
     is_asked, own = task.shard.column("n_shown") == 0, task.is_first_copy
     asked, slots = task.shard.examples.filter(is_asked), task.shard.slots[is_asked]
     for trial, (*_, network) in enumerate(course.networks):
@@ -223,12 +223,12 @@ class _Task:
     pair.
     """
 
-    def __init__(self, course: _Course, examples: pa.Table, given: pa.Table):
+    def __init__(self, course: _Course, packed: pa.Table, given: pa.Table):
         given = given.sort_by([("part", "ascending"), ("id", "ascending")])
         start = given.filter(given["vec"].is_valid())
         self._course, self._sums = course, given.filter(given["vec"].is_null())
         self.width = course.networks[0][0].widths[0] // 2
-        self.shard = shard = Shard(examples, start, self.width)
+        self.shard = shard = Shard(packed, start, self.width)
         self.is_common = start["is_common"].to_numpy()
         self.is_first_copy = start["is_first_copy"].to_numpy()
         self.start = _Adam(shard.vectors.astype(np.float64))

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,22 @@ def test_a_model_gets_its_raw_ids_without_a_broadcast(spark, capsys):
         assert sorted(row[0] for row in vectors.collect()) == list(range(0, 700, 7))
 
 
+def test_a_pass_gets_each_shard_as_one_compact_row(spark):
+    history = "sequence(id % 290, id % 290 + 9) AS user_history"
+    examples = spark.range(20_000).selectExpr("id % 500 AS user", "id % 300 AS item", history)
+    vectors = spark.range(300).selectExpr("'item' AS part", "id", "array(float(id)) AS vec")
+
+    def sizes(shard, _):
+        return pa.table({"n_rows": [len(shard)], "n_bytes": [shard.nbytes]})
+
+    with Shards(examples) as shards:
+        handed = shards.visit(shards.route(vectors), sizes, "n_rows long, n_bytes long").collect()
+        logits = [row.logit for row in shards.score(vectors, 1, DotProduct(), "user").collect()]
+    assert {row.n_rows for row in handed} == {1}
+    assert sum(row.n_bytes for row in handed) < 40 * len(logits)
+    assert sorted(logits) == sorted((n % 290 + 4.5) * (n % 300) for n in range(20_000))
+
+
 def test_shards_are_even_despite_a_hot_user(lopsided):
     events = lopsided.interactions
     shards = Shards(events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds"))
