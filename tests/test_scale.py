@@ -202,6 +202,11 @@ def test_a_pass_gets_each_shard_as_one_compact_row(spark):
     assert sorted(logits) == sorted((n % 290 + 4.5) * (n % 300) for n in range(20_000))
 
 
+def test_examples_find_their_shard_without_a_shuffle(lopsided, like_a_cluster, capsys):
+    with Shards(lopsided.interactions.selectExpr("user_id user", "series_id item")) as shards:
+        assert "Exchange hashpartitioning" not in final_plan(shards.examples, capsys)
+
+
 def test_shards_are_even_despite_a_hot_user(lopsided):
     events = lopsided.interactions
     shards = Shards(events.selectExpr("user_id user", "series_id item", "utc_ts_milliseconds"))
