Hold less in each task of daily_stats_stream

Symptom: daily_stats_stream spilled to disk once a task got a large input file.
Evidence: One aggregation collected date sets for all keys, so Spark sorted four wide rows per movie event, then shuffled and sorted every active day again. On 4 million events the first of those stages took 18 of 39 CPU seconds.
Fix: Active days use a plain hash aggregation, first days sort one narrow row per event and entity, and days are shuffled again only if a first day moved back. The state layout changes, so start existing output folders anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1396 -> 917 s, shuffle 0.72 -> 0.27 GB, spill 0.54 -> 0.00 GB, read 0.61 -> 1.04 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 34 -> 201 MB; at 6 GB of input CPU 14141 -> 7135 s, shuffle 6.91 -> 3.44 GB, spill 10.91 -> 0.00 GB, read 5.66 -> 10.89 GB, longest task 338 -> 216 s, peak JVM execution memory of a task 34 -> 235 MB; with hot keys, at 1 GB of input CPU 1359 -> 813 s, shuffle 0.65 -> 0.25 GB, spill 0.49 -> 0.00 GB, read 0.59 -> 1.03 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 34 -> 168 MB.

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatecraft.analysis.activity import by_entity, daily_figures, movie_events
+from slatecraft.analysis.activity import ENTITY_COLUMNS, by_entity, daily_figures, movie_events
 from slatecraft.datasets.lists import HISTORY_SIZE, movie_views, one_view_per_instant
 from slatecraft.functions.codes import INTERACTION_TYPES, MISSING
 from slatecraft.functions.time import utc_timestamp
 from slatecraft.operators.ranking import top_rows
-from slatecraft.streaming.job import IS_NEW, StreamJob, remembered
+from slatecraft.operators.reshape import stack
+from slatecraft.streaming.job import BATCH_TIME, IS_NEW, StreamJob, remembered
 from slatecraft.streaming.table import added_up
 
 
@@ -72,22 +73,28 @@ class DailyStatsStream(StreamJob):
         )
 
     def select(self, stream: DataFrame) -> DataFrame:
-        """The movie events, without an `entity`, and the state of the ids that they name.
+        """Three kinds of `change`: an 'event', a new 'active_day' of an id, a new 'first_day'.
 
-        An id has one key for each `day` on which it is active, which tells whether that day is
-        new, and one without a day, which holds all its `dates`. The calendar bounds those.
+        A task sorts all its input for an aggregation that collects a set. So active days, which
+        need no set, are kept apart, and first days are found from one narrow row per event.
         """
         events = movie_events(stream)
-        keys = by_entity(events, "date").withColumn("day", F.explode(F.array("date", F.lit(None))))
-        dates = F.collect_set(F.when(F.col("day").isNull(), F.col("date"))).alias("dates")
-        presence = remembered(keys, ("entity", "id", "day"), dates)
-        kinds = events.select("date", "interaction_type")
-        return presence.unionByName(kinds, allowMissingColumns=True)
+        dated = events.where(F.col("date").isNotNull())
+        active_days = remembered(by_entity(dated, "date"), ("entity", "id", "date"))
+        first_days = {entity: _new_first_days(dated, key) for entity, key in ENTITY_COLUMNS.items()}
+        changes = {
+            "event": events.select("date", "interaction_type"),
+            "active_day": active_days.where(IS_NEW).drop(IS_NEW),
+            "first_day": stack(first_days, "entity"),
+        }
+        return stack(changes, "change")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_event = F.col("entity").isNull()
-        changes = _event_counts(batch.where(is_event)).unionByName(
-            _presence_changes(batch.where(~is_event)), allowMissingColumns=True
+        events, active_days, first_days = (
+            batch.where(F.col("change") == kind) for kind in ("event", "active_day", "first_day")
+        )
+        changes = _event_counts(events).unionByName(
+            _presence_changes(active_days, first_days), allowMissingColumns=True
         )
         self._days.upsert(daily_figures(changes, F.col("active"), F.col("new")), batch_id)
 
@@ -102,15 +109,37 @@ def _event_counts(events: DataFrame) -> DataFrame:
     return events.select(F.lit("user").alias("entity"), "date", F.lit(1).alias("total"), *counts)
 
 
-def _presence_changes(presence: DataFrame) -> DataFrame:
+def _new_first_days(events: DataFrame, key: str) -> DataFrame:
+    """Each `id` in the column `key` whose earliest `date` so far came with the current batch.
+
+    If an earlier batch had the id too, `dates` holds all its days. The calendar bounds those.
+    """
+    ids = remembered(
+        events.select(F.col(key).alias("id"), "date"),
+        ("id",),
+        F.min(F.struct("date", BATCH_TIME)).alias("first"),
+        F.collect_set("date").alias("dates"),
+    )
+    just_arrived = F.col("first")[BATCH_TIME] == F.current_timestamp()
+    dates = F.when(~F.col(IS_NEW), F.col("dates")).alias("dates")
+    return ids.where(just_arrived).select("id", "first.date", dates)
+
+
+def _presence_changes(active_days: DataFrame, first_days: DataFrame) -> DataFrame:
     """What the ids of a batch add to the `active` and the `new` ones of an `entity` and `date`."""
-    ids = presence.groupBy("entity", "id").agg(
-        F.collect_list(F.when(F.col(IS_NEW), F.col("day"))).alias("added"),
-        F.flatten(F.collect_list("dates")).alias("dates"),
+
+    def adding(days: DataFrame, active: int = 0, new: int = 0) -> DataFrame:
+        return days.select("entity", "date", F.lit(active).alias("active"), F.lit(new).alias("new"))
+
+    gained = adding(active_days, active=1).union(adding(first_days, new=1))
+    moved = first_days.where(F.col("dates").isNotNull())
+    # Only a first day that moved back is worth shuffling the batch's active days for.
+    if moved.isEmpty():
+        return gained
+    first_before = (
+        moved.select("entity", "id", F.explode("dates").alias("date"))
+        .subtract(active_days.select("entity", "id", "date"))
+        .groupBy("entity", "id")
+        .agg(F.min("date").alias("date"))
     )
-    first, first_before = F.array_min("dates"), F.array_min(F.array_except("dates", "added"))
-    added = ids.select("entity", first.alias("first"), F.explode("added").alias("date"))
-    is_first = (F.col("date") == F.col("first")).cast("int")
-    gained = added.select("entity", "date", F.lit(1).alias("active"), is_first.alias("new"))
-    moved = ids.where(first < first_before).select("entity", first_before.alias("date"))
-    return gained.unionByName(moved.withColumns({"active": F.lit(0), "new": F.lit(-1)}))
+    return gained.union(adding(first_before, new=-1))

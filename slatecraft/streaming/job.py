@@ -15,6 +15,7 @@ from slatecraft.streaming.table import Merge, StreamTable
 
 FILES_PER_BATCH = 1000
 IS_NEW = "_is_new"
+BATCH_TIME = "_batch_time"
 
 _FILE = "_file"
 
@@ -111,10 +112,10 @@ def remembered(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
     """The keys of the current batch, with `aggregates` over all batches so far.
 
     `IS_NEW` marks the keys that no earlier batch had. Only the batch's own keys are looked up in
-    the state store, however many it holds.
+    the state store, however many it holds. The aggregates may use each row's `BATCH_TIME`.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias(IS_NEW)
+    stamped = stream.withColumn(BATCH_TIME, F.current_timestamp())
+    is_new = (F.min(BATCH_TIME) == F.max(BATCH_TIME)).alias(IS_NEW)
     return stamped.groupBy(*key).agg(is_new, *aggregates)
 
 

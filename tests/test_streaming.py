@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from slatecraft.queries import streams_sql
 from slatecraft.sources import files
 from slatecraft.sources.scratch import materialize
 from slatecraft.sources.versions import FINISHED_MARK
+from slatecraft.streaming.activity import DailyStatsStream
 from slatecraft.streaming.labels import ItemCtrStream
 from slatecraft.streaming.table import StreamTable, added_up
 from tests.comparing import assert_same_rows, run_sql
@@ -96,6 +98,39 @@ def test_daily_stats_take_in_a_batch_without_reading_a_stored_table(spark, tmp_p
     assert found == {day: (n, 1, int(day == 2)) for day, n in n_actions.items()}
 
 
+def test_daily_stats_collect_sets_by_id_alone(spark, tmp_path, capsys):
+    path = deliver(tmp_path, "interactions", 0, [event("2019-01-05", user=1, series=10)])
+    query = DailyStatsStream(spark, f"{tmp_path}/out").start(str(path.parent))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    sorted_by = re.findall(r"(?:ObjectHash|Sort)Aggregate\(keys?=\[(.*?)\]", plan)
+    assert {re.sub(r"#\w+", "", keys) for keys in sorted_by} == {"id"}
+
+
+def test_daily_stats_with_nulls_copies_and_an_empty_batch(spark, tmp_path):
+    batches = [
+        [event("2019-01-05", None, 10), event(None, 1, None), event(None, 2, 20)],
+        [],
+        [event("2019-01-05", None, 10), event("2019-01-06", 1, None)] * 2,
+        [event("2019-01-03", None, None), event("2019-01-04", None, 10), event(None, 1, 10)],
+    ]
+    for number, events in enumerate(batches):
+        arrival = 1e9 + number
+        os.utime(deliver(tmp_path, "interactions", number, events), (arrival, arrival))
+    found = {
+        d.date and d.date.day: (d.n_actions, d.n_users, d.n_items, d.n_new_users, d.n_new_items)
+        for d in catch_up(spark, "daily_stats", tmp_path).result().collect()
+    }
+    assert found == {
+        None: (3, 0, 0, 0, 0),
+        3: (1, 1, 1, 1, 1),
+        4: (1, 1, 1, 0, 1),
+        5: (3, 1, 1, 0, 0),
+        6: (2, 1, 1, 1, 0),
+    }
+
+
 def test_reads_use_the_fewest_finished_runs(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path), "id bigint, n bigint", added_up(["id"]), fan_in=2)
     assert table.read().collect() == []
