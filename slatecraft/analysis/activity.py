@@ -18,6 +18,7 @@ from slatecraft.functions.time import utc_date
 from slatecraft.operators.histogram import histogram
 from slatecraft.operators.ranking import extreme_rows, top_rows
 from slatecraft.operators.reshape import one_row_each
+from slatecraft.sources.scratch import materialize
 
 ENTITY_COLUMNS = {"user": "user_id", "item": "series_id"}
 SCOPES = ("total", *INTERACTION_TYPES.values())
@@ -53,8 +54,9 @@ def overall_counts(interactions: DataFrame) -> DataFrame:
 
 
 def over_all_days(daily: DataFrame) -> DataFrame:
-    """The `overall_counts`, added up from `daily_counts`."""
-    return daily.groupBy("entity", "id").agg(*(F.sum(scope).alias(scope) for scope in SCOPES))
+    """The `overall_counts`, added up from `daily_counts`, with each id's `first_day`."""
+    sums = (F.sum(scope).alias(scope) for scope in SCOPES)
+    return daily.groupBy("entity", "id").agg(*sums, F.min("date").alias("first_day"))
 
 
 def scope_reach(counts: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def scope_reach(counts: DataFrame) -> DataFrame:
 
 def interaction_type_profile(overall: DataFrame, tally: DataFrame) -> DataFrame:
     """Per kind of movie event: volume, reach, and how often it has a slate, share or rating."""
-    reach = scope_reach(overall).select(
+    reach = scope_reach(overall.select("entity", "id", *SCOPES)).select(
         F.col("scope").alias("interaction_type"),
         "n_rows",
         F.try_divide("n_rows", "total.n_rows").alias("share"),
@@ -146,11 +148,20 @@ def daily_figures(counts: DataFrame, active: Column, new: Column) -> DataFrame:
     )
 
 
-def daily_stats(daily: DataFrame) -> DataFrame:
-    """Per day the active and first-seen users and movies, and the events of each kind."""
-    first_day = F.min("date").over(Window.partitionBy("entity", "id"))
-    counts = daily.withColumn("is_new", F.col("date") == first_day)
-    return daily_figures(counts, active=F.lit(1), new=F.col("is_new").cast("int"))
+def daily_stats(daily: DataFrame, all_days: DataFrame | None = None) -> DataFrame:
+    """Per day the active and first-seen users and movies, and the events of each kind.
+
+    A stored result of `over_all_days`, given as `all_days`, spares sorting `daily` by id.
+    """
+    if all_days is None:
+        first_day = F.min("date").over(Window.partitionBy("entity", "id"))
+        counts = daily.withColumn("is_new", F.col("date") == first_day)
+        return daily_figures(counts, active=F.lit(1), new=F.col("is_new").cast("int"))
+    firsts = all_days.select("entity", F.col("first_day").alias("date"), F.lit(1).alias("new"))
+    counts = daily.withColumn("active", F.lit(1)).unionByName(
+        firsts.where(F.col("date").isNotNull()), allowMissingColumns=True
+    )
+    return daily_figures(counts, F.col("active"), F.col("new"))
 
 
 def _active_days(rows: DataFrame) -> Column:
@@ -185,13 +196,19 @@ def activity_day_matrix(interactions: DataFrame) -> DataFrame:
     )
 
 
-def activity_extremes_by_day(overall: DataFrame, daily: DataFrame, k: int = 10) -> DataFrame:
-    """The events on every active day of the `k` most and `k` least active ids of each entity."""
+def activity_extremes_by_day(
+    overall: DataFrame, daily: DataFrame, k: int = 10, days: DataFrame | None = None
+) -> DataFrame:
+    """The events on every active day of the `k` most and `k` least active ids of each entity.
+
+    A smaller table with the same dates as `daily`, given as `days`, spares one scan of it.
+    """
     totals = overall.select("entity", "id", "total")
-    chosen = extreme_rows(totals, k, "total", "id", ("most", "least"), per=["entity"]).drop("total")
-    # `chosen` has at most 4 * k rows.
+    extremes = extreme_rows(totals, k, "total", "id", ("most", "least"), per=["entity"])
+    # `chosen` has at most 4 * k rows. It is stored, or each use would rank all ids anew.
+    chosen = materialize(extremes.drop("total"))
     active = daily.join(F.broadcast(chosen), ["entity", "id"])
-    every_day = chosen.withColumn("days", _active_days(daily)).select(
+    every_day = chosen.withColumn("days", _active_days(daily if days is None else days)).select(
         *chosen.columns, F.explode("days").alias("date")
     )
     return (

@@ -80,16 +80,20 @@ def event_tally(interactions: DataFrame) -> DataFrame:
     """The number of events, `n`, of each type of content and event, with each kind of feedback.
 
     All slate ids count as one. The reports that take a tally accept this, which is small enough
-    to share, or `one_by_one`, which lets each read only its own columns of the log.
+    to share, or `one_by_one`, which lets each read only its own columns of the log. A row's
+    events lie between its `earliest` and `latest` millisecond.
     """
+    ms = "utc_ts_milliseconds"
     any_slate = F.when(is_present("recommendation_id"), 0).alias("recommendation_id")
     groups = interactions.groupBy("item_type", "interaction_type", *FEEDBACK_FIELDS, any_slate)
-    return groups.agg(F.count("*").alias("n"))
+    period = F.min(ms).alias("earliest"), F.max(ms).alias("latest")
+    return groups.agg(F.count("*").alias("n"), *period)
 
 
 def one_by_one(interactions: DataFrame) -> DataFrame:
     """The events themselves as a tally."""
-    return interactions.withColumn("n", F.lit(1))
+    ms = F.col("utc_ts_milliseconds")
+    return interactions.withColumns({"n": F.lit(1), "earliest": ms, "latest": ms})
 
 
 def tallied(condition: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatecraft.analysis.activity import scope_counts, scope_reach
+from slatecraft.analysis.events import one_by_one
 from slatecraft.datasets.lists import slate_join
 from slatecraft.functions.codes import (
     INTERACTION_TYPES,
@@ -28,15 +29,17 @@ DEFAULT_WEIGHT = 0.5
 
 def signal_table(logs: RawLogs) -> DataFrame:
     """The `signals_of` all movie events."""
-    return signals_of(signal_pieces(logs))
+    return signals_of(signal_pieces(logs, one_by_one(logs.interactions)))
 
 
-def signal_pieces(logs: RawLogs) -> DataFrame:
-    """The movie events with their recency, and with their slates' `items` still packed."""
-    movies = logs.interactions.where(is_movie())
-    events, shown = run_together(
-        movies.sparkSession, [lambda: _weighted_by_recency(movies), lambda: slate_join(logs)]
-    )
+def signal_pieces(logs: RawLogs, tally: DataFrame) -> DataFrame:
+    """The movie events with their recency, and with their slates' `items` still packed.
+
+    The period that recency is measured in is read from a `tally` of the same events.
+    """
+    movies, movie_tally = logs.interactions.where(is_movie()), tally.where(is_movie())
+    steps = [lambda: _weighted_by_recency(movies, movie_tally), lambda: slate_join(logs)]
+    events, shown = run_together(movies.sparkSession, steps)
     # Most events have no slate and share the key -1, so they go around the join.
     linked = shown.left_outer(events.where(came_from_slate()))
     return linked.unionByName(events.where(~came_from_slate()), allowMissingColumns=True)
@@ -76,10 +79,10 @@ def signals_of(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_by_recency(events: DataFrame) -> DataFrame:
+def _weighted_by_recency(events: DataFrame, tally: DataFrame) -> DataFrame:
     """Events in the terms of the signal table. The weight falls from 1 to 0 on the oldest day."""
     ms = "utc_ts_milliseconds"
-    earliest, latest = events.agg(F.min(ms), F.max(ms)).fillna(0).first()
+    earliest, latest = tally.agg(F.min("earliest"), F.max("latest")).fillna(0).first()
     span = F.lit((latest - earliest) // MS_PER_DAY)
     days_ago = F.expr(f"({latest}L - {ms}) div {MS_PER_DAY}")
     optional = ("recommendation_id", "vision_factor", "explicit_rating")

@@ -63,16 +63,17 @@ def _exploration_reports(
     interactions, impressions = logs
     spark = interactions.sparkSession
 
-    def by_id() -> tuple[DataFrame, DataFrame]:
+    def by_id() -> tuple[DataFrame, DataFrame, DataFrame]:
         by_day = store(activity.daily_counts(interactions))
-        return by_day, store(activity.over_all_days(by_day))
+        all_days = store(activity.over_all_days(by_day))
+        return by_day, all_days, store(activity.daily_stats(by_day, all_days))
 
-    def by_signal() -> tuple[DataFrame, DataFrame]:
-        rows = signals.signals_of(store(signals.signal_pieces(logs)))
-        return rows, store(popularity.item_measures(rows))
+    def by_signal() -> tuple[DataFrame, DataFrame, DataFrame]:
+        by_feedback = store(events.event_tally(interactions))
+        rows = signals.signals_of(store(signals.signal_pieces(logs, by_feedback)))
+        return by_feedback, rows, store(popularity.item_measures(rows))
 
-    summaries = [by_id, by_signal, lambda: store(events.event_tally(interactions))]
-    (daily, overall), (signal_rows, measures), tally = run_together(spark, summaries)
+    (daily, overall, days), (tally, signal_rows, measures) = run_together(spark, [by_id, by_signal])
     counts = activity.activity_counts(overall)
     builders = {
         "item_type_counts": partial(events.item_type_counts, tally),
@@ -83,8 +84,10 @@ def _exploration_reports(
         "feedback_consistency": partial(events.feedback_consistency, tally),
         "feedback_value_counts": partial(events.feedback_value_counts, tally),
         "vision_factor_histogram": partial(events.vision_factor_histogram, tally),
-        "daily_stats": partial(activity.daily_stats, daily),
-        "activity_extremes_by_day": partial(activity.activity_extremes_by_day, overall, daily),
+        "daily_stats": lambda: days,
+        "activity_extremes_by_day": partial(
+            activity.activity_extremes_by_day, overall, daily, days=days
+        ),
         "slate_row_positions": partial(slates.row_positions, impressions),
         "slate_length_histogram": partial(slates.length_histogram, impressions),
         "signal_summary": partial(signals.signal_summary, signal_rows),

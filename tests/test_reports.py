@@ -6,6 +6,7 @@ from slatecraft.plans import reports
 from slatecraft.queries import exploration, exploration_sql, signals, signals_sql
 from slatecraft.queries.evaluation_sql import POPULARITY_EXTREMES
 from slatecraft.queries.preparation import processed
+from slatecraft.sources.scratch import ScratchTable
 from slatecraft.sources.tables import read_published, read_raw_logs, read_table, table_of_contents
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import event, slate, write_tables
@@ -35,7 +36,46 @@ def test_the_exploration_reads_the_events_only_a_few_times(spark, odd_dir, monke
     monkeypatch.setattr(reports, "read_raw_logs", lambda *_: logs._replace(interactions=watched))
     contents = exploration.exploration_report(spark, odd_dir)
     assert contents.columns == ["title", "n_rows"] and contents.count() == 21
-    assert n_scans.value <= 7
+    assert n_scans.value <= 6
+
+
+def test_the_exploration_reads_the_counts_by_id_and_day_three_times(spark, odd_dir, monkeypatch):
+    n_scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        n_scans.add(1)
+        yield from batches
+
+    def watched(table):
+        if {"id", "date"} <= set(table.rows.columns):
+            return table.rows.coalesce(1).mapInArrow(counted, table.rows.schema)
+        return table.rows
+
+    monkeypatch.setattr(ScratchTable, "__enter__", watched)
+    assert exploration.exploration_report(spark, odd_dir).count() == 21
+    assert n_scans.value == 3
+
+
+def test_shared_summaries_change_no_report_on_nulls_and_copies(spark, tmp_path):
+    events = [
+        event(None, 1, 10),
+        event(None, 2, 20, 1),
+        event("2019-01-03", 2, None),
+        event("2019-01-05", None, 20, 1, vision_factor=0.4),
+        event("2019-01-09", None, None, interaction_type=None),
+        event("2018-06-01", 2, 30, item_type=3),
+        event("2019-06-01", 2, 30, item_type=None),
+    ]
+    tables = {"interactions": events + events[2:4], "impressions": [slate(1, [20, None, 40])] * 2}
+    data_dir = write_tables(tmp_path / "in", tables)
+    version = reports.explore(spark, data_dir, f"{tmp_path}/out")
+    for query in (
+        exploration.daily_stats,
+        exploration.activity_extremes_by_day,
+        signals.signal_weight_histograms,
+        signals.top_by_ctr,
+    ):
+        assert_same_rows(read_published(spark, version, query.__name__), query(spark, data_dir))
 
 
 def test_baseline_reports_and_strict_mode(spark, odd_dir, tmp_path):
