Skip sound Parquet data when import_mixed_files looks for rejects

Symptom: import_mixed_files read every Parquet file with another integer width a second time, only to look for values that do not fit.
Evidence: Writing 6,782 rejected records read 4.2 million rows. The test was a cast there and back, which Parquet cannot answer from its statistics, and it also ran on narrower types that always fit.
Fix: Only wider types are tested, by a plain range. Spark drops the scans of narrower files and skips row groups whose values all fit. Rows, rejected records and their faults are the same.
Effect: at 1 GB of input CPU 1375 -> 1098 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.49 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4746 -> 2835 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 36.36 -> 32.82 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1128 -> 755 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 5.42 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,15 +1,18 @@
 """Reading logs as they come: files that differ in format, column order and integer width."""
 
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatecraft.sources import csv_export, files, layouts, schemas
 from slatecraft.sources.scratch import materialize
 
 _EXPORTS = {"interactions": csv_export.INTERACTIONS, "impressions": csv_export.IMPRESSIONS}
+# The decimal is how Spark reads an unsigned 64-bit integer.
+_SIGNED_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64, "decimal(20,0)": 65}
 
 
 class LogFolder(NamedTuple):
@@ -65,27 +68,47 @@ def import_folder(spark: SparkSession, folder: LogFolder, table: str) -> Importe
 
     groups = layouts.paths_by_layout(inspected)
     scans = [_in_declared_types(scan(layout, paths), table) for layout, paths in groups]
-    nothing = spark.read.schema(f"{schemas.ddl(table)}, fault string, record string").parquet()
+    verdict = "fault string, record string, is_rejected boolean"
+    nothing = spark.read.schema(f"{schemas.ddl(table)}, {verdict}").parquet()
     records = reduce(DataFrame.union, scans, nothing)
     if folder.format == "csv":
         records = materialize(records)
     return Imported(
-        records.where(F.col("fault").isNull()).drop("fault", "record"),
-        records.where(F.col("fault").isNotNull()).select("fault", "record"),
+        records.where(F.col("fault").isNull()).drop("fault", "record", "is_rejected"),
+        records.where("is_rejected").select("fault", "record"),
         inspected.select("path", F.explode("faults").alias("fault")),
     )
 
 
 def _in_declared_types(records: DataFrame, table: str) -> DataFrame:
-    """Cast all columns, and give a `fault` to each record in which that loses a value."""
+    """Cast all columns, and give a `fault` to each record in which that loses a value.
+
+    `is_rejected` is true where there is a fault. It is made of plain comparisons, so a filter on
+    it skips every Parquet row group whose least and greatest values fit.
+    """
     found, declared = dict(records.dtypes), schemas.SCHEMAS[table]
-    cast = {name: F.col(name).try_cast(kind) for name, kind in declared.items()}
-    misfits = [
-        F.when(~cast[name].try_cast(found[name]).eqNullSafe(F.col(name)), name)
-        for name in declared
-        if found[name] != declared[name]
-    ]
-    fault = F.coalesce("fault", *misfits)
+    misfits = {name: _does_not_fit(name, found[name], kind) for name, kind in declared.items()}
+    fault = F.coalesce("fault", *(F.when(misfit, name) for name, misfit in misfits.items()))
     record = F.when(fault.isNotNull(), F.coalesce("record", F.to_json(F.struct(*declared))))
-    typed = (value.alias(name) for name, value in cast.items())
-    return records.select(*typed, fault.alias("fault"), record.alias("record"))
+    return records.select(
+        *(F.col(name).try_cast(kind).alias(name) for name, kind in declared.items()),
+        fault.alias("fault"),
+        record.alias("record"),
+        reduce(or_, misfits.values(), F.col("fault").isNotNull()).alias("is_rejected"),
+    )
+
+
+def _does_not_fit(column: str, found: str, declared: str) -> Column:
+    """Whether an integer, or any in a list, lies outside the range of its declared type."""
+    n_found, n_declared = (
+        _SIGNED_BITS.get(kind.removeprefix("array<").removesuffix(">"), 0)
+        for kind in (found, declared)
+    )
+    if n_found <= n_declared:
+        return F.lit(False)
+    limit = 2 ** (n_declared - 1)
+
+    def is_outside(value: Column) -> Column:
+        return ~value.between(-limit, limit - 1)
+
+    return F.exists(column, is_outside) if found.startswith("array") else is_outside(F.col(column))

@@ -1,6 +1,7 @@
 """Every single file of a table is checked, and unlike files can be imported."""
 
 import gzip
+import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from slatecraft.plans import data
 from slatecraft.queries import exploration, labels, loading, preparation, signals
 from slatecraft.sources import csv_export, versions
-from slatecraft.sources.importing import LogFolder
+from slatecraft.sources.importing import LogFolder, import_folder
 from slatecraft.sources.schemas import SchemaError
 from slatecraft.sources.tables import read_published, read_raw_logs, read_table
 from tests.made_up import event, slate, write_file, write_tables
@@ -122,6 +123,51 @@ def test_unlike_files_become_one_log_and_the_rest_is_reported(spark, folders, tm
     ]
 
 
+def write_slates(path, rows, slate_id=pa.int64(), position=pa.int32(), entry=pa.int64()):
+    """Write (slate id, row position, entries) rows with integers of the given types."""
+    kinds = {
+        "recommendation_id": slate_id,
+        "row_position": position,
+        "recommendation_list_length": position,
+        "recommended_series_list": pa.list_(entry),
+    }
+    slates = [slate(number, items, row_position=place) for number, place, items in rows]
+    pq.write_table(pa.Table.from_pylist(slates, pa.schema(kinds)), path, row_group_size=10)
+
+
+def test_only_row_groups_with_a_misfit_are_read_for_the_rejected_records(spark, tmp_path):
+    sound = [(number, number, [1, 2]) for number in range(100)]
+    write_slates(tmp_path / "narrow", sound, position=pa.int16(), entry=pa.int32())
+    write_slates(tmp_path / "wide", [*sound, (100, 2**31, [])], position=pa.int64())
+    rejected = import_folder(spark, LogFolder("parquet", str(tmp_path)), "impressions").rejected
+    assert [row.fault for row in rejected.collect()] == ["row_position"]
+    scans = rejected._jdf.queryExecution().executedPlan().collectLeaves()
+    n_read = [scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size())]
+    assert sum(n_read) == 1
+
+
+def test_integers_are_kept_up_to_the_limits_of_their_types(spark, tmp_path):
+    signed = [(1, -(2**31), None), (1, 2**31 - 1, [None]), (None, None, [])] * 2
+    unsigned = [(2**63 - 1, 2**31 - 1, [None, 2**63 - 1]), (None, None, None)]
+    too_low, too_high = (2, -(2**31) - 1, []), (3, 2**31, [])
+    beyond = [(4, 2**32 - 1, None), (5, None, [None, 2**63]), (2**64 - 1, 2**31, [])]
+    write_slates(tmp_path / "a", [*signed, too_low, too_high, too_high], position=pa.int64())
+    write_slates(tmp_path / "b", unsigned + beyond, pa.uint64(), pa.uint32(), pa.uint64())
+    write_slates(tmp_path / "c", [(6, 2**31, [])], position=pa.uint32())
+    write_slates(tmp_path / "empty", [], position=pa.int64())
+
+    rows, rejected, _ = import_folder(spark, LogFolder("parquet", str(tmp_path)), "impressions")
+    kept = map(tuple, rows.drop("recommendation_list_length").collect())
+    assert sorted(kept, key=repr) == sorted(signed + unsigned, key=repr)
+    faults = [(json.loads(text)["recommendation_id"], fault) for fault, text in rejected.collect()]
+    assert sorted(faults) == [
+        *((number, "row_position") for number in (2, 3, 3, 4)),
+        (5, "recommended_series_list"),
+        (6, "row_position"),
+        (2**64 - 1, "recommendation_id"),
+    ]
+
+
 def test_a_strict_import_publishes_nothing(spark, folders, tmp_path):
     with pytest.raises(SchemaError):
         data.import_logs(spark, f"{tmp_path}/out", *folders, strict=True)
